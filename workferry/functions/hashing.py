@@ -24,6 +24,8 @@ from workferry.functions.columns import ColumnOrName, column, content_fields
 from workferry.functions.records import row_md5, value_text
 
 _HASHED_AS_STORED = (StringType, BinaryType, BooleanType, DateType, TimestampNTZType, TimestampType)
+# The sum of such limbs fits a long for at least two trillion rows.
+_LIMB_BITS = 22
 
 
 def row_hash(table: DataFrame, columns: Sequence[str] | None = None) -> Column:
@@ -42,7 +44,7 @@ def row_hash(table: DataFrame, columns: Sequence[str] | None = None) -> Column:
 def portable_row_hash(table: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """The halves of the record text's MD5: slower, but a database can compute the same."""
     digest = row_md5(table, columns)
-    high, low = (F.conv(digest.substr(at, 16), 16, 10).cast("decimal(20,0)") for at in (1, 17))
+    high, low = (F.conv(digest.substr(at, 16), 16, -10).cast("long") for at in (1, 17))
     return F.struct(high.alias("high"), low.alias("low"))
 
 
@@ -50,10 +52,19 @@ def rows_digest(hashes: ColumnOrName) -> Column:
     """Aggregate row hashes into 32 hex digits. Null hashes are skipped; none give null."""
     halves = [column(hashes)[half] for half in ("high", "low")]
     rows = F.count(halves[0])
-    totals = [rows, *(F.sum(half.cast("decimal(28,0)")) for half in halves)]
+    totals = [rows, *map(_unsigned_sum, halves)]
     return F.when(rows > 0, F.md5(F.concat_ws(":", *(total.cast("string") for total in totals))))
 
 
+def _unsigned_sum(value: Column) -> Column:
+    """The exact sum of longs read as unsigned, in limbs, which is faster than adding decimals."""
+    return sum(
+        F.sum(F.shiftrightunsigned(value, shift).bitwiseAND(2**_LIMB_BITS - 1)).cast("decimal(19,0)")
+        * 2**shift
+        for shift in range(0, 64, _LIMB_BITS)
+    )
+
+
 def _hashable(field: StructField) -> Column:
     value = column(field.name)
     if isinstance(field.dataType, IntegralType):

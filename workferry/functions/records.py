@@ -4,6 +4,7 @@ The text keeps null apart from empty values and each value in its own column, an
 produce the same digest on its side.
 """
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -48,7 +49,7 @@ def value_text(value: Column, data_type: DataType) -> Column:
             return F.concat(F.lit("\\x"), F.lower(F.hex(value)))
         case TimestampType():
             epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-            in_utc = epoch + (value - F.timestamp_micros(F.lit(0)))
+            in_utc = epoch + F.unix_micros(value) * F.lit(datetime.timedelta(microseconds=1))
             return F.concat(in_utc.cast("string"), F.lit("+00"))
         case StructType():
             fields = [_field(value[field.name], field.dataType) for field in data_type]

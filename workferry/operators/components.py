@@ -1,67 +1,73 @@
-"""Connected and strongly connected components of graphs given as ``src, dst`` edges."""
+"""Connected and strongly connected components.
+
+Both rank nodes by ``xxhash64``, which never maps two longs to one hash. A rank therefore also
+names its node, and no order of the ids can make the passes many.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from workferry.operators.graphs import Graph
 from workferry.operators.links import symmetrize_edges
-from workferry.operators.paths import longest_paths, nearest_seeds
-from workferry.operators.relations import union_all, where_known
+from workferry.operators.paths import longest_paths, shortest_paths
+from workferry.operators.relations import union_all
 from workferry.sources.scratch import materialize, stage
 
-# How often a node follows its leader's leader before the graph is contracted.
-_LEADER_JUMPS = 3
+# How far a node follows the pointers to smallest neighbours before the graph is contracted.
+_JUMPS = 3
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add to ``nodes`` a ``component`` label that exactly the connected ``id`` values share.
+def connected_components(graph: Graph) -> DataFrame:
+    """The graph's nodes with a ``component`` label that exactly the connected ones share.
 
-    Randomised contraction: every node merges into the neighbour with the smallest hash. The graph
-    shrinks by a constant factor in each pass, whatever its diameter or the order of its ids.
+    Every node merges with its smallest neighbour, as in Borůvka's algorithm, so the graph shrinks
+    by a constant factor in each pass, whatever its diameter.
     """
-    merges = []
-    graph = stage(undirected(edges), edges=F.count("*"))
-    while graph.metrics["edges"]:
-        merges.append(_leaders(graph.rows, seed=len(merges)))
-        merged = graph.rows
+    edges = graph.edges.select(F.xxhash64("src").alias("src"), F.xxhash64("dst").alias("dst"))
+    merges, has_edges = [], True
+    while has_edges:
+        merges.append(_leaders(edges))
         for end in ("src", "dst"):
-            leaders = merges[-1].withColumnRenamed("id", end)
-            merged = merged.join(leaders, end).drop(end).withColumnRenamed("leader", end)
-        contracted = stage(undirected(merged), edges=F.count("*"))
-        graph.discard()
-        graph = contracted
-
-    if not merges:
-        return nodes.withColumn("component", F.col("id"))
+            edges = edges.join(merges[-1].toDF(end, f"{end}_leader"), end)
+        ends = "src_leader", "dst_leader"
+        pairs = edges.select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
+        contracted = stage(pairs.where("src != dst").distinct(), edges=F.count("*"))
+        edges, has_edges = contracted.rows, contracted.metrics["edges"]
+
     labels = merges.pop()
     while merges:
         labels = _follow(merges.pop(), labels)
-    labelled = nodes.join(labels, "id", "left")
-    return materialize(labelled.withColumn("component", F.coalesce("leader", "id")).drop("leader"))
+    labelled = _follow(graph.nodes.withColumn("leader", F.xxhash64("node")), labels)
+    return materialize(labelled.withColumnRenamed("leader", "component"))
 
 
-def strong_components(edges: DataFrame) -> DataFrame:
-    """``id, component`` for every node on a cycle. ``edges`` is read twice and has no self-loops.
+def cycle_edges(graph: Graph) -> DataFrame:
+    """The edges that lie on a cycle, with the label of their strongly connected ``component``.
 
-    Only nodes both behind and before a cycle are considered. Each takes the smallest hash that
-    reaches it and the smallest that it reaches. Where the two come from one node, it is in that
-    node's component; the others keep only edges between equal pairs, and try again.
+    Only nodes both behind and before a cycle are considered. Each takes the smallest rank that
+    reaches it and the smallest that it reaches. Where the two are equal, it is in that node's
+    component; the others keep only the edges between equal pairs of ranks, and try again.
     """
-    blocked = longest_paths(_both_ways(edges)).where(F.col("distance").isNull())
-    core = blocked.groupBy(F.col("node.id").alias("id")).count().where("count = 2")
-    graph = stage(where_known(where_known(edges, "src", core), "dst", core), edges=F.count("*"))
-    found = [graph.rows.select(F.col("src").alias("id"), F.col("dst").alias("component")).limit(0)]
-    while graph.metrics["edges"]:
-        labels = _reach_labels(graph.rows, seed=len(found))
-        inner = materialize(
-            graph.rows.join(labels.withColumnRenamed("id", "src"), "src").join(
-                labels.withColumnRenamed("id", "dst"), ["dst", "reached_by", "reaches"]
-            )
+    blocked = longest_paths(_both_ways(graph.edges)).where(F.col("distance").isNull())
+    core = blocked.groupBy(F.shiftright("node", 1).alias("core")).count().where("count = 2")
+    edges = graph.edges
+    for end in ("src", "dst"):
+        edges = edges.join(core.select("core").toDF(end), end, "left_semi")
+    edges, found, has_edges = materialize(edges), [], True
+    while has_edges:
+        ranks = _reached_ranks(edges, seed=len(found))
+        is_found = F.col("before") == F.col("behind")
+        inner = stage(
+            edges.join(ranks.withColumnRenamed("node", "src"), "src").join(
+                ranks.withColumnRenamed("node", "dst"), ["dst", "before", "behind"]
+            ),
+            undecided=F.count_if(~is_found),
         )
-        is_found = F.col("reached_by") == F.col("reaches")
-        members = inner.where(is_found)
-        found.append(members.select(F.col("src").alias("id"), F.col("reaches").alias("component")))
-        graph = stage(inner.where(~is_found).select("src", "dst"), edges=F.count("*"))
-    return union_all(found, distinct=True)
+        component = F.struct(F.lit(len(found)), "before").alias("component")
+        found.append(inner.rows.where(is_found).select("src", "dst", component))
+        edges = inner.rows.where(~is_found).select("src", "dst")
+        has_edges = inner.metrics["undecided"]
+    return union_all(found)
 
 
 def with_group_totals(members: DataFrame, **totals: Column) -> DataFrame:
@@ -69,48 +75,42 @@ def with_group_totals(members: DataFrame, **totals: Column) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("id").alias("group_id"), *(total.alias(name) for name, total in totals.items())
     )
-    return members.join(groups, "component").drop("component")
-
-
-def undirected(edges: DataFrame) -> DataFrame:
-    """Each pair of different neighbours once, the smaller id first."""
-    ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
-    return edges.where(F.col("src") != F.col("dst")).select(*ends).distinct()
-
+    return members.join(materialize(groups), "component").drop("component")
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id"))
 
-    nearest = materialize(
+def _leaders(edges: DataFrame) -> DataFrame:
+    """Per ``rank``, the node that it merges into."""
+    pointers = materialize(
         symmetrize_edges(edges, "src", "dst")
-        .groupBy(F.col("src").alias("id"))
-        .agg(F.min(F.least(ranked("src"), ranked("dst")))["id"].alias("leader"))
+        .groupBy(F.col("src").alias("rank"))
+        .agg(F.min("dst").alias("leader"))
     )
-    leaders = nearest
-    for _ in range(_LEADER_JUMPS):
-        leaders = _follow(leaders, nearest)
-    return materialize(leaders)
+    walks = pointers
+    for _ in range(_JUMPS):
+        walks = _follow(walks.withColumn("previous", F.col("leader")), pointers)
+    # Pointers end in two nodes that point at each other; the smaller one leads.
+    return materialize(walks.select("rank", F.least("leader", "previous").alias("leader")))
 
 
-def _follow(lower: DataFrame, upper: DataFrame) -> DataFrame:
-    above = upper.select(F.col("id").alias("leader"), F.col("leader").alias("above"))
-    followed = lower.join(above, "leader", "left")
-    return followed.select("id", F.coalesce("above", "leader").alias("leader"))
+def _follow(rows: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Replace each row's ``leader`` by that node's own leader, if it has one."""
+    above = leaders.selectExpr("rank AS leader", "leader AS above")
+    followed = rows.join(above, "leader", "left")
+    return followed.withColumn("leader", F.coalesce("above", "leader")).drop("above")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    """The graph beside a separate, reversed copy, so that one run of passes serves both."""
-    ends = (F.struct("is_reverse", F.col(end).alias("id")).alias(end) for end in ("src", "dst"))
-    return symmetrize_edges(edges, "src", "dst").select(*ends, F.lit(0).alias("weight"))
-
-
-def _reach_labels(edges: DataFrame, seed: int) -> DataFrame:
-    both = _both_ways(edges)
-    nodes = both.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    nearest = nearest_seeds(both, nodes.withColumn("distance", F.xxhash64(F.lit(seed), "node.id")))
-    backwards, label = F.col("node.is_reverse"), F.col("seed.id")
-    return nearest.groupBy(F.col("node.id").alias("id")).agg(
-        F.max(F.when(~backwards, label)).alias("reached_by"),
-        F.max(F.when(backwards, label)).alias("reaches"),
+    """The graph on even numbers and its reverse on odd ones, so that one solution serves both."""
+    ends = (f"2 * {end} + CAST(is_reverse AS INT) AS {end}" for end in ("src", "dst"))
+    return symmetrize_edges(edges, "src", "dst").selectExpr(*ends, "0 AS weight")
+
+
+def _reached_ranks(edges: DataFrame, seed: int) -> DataFrame:
+    both, original = _both_ways(edges), F.shiftright("node", 1)
+    nodes = both.select(F.explode(F.array("src", "dst")).alias("node"))
+    reached = shortest_paths(both, nodes.withColumn("distance", F.xxhash64(F.lit(seed), original)))
+    is_reverse = F.col("node") % 2 == 1
+    return reached.groupBy(original.alias("node")).agg(
+        F.max(F.when(~is_reverse, F.col("distance"))).alias("before"),
+        F.max(F.when(is_reverse, F.col("distance"))).alias("behind"),
     )

@@ -1,13 +1,12 @@
-"""The link table as lists per item and as graphs between items."""
+"""The link table as lists per item."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from workferry.functions.text import join_present
 from workferry.model import ASSOCIATION, DEPENDENCY
-from workferry.operators.lists import list_segments, merged_segments
+from workferry.operators.lists import sorted_arrays
 from workferry.operators.relations import live_rows, where_known
 
 # Each list of an item, and the type of the links that fill it.
@@ -40,32 +39,27 @@ def link_arrays(
 ) -> DataFrame:
     """Per ``id`` of ``items`` that has an entry, the sorted far ends of each of ``lists``.
 
-    Repeats stay, far ends need not exist, and a self-association appears twice. Entries of other
-    owners are dropped first, so a document with endless links is never gathered into a list.
+    Repeats stay, far ends need not exist, and a self-association appears twice.
     """
     list_name = (
         F.when(F.col("liaison_type_name") == ASSOCIATION, "associations")
         .when(F.col("is_reverse"), "predecessors")
         .otherwise("successors")
     )
+    far_ends = [F.when(list_name == name, F.col("target_id")).alias(name) for name in lists]
     links = live_links(liaison, *sorted({LIST_TYPES[name] for name in lists}))
     entries = (
         symmetrize_edges(links)
-        .select(F.col("origin_id").alias("id"), list_name.alias("list"), "target_id")
-        .where(F.col("list").isin(*lists))
-    )
-    segments = list_segments(where_known(entries, "id", items), ["id", "list"], "target_id")
-    return segments.groupBy("id").agg(
-        *(
-            merged_segments(F.when(F.col("list") == name, F.col("segment"))).alias(name)
-            for name in lists
-        )
+        .where(list_name.isin(*lists))
+        .select(F.col("origin_id").alias("id"), *far_ends)
     )
+    return sorted_arrays(entries, ["id"], wanted=items)
 
 
 def joined_lists(arrays: DataFrame, lists: Sequence[str] = LINK_LISTS) -> DataFrame:
     """:func:`link_arrays` as comma-joined text, null without entries."""
-    return arrays.withColumns({name: join_present(name, ",") for name in lists})
+    texts = {name: F.when(F.size(name) > 0, F.array_join(name, ",")) for name in lists}
+    return arrays.withColumns(texts)
 
 
 def link_lists(
@@ -73,19 +67,3 @@ def link_lists(
 ) -> DataFrame:
     """Per ``id`` of ``items`` that has an entry, its lists as the export prints them."""
     return joined_lists(link_arrays(liaison, items, lists), lists)
-
-
-def link_edges(liaison: DataFrame, link_type: str) -> DataFrame:
-    """The distinct ``src, dst`` of a type's live links between two different ids."""
-    return (
-        live_links(liaison, link_type)
-        .select(F.col("origin_id").alias("src"), F.col("target_id").alias("dst"))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-    )
-
-
-def item_edges(liaison: DataFrame, items: DataFrame, link_type: str) -> DataFrame:
-    """The :func:`link_edges` whose ends are both ids of ``items``."""
-    edges = link_edges(liaison, link_type)
-    return where_known(where_known(edges, "src", items), "dst", items).select("src", "dst")

@@ -1,39 +1,67 @@
-"""Sorted lists per key, for outputs whose format puts a whole list into one cell."""
+"""Sorted lists per key, for outputs whose format puts a whole list into one cell.
+
+Entries are counted first. Keys with a modest number are gathered directly. A hub's entries are
+salted by their leading characters, which keeps their order: many tasks gather and sort a segment
+each, and only finished segments meet in the output cell.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from workferry.sources.scratch import stage
+
+HUB_ENTRIES = 50_000
+
 # An id's four letters and three digits: about a thousand segments for each kind of id.
 _SEGMENT_PREFIX = 7
 
 
-def list_segments(entries: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each key's non-null texts in sorted ``segment`` rows, one per run of leading characters.
+def sorted_arrays(
+    entries: DataFrame,
+    keys: Sequence[str],
+    wanted: DataFrame | None = None,
+    hub_entries: int = HUB_ENTRIES,
+) -> DataFrame:
+    """Per non-null key, each other column's non-null texts as an array in code-point order.
 
-    Leading characters act as a salt that keeps the order: a hot key's entries are gathered and
-    sorted by many tasks, and only finished segments meet in :func:`merged_segments`.
+    An entry fills one of the text columns. Given ``wanted`` keys, all others are dropped before
+    anything is gathered, so a hub that nobody asks for never becomes a list.
     """
-    groups = [*keys, "_prefix"]
-    return (
-        entries.where(F.col(value).isNotNull())
-        .withColumn("_prefix", F.substring(value, 1, _SEGMENT_PREFIX))
-        .repartition(*groups)
-        .groupBy(groups)
-        .agg(F.sort_array(F.collect_list(value)).alias("values"))
-        .select(*keys, F.struct("_prefix", "values").alias("segment"))
-    )
+    keys = list(keys)
+    lists = [name for name in entries.columns if name not in keys]
 
+    def only_wanted(rows: DataFrame) -> DataFrame:
+        return rows if wanted is None else rows.join(wanted.select(keys), keys, "left_semi")
 
-def merged_segments(segment: Column) -> Column:
-    """Aggregate segments into one array in code-point order."""
-    return F.flatten(F.sort_array(F.collect_list(segment))["values"])
+    sizes = entries.groupBy(keys).count()
+    hubs = stage(sizes.where(F.col("count") > hub_entries), hubs=F.count("*"))
+    if not hubs.metrics["hubs"]:
+        return _gather(only_wanted(entries), keys, lists)
+
+    modest = only_wanted(entries.join(hubs.rows, keys, "left_anti"))
+    salted = entries.join(stage(only_wanted(hubs.rows)).rows, keys, "left_semi").withColumn(
+        "_segment", F.substring(F.coalesce(*lists), 1, _SEGMENT_PREFIX)
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("_segment", *lists)))
+    joined = (
+        _gather(salted, [*keys, "_segment"], lists)
+        .groupBy(keys)
+        .agg(*(F.flatten(in_order[name]).alias(name) for name in lists))
+    )
+    return _gather(modest, keys, lists).unionByName(joined)
 
 
 def sorted_list(
     entries: DataFrame, keys: Sequence[str], value: str, name: str, separator: str = ","
 ) -> DataFrame:
     """One row per key that has a text: its texts joined in code-point order, repeats kept."""
-    joined = F.array_join(merged_segments(F.col("segment")), separator)
-    return list_segments(entries, keys, value).groupBy(*keys).agg(joined.alias(name))
+    arrays = sorted_arrays(entries.select(*keys, value).dropna(), keys)
+    return arrays.select(*keys, F.array_join(value, separator).alias(name))
+
+
+def _gather(entries: DataFrame, keys: list[str], lists: list[str]) -> DataFrame:
+    # Gathering shrinks nothing, so it is cheaper to shuffle the bare entries than partial lists.
+    arrays = (F.sort_array(F.collect_list(name)).alias(name) for name in lists)
+    return entries.repartition(*keys).groupBy(keys).agg(*arrays)

@@ -1,124 +1,97 @@
-"""Longest and shortest paths in directed graphs given as ``src, dst, weight`` edges.
+"""Longest and shortest paths over ``src, dst, weight`` edges with non-negative weights.
 
-A node's value is the best of its *terms*. A term is a known value, or waits for a ``source`` node
-and adds a weight to it. Each pass fills in the sources that are finished and bypasses those that
-wait for a single node themselves (the rake and compress of Miller and Reif), so long chains need
-only logarithmically many passes. Terms never multiply, and finished nodes leave the working set.
+A node's distance is the best of its *terms*. A term is a known distance, or waits for a ``source``
+node and adds a weight to it. Each pass fills in the sources that are finished and bypasses those
+that wait for a single node themselves (the rake and compress of Miller and Reif), so long chains
+need only logarithmically many passes. Terms never multiply, and finished nodes leave the work.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workferry.sources.scratch import stage
 
 
-@dataclass(frozen=True)
-class _Rules:
-    """How values are compared and carried along an edge."""
-
-    best: Callable[[str], Column]
-    better: Callable[[Column, Column], Column]
-    further: Callable[[Column, Column], Column]
-    cycles_have_values: bool
-
-
 def longest_paths(edges: DataFrame) -> DataFrame:
     """Per ``node`` of the edges, the ``distance`` of the longest path that ends in it.
 
-    Weights are not negative. The distance is null on a cycle and anywhere behind one.
+    The distance is null on a cycle and anywhere behind one.
     """
-    # Weights keep doubling on a cycle, where try_add lets them overflow without harm.
-    rules = _Rules(F.max, F.greatest, F.try_add, cycles_have_values=False)
-    nodes = _solve(_terms(edges).withColumn("value", F.col("weight")), rules)
-    distance = F.when(F.col("sources") == "none", F.coalesce("value", F.lit(0)))
+    nodes = _solve(_terms(edges).withColumn("distance", F.col("weight")), longest=True)
+    distance = F.when(F.col("sources") == "none", F.coalesce("distance", F.lit(0)))
     return nodes.select("node", distance.alias("distance"))
 
 
-def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Per reached ``node``, its least ``distance`` from a seed and the smallest such ``seed``.
-
-    ``seeds`` holds ``node`` and its starting ``distance``. Cycles are allowed.
-    """
-
-    def further(value: Column, weight: Column) -> Column:
-        return value.withField("distance", value["distance"] + weight)
-
-    start = F.struct(F.col("distance").cast("long").alias("distance"), F.col("node").alias("seed"))
-    known = seeds.select("node", start.alias("value"))
-    terms = _terms(edges).unionByName(known, allowMissingColumns=True)
-    nodes = _solve(terms, _Rules(F.min, F.least, further, cycles_have_values=True))
-    return nodes.where(F.col("value").isNotNull()).select("node", "value.*")
+def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """Per reached ``node`` its least ``distance``, from the ``node, distance`` of some starts."""
+    known = starts.select("node", F.col("distance").cast("long"))
+    nodes = _solve(_terms(edges).unionByName(known, allowMissingColumns=True), longest=False)
+    return nodes.select("node", "distance").dropna()
 
 
 def _terms(edges: DataFrame) -> DataFrame:
-    weight = F.col("weight").cast("long").alias("weight")
-    return edges.select(F.col("dst").alias("node"), F.col("src").alias("source"), weight)
+    return edges.selectExpr("dst AS node", "src AS source", "CAST(weight AS BIGINT) AS weight")
 
 
-def _solve(terms: DataFrame, rules: _Rules) -> DataFrame:
-    """Per node its ``value``, and whether it still waits for none, one or several ``sources``."""
-    passes = []
+def _solve(terms: DataFrame, longest: bool) -> DataFrame:
+    """Per node its ``distance``, and whether it still waits for none, one or several sources."""
+    sum_up, move_on, passes = _summing_up(longest), _moving_on(longest), []
     while not passes or passes[-1].metrics["progress"]:
-        passes.append(stage(_contract(terms, rules), progress=F.count_if("progress")))
-        terms = passes[-1].rows.where("NOT retired").select("node", "source", "weight", "value")
+        nodes = sum_up(terms)
+        # Keeping ``weight`` lets the summaries and the join below share one aggregation.
+        summaries = nodes.selectExpr(
+            "node", "weight", "distance", "sources", "sources = 'none' AND NOT awaited AS retired"
+        )
+        rows = move_on(terms, nodes).unionByName(summaries, allowMissingColumns=True)
+        passes.append(stage(rows, progress=F.count_if("progress")))
+        terms = passes[-1].rows.where("retired IS NOT TRUE").drop("sources", "retired", "progress")
     last = passes[-1].rows
     history = last.sparkSession.read.schema(last.schema).parquet(*(str(p.path) for p in passes))
-    return history.where("retired").union(last.where("sources IS NOT NULL AND NOT retired"))
-
-
-def _contract(terms: DataFrame, rules: _Rules) -> DataFrame:
-    """One pass: a row that sums up each node, and each waiting term moved on."""
-    waiting = terms.where(F.col("source").isNotNull())
-    awaited = waiting.select(F.col("source").alias("node"), F.lit(True).alias("awaited"))
-    link = F.when(F.col("source").isNotNull(), F.struct("source", "weight"))
-    first, last = F.col("first"), F.col("last")
-    sources = (
-        F.when(first.isNull(), "none")
-        .when(first["source"] == last["source"], "one")
-        .otherwise("several")
-    )
-    nodes = (
-        terms.unionByName(awaited, allowMissingColumns=True)
-        # The join implies this filter. Stating it here lets both uses share one shuffle.
-        .where(F.col("node").isNotNull())
-        .groupBy("node")
-        .agg(
-            rules.best("value").alias("value"),
-            F.min(link).alias("first"),
-            F.max(link).alias("last"),
-            (F.count("awaited") > 0).alias("awaited"),
-        )
-        .withColumn("sources", sources)
-    )
-    retired = (F.col("sources") == "none") & ~F.col("awaited")
-    summaries = nodes.select("node", "value", "sources", retired.alias("retired"))
-
-    above = nodes.where("awaited").select(
-        F.col("node").alias("source"),
-        F.col("value").alias("source_value"),
-        "sources",
-        first["source"].alias("next_source"),
-        rules.better(first["weight"], last["weight"]).alias("next_weight"),
-    )
-    weight, stays = F.col("weight"), F.col("sources") == "several"
-    value = rules.better(F.col("value"), rules.further(F.col("source_value"), weight))
-    new_weight = F.when(stays, weight).otherwise(F.try_add(weight, "next_weight"))
-    new_source = F.when(stays, F.col("source")).otherwise(F.col("next_source"))
-    if rules.cycles_have_values:
-        # No shortest path returns to its node or is long enough to overflow.
-        new_source = F.when((new_source != F.col("node")) & new_weight.isNotNull(), new_source)
-        progress = ~value.eqNullSafe(F.col("value"))
-    else:
+    return history.where("retired").union(last.where("NOT retired"))
+
+
+def _summing_up(longest: bool) -> Callable[[DataFrame], DataFrame]:
+    """The first half of a pass: per node, its best distance so far and what it waits for."""
+    best, first = F.max if longest else F.min, F.min("source")
+    sources = F.when(first.isNull(), "none").when(first == F.max("source"), "one")
+    summary = [
+        best("distance").alias("distance"),
+        sources.otherwise("several").alias("sources"),
+        first.alias("next_source"),
+        best(F.when(F.col("source").isNotNull(), F.col("weight"))).alias("weight"),
+        (F.count("awaited") > 0).alias("awaited"),
+    ]
+
+    def sum_up(terms: DataFrame) -> DataFrame:
+        awaited = terms.selectExpr("source AS node", "true AS awaited")
+        facts = terms.unionByName(awaited, allowMissingColumns=True)
+        return facts.where("node IS NOT NULL").groupBy("node").agg(*summary)
+
+    return sum_up
+
+
+def _moving_on(longest: bool) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """The second half: each waiting term takes its source's distance and, if it can, bypasses it."""
+    better, stays = F.greatest if longest else F.least, F.col("sources") == "several"
+    # Weights keep doubling on a cycle, where try_add lets them overflow without harm.
+    distance = better("distance", F.try_add("source_distance", "weight"))
+    weight = F.when(stays, F.col("weight")).otherwise(F.try_add("weight", "next_weight"))
+    source = F.when(stays, F.col("source")).otherwise(F.col("next_source"))
+    if longest:
+        # Once no source is finished, every node left waits for a cycle.
         progress = F.col("sources") == "none"
-    moved = waiting.join(above, "source").select(
-        "node",
-        new_source.alias("source"),
-        new_weight.alias("weight"),
-        value.alias("value"),
-        progress.alias("progress"),
-        F.lit(False).alias("retired"),
-    )
-    return moved.unionByName(summaries, allowMissingColumns=True)
+    else:
+        # No shortest path returns to its own node.
+        source = F.when(source != F.col("node"), source)
+        progress = ~distance.eqNullSafe(F.col("distance"))
+    moved = {"source": source, "weight": weight, "distance": distance, "progress": progress}
+    columns = [expression.alias(name) for name, expression in moved.items()]
+    as_source = {"node": "source", "distance": "source_distance", "weight": "next_weight"}
+
+    def move_on(terms: DataFrame, nodes: DataFrame) -> DataFrame:
+        awaited = nodes.where("awaited").withColumnsRenamed(as_source)
+        return terms.join(awaited, "source").select("node", *columns)
+
+    return move_on

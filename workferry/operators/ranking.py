@@ -15,7 +15,8 @@ def with_position(
     """Number each non-null group's rows from 1, like ``row_number`` but with no group in one task.
 
     The rows are cut into sorted slices, numbered within each and stored, which pins the numbers
-    against task retries. Only one count per group and slice goes through a window.
+    against task retries. Only one count per group and slice goes through a window. Finding the
+    slices computes ``rows`` twice, so costly rows should be materialized first.
     """
     numbered = materialize(
         rows.repartitionByRange(group, *order)

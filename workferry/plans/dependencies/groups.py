@@ -5,42 +5,32 @@ from pyspark.sql import functions as F
 
 from workferry.functions.columns import zero_if_null
 from workferry.model import ASSOCIATION, DEPENDENCY, Tables
-from workferry.operators.components import (
-    connected_components,
-    strong_components,
-    undirected,
-    with_group_totals,
-)
-from workferry.operators.links import item_edges, live_links, symmetrize_edges
-from workferry.plans.dependencies.schedule import dependencies
+from workferry.operators.components import connected_components, cycle_edges, with_group_totals
+from workferry.operators.graphs import build_graph
+from workferry.operators.links import live_links, symmetrize_edges
+from workferry.plans.dependencies.schedule import dependency_graph
 from workferry.plans.items import counted_items
 from workferry.sources.scratch import materialize
 
 
 def cycle_groups(work_item: DataFrame, liaison: DataFrame) -> DataFrame:
     """The items that depend on each other in a circle, with their group's items and links."""
-    edges = materialize(dependencies(work_item, liaison))
-    members = materialize(strong_components(edges))
-    inner_links = (
-        edges.join(members.withColumnRenamed("id", "dst"), "dst")
-        .groupBy(F.col("src").alias("id"), "component")
-        .agg(F.count("*").alias("links"))
-    )
+    graph = dependency_graph(work_item.select("id"), liaison)
+    members = cycle_edges(graph).groupBy(F.col("src").alias("node"), "component").count()
     return with_group_totals(
-        members.join(inner_links, ["id", "component"]),
-        group_items=F.count("*"),
-        group_links=F.sum("links"),
+        members.join(graph.nodes, "node"), group_items=F.count("*"), group_links=F.sum("count")
     ).select(F.col("id").alias("assignment_id"), "group_id", "group_items", "group_links")
 
 
 def associated_groups(work_item: DataFrame, liaison: DataFrame) -> DataFrame:
     """Every item's group of items connected by associations, and its number of neighbours."""
-    pairs = materialize(undirected(item_edges(liaison, work_item, ASSOCIATION)))
-    ends = pairs.select(F.explode(F.array("src", "dst")).alias("id"))
-    degrees = ends.groupBy("id").agg(F.count("*").alias("neighbours"))
-    items = work_item.select("id").join(degrees, "id", "left")
-    return with_group_totals(connected_components(items, pairs), group_items=F.count("*")).select(
-        F.col("id").alias("assignment_id"), "group_id", "group_items", *zero_if_null("neighbours")
+    graph = build_graph(work_item.select("id"), live_links(liaison, ASSOCIATION), directed=False)
+    ends = graph.edges.select(F.explode(F.array("src", "dst")).alias("node"))
+    return (
+        with_group_totals(connected_components(graph), group_items=F.count("*"))
+        .join(ends.groupBy("node").agg(F.count("*").alias("neighbours")), "node", "left")
+        .withColumnRenamed("id", "assignment_id")
+        .select("assignment_id", "group_id", "group_items", *zero_if_null("neighbours"))
     )
 
 
@@ -49,22 +39,22 @@ def mission_groups(tables: Tables) -> DataFrame:
     items = materialize(counted_items(tables).select("id", "mission_id"))
     crossings = materialize(
         live_links(tables["liaison"], DEPENDENCY, ASSOCIATION)
-        .join(items.toDF("origin_id", "src"), "origin_id")
-        .join(items.toDF("target_id", "dst"), "target_id")
-        .where(F.col("src") != F.col("dst"))
-        .groupBy("src", "dst")
-        .agg(F.count("*").alias("links"))
+        .join(items.toDF("origin_id", "origin_mission"), "origin_id")
+        .join(items.toDF("target_id", "target_mission"), "target_id")
+        .where(F.col("origin_mission") != F.col("target_mission"))
+        .groupBy("origin_mission", "target_mission")
+        .count()
+        .toDF("origin_id", "target_id", "links")
     )
     links = (
-        symmetrize_edges(crossings, "src", "dst")
-        .groupBy(F.col("src").alias("id"))
+        symmetrize_edges(crossings)
+        .groupBy(F.col("origin_id").alias("id"))
         .agg(F.sum("links").alias("crossing_links"))
     )
     missions = items.groupBy(F.col("mission_id").alias("id")).agg(F.count("*").alias("items"))
+    graph = build_graph(missions.join(links, "id", "left"), crossings, directed=False)
     return with_group_totals(
-        connected_components(missions.join(links, "id", "left"), crossings),
-        group_missions=F.count("*"),
-        group_items=F.sum("items"),
+        connected_components(graph), group_missions=F.count("*"), group_items=F.sum("items")
     ).select(
         F.col("id").alias("mission_id"),
         "group_id",

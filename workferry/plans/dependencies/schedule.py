@@ -1,43 +1,48 @@
 """Order and timing implied by live dependencies, which run from predecessor to successor."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workferry.functions.columns import zero_if_null
 from workferry.functions.dates import weekdays_between
 from workferry.functions.flags import is_set
+from workferry.functions.keys import whole_quotient
 from workferry.model import DEPENDENCY
-from workferry.operators.links import item_edges, link_edges
-from workferry.operators.paths import longest_paths, nearest_seeds
+from workferry.operators.graphs import Graph, build_graph
+from workferry.operators.links import live_links
+from workferry.operators.paths import longest_paths, shortest_paths
+from workferry.operators.ranking import with_position
 from workferry.operators.relations import attach_rollups, missing_from
 from workferry.sources.scratch import materialize
 
 
-def dependencies(work_item: DataFrame, liaison: DataFrame) -> DataFrame:
-    """The distinct ``src, dst`` of dependencies between two different work items."""
-    return item_edges(liaison, work_item, DEPENDENCY)
+def dependency_graph(items: DataFrame, liaison: DataFrame) -> Graph:
+    """The items and the distinct dependencies between two different ones of them."""
+    return build_graph(items, live_links(liaison, DEPENDENCY))
 
 
 def date_conflicts(work_item: DataFrame, liaison: DataFrame) -> DataFrame:
     """Successors that start on a day before their predecessor ends, and by how many days."""
     ends = work_item.select(
-        F.col("id").alias("src"), F.col("end_date").cast("date").alias("predecessor_end")
+        F.col("id").alias("origin_id"), F.col("end_date").cast("date").alias("predecessor_end")
     )
     starts = work_item.select(
-        F.col("id").alias("dst"),
+        F.col("id").alias("target_id"),
         F.col("start_date").cast("date").alias("successor_start"),
         is_set("include_weekends").alias("works_weekends"),
     )
     days = F.datediff("predecessor_end", "successor_start").cast("long")
     weekdays = weekdays_between("successor_start", "predecessor_end")
     return (
-        link_edges(liaison, DEPENDENCY)
-        .join(ends, "src")
-        .join(starts, "dst")
-        .where(days > 0)
+        live_links(liaison, DEPENDENCY)
+        .select("origin_id", "target_id")
+        .distinct()
+        .join(ends, "origin_id")
+        .join(starts, "target_id")
+        .where((F.col("origin_id") != F.col("target_id")) & (days > 0))
         .select(
-            F.col("src").alias("predecessor_id"),
-            F.col("dst").alias("successor_id"),
+            F.col("origin_id").alias("predecessor_id"),
+            F.col("target_id").alias("successor_id"),
             "predecessor_end",
             "successor_start",
             days.alias("overlap_days"),
@@ -47,20 +52,16 @@ def date_conflicts(work_item: DataFrame, liaison: DataFrame) -> DataFrame:
 
 
 def import_waves(work_item: DataFrame, liaison: DataFrame) -> DataFrame:
-    """Each item's wave, one after its last predecessor's. Items on or behind a cycle are blocked."""
-    edges = materialize(dependencies(work_item, liaison))
-    waves = longest_paths(edges.withColumn("weight", F.lit(1))).select(
-        F.col("node").alias("id"), "distance", F.col("distance").isNull().alias("blocked")
-    )
-    predecessors = edges.groupBy(F.col("dst").alias("id")).agg(
-        F.count("*").alias("predecessor_count")
-    )
-    blocked = is_set("blocked")
-    return attach_rollups(work_item.select("id"), "id", predecessors, waves).select(
+    """Each item's wave, one after its last predecessor's; none on or behind a cycle."""
+    graph = dependency_graph(work_item.select("id"), liaison)
+    waves = longest_paths(graph.edges.withColumn("weight", F.lit(1)))
+    predecessors = graph.edges.groupBy("dst").count().toDF("node", "predecessor_count")
+    wave = F.when(F.col("predecessor_count").isNull(), 0).otherwise(F.col("distance"))
+    return attach_rollups(graph.nodes, "node", predecessors, waves).select(
         F.col("id").alias("assignment_id"),
         *zero_if_null("predecessor_count"),
-        blocked.alias("blocked"),
-        F.when(~blocked, F.coalesce("distance", F.lit(0))).cast("int").alias("wave"),
+        wave.isNull().alias("blocked"),
+        wave.cast("int").alias("wave"),
     )
 
 
@@ -70,29 +71,26 @@ def critical_path(work_item: DataFrame, liaison: DataFrame) -> DataFrame:
     Items on or behind a cycle have no schedule and are left out.
     """
     hours = F.greatest("estimated_hours", F.lit(0)).cast("long")
-    items = work_item.select("id", hours.alias("hours"))
-    edges = materialize(dependencies(work_item, liaison).join(items.toDF("src", "weight"), "src"))
-    starts = longest_paths(edges)
+    graph = dependency_graph(work_item.select("id", hours.alias("hours")), liaison)
+    forwards = graph.edges.join(graph.nodes.selectExpr("node AS src", "hours AS weight"), "src")
+    starts = longest_paths(materialize(forwards)).withColumn("blocked", F.isnull("distance"))
     start = F.coalesce("distance", F.lit(0))
     schedule = materialize(
-        items.join(starts, F.col("id") == F.col("node"), "left")
-        .where(F.col("node").isNull() | F.col("distance").isNotNull())
-        .select("id", "hours", start.alias("start"), (start + F.col("hours")).alias("finish"))
+        graph.nodes.join(starts, "node", "left")
+        .where(~is_set("blocked"))
+        .withColumns({"start": start, "finish": start + F.col("hours")})
     )
 
-    def scheduled(end: str, *columns: Column | str) -> DataFrame:
-        return schedule.select(F.col("id").alias(end), *columns)
-
-    usable = edges.join(scheduled("dst", "hours"), "dst")
-    backwards = usable.select("dst", "src", "hours").toDF("src", "dst", "weight")
-    hours_after = longest_paths(materialize(backwards)).toDF("id", "hours_after")
-    latest_first = F.struct(-F.col("finish"), "src")
+    reversed_edges = graph.edges.selectExpr("dst AS src", "src AS dst")
+    backwards = reversed_edges.join(schedule.selectExpr("node AS src", "hours AS weight"), "src")
+    hours_after = longest_paths(materialize(backwards)).toDF("node", "hours_after")
+    latest_first = F.struct(-F.col("finish"), "id")
     driving = (
-        edges.join(scheduled("src", "finish"), "src")
-        .groupBy(F.col("dst").alias("id"))
-        .agg(F.min(latest_first)["src"].alias("driving_predecessor"))
+        graph.edges.join(schedule.selectExpr("node AS src", "id", "finish"), "src")
+        .groupBy(F.col("dst").alias("node"))
+        .agg(F.min(latest_first)["id"].alias("driving_predecessor"))
     )
-    return attach_rollups(schedule, "id", driving, hours_after).select(
+    return attach_rollups(schedule, "node", driving, hours_after).select(
         F.col("id").alias("assignment_id"),
         F.col("start").alias("earliest_start"),
         F.col("finish").alias("earliest_finish"),
@@ -103,15 +101,21 @@ def critical_path(work_item: DataFrame, liaison: DataFrame) -> DataFrame:
 
 def loss_impact(work_item: DataFrame, work_item_post: DataFrame, liaison: DataFrame) -> DataFrame:
     """Surviving items that depend on a lost one, with the nearest such item and its distance."""
-    lost = missing_from(work_item.select("id"), work_item_post)
-    seeds = lost.select(F.col("id").alias("node"), F.lit(0).alias("distance"))
-    edges = materialize(dependencies(work_item, liaison)).withColumn("weight", F.lit(1))
+    graph = dependency_graph(work_item.select("id"), liaison)
+    lost = missing_from(graph.nodes, work_item_post).withColumn("group", F.lit("lost"))
+    lost = with_position(materialize(lost), "group", ["id"])
+    # A distance packs the hops and the lost item's position by id, so its minimum breaks ties too.
+    hop = lost.count() + 1
+    starts = lost.selectExpr("node", "position AS distance")
     return (
-        nearest_seeds(edges, seeds)
-        .where(F.col("distance") > 0)
+        shortest_paths(graph.edges.withColumn("weight", F.lit(hop)), starts)
+        .where(F.col("distance") > hop)
+        .withColumn("position", F.col("distance") % hop)
+        .join(lost.selectExpr("position", "id AS nearest_lost_id"), "position")
+        .join(graph.nodes, "node")
         .select(
-            F.col("node").alias("assignment_id"),
-            F.col("distance").cast("int").alias("hops"),
-            F.col("seed").alias("nearest_lost_id"),
+            F.col("id").alias("assignment_id"),
+            whole_quotient("distance", hop).cast("int").alias("hops"),
+            "nearest_lost_id",
         )
     )

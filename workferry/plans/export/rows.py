@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from workferry.concurrency import together
 from workferry.functions.dates import format_date, format_timestamp
 from workferry.functions.flags import flag_label
 from workferry.functions.keys import numeric_key
@@ -33,9 +34,13 @@ def item_context(tables: Tables, owners: DataFrame) -> DataFrame:
 
     Link lists are built only for the ids of ``owners``.
     """
-    articles = with_mission(live_rows(tables["article"]), with_paths(tables["folder"]), "path")
-    articles = with_creator(articles, tables["user_info"])
-    return attach_rollups(articles, "id", link_lists(tables["liaison"], owners)).select(
+    folders, lists = together(
+        owners.sparkSession,
+        lambda: with_paths(tables["folder"]),
+        lambda: link_lists(tables["liaison"], owners),
+    )
+    articles = with_mission(live_rows(tables["article"]), folders, "path")
+    return attach_rollups(with_creator(articles, tables["user_info"]), "id", lists).select(
         "id",
         "mission_id",
         "title",
@@ -79,12 +84,15 @@ def export_rows(tables: Tables, hour24: bool = False) -> DataFrame:
 
 def export_records(tables: Tables, file_format: FileFormat, hour24: bool = False) -> DataFrame:
     """Each export row as an encoded ``line``, with the columns that route and order it."""
+    # A dialect that writes empty text like null also sorts it like null.
+    keeps_empty_text = bool(file_format.dialect.empty_text)
+    assignee = F.col("assigned_to") if keeps_empty_text else sentinel_to_null("assigned_to", "")
     return _per_assignee(tables, hour24).select(
         "mission_id",
         "estimation_start",
         numeric_key("id").alias("key"),
         F.col("id").alias("label"),
-        "assigned_to",
+        assignee.alias("assigned_to"),
         file_format.record().alias("line"),
     )
 

@@ -14,6 +14,7 @@ from workferry.plans.export.destination import Destination
 from workferry.plans.export.layouts import file_format
 from workferry.plans.export.rows import export_records, record_order
 from workferry.sources.paths import Location
+from workferry.sources.scratch import materialize
 from workferry.sources.tables import check_schemas
 
 
@@ -33,7 +34,7 @@ def export_by_row_count(
     spark = tables["work_item"].sparkSession
     destination = Destination(spark, output_dir, csv, records_per_file=max_rows, hour24=hour24)
 
-    records = export_records(tables, csv, hour24)
+    records = materialize(export_records(tables, csv, hour24))
     records = row_count_chunks(records, "mission_id", record_order(), max_rows)
     records = records.withColumn("file_name", export_file_name("mission_id", F.col("file_no")))
     files = records.groupBy("file_name", "mission_id").agg(

@@ -14,14 +14,14 @@ from workferry.operators.fingerprints import table_row_count
 from workferry.operators.ordered_digest import ordered_md5
 from workferry.operators.relations import per_table
 from workferry.sources.scratch import stage
-from workferry.sources.tables import literal_rows
+from workferry.sources.tables import literal_rows, table_names
 
 # The most rows that an old baseline can stand for.
 MAX_BASELINE_ROWS = 2**30 // 32
 
 
 def storage_order_digests(spark: SparkSession, tables: Tables) -> DataFrame:
-    """``table_name, row_count, md5`` of Parquet tables that have rows, by file name and position."""
+    """``table_name, row_count, md5`` of Parquet tables, ordered by file name and position."""
 
     def digests(table: DataFrame) -> DataFrame:
         place = ("_metadata.file_path", "_metadata.row_index")
@@ -30,7 +30,8 @@ def storage_order_digests(spark: SparkSession, tables: Tables) -> DataFrame:
     if not tables:
         return literal_rows(spark, [], "table_name string, row_count long, md5 string")
     rows = per_table(tables, lambda name: digests(tables[name]))
-    return ordered_md5(rows, by=["table_name"], order=["file_path", "row_index"])
+    chained = ordered_md5(rows, by=["table_name"], order=["file_path", "row_index"])
+    return table_names(spark, tables).join(chained, "table_name", "left").fillna({"row_count": 0})
 
 
 def check_old_baseline(spark: SparkSession, tables: Tables, baseline: DataFrame) -> DataFrame:

@@ -3,16 +3,26 @@
 No result depends on these settings; any session gives the same rows.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 TUNING = {
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting where every partition has been measured to fit.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Wide generated expressions are built several times faster without call-site capture.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs come back to the same plans after more than the default 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+_LOCAL = {
+    "spark.driver.memory": "6g",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 def cluster_session(app_name: str = "workferry") -> SparkSession:
@@ -20,13 +30,7 @@ def cluster_session(app_name: str = "workferry") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=TUNING).getOrCreate()
 
 
-def local_session(cores: int | str = "*", memory: str = "6g") -> SparkSession:
+def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A quiet single-machine session."""
-    local = {
-        "spark.driver.memory": memory,
-        "spark.sql.shuffle.partitions": "8",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-    }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("workferry")
-    return builder.config(map=TUNING | local).getOrCreate()
+    return builder.config(map={**TUNING, **_LOCAL, **(settings or {})}).getOrCreate()

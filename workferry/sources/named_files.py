@@ -1,9 +1,9 @@
 """Sorted text files under exact names, written and published by the executors.
 
 Spark's own writers choose their file names, and renaming millions of parts from one process does
-not scale. Here the lines are range-partitioned, so one huge file is sorted by many tasks. Each
-task writes pieces into a staging folder, and a second stage joins each file's pieces and moves
-the result to its name. A file is thus complete or absent, and a repeated task does no harm.
+not scale. Here each task writes its sorted lines as pieces into a staging folder, and a second
+stage joins each file's pieces and moves the result to its name. A file is thus complete or absent,
+and a repeated task does no harm.
 """
 
 import shutil
@@ -43,18 +43,21 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def write_named_files(
-    lines: DataFrame, order: Sequence[Column | str], folder: SharedPath
+    lines: DataFrame, order: Sequence[Column | str], folder: SharedPath, bounded: bool = False
 ) -> DataFrame:
     """Write each ``line`` to its ``file_name`` in ``order``, replacing a file of that name.
 
     Lines carry their own line end and a nullable ``label``. Returns one row per file with its
     number of ``lines`` and its ``first_label`` and ``last_label``, nulls skipped.
+
+    Lines are range-partitioned, so that many tasks share a huge file; finding the ranges computes
+    them twice. If a row limit keeps every file ``bounded``, each simply goes to one task.
     """
+    spread = lines.repartition("file_name") if bounded else lines.repartitionByRange("file_name", *order)
     tasks = lines.sparkSession.sparkContext.defaultParallelism
     with temporary_folder(folder, "_staging") as staging:
         pieces = (
-            lines.repartitionByRange("file_name", *order)
-            .sortWithinPartitions("file_name", *order)
+            spread.sortWithinPartitions("file_name", *order)
             .select("file_name", "label", lines["line"].cast("binary"))
             .mapInArrow(partial(_write_pieces, staging.uri), _PIECE)
         )
