@@ -126,7 +126,7 @@ def _folders(rng: random.Random) -> list[tuple]:
     parents |= {"docf1": "docf1", "docf2": "assignmentgrp50", "assignmentgrp50": "docf3"}
     parents |= {"docf3": "docf2", "docf4": "docf3", "assignmentgrp51": "docf4"}
     return [
-        (id_, parent, "m1" if n == 1 else rng.choice(missions), rng.choice(TEXTS), rng.choice(FLAGS))
+        (id_, parent, "m1" if n == 1 else rng.choice(missions), *map(rng.choice, (TEXTS, FLAGS)))
         for n, (id_, parent) in enumerate(parents.items())
     ]
 

@@ -11,7 +11,8 @@ from workferry.session import local_session
 def spark(tmp_path_factory):
     warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
     # A zone with daylight saving exposes any zoneless time that is passed through it.
-    session = local_session(settings={"spark.sql.session.timeZone": "America/New_York", **warehouse})
+    zone = {"spark.sql.session.timeZone": "America/New_York"}
+    session = local_session(settings=zone | warehouse)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -90,7 +90,12 @@ def tables(spark):
     ]
     articles = [item[:5] for item in ITEMS]
     return tracker(
-        spark, work_item=work_items, article=articles, folder=FOLDERS, user_info=USERS, liaison=LINKS
+        spark,
+        work_item=work_items,
+        article=articles,
+        folder=FOLDERS,
+        user_info=USERS,
+        liaison=LINKS,
     )
 
 
@@ -100,7 +105,8 @@ def edited(tables, name, id_, **values):
 
 
 def identities(folder):
-    return {path.name: (path.stat().st_ino, path.stat().st_mtime_ns) for path in folder.glob("*.csv")}
+    stats = {path.name: path.stat() for path in folder.glob("*.csv")}
+    return {name: (stat.st_ino, stat.st_mtime_ns) for name, stat in stats.items()}
 
 
 def test_a_rerun_replaces_the_files_of_another_row_limit(tables, tmp_path):
@@ -123,7 +129,7 @@ def test_a_rerun_replaces_the_files_of_another_row_limit(tables, tmp_path):
 def test_an_oracle_source_gives_spreadsheet_files_in_its_own_layout(tables, tmp_path):
     flags = ("is_deleted", "include_weekends")
     numeric = {
-        name: table.withColumns({c: F.col(c).cast("decimal(1)") for c in flags if c in table.columns})
+        name: table.withColumns({c: table[c].cast("decimal") for c in flags if c in table.columns})
         for name, table in tables.items()
     }
     export_missions(numeric, tmp_path, database_type="oracle", hour24=True)
@@ -242,7 +248,7 @@ def test_an_import_rehearsal_quarantines_untitled_items(spark, tmp_path):
     def stored(name):
         return spark.read.parquet(str(tmp_path / name))
 
-    assert bag(stored("quarantine").select("assignment_id", "problem")) == bag([("task20", "no_title")])
+    assert by_key(stored("quarantine").select("assignment_id", "problem")) == {"task20": "no_title"}
     accepted = by_key(stored("accepted").select("assignment_id", "assignees", "created_day"))
     assert accepted["task1"] == ("Ada; Bo", datetime.date(2024, 3, 5))
     assert len(accepted) == 5

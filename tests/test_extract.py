@@ -27,7 +27,8 @@ class Derby:
         jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         jvm.Class.forName(DERBY["driver"]).newInstance()
         self.database = Database(f"jdbc:derby:memory:test{uuid.uuid4().hex}", DERBY)
-        self._connection = jvm.java.sql.DriverManager.getConnection(f"{self.database.url};create=true")
+        url = f"{self.database.url};create=true"
+        self._connection = jvm.java.sql.DriverManager.getConnection(url)
         self.execute(*(f"CREATE TABLE {table}" for table in TABLES))
 
     def execute(self, *statements):
@@ -48,7 +49,8 @@ def test_live_items_arrive_unchanged(spark, derby, tmp_path):
     derby.execute(
         """INSERT INTO work_item VALUES ('task1', '2024-03-10 02:30:00.000120', 1),
            ('task2', NULL, NULL), ('task3', NULL, 0), ('task4', NULL, 0), ('task5', NULL, 0)""",
-        """INSERT INTO article VALUES ('task1', 'f1', NULL, ' é🔧 ', 0), ('task2', 'f2', NULL, '', 0),
+        """INSERT INTO article VALUES
+           ('task1', 'f1', NULL, ' é🔧 ', 0), ('task2', 'f2', NULL, '', 0),
            ('task3', 'f1', NULL, 'x', 1), ('task4', 'f1', NULL, 'x', NULL),
            ('task5', 'f1 ', NULL, 'x', 0)""",
         "INSERT INTO folder VALUES ('f1', 'm1'), ('f2', NULL)",
@@ -59,7 +61,7 @@ def test_live_items_arrive_unchanged(spark, derby, tmp_path):
     }
 
 
-@pytest.mark.parametrize("keys", [[], [7], [3, 4, 5], list(range(10, 43)), [0, 1, 2**62, 2**63 - 1]])
+@pytest.mark.parametrize("keys", [[], [7], [3, 4, 5], range(10, 43), [0, 1, 2**62, 2**63 - 1]])
 def test_key_ranges_fetch_every_row_once(spark, derby, tmp_path, keys):
     derby.execute(*(f"INSERT INTO article (id) VALUES ('task{key}')" for key in keys))
     landed = extract_by_key_range(spark, derby.database, "article", tmp_path)
@@ -85,16 +87,18 @@ def test_a_database_is_reconciled_from_the_command_line(spark, derby, tmp_path):
     settings = tmp_path / "database.json"
     settings.write_text(json.dumps({"url": derby.database.url, "options": DERBY}))
     command = ["reconcile", f"--database={settings}", f"--state={tmp_path}", f"--report={tmp_path}"]
-    derby.execute("INSERT INTO folder VALUES ('f1', 'm1')", "CREATE VIEW ids AS SELECT id FROM folder")
+    derby.execute("INSERT INTO folder VALUES ('f1', 'm1')")
+    derby.execute("CREATE VIEW ids AS SELECT id FROM folder")
     main(command)
     derby.execute("UPDATE folder SET id = 'F1'")
     main(command)
-    assert sorted(row.tablename for row in read_report(spark, tmp_path).collect()) == ["folder", "ids"]
+    assert by_key(read_report(spark, tmp_path)).keys() == {"folder", "ids"}
 
 
 def test_a_dump_is_loaded_or_quarantined_row_by_row(spark, tmp_path):
     dump = tmp_path / "article.csv"
-    records = ['a1,f,u,"",f', "a2,f,u,NULL,y", 'a3,f,u," x\r\n",0', "a4,,,,?", "a5,,,,1", 'a6,"",,,n']
+    records = ['a1,f,u,"",f', "a2,f,u,NULL,y", 'a3,f,u," x\r\n",0']
+    records += ["a4,,,,?", "a5,,,,1", 'a6,"",,,n']
     dump.write_bytes("\n".join(["id,folder_id,created_by_id,title,is_deleted", *records]).encode())
     load_articles(spark, dump, tmp_path / "table", tmp_path / "quarantine")
 

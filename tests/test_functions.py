@@ -90,7 +90,11 @@ def test_weekdays_match_counting_them(spark):
         ("boolean", False, "f"),
         ("decimal(18,4)", Decimal("-0.5"), "-0.5000"),
         ("decimal(18,9)", Decimal(0), "0.000000000"),
-        ("timestamp_ntz", datetime.datetime(2024, 1, 2, 3, 4, 5, 60000), '"2024-01-02 03:04:05.06"'),
+        (
+            "timestamp_ntz",
+            datetime.datetime(2024, 1, 2, 3, 4, 5, 60000),
+            '"2024-01-02 03:04:05.06"',
+        ),
         (
             "timestamp",
             datetime.datetime(2024, 7, 1, 12, tzinfo=datetime.timezone.utc),
@@ -151,7 +155,8 @@ SMALL_TABLES = st.lists(st.tuples(*[st.sampled_from([None, "", "a"])] * 2), max_
 @given(one=SMALL_TABLES, other=SMALL_TABLES)
 def test_digests_are_equal_exactly_for_equal_rows(spark, one, other):
     sides = {"one": one, "other": other, "reversed": one[::-1]}
-    found = digests_of(spark, **{n: frame(spark, r, "a string, b string") for n, r in sides.items()})
+    tables = {name: frame(spark, rows, "a string, b string") for name, rows in sides.items()}
+    found = digests_of(spark, **tables)
     assert (found["one"] == found["other"]) == (bag(one) == bag(other))
     assert found["one"] == found["reversed"]
 

@@ -37,11 +37,12 @@ def tangle():
     parents = chain("deep", 400) | chain("cut", 7, top="gone") | {"self": "self"}
     parents |= chain("ring", 250, top="ring249") | chain("tail", 300, top="ring17")
     parents |= chain("six", 6, top="six5") | chain("pair", 2, top="pair1")
-    return parents | {f"r{n}": rng.choice([f"r{rng.randrange(90)}"] * 9 + [None]) for n in range(80)}
+    targets = [f"r{n}" for n in range(90)] + [None] * 10
+    return parents | {f"r{n}": rng.choice(targets) for n in range(80)}
 
 
 def test_a_path_skips_null_titles_and_keeps_empty_ones(spark):
-    rows = [("a", None, "Top"), ("b", "a", None), ("c", "b", ""), ("d", "c", "x"), ("e", "gone", None)]
+    rows = [("a", None, "Top"), ("b", "a", None), ("c", "b", ""), ("d", "c", "x"), ("e", "z", None)]
     closure = ancestors(frame(spark, rows, "id string, parent string, title string"), "title")
     paths = {"a": "Top", "b": "Top", "c": "Top > ", "d": "Top >  > x", "e": None}
     assert by_key(hierarchy_path(closure, "title")) == paths

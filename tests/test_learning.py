@@ -31,10 +31,12 @@ def with_other_test_labels(work_item, name, value):
 
 def test_the_forecast_beats_the_estimate_without_seeing_test_rows(work_item):
     forecast = forecast_hours(work_item)
-    errors = (F.avg(F.abs(F.log(F.col(name) / F.col("required_hours")))) for name in ("predicted_hours", "estimated_hours"))
+    guesses = F.col("predicted_hours"), F.col("estimated_hours")
+    errors = (F.avg(F.abs(F.log(guess / F.col("required_hours")))) for guess in guesses)
     forecast_error, estimate_error = held_out(forecast, work_item).agg(*errors).first()
     assert forecast_error <= 0.85 * estimate_error
-    assert bag(forecast_hours(with_other_test_labels(work_item, "required_hours", 999))) == bag(forecast)
+    relabelled = with_other_test_labels(work_item, "required_hours", 999)
+    assert bag(forecast_hours(relabelled)) == bag(forecast)
 
 
 def test_the_suggestion_beats_the_commonest_priority_without_seeing_test_rows(work_item):
@@ -43,7 +45,8 @@ def test_the_suggestion_beats_the_commonest_priority_without_seeing_test_rows(wo
     right = sum(row.suggested_priority == row.priority for row in rows)
     commonest = max(bag((row.priority,) for row in rows).values())
     assert right - commonest >= 0.08 * len(rows)
-    assert bag(suggest_priority(with_other_test_labels(work_item, "priority", 1))) == bag(suggestions)
+    relabelled = with_other_test_labels(work_item, "priority", 1)
+    assert bag(suggest_priority(relabelled)) == bag(suggestions)
 
 
 def test_without_training_rows_the_defaults_stand(spark):
@@ -68,7 +71,7 @@ def test_two_training_rows_are_enough(spark):
 
 def test_odd_rows_are_never_dropped(spark, awkward_dir):
     items = read_table(spark, awkward_dir, "work_item")
-    hours = [row.predicted_hours for row in queries.actual_hours_forecast(spark, awkward_dir).collect()]
+    hours = by_key(queries.actual_hours_forecast(spark, awkward_dir).drop("split")).values()
     assert len(hours) == items.where("estimated_hours > 0").count()
     assert all(0 < value < float("inf") for value in hours)
     suggestions = queries.missing_priority_suggestion(spark, awkward_dir)
@@ -89,7 +92,8 @@ def test_items_renumbered_and_damaged_on_purpose_are_found_again(spark, medium_d
     }
 
     def migrated(table):
-        changes = {c: F.when(fate < 2, v).otherwise(F.col(c)) for c, v in damage.items() if c in table.columns}
+        present = damage.keys() & table.columns
+        changes = {name: F.when(fate < 2, damage[name]).otherwise(table[name]) for name in present}
         changes["id"] = F.when(fate == 0, F.concat(F.lit("new-"), "id")).otherwise(F.col("id"))
         return table.where(fate != 2).withColumns(changes)
 
@@ -102,19 +106,23 @@ def test_items_renumbered_and_damaged_on_purpose_are_found_again(spark, medium_d
 
 
 def test_the_learned_matches_include_the_exact_ones(spark, medium_dir):
-    exact = renumbered_item_matches(spark, medium_dir).where("unambiguous").select("old_id", "new_id")
+    exact = renumbered_item_matches(spark, medium_dir).where("unambiguous")
+    exact = exact.select("old_id", "new_id")
     learned = queries.fuzzy_item_rematch(spark, medium_dir).select("old_id", "new_id").dropna()
     assert by_key(exact).items() < by_key(learned).items()
 
 
 def test_a_crowd_of_lookalikes_is_ambiguous_and_never_paired_up(spark, small_dir):
     source = read_tables(spark, small_dir, NUMBERED_TABLES)
-    values = {"id": "x", "title": "Same", "description": "Same", "folder_id": "f", "created_by_id": "u"}
+    values = dict.fromkeys(["id", "title", "description", "folder_id", "created_by_id"], "same")
     template = tracker(spark, work_item=[values], article=[values])
 
     def with_crowd(prefix):
-        ids = F.explode(F.transform(F.sequence(F.lit(1), F.lit(3)), lambda n: F.concat(F.lit(prefix), n)))
-        return {n: t.drop("oid").unionByName(template[n].withColumn("id", ids)) for n, t in source.items()}
+        ids = F.explode(F.lit([f"{prefix}{n}" for n in range(3)]))
+        return {
+            name: table.drop("oid").unionByName(template[name].withColumn("id", ids))
+            for name, table in source.items()
+        }
 
     verdicts = rematch(with_crowd("old"), with_crowd("new")).select("new_id", "verdict")
     assert bag(verdicts) == bag([(None, "ambiguous")] * 3)

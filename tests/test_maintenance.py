@@ -75,7 +75,8 @@ def test_every_loaded_row_ends_in_the_cleaned_table_or_the_quarantine(spark, tmp
     source = [("same", "other"), ("match", None), ("clash", "x")]
     kept = [("single", "x"), ("same", "x"), ("match", None)]
     removed = [("same", "x")] * 2 + [("match", None), ("match", ""), ("clash", "y"), ("clash", "z")]
-    loaded, source = (frame(spark, rows, "id string, v string") for rows in (removed + kept, source))
+    loaded = frame(spark, removed + kept, "id string, v string")
+    source = frame(spark, source, loaded.schema)
 
     report = remove_duplicates(loaded, source, tmp_path / "cleaned", tmp_path / "quarantine")
     assert by_key(report) == {
@@ -88,7 +89,8 @@ def test_every_loaded_row_ends_in_the_cleaned_table_or_the_quarantine(spark, tmp
 
 
 def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, tmp_path, monkeypatch):
-    source = frame(spark, [("a", None, 1), ("b", "x", 2), ("c", "x", 3)], "id string, v string, oid long")
+    originals = [("a", None, 1), ("b", "x", 2), ("c", "x", 3)]
+    source = frame(spark, originals, "id string, v string, oid long")
     damaged = [("a", ""), ("c", "x"), ("d", None), ("d", "z")]
     target = StoredTable(spark, tmp_path / "target")
     target.replace(frame(spark, damaged, "id string, v string"))
@@ -105,6 +107,7 @@ def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, tmp_path, monkeypa
 
 
 def test_purging_the_kept_rows_again_archives_nothing(spark, awkward_dir, tmp_path):
-    first = by_key(purge(read_tables(spark, awkward_dir, PURGED_TABLES), tmp_path / "a", tmp_path / "b"))
+    tables = read_tables(spark, awkward_dir, PURGED_TABLES)
+    first = by_key(purge(tables, tmp_path / "a", tmp_path / "b"))
     again = purge(read_tables(spark, tmp_path / "a", PURGED_TABLES), tmp_path / "c", tmp_path / "d")
     assert by_key(again) == {name: (kept, kept, 0) for name, (_, kept, _) in first.items()}

@@ -86,7 +86,8 @@ def test_an_ordered_md5_spans_batches_and_any_number_of_copies(spark, setting):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     rows = [(group, n % 5, f"{n * 37 % 100:032x}") for group in ("a", "b", None) for n in range(40)]
     copies = spark.range(70_000).select(F.lit("a"), F.lit(2), F.lit("f" * 32))
-    digests = ordered_md5(frame(spark, rows, "g string, k int, digest string").union(copies), ["g"], ["k"])
+    table = frame(spark, rows, "g string, k int, digest string").union(copies)
+    digests = ordered_md5(table.groupBy(table.columns).count(), ["g"], ["k"], copies="count")
 
     def expected(group):
         members = sorted(r[1:] for r in rows + [("a", 2, "f" * 32)] * 70_000 if r[0] == group)

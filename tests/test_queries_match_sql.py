@@ -51,7 +51,8 @@ def results(request, spark):
         rows = QUERIES[name](spark, data_dir)
         return rows.toArrow(), plan_of(rows)
 
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    selected = [item for item in request.session.items if "results" in item.fixturenames]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["tables"]): pool.submit(

@@ -63,7 +63,8 @@ def test_the_report_names_exactly_the_tables_that_differ(spark, run, tmp_path):
     history = [{"id": "Step"}, {"id": "Step"}, {"id": None}]
     state.start_log(frame(spark, [*history, {"id": MARKER_ID}], MIGRATION_LOG))
     for at, phase in enumerate(["pre", "post"]):
-        assert run({name: case[at] for name, case in CASES.items() if case[at] is not None}) == phase
+        schema = {name: case[at] for name, case in CASES.items() if case[at] is not None}
+        assert run(schema) == phase
 
     report = {row[0]: row[1:] for row in reported(tmp_path)}
     assert list(report) == sorted(name for name, case in CASES.items() if case[2])
@@ -76,7 +77,7 @@ def test_the_report_names_exactly_the_tables_that_differ(spark, run, tmp_path):
 
 
 def test_a_stopped_pre_run_is_followed_by_another_pre_run(spark, run, tmp_path):
-    unreadable = {"t": spark.range(1).selectExpr("CAST(raise_error('lost connection') AS INT) AS v")}
+    unreadable = {"t": spark.range(1).selectExpr("CAST(raise_error('lost connection') AS INT) v")}
     with pytest.raises(Exception, match="lost connection"):
         reconcile(spark, lambda: unreadable, tmp_path, tmp_path)
     assert not ReconciliationState(spark, tmp_path).comparison.exists()
@@ -101,7 +102,8 @@ def test_rows_are_compared_with_a_stored_baseline_alone(spark, tmp_path):
     def table(rows):
         return {"t": frame(spark, rows, "code int, v string")}
 
-    stored = StoredTable(spark, tmp_path).replace(row_digests(table([*BASE, (3, None), (4, "")]), "code"))
+    source = table([*BASE, (3, None), (4, "")])
+    stored = StoredTable(spark, tmp_path).replace(row_digests(source, "code"))
     changes = changed_keys(stored, table([(1, "a"), (2, "b"), (2, "b"), (3, ""), (5, "")]), "code")
     expected = {"2": "repeated", "3": "changed", "4": "removed", "5": "added"}
     assert by_key(changes.select("row_key", "change")) == expected

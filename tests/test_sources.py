@@ -36,7 +36,8 @@ def lines_of(spark, rows):
 @example(records=EVERY_PAIR)
 def test_database_csv_round_trips_any_text(spark, tmp_path_factory, records):
     folder = tmp_path_factory.mktemp("csv")
-    rows = frame(spark, [(a, n, b) for n, (a, b) in enumerate(records)], "a string, n int, b string")
+    numbered = [(a, n, b) for n, (a, b) in enumerate(records)]
+    rows = frame(spark, numbered, "a string, n int, b string")
     write_csv_file(rows, ["n"], SharedPath(spark, folder), "rows.csv")
     assert bag(read_csv(spark, folder, rows.schema)) == bag(rows)
 

@@ -47,12 +47,15 @@ def test_a_batch_repeated_after_a_crash_is_merged_once(spark, tmp_path, monkeypa
     links = Feed(spark, tmp_path / "links", SCHEMAS["liaison"])
 
     def job():
-        return maintain_link_lists(links.stream, frame(spark, [("t1",)], "id string"), tmp_path / "job")
+        items = frame(spark, [("t1",)], "id string")
+        return maintain_link_lists(links.stream, items, tmp_path / "job")
 
     links.deliver(("t1", "t2", DEPENDENCY, False), ("t1", "z,a", DEPENDENCY, False))
     crash_after(monkeypatch, KeyedTable, "accumulate", job())
     links.deliver(
-        ("t1", "t10", DEPENDENCY, False), ("t1", "t2", DEPENDENCY, True), ("t1", "t1", ASSOCIATION, False)
+        ("t1", "t10", DEPENDENCY, False),
+        ("t1", "t2", DEPENDENCY, True),
+        ("t1", "t1", ASSOCIATION, False),
     )
     job().catch_up()
     assert bag(job().result()) == bag([("t1", "t10,t2,z,a", None, "t1,t1")])

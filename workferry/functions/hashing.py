@@ -26,6 +26,7 @@ from workferry.functions.records import row_md5, value_text
 _HASHED_AS_STORED = (StringType, BinaryType, BooleanType, DateType, TimestampNTZType, TimestampType)
 # The sum of such limbs fits a long for at least two trillion rows.
 _LIMB_BITS = 22
+_LIMB_MASK = 2**_LIMB_BITS - 1
 
 
 def row_hash(table: DataFrame, columns: Sequence[str] | None = None) -> Column:
@@ -59,7 +60,7 @@ def rows_digest(hashes: ColumnOrName) -> Column:
 def _unsigned_sum(value: Column) -> Column:
     """The exact sum of longs read as unsigned, in limbs, which is faster than adding decimals."""
     return sum(
-        F.sum(F.shiftrightunsigned(value, shift).bitwiseAND(2**_LIMB_BITS - 1)).cast("decimal(19,0)")
+        F.sum(F.shiftrightunsigned(value, shift).bitwiseAND(_LIMB_MASK)).cast("decimal(19,0)")
         * 2**shift
         for shift in range(0, 64, _LIMB_BITS)
     )

@@ -79,5 +79,7 @@ TRACKER_TABLES = tuple(SCHEMAS)
 KEYED_TABLES = ("work_item", "article", "folder", "user_info")
 # Tables whose id is four letters and a number.
 NUMBERED_TABLES = ("work_item", "article")
+# Tables of which one row may be referred to by a large share of all items.
+LOOKUP_TABLES = ("folder", "user_info")
 # Tables that place a work item in a mission.
 ITEM_TABLES = ("work_item", "article", "folder")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from workferry.functions.columns import column
 from workferry.functions.hashing import row_hash
-from workferry.model import Tables
+from workferry.model import LOOKUP_TABLES, Tables
+from workferry.sources.scratch import materialize
 
 SIDES = ("pre", "post")
 IS_POST = "_is_post"
@@ -46,21 +47,24 @@ def join_sides(pre: DataFrame, post: DataFrame, keys: Sequence[str]) -> DataFram
 def settled_rows(table: DataFrame, key: str = "id") -> DataFrame:
     """A migrated table with its key restored: equal rows count once, conflicting ids not at all."""
     values = [F.any_value(column(name)).alias(name) for name in table.columns if name != key]
+    high, low = (F.min(half) == F.max(half) for half in ("_hash.high", "_hash.low"))
     return (
         table.withColumn("_hash", row_hash(table))
         .groupBy(key)
-        .agg(*values, (F.min("_hash") == F.max("_hash")).alias("_agree"))
+        .agg(*values, (high & low).alias("_agree"))
         .where("_agree")
         .select(*map(column, table.columns))
     )
 
 
 def settled_tables(tables: Tables) -> Tables:
-    """:func:`settled_rows` of every table that has an ``id``; the others as they are."""
-    return {
-        name: settled_rows(table) if "id" in table.columns else table
-        for name, table in tables.items()
-    }
+    """:func:`settled_rows` of every table with an ``id``. Those with hot ids are materialized."""
+
+    def settled(name: str) -> DataFrame:
+        table = settled_rows(tables[name]) if "id" in tables[name].columns else tables[name]
+        return materialize(table) if name in LOOKUP_TABLES else table
+
+    return {name: settled(name) for name in tables}
 
 
 def upsert(target: DataFrame, source: DataFrame, key: str, updates: Mapping[str, str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workferry.functions.text import join_present
-from workferry.sources.scratch import Staged, stage
+from workferry.sources.scratch import Staged, materialize, stage
 
 MAX_DEPTH = 100
 PATH_SEPARATOR = " > "
@@ -24,9 +24,11 @@ class HierarchyTooDeep(ValueError):
     """A chain of ancestors is longer than allowed, which a loop always is."""
 
 
-def ancestor_chains(nodes: DataFrame, value: Column, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """Per ``id``, the ``chain`` of ``value`` from the node itself up to its last ancestor."""
-    walks, staged = _start_walks(nodes, F.array(value)), None
+def ancestor_chains(
+    nodes: DataFrame, value: Column, max_depth: int = MAX_DEPTH, keep: Sequence[str] = ()
+) -> DataFrame:
+    """``id``, the ``keep`` columns, and the ``chain`` of ``value`` from the node to its top."""
+    walks, staged = _start_walks(nodes, F.array(value), *keep), None
     while True:
         too_deep = F.min(F.when(F.size("walk") > max_depth, F.col("id")))
         staged = _next_pass(staged, _extend(walks, F.concat), too_deep=too_deep)
@@ -34,7 +36,7 @@ def ancestor_chains(nodes: DataFrame, value: Column, max_depth: int = MAX_DEPTH)
         if (culprit := staged.metrics["too_deep"]) is not None:
             raise HierarchyTooDeep(f"the chain of {culprit} loops or exceeds {max_depth} levels")
         if not staged.metrics["open"]:
-            return walks.select("id", F.col("walk").alias("chain"))
+            return walks.select("id", *keep, F.col("walk").alias("chain"))
 
 
 def ancestors(nodes: DataFrame, label: str, max_depth: int = MAX_DEPTH) -> DataFrame:
@@ -94,7 +96,8 @@ def walk_to_top(nodes: DataFrame, marked: Column) -> DataFrame:
 
     # Equally long jumps land on exactly the members of the loops.
     circling = walks.where(F.col("next").isNotNull())
-    members = circling.join(circling.select(F.col("next").alias("id")).distinct(), "id")
+    landings = circling.select(F.col("next").alias("id")).distinct()
+    members = materialize(circling.join(landings, "id"))
     looped = (
         circling.join(members.select(own_id.alias("next"), walk["least"].alias("top_id")), "next")
         .join(members.select("id", F.lit("in_loop").alias("state")), "id", "left")
@@ -143,8 +146,8 @@ def _pass_sums_up(sums: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _start_walks(nodes: DataFrame, summary: Column) -> DataFrame:
-    return nodes.select("id", F.col("parent").alias("next"), summary.alias("walk"))
+def _start_walks(nodes: DataFrame, summary: Column, *keep: str) -> DataFrame:
+    return nodes.select("id", *keep, F.col("parent").alias("next"), summary.alias("walk"))
 
 
 def _extend(walks: DataFrame, append: Callable[[Column, Column], Column]) -> DataFrame:

@@ -18,22 +18,23 @@ _COPIES_PER_UPDATE = 1 << 15
 
 
 def ordered_md5(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], digest: str = "digest"
+    rows: DataFrame, by: Sequence[str], order: Sequence[str] = (), copies: str | None = None
 ) -> DataFrame:
-    """Per group its ``row_count``, and the ``md5`` of its digests sorted by ``order``, then digest.
+    """Per group its ``row_count`` and the ``md5`` of each ``digest``, by ``order``, then digest.
 
-    Built-in functions would hold a group's whole concatenation as one value. Here copies are
-    counted before the shuffle, Spark sorts the digests, spilling as needed, and they stream
-    through MD5 in constant memory. MD5 itself is sequential: one group cannot use several cores.
+    Built-in functions would hold a group's whole concatenation as one value. Here Spark sorts the
+    digests, spilling as needed, and they stream through MD5 in constant memory. MD5 is sequential,
+    so a group cannot use several cores. Rows that may repeat should come once, with ``copies``.
     """
-    counted = rows.groupBy(*by, *order, digest).agg(F.count("*").alias("copies"))
-    result = StructType([counted.schema[name] for name in by])
-    result = result.add("row_count", "long").add("md5", "string")
+    result = StructType([rows.schema[name] for name in by])
+    weight = F.col(copies) if copies else F.lit(1)
     return (
-        counted.repartition(*by)
-        .sortWithinPartitions(*by, *order, digest)
-        .select(*by, F.col(digest).cast("binary").alias("digest"), "copies")
-        .mapInArrow(partial(_chain_digests, list(by)), result)
+        rows.repartition(*by)
+        .sortWithinPartitions(*by, *order, "digest")
+        .select(*by, F.col("digest").cast("binary"), weight.alias("copies"))
+        .mapInArrow(
+            partial(_chain_digests, list(by)), result.add("row_count", "long").add("md5", "string")
+        )
     )
 
 

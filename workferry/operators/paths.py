@@ -67,13 +67,16 @@ def _summing_up(longest: bool) -> Callable[[DataFrame], DataFrame]:
     def sum_up(terms: DataFrame) -> DataFrame:
         awaited = terms.selectExpr("source AS node", "true AS awaited")
         facts = terms.unionByName(awaited, allowMissingColumns=True)
-        return facts.where("node IS NOT NULL").groupBy("node").agg(*summary)
+        # Grouped by another key, the nodes are shuffled anew for the join, which can then split a
+        # hot source. The coalesce only tells Spark that the join needs no null filter of its own.
+        nodes = facts.where("node IS NOT NULL").groupBy(F.expr("~node AS inverse")).agg(*summary)
+        return nodes.withColumn("node", F.expr("coalesce(~inverse, 0)"))
 
     return sum_up
 
 
 def _moving_on(longest: bool) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """The second half: each waiting term takes its source's distance and, if it can, bypasses it."""
+    """The second half: a waiting term takes its source's distance and, if it can, bypasses it."""
     better, stays = F.greatest if longest else F.least, F.col("sources") == "several"
     # Weights keep doubling on a cycle, where try_add lets them overflow without harm.
     distance = better("distance", F.try_add("source_distance", "weight"))

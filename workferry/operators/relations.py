@@ -1,4 +1,9 @@
-"""Filters, unions and joins that every job shares. The filters reach the scan."""
+"""Filters, unions and joins that every job shares. The filters reach the scan.
+
+Joins name no strategy: Spark broadcasts a side only after checking its size, and otherwise splits
+hot keys at run time. It can do that only if the other side is not itself the output of an
+aggregation or join on the same key, which is why jobs materialize such lookups first.
+"""
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
@@ -70,5 +75,18 @@ def flag_known(rows: DataFrame, name: str, known: DataFrame, flag: str, *more: s
 
 
 def missing_from(rows: DataFrame, other: DataFrame) -> DataFrame:
-    """Rows whose ``id`` the other table lacks."""
-    return rows.join(other.select("id").distinct(), "id", "left_anti")
+    """Rows whose ``id`` is none of the other table's unique ids."""
+    return rows.join(other.select("id"), "id", "left_anti")
+
+
+def distinct_ids(table: DataFrame) -> DataFrame:
+    """Each ``id`` of a table that may repeat them, once."""
+    return table.select("id").distinct()
+
+
+def distinct_after_join(rows: DataFrame) -> DataFrame:
+    """Each row once, shuffled by the whole row.
+
+    A plain ``distinct`` would reuse the join's partitioning, and so forbid splitting its hot keys.
+    """
+    return rows.select(F.struct("*").alias("row")).distinct().select("row.*")

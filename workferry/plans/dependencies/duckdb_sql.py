@@ -47,7 +47,8 @@ FROM work_item LEFT JOIN (SELECT id, max(length) AS wave FROM chain GROUP BY id)
 DEPENDENCY_CRITICAL_PATH = f"""{_WITH_REACH},
 ending(id, total) AS (
     FROM free
-    UNION SELECT dst, total + hours FROM ending JOIN edge ON src = ending.id JOIN free ON free.id = dst
+    UNION SELECT dst, total + hours
+          FROM ending JOIN edge ON src = ending.id JOIN free ON free.id = dst
 ),
 starting(id, total) AS (
     FROM free
@@ -75,7 +76,8 @@ inside AS (
     FROM edge JOIN member a ON a.id = src JOIN member b ON b.id = dst AND b.group_id = a.group_id
     GROUP BY ALL
 )
-SELECT id AS assignment_id, group_id, group_items, group_links FROM member JOIN inside USING (group_id)
+SELECT id AS assignment_id, group_id, group_items, group_links
+FROM member JOIN inside USING (group_id)
 """
 
 LOST_ITEM_IMPACT = f"""

@@ -12,7 +12,7 @@ from workferry.operators.graphs import Graph, build_graph
 from workferry.operators.links import live_links
 from workferry.operators.paths import longest_paths, shortest_paths
 from workferry.operators.ranking import with_position
-from workferry.operators.relations import attach_rollups, missing_from
+from workferry.operators.relations import attach_rollups, distinct_ids, missing_from
 from workferry.sources.scratch import materialize
 
 
@@ -102,8 +102,8 @@ def critical_path(work_item: DataFrame, liaison: DataFrame) -> DataFrame:
 def loss_impact(work_item: DataFrame, work_item_post: DataFrame, liaison: DataFrame) -> DataFrame:
     """Surviving items that depend on a lost one, with the nearest such item and its distance."""
     graph = dependency_graph(work_item.select("id"), liaison)
-    lost = missing_from(graph.nodes, work_item_post).withColumn("group", F.lit("lost"))
-    lost = with_position(materialize(lost), "group", ["id"])
+    lost = materialize(missing_from(graph.nodes, distinct_ids(work_item_post)))
+    lost = with_position(lost.withColumn("group", F.lit("lost")), "group", ["id"])
     # A distance packs the hops and the lost item's position by id, so its minimum breaks ties too.
     hop = lost.count() + 1
     starts = lost.selectExpr("node", "position AS distance")

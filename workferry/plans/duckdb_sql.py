@@ -38,7 +38,7 @@ def union_of(statements) -> str:
 
 def on_migrated(statement: str) -> str:
     """The statement over the migrated tables, with conflicting ids taken as absent."""
-    keyed = "SELECT * FROM (SELECT DISTINCT * FROM {}_post) QUALIFY count(*) OVER (PARTITION BY id) = 1"
+    keyed = "FROM (SELECT DISTINCT * FROM {}_post) QUALIFY count(*) OVER (PARTITION BY id) = 1"
     tables = [f"{name} AS ({keyed.format(name)})" for name in SCHEMAS if name != "liaison"]
     return f"WITH {', '.join(tables)}, liaison AS (FROM liaison_post) SELECT * FROM ({statement})"
 

@@ -32,7 +32,8 @@ EXACT_DISTINCT_VALUES = union_of(
 
 SORTED_TEXT_SIZES = f"""
 SELECT mission_id,
-       list_sort(list(strlen(concat(description, planned, accomplishments, issues, title)))) AS sizes
+       list_sort(list(strlen(concat(description, planned, accomplishments, issues, title))))
+           AS sizes
 FROM ({COUNTED_ITEMS}) GROUP BY ALL
 """
 

@@ -128,7 +128,8 @@ def recovered_links(tables: Tables) -> DataFrame:
     link_type = F.when(F.col("list") == "associations", ASSOCIATION).otherwise(DEPENDENCY)
     return (
         flag_known(entries, "far", items, "far_is_exported")
-        .groupBy(link_type.alias("link_type"), ends[0].alias("origin_id"), ends[1].alias("target_id"))
+        .withColumns({"link_type": link_type, "origin_id": ends[0], "target_id": ends[1]})
+        .groupBy("link_type", "origin_id", "target_id")
         .agg(F.count("*").alias("mentions"), F.bool_and("far_is_exported").alias("restorable"))
     )
 
@@ -136,7 +137,7 @@ def recovered_links(tables: Tables) -> DataFrame:
 def torn_dependencies(tables: Tables, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """Dependencies of exported items whose other end is in another file or in none."""
     check_max_rows(max_rows)
-    stats, key = mission_stats(tables), numeric_key("id")
+    stats, key = materialize(mission_stats(tables)), numeric_key("id")
     items = materialize(with_file_name(exported_ids(tables), stats, "mission_id", key, max_rows))
     pairs = (
         live_links(tables["liaison"], DEPENDENCY)
@@ -187,7 +188,7 @@ def namesakes(tables: Tables) -> DataFrame:
         return rows.groupBy(F.col(user).alias("user_id")).agg(F.count("*").alias(name))
 
     return attach_rollups(
-        users.join(shared, "name_key"),
+        users.join(materialize(shared), "name_key"),
         "user_id",
         per_user(items, "created_by_id", "created_items"),
         per_user(where_known(links, "target_id", items), "origin_id", "assigned_items"),

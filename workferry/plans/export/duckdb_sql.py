@@ -113,7 +113,8 @@ GROUP BY mission_id
 """
 
 _DIFFERING = ", ".join(
-    f"if(list_sort(list({name}) FILTER (pre)) IS DISTINCT FROM list_sort(list({name}) FILTER (post)),"
+    f"if(list_sort(list({name}) FILTER (pre))"
+    f" IS DISTINCT FROM list_sort(list({name}) FILTER (post)),"
     f" '{name}', NULL)"
     if name == "assigned_to"
     else f"if(max({name}) FILTER (pre) IS DISTINCT FROM max({name}) FILTER (post), '{name}', NULL)"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from workferry.concurrency import concurrently
 from workferry.functions.columns import zero_if_null
+from workferry.functions.flags import is_live, is_set
 from workferry.model import TASK_GROUP_PREFIX, Tables
 from workferry.operators.compare import prefixed, settled_rows
 from workferry.operators.hierarchy import ancestor_chains, ancestors, chain_path
@@ -22,15 +23,15 @@ def climbable(folder: DataFrame) -> DataFrame:
     """The live folders, with a ``parent`` only where it is a task group."""
     parent = F.col("parent_folder_id")
     group_parent = F.when(parent.startswith(TASK_GROUP_PREFIX), parent)
-    return live_rows(folder).select("id", group_parent.alias("parent"), "title")
+    return live_rows(folder).withColumn("parent", group_parent)
 
 
-def with_paths(folder: DataFrame) -> DataFrame:
-    """Add ``levels`` and ``path``, which are 0 and null for a folder that is not live."""
-    chains = ancestor_chains(climbable(folder), F.col("title"))
-    chain = F.col("chain")
-    paths = chains.select("id", F.size(chain).alias("levels"), chain_path(chain).alias("path"))
-    return folder.join(paths, "id", "left").fillna({"levels": 0})
+def with_paths(folder: DataFrame, keep: str = "mission_id") -> DataFrame:
+    """Every folder's ``id``, ``keep`` column, ``levels`` and ``path``; 0 and null unless live."""
+    chains = ancestor_chains(climbable(folder), F.col("title"), keep=[keep])
+    live = chains.select("id", keep, F.size("chain"), chain_path(F.col("chain")))
+    others = folder.where(~is_set(is_live())).select("id", keep, F.lit(0), F.lit(None))
+    return live.union(others).toDF("id", keep, "levels", "path")
 
 
 def closure(folder: DataFrame) -> DataFrame:
@@ -60,8 +61,8 @@ def path_changes(tables: Tables, folder_post: DataFrame) -> DataFrame:
     """Source folders whose path differs after the migration, and whether they caused that."""
 
     def described(folder: DataFrame) -> DataFrame:
-        own = F.struct("parent_folder_id", "title", "is_deleted").alias("own")
-        return with_paths(folder).select(F.col("id").alias("folder_id"), "path", own)
+        own = F.struct("parent_folder_id", "title", "is_deleted")
+        return with_paths(folder.withColumn("own", own), "own").withColumnRenamed("id", "folder_id")
 
     sides = [tables["folder"], materialize(settled_rows(folder_post))]
     pre, post = concurrently(folder_post.sparkSession, described, sides)

@@ -41,7 +41,7 @@ def forecast_hours(work_item: DataFrame) -> DataFrame:
     training.discard()
     seen_range = F.least(F.greatest("prediction", F.lit(least)), F.lit(most))
     hours = F.col("estimated_hours") * F.exp(F.round(seen_range, _DECIMALS))
-    return scored.select(F.col("id").alias("assignment_id"), "split", hours.alias("predicted_hours"))
+    return scored.select("id", "split", hours).toDF("assignment_id", "split", "predicted_hours")
 
 
 def _features() -> Column:

@@ -18,9 +18,15 @@ from pyspark.sql import functions as F
 from workferry.concurrency import concurrently, together
 from workferry.functions.dates import whole_seconds
 from workferry.functions.hashing import row_hash
-from workferry.functions.text import sentinel_to_null
 from workferry.model import Tables
-from workferry.operators.compare import IS_POST, SIDES, both_sides, count_copies, join_sides, on_side
+from workferry.operators.compare import (
+    IS_POST,
+    SIDES,
+    both_sides,
+    count_copies,
+    join_sides,
+    on_side,
+)
 from workferry.operators.relations import missing_from
 from workferry.sources.scratch import materialize
 
@@ -80,15 +86,14 @@ def rematch(pre: Tables, post: Tables, min_probability: float = 0.9) -> DataFram
         .when(F.col("set_no").isNotNull(), "ambiguous")
         .otherwise("unmatched")
     )
-    return (
-        lost.join(best.where(~F.col(IS_POST)).join(confirmed, ["set_no", "signature"], "left"), "id", "left")
-        .select(
-            F.col("id").alias("old_id"),
-            "new_id",
-            verdict.alias("verdict"),
-            _of_set([round(model.probability(some), 6) for some in sets], "double").alias("probability"),
-            _of_set([",".join(some) for some in sets], "string").alias("agreeing_traits"),
-        )
+    partnered = best.where(~F.col(IS_POST)).join(confirmed, ["set_no", "signature"], "left")
+    probabilities = [round(model.probability(some), 6) for some in sets]
+    return lost.join(partnered, "id", "left").select(
+        F.col("id").alias("old_id"),
+        "new_id",
+        verdict.alias("verdict"),
+        _of_set(probabilities, "double").alias("probability"),
+        _of_set([",".join(some) for some in sets], "string").alias("agreeing_traits"),
     )
 
 
@@ -149,7 +154,7 @@ def learn(before: DataFrame, after: DataFrame) -> MatchModel:
 
 
 def _best_groups(items: DataFrame, sets: list[tuple[str, ...]]) -> DataFrame:
-    """Per item with a partner, the best group it shares with the other side, and if it is a pair."""
+    """Per item, the best group that it shares with the other side, and whether that is a pair."""
     places = F.lit([[TRAITS.index(trait) for trait in some] for some in sets])
     values = F.transform("places", lambda place: F.array(*TRAITS)[place])
     signed = (
@@ -157,10 +162,9 @@ def _best_groups(items: DataFrame, sets: list[tuple[str, ...]]) -> DataFrame:
         .where(F.forall(values, lambda value: value.isNotNull()))
         .select("id", IS_POST, "set_no", F.xxhash64(values).alias("signature"))
     )
-    ids = [on_side(side, F.col("id")) for side in SIDES]
-    groups = (
+    groups = materialize(
         signed.groupBy("set_no", "signature")
-        .agg(*(F.count(id_).alias(side) for side, id_ in zip(SIDES, ids)))
+        .agg(*(F.count(on_side(side)).alias(side) for side in SIDES))
         .where("pre > 0 AND post > 0")
         .select("set_no", "signature", (F.col("pre") + F.col("post") == 2).alias("is_pair"))
     )
@@ -173,13 +177,16 @@ def _best_groups(items: DataFrame, sets: list[tuple[str, ...]]) -> DataFrame:
 
 
 def _traits(table: DataFrame, content: str, **traits: Column) -> DataFrame:
-    hashes = (F.min(F.when(v.isNotNull(), F.xxhash64(v))).alias(name) for name, v in traits.items())
-    return table.groupBy("id").agg(*hashes, F.min(row_hash(table)["high"]).alias(content))
+    values = table.select(
+        "id", row_hash(table)["high"].alias(content), *(v.alias(name) for name, v in traits.items())
+    )
+    hashes = (F.when(F.col(name).cast("string") != "", F.xxhash64(name)) for name in traits)
+    return values.groupBy("id").agg(F.min(content), *map(F.min, hashes)).toDF(*values.columns)
 
 
 def _skeleton(name: str) -> Column:
-    """A text's ASCII letters and digits, which outlast trimming, recoding and new line ends."""
-    return sentinel_to_null(F.lower(F.regexp_replace(name, "[^0-9A-Za-z]+", "")), "")
+    """What outlasts trimming, new line ends, a change of case and ``?`` for other scripts."""
+    return F.lower(F.trim(F.regexp_replace(name, r"[?\P{Print}]+", "")))
 
 
 def _of_set(values: list, kind: str) -> Column:

@@ -5,6 +5,6 @@ from pyspark.sql import functions as F
 
 
 def split_of(is_labelled: Column) -> Column:
-    """``test`` for labelled rows whose id ends in 0 or 5, ``train`` for the rest, else ``score``."""
+    """Labelled rows are ``test`` if their id ends in 0 or 5, else ``train``; others ``score``."""
     held_out = F.substring("id", -1, 1).isin("0", "5")
     return F.when(is_labelled & held_out, "test").when(is_labelled, "train").otherwise("score")

@@ -81,4 +81,6 @@ def _put_in_place(database: SharedPath, entry: str) -> None:
 
 def _partition_columns(table: SharedPath) -> list[str]:
     folders = table.names("*=*") if table.is_folder() else []
-    return [folders[0].partition("=")[0], *_partition_columns(table / folders[0])] if folders else []
+    if not folders:
+        return []
+    return [folders[0].partition("=")[0], *_partition_columns(table / folders[0])]

@@ -19,7 +19,7 @@ def remove_duplicates(
     no such version none stays. Returns one row per repeated id with its ``resolution``.
     """
     content = [field.name for field in content_fields(loaded)]
-    repeated_ids = loaded.groupBy("id").count().where("count > 1")
+    repeated_ids = materialize(loaded.groupBy("id").count().where("count > 1"))
     # Stored serial numbers tell equal copies apart, without a window over an id's rows.
     copies = materialize(
         loaded.join(repeated_ids, "id", "left_semi").withColumns(

@@ -10,7 +10,7 @@ from workferry.functions.records import value_text
 from workferry.functions.text import ascii_lower, without_carriage_returns
 from workferry.model import Tables
 from workferry.operators.compare import SIDES, count_copies, prefixed
-from workferry.operators.relations import per_table
+from workferry.operators.relations import distinct_after_join, per_table
 from workferry.sources.tables import literal_rows
 
 # Values at least as long as their SHA-256 in hex are shuffled as that digest.
@@ -32,14 +32,10 @@ def changed_cells(pre: DataFrame, post: DataFrame, key: str = "id") -> DataFrame
             F.lit(field.dataType.typeName()).alias("type"),
         )
         cells.append(F.when(~before.eqNullSafe(after), cell))
-    return (
-        prefixed(pre, "pre", [key])
-        .join(prefixed(post, "post", [key]), key)
-        .select(key, F.inline(F.array_compact(F.array(*cells))))
-        .distinct()
-        .withColumn("cause", _cause(F.col("pre_value"), F.col("post_value"), F.col("type")))
-        .drop("type")
-    )
+    pairs = prefixed(pre, "pre", [key]).join(prefixed(post, "post", [key]), key)
+    changes = distinct_after_join(pairs.select(key, F.inline(F.array_compact(F.array(*cells)))))
+    cause = _cause(F.col("pre_value"), F.col("post_value"), F.col("type"))
+    return changes.withColumn("cause", cause).drop("type")
 
 
 def column_profiles(spark: SparkSession, pre: Tables, post: Tables) -> DataFrame:

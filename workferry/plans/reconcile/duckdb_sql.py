@@ -110,7 +110,9 @@ _FORGIVEN = {
 
 
 def _matches(table: str, forms: dict[str, str]) -> str:
-    values = ", ".join(forms.get(f.dataType.typeName(), "{}").format(f.name) for f in SCHEMAS[table])
+    values = ", ".join(
+        forms.get(field.dataType.typeName(), "{}").format(field.name) for field in SCHEMAS[table]
+    )
     return f"""(SELECT count(*) FROM
         (SELECT {values} FROM {table} INTERSECT ALL SELECT {values} FROM {table}_post))"""
 
@@ -123,7 +125,8 @@ _MATCH_COUNTS = union_of(
 )
 
 TOLERANT_RECONCILIATION = f"""
-SELECT *, pre_rows - tolerant_matches AS pre_unmatched, post_rows - tolerant_matches AS post_unmatched
+SELECT *, pre_rows - tolerant_matches AS pre_unmatched,
+       post_rows - tolerant_matches AS post_unmatched
 FROM ({_MATCH_COUNTS})
 """
 
@@ -133,7 +136,8 @@ def _agree(one: str, other: str, names: list[str]) -> str:
 
 
 RENUMBERED_ITEM_MATCHES = f"""
-SELECT *, count(*) OVER (PARTITION BY old_id) + count(*) OVER (PARTITION BY new_id) = 2 AS unambiguous
+SELECT *, count(*) OVER (PARTITION BY old_id) = 1 AND count(*) OVER (PARTITION BY new_id) = 1
+    AS unambiguous
 FROM (
     SELECT o.id AS old_id, n.id AS new_id,
            bool_or({_agree("o", "n", SCHEMAS["work_item"].names[1:])}) AS identical
@@ -202,7 +206,8 @@ def _changed_cells(name: str, kind: str) -> str:
            {text.format("new")} AS post_value,
            CASE WHEN new IS NULL THEN 'nulled' WHEN old IS NULL THEN 'filled'
                 {_CAUSES.get(kind, "")} ELSE 'other' END AS cause
-    FROM (SELECT id, a.{name} AS old, b.{name} AS new FROM work_item a JOIN work_item_post b USING (id))
+    FROM (SELECT id, a.{name} AS old, b.{name} AS new
+          FROM work_item a JOIN work_item_post b USING (id))
     WHERE old IS DISTINCT FROM new
     """
 
@@ -213,7 +218,9 @@ CELL_CHANGES = union_of(
 
 
 def _profile(table: str, name: str) -> str:
-    pre_type, post_type = (s[table][name].dataType.simpleString() for s in (SCHEMAS, MIGRATED_SCHEMAS))
+    pre_type, post_type = (
+        side[table][name].dataType.simpleString() for side in (SCHEMAS, MIGRATED_SCHEMAS)
+    )
     length = f"length({name})" if pre_type == "string" else "NULL::BIGINT"
     return f"""
     SELECT '{table}' AS table_name, '{name}' AS column_name,

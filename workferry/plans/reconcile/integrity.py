@@ -8,6 +8,7 @@ from workferry.functions.flags import is_live, is_set
 from workferry.model import Tables
 from workferry.operators.compare import SIDES, both_sides, count_copies, on_side
 from workferry.operators.relations import union_all
+from workferry.sources.scratch import materialize
 from workferry.sources.tables import literal_rows
 
 # Each foreign key as table and column, and the tables whose ids it may hold.
@@ -73,12 +74,12 @@ def link_quality(tables: Tables) -> DataFrame:
             F.count_if(usable & (origin > target)).alias("downward"),
         )
     )
-    nodes = (
+    nodes = materialize(
         tables["article"]
         .select("id", is_set("is_deleted").alias("deleted"))
         .union(tables["user_info"].select("id", F.lit(False)))
         .groupBy("id")
-        .agg(F.bool_or("deleted"))
+        .agg(F.bool_or("deleted").alias("deleted"))
     )
     for end in ("low", "high"):
         pairs = pairs.join(nodes.toDF(end, f"{end}_deleted"), end, "left")

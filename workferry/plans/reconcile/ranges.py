@@ -11,7 +11,7 @@ from workferry.model import Tables
 from workferry.operators.compare import IS_POST, SIDES, both_sides, join_sides, on_side
 from workferry.operators.ordered_digest import ordered_md5
 from workferry.operators.ranking import with_position
-from workferry.operators.relations import flag_known, per_table
+from workferry.operators.relations import distinct_ids, flag_known, per_table
 from workferry.sources.scratch import materialize
 
 RANGE_WIDTH = 400
@@ -30,9 +30,10 @@ def range_digests(pre: Tables, post: Tables, width: int = RANGE_WIDTH) -> DataFr
         return per_table(pre, lambda name: digests(tables[name]))
 
     start = F.greatest(range_start("key", width), F.lit(-1))
-    rows = both_sides(side(pre), side(post)).withColumn("range_start", start)
+    rows = both_sides(side(pre), side(post))
+    versions = rows.groupBy(rows.columns).count().withColumn("range_start", start)
     return (
-        ordered_md5(rows, by=["table_name", "range_start", IS_POST], order=["key"])
+        ordered_md5(versions, ["table_name", "range_start", IS_POST], ["key"], copies="count")
         .groupBy("table_name", "range_start")
         .agg(
             *(F.max(on_side(name, F.col("row_count"))).alias(f"{name}_rows") for name in SIDES),
@@ -65,7 +66,7 @@ def lost_runs(pre: Tables, post: Tables) -> DataFrame:
 
     def marked(name: str) -> DataFrame:
         rows = pre[name].select("id", numeric_key("id").alias("key"))
-        return flag_known(rows, "id", post[name].select("id").distinct(), "survived")
+        return flag_known(rows, "id", distinct_ids(post[name]), "survived")
 
     order = ["key", "id"]
     lost = with_position(per_table(pre, marked), "table_name", order).where("NOT survived")

@@ -12,7 +12,7 @@ from workferry.functions.text import sentinel_to_null, without_carriage_returns
 from workferry.model import Tables
 from workferry.operators.compare import count_copies, prefixed
 from workferry.operators.ordered_digest import ordered_md5
-from workferry.operators.relations import missing_from, per_table
+from workferry.operators.relations import distinct_after_join, distinct_ids, missing_from, per_table
 from workferry.sources.scratch import materialize
 from workferry.sources.tables import table_names
 
@@ -35,10 +35,11 @@ def changed_keys(baseline: DataFrame, post: Tables, key: str = "id") -> DataFram
 
     The digest of a repeated key is the MD5 of its sorted row digests.
     """
-    rows = materialize(row_digests(post, key, "digest"))
-    keys = rows.groupBy(_ROW).agg(F.count("*").alias("post_rows"), F.min("digest").alias("digest"))
-    repeated = rows.join(keys.where("post_rows > 1"), _ROW, "left_semi")
-    combined = ordered_md5(repeated, by=_ROW, order=[])
+    versions = materialize(row_digests(post, key, "digest").groupBy(*_ROW, "digest").count())
+    keys = versions.groupBy(_ROW).agg(F.sum("count").alias("post_rows"))
+    repeated = materialize(keys.where("post_rows > 1"))
+    once = versions.join(repeated, _ROW, "left_anti").select(*_ROW, "count", "digest")
+    combined = ordered_md5(versions.join(repeated, _ROW, "left_semi"), _ROW, copies="count")
     change = (
         F.when(F.col("pre_md5").isNull(), "added")
         .when(F.col("post_md5").isNull(), "removed")
@@ -46,8 +47,8 @@ def changed_keys(baseline: DataFrame, post: Tables, key: str = "id") -> DataFram
         .otherwise("changed")
     )
     return (
-        keys.join(combined, _ROW, "left")
-        .withColumn("post_md5", F.coalesce("md5", "digest"))
+        once.union(combined)
+        .toDF(*_ROW, "post_rows", "post_md5")
         .join(baseline, _ROW, "full")
         .where(~F.col("pre_md5").eqNullSafe(F.col("post_md5")))
         .select(*_ROW, change.alias("change"), "pre_md5", "post_md5", *zero_if_null("post_rows"))
@@ -67,7 +68,7 @@ def multiset_diff(pre: DataFrame, post: DataFrame) -> DataFrame:
 
 
 def tolerant_matches(spark: SparkSession, pre: Tables, post: Tables) -> DataFrame:
-    """Per table, the rows that match exactly and those that match once harmless changes are forgiven.
+    """Per table, the rows that match exactly, and those that match but for harmless changes.
 
     Forgiven are carriage returns, trailing spaces, empty text turned null and fractions of a
     second. Only two hashes per row are shuffled.
@@ -121,8 +122,8 @@ def renumbered_items(work_item: DataFrame, work_item_post: DataFrame) -> DataFra
         rows = rows.select("id", identity, row_hash(rows, content).alias("content"))
         return prefixed(rows, side, ["identity"])
 
-    lost = described(missing_from(work_item, work_item_post), "old")
-    new = described(missing_from(work_item_post, work_item), "new").distinct()
+    lost = described(missing_from(work_item, distinct_ids(work_item_post)), "old")
+    new = distinct_after_join(described(missing_from(work_item_post, work_item), "new"))
     pairs = materialize(
         lost.join(new, "identity")
         .groupBy("old_id", "new_id")

@@ -50,7 +50,8 @@ SELECT id, if(include_weekends, '7 Day(Include weekends)', '5 Day') AS calendar
 """
 
 ITEM_SCHEDULE_DATES = """
-SELECT id, strftime(start_date, '%m/%d/%Y') AS start_date, strftime(end_date, '%m/%d/%Y') AS end_date
+SELECT id, strftime(start_date, '%m/%d/%Y') AS start_date,
+       strftime(end_date, '%m/%d/%Y') AS end_date
 FROM work_item
 """
 
@@ -149,7 +150,9 @@ TITLE_INDEX_PER_KEY_RANGE = f"SELECT file_name, {_WRITTEN} FROM {_FILED} GROUP B
 
 ARTICLES_AS_DATABASE_CSV = "SELECT * FROM article"
 
-TITLES_AS_SPREADSHEET_CSV = "SELECT id, replace(nullif(title, ''), chr(13), '') AS title FROM article"
+TITLES_AS_SPREADSHEET_CSV = """
+SELECT id, replace(nullif(title, ''), chr(13), '') AS title FROM article
+"""
 
 WORK_ITEM_RECORDS = f"SELECT id, {record_text('work_item')} AS row_text FROM work_item"
 
@@ -163,7 +166,7 @@ GROUP BY ALL
 """
 
 SOURCE_ROW_COUNTS = union_of(
-    f"SELECT '{table}' AS table_name, count(*) AS row_count FROM {table}" for table in TRACKER_TABLES
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in TRACKER_TABLES
 )
 
 

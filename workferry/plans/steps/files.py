@@ -38,7 +38,7 @@ def active_missions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mission_key_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mission's number of live items and their smallest and largest key."""
-    return _stats(_items(spark, data_dir))
+    return group_key_stats(_items(spark, data_dir), "mission_id", "key")
 
 
 def planned_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def title_index_per_mission(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_index_per_key_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ids and titles in files split like the export's, and describe the files."""
     items = _items(spark, data_dir)
-    stats = materialize(_stats(items))
+    stats = _stats(items)
     return _write_index(_routed(items, stats), chunk_plan(stats, "mission_id"))
 
 
@@ -108,7 +108,7 @@ def _items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stats(items: DataFrame) -> DataFrame:
-    return group_key_stats(items, "mission_id", "key")
+    return materialize(group_key_stats(items, "mission_id", "key"))
 
 
 def _routed(items: DataFrame, stats: DataFrame) -> DataFrame:

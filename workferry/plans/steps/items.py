@@ -56,7 +56,8 @@ def articles_in_item_key_span(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def links_of_other_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that an export ignores because of their type's name."""
-    liaison, exported = read_table(spark, data_dir, "liaison"), [DEPENDENCY, ASSIGNMENT, ASSOCIATION]
+    liaison = read_table(spark, data_dir, "liaison")
+    exported = [DEPENDENCY, ASSIGNMENT, ASSOCIATION]
     return relations.filter_not_in(liaison, "liaison_type_name", exported)
 
 
@@ -154,7 +155,8 @@ def item_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paths_from_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live folder's path, rebuilt from the closure table."""
-    return hierarchy_path(ancestors(climbable(read_table(spark, data_dir, "folder")), "title"), "title")
+    nodes = climbable(read_table(spark, data_dir, "folder"))
+    return hierarchy_path(ancestors(nodes, "title"), "title")
 
 
 def folders_in_use(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,9 @@ def cluster_session(app_name: str = "workferry") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=TUNING).getOrCreate()
 
 
-def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int | str = "*", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A quiet single-machine session."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName("workferry")
     return builder.config(map={**TUNING, **_LOCAL, **(settings or {})}).getOrCreate()

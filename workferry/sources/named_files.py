@@ -53,7 +53,10 @@ def write_named_files(
     Lines are range-partitioned, so that many tasks share a huge file; finding the ranges computes
     them twice. If a row limit keeps every file ``bounded``, each simply goes to one task.
     """
-    spread = lines.repartition("file_name") if bounded else lines.repartitionByRange("file_name", *order)
+    if bounded:
+        spread = lines.repartition("file_name")
+    else:
+        spread = lines.repartitionByRange("file_name", *order)
     tasks = lines.sparkSession.sparkContext.defaultParallelism
     with temporary_folder(folder, "_staging") as staging:
         pieces = (

@@ -57,7 +57,8 @@ def read_sides(
     spark: SparkSession, folder: Location, names: Sequence[str] = TRACKER_TABLES
 ) -> list[Tables]:
     """The source tables, then their migrated copies."""
-    return concurrently(spark, lambda read: read(spark, folder, names), [read_tables, read_migrated])
+    readers = [read_tables, read_migrated]
+    return concurrently(spark, lambda read: read(spark, folder, names), readers)
 
 
 def folder_tables(spark: SparkSession, folder: Location) -> Tables:
@@ -85,7 +86,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
         return as_flag(name) if isinstance(data_type, BooleanType) else column(name).cast(data_type)
 
     declared = [field for field in schema if field.name in rows.columns]
-    return rows.withColumns({field.name: converted(field.name, field.dataType) for field in declared})
+    return rows.withColumns({f.name: converted(f.name, f.dataType) for f in declared})
 
 
 def check_schemas(tables: Tables, expected: Mapping[str, StructType]) -> None:

@@ -4,7 +4,8 @@ from workferry.plans.duckdb_sql import MISSION_STATS
 from workferry.plans.export.duckdb_sql import ITEM_LINK_LISTS
 
 MISSION_SIZES = f"""
-SELECT *, if(item_count < 400, 1, (max_key - min_key) // 401 + 1) AS file_count FROM ({MISSION_STATS})
+SELECT *, if(item_count < 400, 1, (max_key - min_key) // 401 + 1) AS file_count
+FROM ({MISSION_STATS})
 """
 
 LINKED_ITEM_LISTS = f"SELECT * EXCLUDE (entry_count) FROM ({ITEM_LINK_LISTS}) WHERE entry_count > 0"

@@ -47,7 +47,8 @@ def track_mission_sizes(
     def with_files(sizes: DataFrame) -> DataFrame:
         return sizes.withColumn("file_count", file_count(max_rows))
 
-    empty = literal_rows(spark, [], "mission_id string, item_count long, min_key long, max_key long")
+    schema = "mission_id string, item_count long, min_key long, max_key long"
+    empty = literal_rows(spark, [], schema)
     return updating(articles, job_dir, totals, empty, add, with_files)
 
 

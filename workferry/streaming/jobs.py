@@ -76,7 +76,7 @@ def updating(
             # Spark's own state for this batch is saved only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            raise RuntimeError(f"{table.folder} holds {applied} batches, not the {batch_id} expected")
+            raise RuntimeError(f"{table.folder} holds {applied} batches instead of {batch_id}")
 
     writer = _writer(rows, job_dir).outputMode(output_mode).foreachBatch(apply_once)
     return StreamJob(writer, lambda: present(table.read()))

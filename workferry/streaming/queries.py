@@ -52,7 +52,9 @@ def stream_item_article_pairing(spark: SparkSession, data_dir: str) -> DataFrame
         spark,
         read_migrated(spark, data_dir, NUMBERED_TABLES),
         MIGRATED_SCHEMAS,
-        lambda streams, folder: export.pair_halves(streams["work_item"], streams["article"], folder),
+        lambda streams, folder: export.pair_halves(
+            streams["work_item"], streams["article"], folder
+        ),
     )
 
 
@@ -74,7 +76,9 @@ def stream_row_verification(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         post,
         MIGRATED_SCHEMAS,
-        lambda streams, folder: verification.verify_rows(streams["article"], pre["article"], folder),
+        lambda streams, folder: verification.verify_rows(
+            streams["article"], pre["article"], folder
+        ),
     )
 
 

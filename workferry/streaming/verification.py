@@ -72,7 +72,7 @@ def verify_rows(arrivals: DataFrame, source: DataFrame, job_dir: Location) -> St
         return counts.select("id", "arrivals", "equal_arrivals", verdict.alias("verdict"))
 
     none = F.lit(0).cast("long")
-    awaited = originals.select("id", none.alias("arrivals"), none.alias("equal_arrivals"), "in_source")
+    awaited = originals.drop("content").withColumns({"arrivals": none, "equal_arrivals": none})
     return updating(arrivals, job_dir, verdicts, awaited, count, judge)
 
 
@@ -88,7 +88,7 @@ def track_monthly_progress(
         "loaded_items": loaded.dropDuplicates(),
         "arrived_items": loaded.select("id").dropDuplicates().join(expected, "id"),
     }
-    events = union_all(rows.select("month", F.lit(kind).alias("kind")) for kind, rows in counted.items())
+    events = union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in counted.items())
     totals = events.groupBy("month").agg(
         *(F.count_if(F.col("kind") == kind).alias(kind) for kind in _PROGRESS)
     )
