@@ -6,7 +6,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, by_key, plan_of, tracker, visible_files
+from tests.support import by_key, plan_of, tracker, visible_files
 from workferry.model import ASSIGNMENT, ASSOCIATION, DEPENDENCY
 from workferry.plans.export.destination import Destination
 from workferry.plans.export.job import ExportStopped, export_missions

@@ -6,7 +6,7 @@ import uuid
 
 import pytest
 
-from tests.support import by_key
+from tests.support import bag, by_key
 from workferry.cli import main
 from workferry.plans.extract.database import extract_by_key_range, extract_live_items
 from workferry.plans.extract.dump import load_articles
@@ -70,6 +70,16 @@ def test_key_ranges_fetch_every_row_once(spark, derby, tmp_path, keys):
     }
 
 
+@pytest.mark.parametrize(
+    ("kind", "values"),
+    [("VARCHAR(9)", ["a1", "a1", "b10", "1 ", "", "x"]), ("BIGINT", [-13, 0, 7]), ("REAL", [1.5])],
+)
+def test_a_split_read_fetches_every_row_once(spark, derby, kind, values):
+    derby.execute(f"CREATE TABLE t (v {kind})")
+    derby.execute(*(f"INSERT INTO t VALUES ({value})" for value in ["NULL", *map(repr, values)]))
+    assert bag(derby.database.read_split(spark, "t")) == bag((value,) for value in [None, *values])
+
+
 @pytest.mark.parametrize("id_", ["'taskX'", "'task1.5'", "NULL"])
 def test_a_malformed_id_fails_the_extract(spark, derby, tmp_path, id_):
     derby.execute(f"INSERT INTO article (id) VALUES ('task1'), ({id_})")

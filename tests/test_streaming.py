@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tests.support import bag, by_key, frame, tracker
 from workferry.model import ASSOCIATION, DEPENDENCY, SCHEMAS
 from workferry.operators.fingerprints import schema_snapshot
+from workferry.plans.export.rows import export_rows
 from workferry.sources.stored import KeyedTable, StoredTable
-from workferry.streaming.export import maintain_link_lists, pair_halves
+from workferry.streaming.export import export_items, maintain_link_lists, pair_halves
 from workferry.streaming.jobs import landing_stream
 from workferry.streaming.live import change_feed_schema, reconcile_live, with_verdict
 from workferry.streaming.verification import reconcile_tables
@@ -79,6 +80,31 @@ def test_running_digests_survive_a_crash_and_end_as_the_batch_digest(spark, tmp_
     assert bag(job().result()) == bag([("user_info", 3, 3, digest, digest, True)])
 
 
+def test_hubs_are_exported_when_they_arrive_and_a_crash_doubles_no_row(
+    spark, tmp_path, monkeypatch
+):
+    items = [{"id": "task1"}, {"id": "task2"}]
+    tables = tracker(
+        spark,
+        work_item=items,
+        article=[(id_, "f", "u", "Title", False) for id_ in ("task1", "task2", "docu3")],
+        folder=[("f", None, "m", "Top", False)],
+        user_info=[("u", "Ada")],
+        liaison=[("task1", far, ASSOCIATION, False) for far in ("task2", "docu3", "docu3")],
+    )
+    feed = Feed(spark, tmp_path / "items", SCHEMAS["work_item"])
+
+    def job():
+        return export_items(feed.stream, tables, tmp_path / "job", hub_entries=1)
+
+    feed.deliver(items[1])
+    crash_after(monkeypatch, StoredTable, "append", job())
+    feed.deliver(items[0])
+    job().catch_up()
+    assert bag(job().result()) == bag(export_rows(tables))
+    assert by_key(StoredTable(spark, tmp_path / "job" / "context").read()).keys() == {"task2"}
+
+
 def test_a_pair_is_released_once_when_its_second_half_arrives(spark, tmp_path):
     items = Feed(spark, tmp_path / "items", SCHEMAS["work_item"])
     articles = Feed(spark, tmp_path / "articles", SCHEMAS["article"])

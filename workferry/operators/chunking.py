@@ -75,7 +75,7 @@ def chunk_plan(stats: DataFrame, group: str, max_rows: int = DEFAULT_MAX_ROWS) -
     split = is_split(max_rows)
     return (
         stats.withColumn("_block", F.explode(block_starts))
-        .repartition(group, "_block")
+        .repartition(stats.sparkSession.sparkContext.defaultParallelism, group, "_block")
         .withColumn("_range", F.explode(block))
         .select(
             export_file_name(group, F.when(split, key_from)).alias("file_name"),

@@ -34,10 +34,8 @@ def symmetrize_edges(
     return edges.select(F.inline(both), *others)
 
 
-def link_arrays(
-    liaison: DataFrame, items: DataFrame, lists: Sequence[str] = LINK_LISTS
-) -> DataFrame:
-    """Per ``id`` of ``items`` that has an entry, the sorted far ends of each of ``lists``.
+def list_entries(liaison: DataFrame, lists: Sequence[str] = LINK_LISTS) -> DataFrame:
+    """One row per entry: its owner's ``id``, and the far end in the column of its list.
 
     Repeats stay, far ends need not exist, and a self-association appears twice.
     """
@@ -48,12 +46,15 @@ def link_arrays(
     )
     far_ends = [F.when(list_name == name, F.col("target_id")).alias(name) for name in lists]
     links = live_links(liaison, *sorted({LIST_TYPES[name] for name in lists}))
-    entries = (
-        symmetrize_edges(links)
-        .where(list_name.isin(*lists))
-        .select(F.col("origin_id").alias("id"), *far_ends)
-    )
-    return sorted_arrays(entries, ["id"], wanted=items)
+    entries = symmetrize_edges(links).where(list_name.isin(*lists))
+    return entries.select(F.col("origin_id").alias("id"), *far_ends)
+
+
+def link_arrays(
+    liaison: DataFrame, items: DataFrame, lists: Sequence[str] = LINK_LISTS
+) -> DataFrame:
+    """Per ``id`` of ``items`` that has an entry, the sorted far ends of each of ``lists``."""
+    return sorted_arrays(list_entries(liaison, lists), ["id"], wanted=items)
 
 
 def joined_lists(arrays: DataFrame, lists: Sequence[str] = LINK_LISTS) -> DataFrame:

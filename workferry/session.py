@@ -7,32 +7,50 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-TUNING = {
+# Applied unless the caller or the cluster has chosen otherwise.
+_TUNING = {
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting where every partition has been measured to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+_CLUSTER_TUNING = {
+    # Stream state has a row per key, more than the heap can hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+_STARTUP = {
     # Wide generated expressions are built several times faster without call-site capture.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs come back to the same plans after more than the default 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
-_LOCAL = {
+_LOCAL_STARTUP = {
     "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
-def cluster_session(app_name: str = "workferry") -> SparkSession:
-    """A session that takes its master, resources and shared folder from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=TUNING).getOrCreate()
+def cluster_session() -> SparkSession:
+    """The running session, or one whose master and resources come from ``spark-submit``."""
+    return SparkSession.getActiveSession() or _session(_STARTUP, _TUNING | _CLUSTER_TUNING)
 
 
 def local_session(
     cores: int | str = "*", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A quiet single-machine session."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName("workferry")
-    return builder.config(map={**TUNING, **_LOCAL, **(settings or {})}).getOrCreate()
+    startup = {"spark.master": f"local[{cores}]", **_STARTUP, **_LOCAL_STARTUP, **(settings or {})}
+    return _session(startup, _TUNING)
+
+
+def _session(startup: dict[str, str], tuning: dict[str, str]) -> SparkSession:
+    spark = SparkSession.builder.appName("workferry").config(map=startup).getOrCreate()
+    for name, value in tuning.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -19,7 +19,7 @@ _FULL, _CHANGES = "full", "changes"
 
 
 class StoredTable:
-    """A table that is replaced as a whole."""
+    """A table that is replaced as a whole or appended to."""
 
     def __init__(self, spark: SparkSession, folder: Location):
         self.spark = spark
@@ -36,7 +36,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current content. Later writes do not change the returned rows."""
-        return self._read_version(self._current_versions()[0])
+        return self._read(*self._current_versions())
 
     def replace(
         self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None
@@ -47,6 +47,10 @@ class StoredTable:
         """
         return self._commit(rows, _FULL, check)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows of the table's own schema."""
+        self._commit(rows, _CHANGES)
+
     def _commit(
         self, rows: DataFrame, kind: str, check: Callable[[DataFrame], None] | None = None
     ) -> DataFrame:
@@ -54,7 +58,7 @@ class StoredTable:
         self._schemas[path.name] = rows.schema
         try:
             rows.write.parquet(str(path))
-            written = self._read_version(path.name)
+            written = self._read(path.name)
             if check:
                 check(written)
         except Exception:
@@ -74,8 +78,9 @@ class StoredTable:
             raise FileNotFoundError(f"no stored table in {self.folder}")
         return versions[full[-1] :]
 
-    def _read_version(self, name: str) -> DataFrame:
-        return self.spark.read.load(f"{self.folder}/{name}", "parquet", self._schemas.get(name))
+    def _read(self, *versions: str) -> DataFrame:
+        paths = [f"{self.folder}/{name}" for name in versions]
+        return self.spark.read.load(paths, "parquet", self._schemas.get(versions[-1]))
 
 
 class KeyedTable(StoredTable):
@@ -89,7 +94,7 @@ class KeyedTable(StoredTable):
         self.compact_after = compact_after
 
     def read(self) -> DataFrame:
-        return self._newest([self._read_version(name) for name in self._current_versions()])
+        return self._newest([self._read(name) for name in self._current_versions()])
 
     def accumulate(self, rows: DataFrame, **aggregates: Column) -> None:
         """Upsert, for each key of ``rows``, the ``aggregates`` of those rows and its stored row.
@@ -97,7 +102,7 @@ class KeyedTable(StoredTable):
         The aggregates must be fit to be applied to their own results, as sums and extremes are.
         After ``compact_after`` change sets, the write folds them all into a full version.
         """
-        versions = [self._read_version(name) for name in self._current_versions()]
+        versions = [self._read(name) for name in self._current_versions()]
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
         incoming = stage(rows.groupBy(self.key).agg(*named))
         stored = self._newest(versions, keys=incoming.rows)
@@ -105,7 +110,7 @@ class KeyedTable(StoredTable):
         if len(versions) > self.compact_after:
             self.replace(self._newest([*versions, changes]))
         else:
-            self._commit(changes, _CHANGES)
+            self.append(changes)
         incoming.discard()
 
     def _newest(self, versions: list[DataFrame], keys: DataFrame | None = None) -> DataFrame:

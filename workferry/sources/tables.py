@@ -67,9 +67,9 @@ def folder_tables(spark: SparkSession, folder: Location) -> Tables:
     return read_tables(spark, folder, [entry.removesuffix(TABLE_SUFFIX) for entry in entries])
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few rows of job metadata as a local relation, which needs no Python worker."""
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = {name: [row[at] for row in rows] for at, name in enumerate(fields.names)}
     return spark.createDataFrame(pa.table(columns), fields)
 

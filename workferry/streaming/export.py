@@ -5,27 +5,52 @@ from pyspark.sql import functions as F
 
 from workferry.model import Tables
 from workferry.operators.chunking import DEFAULT_MAX_ROWS, check_max_rows, file_count
-from workferry.operators.links import LINK_LISTS, joined_lists, link_arrays
-from workferry.operators.relations import live_rows
-from workferry.plans.export.rows import EXPORT_COLUMNS, assignee_names, formatted, item_context
+from workferry.operators.links import LINK_LISTS, joined_lists, link_arrays, list_entries
+from workferry.operators.lists import HUB_ENTRIES, hub_keys
+from workferry.operators.relations import live_rows, missing_from, where_known
+from workferry.plans.export.rows import (
+    EXPORT_COLUMNS,
+    assignee_names,
+    export_rows,
+    formatted,
+    item_context,
+)
 from workferry.plans.items import mission_stats
 from workferry.sources.paths import Location
 from workferry.sources.stored import KeyedTable, StoredTable
 from workferry.sources.tables import literal_rows
+from workferry.streaming.distinct import first_arrivals
 from workferry.streaming.jobs import StreamJob, appending, result_folder, updating
 
 
-def export_items(work_items: DataFrame, tables: Tables, job_dir: Location) -> StreamJob:
+def export_items(
+    work_items: DataFrame, tables: Tables, job_dir: Location, hub_entries: int = HUB_ENTRIES
+) -> StreamJob:
     """Append the export rows of arriving work items; the other four ``tables`` stand still.
 
-    Paths, users and link lists are resolved once and stored, so a batch costs one join by id.
+    Paths, users and link lists are resolved once and stored, so a batch costs one join by id. Only
+    the hubs among the articles wait until they turn out to be work items, since most never do.
     """
-    context = StoredTable(work_items.sparkSession, f"{job_dir}/context")
+    spark = work_items.sparkSession
+    hubs, context = (StoredTable(spark, f"{job_dir}/{name}") for name in ("hubs", "context"))
     if not context.exists():
-        articles = item_context(tables, owners=live_rows(tables["article"]))
-        context.replace(articles.join(assignee_names(tables), "id", "left"))
-    rows = formatted(work_items.join(context.read(), "id"))
-    return appending(rows.select(*EXPORT_COLUMNS), job_dir)
+        hubs.replace(hub_keys(list_entries(tables["liaison"]), ["id"], hub_entries))
+        articles = missing_from(live_rows(tables["article"]), hubs.read())
+        resolved = item_context({**tables, "article": articles}, owners=articles)
+        context.replace(resolved.join(assignee_names(tables), "id", "left"))
+    exported = StoredTable(spark, result_folder(job_dir))
+
+    def from_context(items: DataFrame) -> DataFrame:
+        return formatted(items.join(context.read(), "id")).select(*EXPORT_COLUMNS)
+
+    def append(batch: DataFrame) -> None:
+        rows, hub_items = from_context(batch), where_known(batch, "id", hubs.read())
+        if not hub_items.isEmpty():
+            rows = rows.unionByName(export_rows({**tables, "work_item": hub_items}))
+        exported.append(rows)
+
+    no_rows = from_context(literal_rows(spark, [], work_items.schema))
+    return updating(work_items, job_dir, exported, no_rows, append, lambda rows: rows)
 
 
 def track_mission_sizes(
@@ -74,6 +99,6 @@ def pair_halves(work_items: DataFrame, articles: DataFrame, job_dir: Location) -
 
     Repeats are dropped before the join, so its state holds each narrow version once.
     """
-    items = work_items.select("id", "status", "estimation_start").dropDuplicates()
-    titles = live_rows(articles).select("id", "folder_id", "title").dropDuplicates()
+    items = first_arrivals(work_items.select("id", "status", "estimation_start"))
+    titles = first_arrivals(live_rows(articles).select("id", "folder_id", "title"))
     return appending(items.join(titles, "id"), job_dir)

@@ -13,6 +13,7 @@ from workferry.operators.relations import union_all
 from workferry.plans.reconcile.comparison import baseline, with_post
 from workferry.sources.paths import Location
 from workferry.sources.stored import KeyedTable, StoredTable
+from workferry.streaming.distinct import first_arrivals
 from workferry.streaming.jobs import StreamJob, result_folder, updating
 
 _PROGRESS = ("loaded_rows", "loaded_items", "arrived_items")
@@ -85,8 +86,8 @@ def track_monthly_progress(
     # An id's first arrival settles the month in which the source has it, whatever month it bears.
     counted = {
         "loaded_rows": loaded,
-        "loaded_items": loaded.dropDuplicates(),
-        "arrived_items": loaded.select("id").dropDuplicates().join(expected, "id"),
+        "loaded_items": first_arrivals(loaded),
+        "arrived_items": first_arrivals(loaded.select("id")).join(expected, "id"),
     }
     events = union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in counted.items())
     totals = events.groupBy("month").agg(
