@@ -44,6 +44,8 @@ TIMES = [
 FLAGS = [False] * 8 + [True, None]
 LINK_TYPES = [DEPENDENCY, ASSOCIATION, ASSIGNMENT, "generic", "Generic ", "", None]
 
+# Where two neighbouring values may trade places: a link's ends, and two of an item's notes.
+_SWAPPED_AT = {"liaison": 0, "work_item": 9}
 _OID = pa.field("oid", pa.int64())
 _EDIT = pa.struct([("user_id", pa.string()), ("edited_at", pa.timestamp("us"))])
 _FIELD_VALUE = {
@@ -146,6 +148,9 @@ def _links(rng: random.Random, items: list[str], users: list[str]) -> list[tuple
 
 def _damaged(rng: random.Random, rows: list[tuple], name: str) -> list[tuple]:
     def edited(row: tuple) -> tuple:
+        if name in _SWAPPED_AT and rng.random() < 0.2:
+            at = _SWAPPED_AT[name]
+            return (*row[:at], row[at + 1], row[at], *row[at + 2 :])
         # Folders keep their parents, as a new loop of task groups would rightly fail an export.
         at = rng.randrange(2 if name == "folder" else 1, len(row))
         value, edits = row[at], [None, rng.choice(rows)[at]]

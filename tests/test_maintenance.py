@@ -6,6 +6,7 @@ from workferry.plans.maintenance import drop_column, repair
 from workferry.plans.maintenance.drop_column import drop_column_everywhere
 from workferry.plans.maintenance.duplicates import remove_duplicates
 from workferry.plans.maintenance.purge import PURGED_TABLES, purge
+from workferry.plans.maintenance.relink import relink
 from workferry.plans.maintenance.repair import merge_source
 from workferry.sources.paths import SharedPath
 from workferry.sources.stored import StoredTable
@@ -106,6 +107,16 @@ def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, tmp_path, monkeypa
         assert StoredTable(spark, tmp_path / "changes").read().count() == changed_ids
 
 
+def test_links_follow_a_renumbered_item_at_either_end(spark, tmp_path):
+    ends = [("a", "a"), ("b", "a"), (None, "c"), (None, "c")]
+    links = frame(spark, ends, "origin_id string, target_id string")
+    ids = frame(spark, [("a", "b"), ("c", None), ("d", "e")], "old_id string, new_id string")
+    assert by_key(relink(links, ids, tmp_path / "links")) == {"a": ("b", 3), "d": ("e", 0)}
+    assert bag(spark.read.parquet(str(tmp_path / "links"))) == bag([("b", "b")] * 2 + ends[2:])
+    with pytest.raises(ValueError, match="a has more than one new id"):
+        relink(links, ids.replace("d", "a"), tmp_path / "other")
+
+
 def test_purging_the_kept_rows_again_archives_nothing(spark, awkward_dir, tmp_path):
     tables = read_tables(spark, awkward_dir, PURGED_TABLES)
     first = by_key(purge(tables, tmp_path / "a", tmp_path / "b"))

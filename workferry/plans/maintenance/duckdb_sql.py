@@ -3,6 +3,7 @@
 from workferry.model import NUMBERED_TABLES
 from workferry.plans.duckdb_sql import columns_of, union_of
 from workferry.plans.folders.duckdb_sql import FOLDERS_REACHED
+from workferry.plans.reconcile.duckdb_sql import RENUMBERED_ITEM_MATCHES
 
 DUPLICATE_KEY_CLEANUP = union_of(
     f"""
@@ -32,6 +33,13 @@ SELECT *, 'post_only' FROM article_post ANTI JOIN source USING (id)
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY {columns_of("article")}) = 1
 """
 
+RENUMBERED_LINK_REPAIR = f"""
+SELECT old_id, new_id, count(id) AS repaired_ends
+FROM ({RENUMBERED_ITEM_MATCHES})
+LEFT JOIN (SELECT unnest([origin_id, target_id]) AS id FROM liaison_post) ON id = old_id
+WHERE unambiguous GROUP BY ALL
+"""
+
 _DELETED = "(SELECT id FROM article WHERE is_deleted)"
 _IN_USE = """(SELECT id FROM folder WHERE is_deleted IS NOT TRUE
     OR id IN (SELECT folder_id FROM article WHERE is_deleted IS NOT TRUE))"""

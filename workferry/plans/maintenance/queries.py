@@ -10,7 +10,9 @@ from workferry.model import NUMBERED_TABLES
 from workferry.operators.relations import per_table
 from workferry.plans.maintenance.duplicates import remove_duplicates
 from workferry.plans.maintenance.purge import PURGED_TABLES, purge
+from workferry.plans.maintenance.relink import relink
 from workferry.plans.maintenance.repair import merge_source
+from workferry.plans.reconcile.rows import renumbered_items
 from workferry.sources.scratch import output_folder
 from workferry.sources.stored import StoredTable
 from workferry.sources.tables import MIGRATED_SUFFIX, read_sides, read_tables, table_path
@@ -39,6 +41,14 @@ def migration_repair_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_source(pre["article"], target, root / "changes")
 
 
+def renumbered_link_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the migrated links so that they follow renumbered items, and count the repairs."""
+    tables = read_tables(spark, data_dir, ["work_item", "work_item_post", "liaison_post"])
+    matches = renumbered_items(tables["work_item"], tables["work_item_post"]).where("unambiguous")
+    repaired = table_path(output_folder(spark, "relink"), "liaison")
+    return relink(tables["liaison_post"], matches, repaired)
+
+
 def purge_deleted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the tables into the rows worth migrating and an archive, and count both."""
     root = output_folder(spark, "purge")

@@ -1,5 +1,7 @@
 """The reconciliations in DuckDB's SQL. Table digests, whose formula is Spark's, are left out."""
 
+from itertools import combinations
+
 from workferry.model import (
     KEYED_TABLES,
     MIGRATED_SCHEMAS,
@@ -103,6 +105,27 @@ SELECT *, CASE WHEN pre_copies = 0 THEN 'added' WHEN post_copies = 0 THEN 'remov
 FROM ({_copies("FROM liaison", "FROM liaison_post")}) WHERE pre_copies <> post_copies
 """
 
+_LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+LINK_CHANGE_CAUSES = f"""
+WITH changed AS (
+    SELECT *, origin_id AS o, target_id AS t, liaison_type_name AS type, is_deleted AS flag,
+           {_LOWER.format("trim(type, ' ')")} AS plain, post_copies < pre_copies AS lost
+    FROM ({LINK_MULTISET_DIFF})
+)
+SELECT {columns_of("liaison")}, pre_copies, post_copies,
+       CASE WHEN EXISTS (FROM changed b WHERE (b.o, b.t, b.type, b.lost)
+                         IS NOT DISTINCT FROM (a.o, a.t, a.type, NOT a.lost)) THEN 'flag_changed'
+            WHEN EXISTS (FROM changed b WHERE (b.t, b.o, b.type, b.flag, b.lost)
+                         IS NOT DISTINCT FROM (a.o, a.t, a.type, a.flag, NOT a.lost))
+            THEN 'reversed'
+            WHEN EXISTS (FROM changed b WHERE (b.o, b.t, b.plain, b.flag, b.lost)
+                         IS NOT DISTINCT FROM (a.o, a.t, a.plain, a.flag, NOT a.lost))
+            THEN 'type_respelt'
+            WHEN lost THEN 'lost' WHEN pre_copies > 0 THEN 'doubled' ELSE 'new' END AS cause
+FROM changed a
+"""
+
 _FORGIVEN = {
     "string": "nullif(rtrim(replace({}, chr(13), ''), ' '), '')",
     "timestamp_ntz": "date_trunc('second', {})",
@@ -162,6 +185,18 @@ SELECT table_name, if(key < 0, -1, key // 400 * 400) AS range_start,
 FROM (SELECT *, {_key_or("row_key", -1)} AS key FROM digested) GROUP BY table_name, range_start
 """
 
+RECOPY_KEY_SPANS = f"""
+SELECT table_name, min(range_start) AS key_from,
+       max(if(range_start < 0, -1, range_start + 399)) AS key_to,
+       sum(pre_rows)::BIGINT AS pre_rows, sum(post_rows)::BIGINT AS post_rows
+FROM (SELECT *, count(*) FILTER (gap > 400) OVER in_order AS span
+      FROM (SELECT *, range_start - lag(if(range_start < 0, -400, range_start)) OVER in_order AS gap
+            FROM ({KEY_RANGE_DIGESTS}) WHERE NOT matches
+            WINDOW in_order AS (PARTITION BY table_name ORDER BY range_start))
+      WINDOW in_order AS (PARTITION BY table_name ORDER BY range_start))
+GROUP BY table_name, span
+"""
+
 DIGEST_DRILLDOWN = f"""
 SELECT level::INT AS level, key >> (4 * level) << (4 * level) AS range_start,
        sum(pre_copies)::BIGINT AS pre_rows, sum(post_copies)::BIGINT AS post_rows,
@@ -185,7 +220,6 @@ LOST_KEY_RUNS = union_of(
     for table in NUMBERED_TABLES
 )
 
-_LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _CAUSES = {
     "string": rf"""
         WHEN trim(old, ' ') = trim(new, ' ') THEN 'trimmed'
@@ -216,6 +250,15 @@ CELL_CHANGES = union_of(
     _changed_cells(field.name, field.dataType.typeName()) for field in SCHEMAS["work_item"][1:]
 )
 
+SWAPPED_COLUMNS = union_of(
+    f"""SELECT DISTINCT id, '{x.name}' AS one_column, '{y.name}' AS other_column
+        FROM work_item a JOIN work_item_post b USING (id)
+        WHERE a.{x.name} IS DISTINCT FROM a.{y.name}
+          AND (a.{x.name}, a.{y.name}) IS NOT DISTINCT FROM (b.{y.name}, b.{x.name})"""
+    for x, y in combinations(SCHEMAS["work_item"][1:], 2)
+    if x.dataType == y.dataType
+)
+
 
 def _profile(table: str, name: str) -> str:
     pre_type, post_type = (

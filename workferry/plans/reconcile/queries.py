@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from workferry.functions.records import row_text
 from workferry.model import ITEM_TABLES, KEYED_TABLES, NUMBERED_TABLES, TRACKER_TABLES
 from workferry.operators.compare import settled_tables
-from workferry.plans.reconcile import columns, integrity, owners, ranges, rows
+from workferry.plans.reconcile import causes, columns, integrity, owners, ranges, rows
 from workferry.plans.reconcile.job import MARKER_ID, ReconciliationState, read_report, reconcile
 from workferry.sources.catalog import catalog_tables, database_of_views
 from workferry.sources.paths import SharedPath
@@ -63,6 +63,11 @@ def link_multiset_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.multiset_diff(*_pair(spark, data_dir, "liaison"))
 
 
+def link_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which changed links were only reversed, respelt or flagged, and which are really lost."""
+    return causes.explained_link_changes(*_pair(spark, data_dir, "liaison"))
+
+
 def tolerant_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table, real damage apart from the harmless changes of a move between databases."""
     return rows.tolerant_matches(spark, *read_sides(spark, data_dir))
@@ -78,6 +83,11 @@ def key_range_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranges.range_digests(*read_sides(spark, data_dir, NUMBERED_TABLES))
 
 
+def recopy_key_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work list of a second copy: neighbouring damaged ranges merged into spans of keys."""
+    return ranges.recopy_spans(*read_sides(spark, data_dir, NUMBERED_TABLES))
+
+
 def digest_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work items' mismatch narrowed down through ever finer key ranges."""
     return ranges.drilldown(*_pair(spark, data_dir, "work_item"))
@@ -93,6 +103,11 @@ def cell_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.changed_cells(*_pair(spark, data_dir, "work_item"))
 
 
+def swapped_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work items in which two columns traded values, as a wrong column mapping makes them."""
+    return causes.swapped_cells(*_pair(spark, data_dir, "work_item"))
+
+
 def column_profile_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Types and contents of every column on both sides, compared without keys."""
     return columns.column_profiles(spark, *read_sides(spark, data_dir))

@@ -44,16 +44,40 @@ def range_digests(pre: Tables, post: Tables, width: int = RANGE_WIDTH) -> DataFr
     )
 
 
+def recopy_spans(pre: Tables, post: Tables, width: int = RANGE_WIDTH) -> DataFrame:
+    """The fewest ``key_from, key_to`` spans that cover exactly the differing key ranges.
+
+    Copying a span again replaces its ``post_rows`` by its ``pre_rows``. Malformed ids have key -1.
+    """
+
+    def summary(tables: Tables) -> DataFrame:
+        rows = per_table(pre, lambda name: _keyed_hashes(tables[name], malformed_key=-1))
+        return _summarise(rows, width, "table_name")
+
+    differing = materialize(
+        join_sides(summary(pre), summary(post), ["table_name", "start"]).where(_differs())
+    )
+    # Neighbouring ranges have the same number of intact ranges before them.
+    span = (F.col("start") - F.col("position") * width).alias("span")
+    return (
+        with_position(differing.fillna(0), "table_name", ["start"])
+        .groupBy("table_name", span)
+        .agg(
+            F.greatest(F.min("start"), F.lit(-1)).alias("key_from"),
+            (F.max("start") + width - 1).alias("key_to"),
+            *(F.sum(f"{side}_rows").alias(f"{side}_rows") for side in SIDES),
+        )
+        .drop("span")
+    )
+
+
 def drilldown(pre: DataFrame, post: DataFrame) -> DataFrame:
     """The differing key ranges of every level, found from counts and digests alone.
 
     Each side summarises its smallest ranges on its own, which also decides all levels above. Only
     inside the ranges that differ is it then asked for the digests of single keys.
     """
-    sides = [
-        table.select(numeric_key_or("id", 0).alias("key"), row_hash(table).alias("hash"))
-        for table in (pre, post)
-    ]
+    sides = [_keyed_hashes(table, malformed_key=0) for table in (pre, post)]
     ranges = materialize(_compare_ranges(sides, _FAN_OUT))
     suspects = ranges.where("differs").select("start")
     inside = range_start("key", _FAN_OUT) == F.col("start")
@@ -88,16 +112,25 @@ def lost_runs(pre: Tables, post: Tables) -> DataFrame:
     )
 
 
-def _compare_ranges(sides: list[DataFrame], width: int) -> DataFrame:
-    pre, post = (
-        rows.groupBy(range_start("key", width).alias("start")).agg(
-            F.count("*").alias("rows"), rows_digest("hash").alias("digest")
-        )
-        for rows in sides
+def _keyed_hashes(table: DataFrame, malformed_key: int) -> DataFrame:
+    key = numeric_key_or("id", malformed_key)
+    return table.select(key.alias("key"), row_hash(table).alias("hash"))
+
+
+def _summarise(rows: DataFrame, width: int, *groups: str) -> DataFrame:
+    return rows.groupBy(*groups, range_start("key", width).alias("start")).agg(
+        F.count("*").alias("rows"), rows_digest("hash").alias("digest")
     )
-    differs = ~F.col("pre_digest").eqNullSafe(F.col("post_digest"))
+
+
+def _differs() -> Column:
+    return ~F.col("pre_digest").eqNullSafe(F.col("post_digest"))
+
+
+def _compare_ranges(sides: list[DataFrame], width: int) -> DataFrame:
+    pre, post = (_summarise(rows, width) for rows in sides)
     return join_sides(pre, post, ["start"]).select(
-        "start", *zero_if_null("pre_rows", "post_rows"), differs.alias("differs")
+        "start", *zero_if_null("pre_rows", "post_rows"), _differs().alias("differs")
     )
 
 
