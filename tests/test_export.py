@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import by_key, plan_of, tracker, visible_files
 from workferry.model import ASSIGNMENT, ASSOCIATION, DEPENDENCY
+from workferry.operators.hubs import HUB_ROWS_SETTING
 from workferry.plans.export.destination import Destination
 from workferry.plans.export.job import ExportStopped, export_missions
 from workferry.plans.export.queries import item_export
@@ -126,6 +127,12 @@ def test_a_rerun_replaces_the_files_of_another_row_limit(tables, tmp_path):
     assert len(list(tmp_path.glob("_superseded/*/m1_assignmentExportPart*.csv"))) == 4
 
 
+def test_items_with_many_links_or_assignees_give_the_same_files(tables, tmp_path, setting):
+    setting(HUB_ROWS_SETTING, "1")
+    export_missions(tables, tmp_path)
+    assert visible_files(tmp_path) == WHOLE_EXPORT
+
+
 def test_an_oracle_source_gives_spreadsheet_files_in_its_own_layout(tables, tmp_path):
     flags = ("is_deleted", "include_weekends")
     numeric = {
@@ -201,7 +208,7 @@ def test_resuming_never_trusts_the_files_of_an_export_that_was_given_up(
 ):
     export_missions(edited(tables, "user_info", "u1", full_name="Old name"), tmp_path)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Destination, "write", lambda *_: 1 / 0)
+        patch.setattr(Destination, "write", lambda *_, **__: 1 / 0)
         export_missions(tables, tmp_path)
     export_missions(tables, tmp_path, resume=True, batches=2)
     assert visible_files(tmp_path) == WHOLE_EXPORT

@@ -11,10 +11,11 @@ from workferry.operators.bloom import bloom_summary, surely_absent
 from workferry.operators.chunking import chunk_plan, group_key_stats, with_file_name
 from workferry.operators.compare import settled_rows, upsert
 from workferry.operators.fingerprints import ContentMismatch, verify_same_rows
+from workferry.operators.hubs import HUB_ROWS_SETTING
 from workferry.operators.links import symmetrize_edges
 from workferry.operators.lists import sorted_arrays
 from workferry.operators.ordered_digest import ordered_md5
-from workferry.operators.ranking import row_count_chunks, with_position
+from workferry.operators.ranking import row_count_chunks, sorted_slices, with_position
 from workferry.operators.relations import filter_not_in, filter_prefix
 
 
@@ -31,8 +32,9 @@ def test_symmetrizing_doubles_every_edge(spark):
     assert bag(both) == bag([("a", "b"), ("b", "a"), ("c", "c"), ("c", "c")])
 
 
-@pytest.mark.parametrize("hub_entries", [0, 20, 10_000])
-def test_lists_are_the_same_whether_or_not_a_key_counts_as_a_hub(spark, many_tasks, hub_entries):
+@pytest.mark.parametrize("hub_rows", ["0", "20", "10000"])
+def test_lists_are_the_same_for_hubs_and_other_keys(spark, many_tasks, setting, hub_rows):
+    setting(HUB_ROWS_SETTING, hub_rows)
     rng = random.Random(1)
     texts = [f"task{n}" for n in range(3000)] + ["", "task", "～" * 9, "🔧" * 9, "a,b"] * 50
     owners = ["hub"] * 600 + ["unwanted hub"] * 600 + [f"key{n}" for n in range(40)] * 2
@@ -43,7 +45,6 @@ def test_lists_are_the_same_whether_or_not_a_key_counts_as_a_hub(spark, many_tas
         frame(spark, entries, "id string, one string, other string"),
         ["id"],
         frame(spark, [(owner,) for owner in wanted], "id string"),
-        hub_entries,
     )
 
     def expected(owner, at):
@@ -62,6 +63,11 @@ def test_positions_run_on_across_the_tasks_that_share_a_hot_group(spark, many_ta
     assert bag(ranked) == bag(row for group in groups.values() for row in group)
 
 
+def test_equal_rows_are_spread_over_the_slices(spark, many_tasks):
+    slices = sorted_slices(spark.range(8000).select(F.lit(1).alias("v")), ["v"])
+    assert max(by_key(slices.groupBy(F.spark_partition_id()).count()).values()) < 2000
+
+
 def test_row_count_chunks_are_full_but_for_the_last(spark):
     rows = spark.range(7).withColumn("g", F.lit("m"))
     chunks = row_count_chunks(rows, "g", ["id"], 3).drop("g")
@@ -82,18 +88,20 @@ def test_key_ranges_are_disjoint_and_hold_every_item(spark, max_rows):
         assert plan[name][0] <= key <= plan[name][1]
 
 
-def test_an_ordered_md5_spans_batches_and_any_number_of_copies(spark, setting):
+@pytest.mark.parametrize("hub_rows", ["0", "100", "100000"])
+def test_an_ordered_md5_spans_batches_and_any_number_of_copies(spark, setting, hub_rows):
+    setting(HUB_ROWS_SETTING, hub_rows)
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    rows = [(group, n % 5, f"{n * 37 % 100:032x}") for group in ("a", "b", None) for n in range(40)]
+    rows = [(group, n % 5, f"{n * 37 % 100:032x}") for group in "abc" for n in range(40)]
     copies = spark.range(70_000).select(F.lit("a"), F.lit(2), F.lit("f" * 32))
     table = frame(spark, rows, "g string, k int, digest string").union(copies)
-    digests = ordered_md5(table.groupBy(table.columns).count(), ["g"], ["k"], copies="count")
+    digests = ordered_md5(table, ["g"], ["k"])
 
     def expected(group):
         members = sorted(r[1:] for r in rows + [("a", 2, "f" * 32)] * 70_000 if r[0] == group)
         return len(members), hashlib.md5("".join(d for _, d in members).encode()).hexdigest()
 
-    assert by_key(digests) == {group: expected(group) for group in ("a", "b", None)}
+    assert by_key(digests) == {group: expected(group) for group in "abc"}
 
 
 def test_settling_keeps_one_of_equal_rows_and_none_of_conflicting_ones(spark):

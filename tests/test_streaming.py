@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, by_key, frame, tracker
 from workferry.model import ASSOCIATION, DEPENDENCY, SCHEMAS
 from workferry.operators.fingerprints import schema_snapshot
+from workferry.operators.hubs import HUB_ROWS_SETTING
 from workferry.plans.export.rows import export_rows
 from workferry.sources.stored import KeyedTable, StoredTable
 from workferry.streaming.export import export_items, maintain_link_lists, pair_halves
@@ -81,8 +82,9 @@ def test_running_digests_survive_a_crash_and_end_as_the_batch_digest(spark, tmp_
 
 
 def test_hubs_are_exported_when_they_arrive_and_a_crash_doubles_no_row(
-    spark, tmp_path, monkeypatch
+    spark, tmp_path, monkeypatch, setting
 ):
+    setting(HUB_ROWS_SETTING, "1")
     items = [{"id": "task1"}, {"id": "task2"}]
     tables = tracker(
         spark,
@@ -95,7 +97,7 @@ def test_hubs_are_exported_when_they_arrive_and_a_crash_doubles_no_row(
     feed = Feed(spark, tmp_path / "items", SCHEMAS["work_item"])
 
     def job():
-        return export_items(feed.stream, tables, tmp_path / "job", hub_entries=1)
+        return export_items(feed.stream, tables, tmp_path / "job")
 
     feed.deliver(items[1])
     crash_after(monkeypatch, StoredTable, "append", job())

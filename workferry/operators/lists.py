@@ -10,24 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workferry.sources.scratch import materialize, stage
-
-HUB_ENTRIES = 50_000
+from workferry.operators.hubs import find_hubs
+from workferry.sources.scratch import materialize
 
 # An id's four letters and three digits: about a thousand segments for each kind of id.
 _SEGMENT_PREFIX = 7
 
 
-def hub_keys(entries: DataFrame, keys: Sequence[str], hub_entries: int = HUB_ENTRIES) -> DataFrame:
-    """The keys with too many entries to be gathered by one task."""
-    return entries.groupBy(*keys).count().where(F.col("count") > hub_entries).select(*keys)
-
-
 def sorted_arrays(
-    entries: DataFrame,
-    keys: Sequence[str],
-    wanted: DataFrame | None = None,
-    hub_entries: int = HUB_ENTRIES,
+    entries: DataFrame, keys: Sequence[str], wanted: DataFrame | None = None
 ) -> DataFrame:
     """Per non-null key, each other column's non-null texts as an array in code-point order.
 
@@ -40,12 +31,12 @@ def sorted_arrays(
     def only_wanted(rows: DataFrame) -> DataFrame:
         return rows if wanted is None else rows.join(wanted.select(keys), keys, "left_semi")
 
-    hubs = stage(hub_keys(entries, keys, hub_entries), hubs=F.count("*"))
-    if not hubs.metrics["hubs"]:
+    hubs = find_hubs(entries, keys)
+    if hubs is None:
         return _gather(only_wanted(entries), keys, lists)
 
-    modest = only_wanted(entries.join(hubs.rows, keys, "left_anti"))
-    salted = entries.join(materialize(only_wanted(hubs.rows)), keys, "left_semi").withColumn(
+    modest = only_wanted(entries.join(hubs, keys, "left_anti"))
+    salted = entries.join(materialize(only_wanted(hubs)), keys, "left_semi").withColumn(
         "_segment", F.substring(F.coalesce(*lists), 1, _SEGMENT_PREFIX)
     )
     in_order = F.sort_array(F.collect_list(F.struct("_segment", *lists)))

@@ -11,30 +11,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from workferry.operators.hubs import find_hubs
+
 # The task function travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _COPIES_PER_UPDATE = 1 << 15
 
 
-def ordered_md5(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str] = (), copies: str | None = None
-) -> DataFrame:
-    """Per group its ``row_count`` and the ``md5`` of each ``digest``, by ``order``, then digest.
+def ordered_md5(rows: DataFrame, by: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Per non-null group, its ``row_count`` and the ``md5`` of its ``digest`` values.
 
-    Built-in functions would hold a group's whole concatenation as one value. Here Spark sorts the
-    digests, spilling as needed, and they stream through MD5 in constant memory. MD5 is sequential,
-    so a group cannot use several cores. Rows that may repeat should come once, with ``copies``.
+    They are sorted by ``order``, then by themselves. Built-in functions hold the concatenation as
+    one value, which suits all groups but hubs.
     """
+    by = list(by)
+    hubs = find_hubs(rows, by)
+    if hubs is None:
+        return _gathered(rows, by, order)
+    modest = _gathered(rows.join(hubs, by, "left_anti"), by, order)
+    return modest.unionByName(_streamed(rows.join(hubs, by, "left_semi"), by, order))
+
+
+def _gathered(rows: DataFrame, by: list[str], order: Sequence[str]) -> DataFrame:
+    digests = F.sort_array(F.collect_list(F.struct(*order, "digest")))["digest"]
+    md5 = F.md5(F.array_join(digests, ""))
+    return rows.repartition(*by).groupBy(by).agg(F.count("*").alias("row_count"), md5.alias("md5"))
+
+
+def _streamed(rows: DataFrame, by: list[str], order: Sequence[str]) -> DataFrame:
+    """Count copies, let Spark sort and spill, and feed MD5, which is sequential, piece by piece."""
     result = StructType([rows.schema[name] for name in by])
-    weight = F.col(copies) if copies else F.lit(1)
+    result = result.add("row_count", "long").add("md5", "string")
     return (
-        rows.repartition(*by)
+        rows.groupBy(*by, *order, "digest")
+        .agg(F.count("*").alias("copies"))
+        .repartition(*by)
         .sortWithinPartitions(*by, *order, "digest")
-        .select(*by, F.col("digest").cast("binary"), weight.alias("copies"))
-        .mapInArrow(
-            partial(_chain_digests, list(by)), result.add("row_count", "long").add("md5", "string")
-        )
+        .select(*by, F.col("digest").cast("binary"), "copies")
+        .mapInArrow(partial(_chain_digests, by), result)
     )
 
 

@@ -1,4 +1,4 @@
-"""Row positions within groups of any size."""
+"""Sorting and row positions within groups of any size."""
 
 from collections.abc import Sequence
 
@@ -9,20 +9,26 @@ from workferry.functions.keys import whole_quotient
 from workferry.sources.scratch import materialize
 
 
+def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The rows sorted within and across partitions of even size, however many of them tie.
+
+    They are stored first. That spares computing them again after the bounds have been sampled, and
+    gives each a lasting number by which ties are spread.
+    """
+    stored = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
+    return stored.repartitionByRange(*order, "_tie").sortWithinPartitions(*order).drop("_tie")
+
+
 def with_position(
     rows: DataFrame, group: str, order: Sequence[Column | str], name: str = "position"
 ) -> DataFrame:
     """Number each non-null group's rows from 1, like ``row_number`` but with no group in one task.
 
     The rows are cut into sorted slices, numbered within each and stored, which pins the numbers
-    against task retries. Only one count per group and slice goes through a window. Finding the
-    slices computes ``rows`` twice, so costly rows should be materialized first.
+    against task retries. Only one count per group and slice goes through a window.
     """
-    numbered = materialize(
-        rows.repartitionByRange(group, *order)
-        .sortWithinPartitions(group, *order)
-        .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
+    places = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    numbered = materialize(sorted_slices(rows, [group, *order]).withColumns(places))
     slices = numbered.groupBy(group, "_slice").agg(
         F.count("*").alias("rows"), F.min("_serial").alias("first_serial")
     )

@@ -102,7 +102,7 @@ def critical_path(work_item: DataFrame, liaison: DataFrame) -> DataFrame:
 def loss_impact(work_item: DataFrame, work_item_post: DataFrame, liaison: DataFrame) -> DataFrame:
     """Surviving items that depend on a lost one, with the nearest such item and its distance."""
     graph = dependency_graph(work_item.select("id"), liaison)
-    lost = materialize(missing_from(graph.nodes, distinct_ids(work_item_post)))
+    lost = missing_from(graph.nodes, distinct_ids(work_item_post))
     lost = with_position(lost.withColumn("group", F.lit("lost")), "group", ["id"])
     # A distance packs the hops and the lost item's position by id, so its minimum breaks ties too.
     hop = lost.count() + 1

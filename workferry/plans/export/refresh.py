@@ -8,6 +8,7 @@ from workferry.functions.hashing import row_hash, rows_digest
 from workferry.model import SCHEMAS, Tables
 from workferry.operators.chunking import export_file_name
 from workferry.operators.compare import join_sides
+from workferry.operators.hubs import hub_rows
 from workferry.plans.export.layouts import file_format
 from workferry.plans.export.rows import export_records, record_order
 from workferry.sources.csv_files import safe_file_name, write_csv_files
@@ -41,7 +42,8 @@ def refresh_export(
     ledger = StoredTable(spark, folder / "_digests")
 
     file_name = safe_file_name(export_file_name("mission_id"))
-    records = materialize(export_records(tables, csv, hour24).withColumn("file_name", file_name))
+    records = export_records(tables, csv, hour24).rows
+    records = materialize(records.withColumn("file_name", file_name))
     wanted = records.groupBy("mission_id").agg(
         F.count("*").alias("rows"), rows_digest(row_hash(records, ["line"])).alias("digest")
     )
@@ -50,6 +52,7 @@ def refresh_export(
     plan = stage(
         _actions(known, wanted).withColumn("file_name", file_name),
         removed=F.count_if(action == "removed"),
+        hubs=F.count_if((action != "kept") & (F.col("post_rows") > hub_rows(spark))),
     )
 
     # Forget the digests of files about to change, so that a stop cannot leave one taken as kept.
@@ -62,7 +65,8 @@ def refresh_export(
     )
     changed = plan.rows.where(action.isin("created", "rewritten"))
     changed_records = records.join(changed, "mission_id", "left_semi")
-    write_csv_files(changed_records, changed, csv.header(), record_order(), folder)
+    bounded = not plan.metrics["hubs"]
+    write_csv_files(changed_records, changed, csv.header(), record_order(), folder, bounded)
     if plan.metrics["removed"]:
         set_aside(plan.rows.where(action == "removed"), folder)
     current = plan.rows.where(action != "removed").select("mission_id", "post_rows", "post_digest")

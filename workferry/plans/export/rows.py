@@ -1,5 +1,7 @@
 """Flattening work items, their users, links and folder path into the import columns."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,12 +10,20 @@ from workferry.functions.dates import format_date, format_timestamp
 from workferry.functions.flags import flag_label
 from workferry.functions.keys import numeric_key
 from workferry.functions.text import blank_fallback, sentinel_to_null
-from workferry.model import PLACEHOLDER_NAME, Tables
-from workferry.operators.links import LINK_LISTS, link_lists
-from workferry.operators.relations import attach_rollups, live_rows, where_known
+from workferry.model import ASSIGNMENT, PLACEHOLDER_NAME, Tables
+from workferry.operators.hubs import find_hubs
+from workferry.operators.links import LINK_LISTS, link_lists, live_links
+from workferry.operators.relations import (
+    attach_rollups,
+    distinct_ids,
+    live_rows,
+    missing_from,
+    where_known,
+)
 from workferry.plans.export.layouts import IMPORT_COLUMNS, FileFormat
 from workferry.plans.folders.paths import with_paths
 from workferry.plans.items import assignees, with_creator, with_mission
+from workferry.sources.scratch import materialize
 
 EXPORT_COLUMNS = ("mission_id", *IMPORT_COLUMNS)
 
@@ -22,6 +32,13 @@ SEVEN_DAYS = "7 Day(Include weekends)"
 FIVE_DAYS = "5 Day"
 
 
+class Expanded(NamedTuple):
+    """Rows per item and assignment, and whether one item has too many for a single task."""
+
+    rows: DataFrame
+    has_hub: bool
+
+
 def exported_ids(tables: Tables) -> DataFrame:
     """``id, mission_id`` of the exported items, without the work of building their rows."""
     articles = with_mission(live_rows(tables["article"]), tables["folder"])
@@ -79,15 +96,16 @@ def exported_items(tables: Tables, hour24: bool = False) -> DataFrame:
 
 def export_rows(tables: Tables, hour24: bool = False) -> DataFrame:
     """The export columns: a row per item and assignment, or one row for an unassigned item."""
-    return _per_assignee(tables, hour24).select(*EXPORT_COLUMNS)
+    return _per_assignee(tables, hour24).rows.select(*EXPORT_COLUMNS)
 
 
-def export_records(tables: Tables, file_format: FileFormat, hour24: bool = False) -> DataFrame:
+def export_records(tables: Tables, file_format: FileFormat, hour24: bool = False) -> Expanded:
     """Each export row as an encoded ``line``, with the columns that route and order it."""
     # A dialect that writes empty text like null also sorts it like null.
     keeps_empty_text = bool(file_format.dialect.empty_text)
     assignee = F.col("assigned_to") if keeps_empty_text else sentinel_to_null("assigned_to", "")
-    return _per_assignee(tables, hour24).select(
+    rows, has_hub = _per_assignee(tables, hour24)
+    records = rows.select(
         "mission_id",
         "estimation_start",
         numeric_key("id").alias("key"),
@@ -95,6 +113,7 @@ def export_records(tables: Tables, file_format: FileFormat, hour24: bool = False
         assignee.alias("assigned_to"),
         file_format.record().alias("line"),
     )
+    return Expanded(records, has_hub)
 
 
 def record_order() -> list[Column]:
@@ -102,5 +121,17 @@ def record_order() -> list[Column]:
     return [F.asc_nulls_last(name) for name in ("estimation_start", "key", "label", "assigned_to")]
 
 
-def _per_assignee(tables: Tables, hour24: bool) -> DataFrame:
-    return exported_items(tables, hour24).join(assignee_names(tables), "id", "left")
+def _per_assignee(tables: Tables, hour24: bool) -> Expanded:
+    names = assignee_names(tables)
+    items, hubs = together(
+        names.sparkSession,
+        lambda: exported_items(tables, hour24),
+        lambda: find_hubs(live_links(tables["liaison"], ASSIGNMENT), ["target_id"]),
+    )
+    if hubs is None:
+        return Expanded(items.join(names, "id", "left"), has_hub=False)
+    # Spark can split a hot key on the right of an inner join, but not of a left join.
+    items = materialize(items)
+    unassigned = missing_from(items, distinct_ids(names))
+    rows = items.join(names, "id").unionByName(unassigned, allowMissingColumns=True)
+    return Expanded(rows, has_hub=True)

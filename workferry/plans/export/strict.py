@@ -14,7 +14,6 @@ from workferry.plans.export.destination import Destination
 from workferry.plans.export.layouts import file_format
 from workferry.plans.export.rows import export_records, record_order
 from workferry.sources.paths import Location
-from workferry.sources.scratch import materialize
 from workferry.sources.tables import check_schemas
 
 
@@ -34,14 +33,14 @@ def export_by_row_count(
     spark = tables["work_item"].sparkSession
     destination = Destination(spark, output_dir, csv, records_per_file=max_rows, hour24=hour24)
 
-    records = materialize(export_records(tables, csv, hour24))
+    records = export_records(tables, csv, hour24).rows
     records = row_count_chunks(records, "mission_id", record_order(), max_rows)
     records = records.withColumn("file_name", export_file_name("mission_id", F.col("file_no")))
     files = records.groupBy("file_name", "mission_id").agg(
         F.min("key").alias("key_from"), F.max("key").alias("key_to")
     )
     destination.begin(keep_finished=False)
-    destination.write(files, records)
+    destination.write(files, records, bounded=True)
     destination.finish()
     return records.select(
         "mission_id", "file_no", "record_no", F.col("label").alias("assignment_id"), "assigned_to"

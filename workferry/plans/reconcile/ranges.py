@@ -30,10 +30,9 @@ def range_digests(pre: Tables, post: Tables, width: int = RANGE_WIDTH) -> DataFr
         return per_table(pre, lambda name: digests(tables[name]))
 
     start = F.greatest(range_start("key", width), F.lit(-1))
-    rows = both_sides(side(pre), side(post))
-    versions = rows.groupBy(rows.columns).count().withColumn("range_start", start)
+    rows = both_sides(side(pre), side(post)).withColumn("range_start", start)
     return (
-        ordered_md5(versions, ["table_name", "range_start", IS_POST], ["key"], copies="count")
+        ordered_md5(rows, by=["table_name", "range_start", IS_POST], order=["key"])
         .groupBy("table_name", "range_start")
         .agg(
             *(F.max(on_side(name, F.col("row_count"))).alias(f"{name}_rows") for name in SIDES),
@@ -54,9 +53,7 @@ def recopy_spans(pre: Tables, post: Tables, width: int = RANGE_WIDTH) -> DataFra
         rows = per_table(pre, lambda name: _keyed_hashes(tables[name], malformed_key=-1))
         return _summarise(rows, width, "table_name")
 
-    differing = materialize(
-        join_sides(summary(pre), summary(post), ["table_name", "start"]).where(_differs())
-    )
+    differing = join_sides(summary(pre), summary(post), ["table_name", "start"]).where(_differs())
     # Neighbouring ranges have the same number of intact ranges before them.
     span = (F.col("start") - F.col("position") * width).alias("span")
     return (

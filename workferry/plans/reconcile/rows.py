@@ -35,11 +35,10 @@ def changed_keys(baseline: DataFrame, post: Tables, key: str = "id") -> DataFram
 
     The digest of a repeated key is the MD5 of its sorted row digests.
     """
-    versions = materialize(row_digests(post, key, "digest").groupBy(*_ROW, "digest").count())
-    keys = versions.groupBy(_ROW).agg(F.sum("count").alias("post_rows"))
-    repeated = materialize(keys.where("post_rows > 1"))
-    once = versions.join(repeated, _ROW, "left_anti").select(*_ROW, "count", "digest")
-    combined = ordered_md5(versions.join(repeated, _ROW, "left_semi"), _ROW, copies="count")
+    rows = materialize(row_digests(post, key, "digest"))
+    repeated = materialize(rows.groupBy(_ROW).count().where("count > 1"))
+    once = rows.join(repeated, _ROW, "left_anti").select(*_ROW, F.lit(1), "digest")
+    combined = ordered_md5(rows.join(repeated, _ROW, "left_semi"), by=_ROW)
     change = (
         F.when(F.col("pre_md5").isNull(), "added")
         .when(F.col("post_md5").isNull(), "removed")

@@ -20,6 +20,7 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 
+from workferry.operators.ranking import sorted_slices
 from workferry.sources.paths import OwnPath, SharedPath, temporary_folder
 from workferry.sources.scratch import materialize
 
@@ -50,20 +51,17 @@ def write_named_files(
     Lines carry their own line end and a nullable ``label``. Returns one row per file with its
     number of ``lines`` and its ``first_label`` and ``last_label``, nulls skipped.
 
-    Lines are range-partitioned, so that many tasks share a huge file; finding the ranges computes
-    them twice. If a row limit keeps every file ``bounded``, each simply goes to one task.
+    Many tasks share the sorting of a huge file. If a row limit keeps every file ``bounded``, each
+    simply goes to one task.
     """
     if bounded:
-        spread = lines.repartition("file_name")
+        spread = lines.repartition("file_name").sortWithinPartitions("file_name", *order)
     else:
-        spread = lines.repartitionByRange("file_name", *order)
+        spread = sorted_slices(lines, ["file_name", *order])
     tasks = lines.sparkSession.sparkContext.defaultParallelism
     with temporary_folder(folder, "_staging") as staging:
-        pieces = (
-            spread.sortWithinPartitions("file_name", *order)
-            .select("file_name", "label", lines["line"].cast("binary"))
-            .mapInArrow(partial(_write_pieces, staging.uri), _PIECE)
-        )
+        encoded = spread.select("file_name", "label", spread["line"].cast("binary"))
+        pieces = encoded.mapInArrow(partial(_write_pieces, staging.uri), _PIECE)
         return materialize(
             pieces.repartition(tasks, "file_name")
             .sortWithinPartitions("file_name", "piece_no")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from workferry.model import Tables
 from workferry.operators.chunking import DEFAULT_MAX_ROWS, check_max_rows, file_count
+from workferry.operators.hubs import hub_keys
 from workferry.operators.links import LINK_LISTS, joined_lists, link_arrays, list_entries
-from workferry.operators.lists import HUB_ENTRIES, hub_keys
 from workferry.operators.relations import live_rows, missing_from, where_known
 from workferry.plans.export.rows import (
     EXPORT_COLUMNS,
@@ -23,9 +23,7 @@ from workferry.streaming.distinct import first_arrivals
 from workferry.streaming.jobs import StreamJob, appending, result_folder, updating
 
 
-def export_items(
-    work_items: DataFrame, tables: Tables, job_dir: Location, hub_entries: int = HUB_ENTRIES
-) -> StreamJob:
+def export_items(work_items: DataFrame, tables: Tables, job_dir: Location) -> StreamJob:
     """Append the export rows of arriving work items; the other four ``tables`` stand still.
 
     Paths, users and link lists are resolved once and stored, so a batch costs one join by id. Only
@@ -34,7 +32,7 @@ def export_items(
     spark = work_items.sparkSession
     hubs, context = (StoredTable(spark, f"{job_dir}/{name}") for name in ("hubs", "context"))
     if not context.exists():
-        hubs.replace(hub_keys(list_entries(tables["liaison"]), ["id"], hub_entries))
+        hubs.replace(hub_keys(list_entries(tables["liaison"]), ["id"]))
         articles = missing_from(live_rows(tables["article"]), hubs.read())
         resolved = item_context({**tables, "article": articles}, owners=articles)
         context.replace(resolved.join(assignee_names(tables), "id", "left"))
