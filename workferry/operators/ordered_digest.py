@@ -7,7 +7,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,29 +30,33 @@ def ordered_md5(rows: DataFrame, by: Sequence[str], order: Sequence[str] = ()) -
     if hubs is None:
         return _gathered(rows, by, order)
     modest = _gathered(rows.join(hubs, by, "left_anti"), by, order)
-    return modest.unionByName(_streamed(rows.join(hubs, by, "left_semi"), by, order))
+    versions = rows.join(hubs, by, "left_semi").groupBy(*by, *order, "digest").count()
+    return modest.unionByName(streamed_md5(versions, by, order, copies=F.col("count")))
 
 
-def _gathered(rows: DataFrame, by: list[str], order: Sequence[str]) -> DataFrame:
-    digests = F.sort_array(F.collect_list(F.struct(*order, "digest")))["digest"]
-    md5 = F.md5(F.array_join(digests, ""))
-    return rows.repartition(*by).groupBy(by).agg(F.count("*").alias("row_count"), md5.alias("md5"))
-
+def streamed_md5(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], copies: Column | int = 1
+) -> DataFrame:
+    """:func:`ordered_md5` in constant memory, each row standing for ``copies`` equal ones.
 
-def _streamed(rows: DataFrame, by: list[str], order: Sequence[str]) -> DataFrame:
-    """Count copies, let Spark sort and spill, and feed MD5, which is sequential, piece by piece."""
+    Spark sorts the digests, spilling as needed. MD5 is sequential, so a group has one task.
+    """
     result = StructType([rows.schema[name] for name in by])
     result = result.add("row_count", "long").add("md5", "string")
     return (
-        rows.groupBy(*by, *order, "digest")
-        .agg(F.count("*").alias("copies"))
-        .repartition(*by)
+        rows.repartition(*by)
         .sortWithinPartitions(*by, *order, "digest")
-        .select(*by, F.col("digest").cast("binary"), "copies")
-        .mapInArrow(partial(_chain_digests, by), result)
+        .select(*by, F.col("digest").cast("binary"), F.lit(copies).alias("copies"))
+        .mapInArrow(partial(_chain_digests, list(by)), result)
     )
 
 
+def _gathered(rows: DataFrame, by: list[str], order: Sequence[str]) -> DataFrame:
+    digests = F.sort_array(F.collect_list(F.struct(*order, "digest")))["digest"]
+    md5 = F.md5(F.array_join(digests, ""))
+    return rows.repartition(*by).groupBy(by).agg(F.count("*").alias("row_count"), md5.alias("md5"))
+
+
 def _chain_digests(by: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     group, row_count, md5, schema = None, 0, None, None
     for batch in batches:

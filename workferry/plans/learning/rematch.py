@@ -44,15 +44,18 @@ class MatchModel:
     chance: dict[str, float]
     prior_odds: float
 
-    def probability(self, agreeing: tuple[str, ...]) -> float:
-        """That two rows which agree in exactly these traits are the same item."""
-        odds = self.prior_odds * math.prod(
+    def odds(self, agreeing: tuple[str, ...]) -> float:
+        """The odds that two rows which agree in exactly these traits are the same item."""
+        return self.prior_odds * math.prod(
             self.same[trait] / self.chance[trait]
             if trait in agreeing
             else (1 - self.same[trait]) / (1 - self.chance[trait])
             for trait in self.telling_traits()
         )
-        return odds / (1 + odds)
+
+    def probability(self, agreeing: tuple[str, ...]) -> float:
+        """:meth:`odds` as a probability."""
+        return 1 - 1 / (1 + self.odds(agreeing))
 
     def telling_traits(self) -> list[str]:
         """The traits whose agreement speaks for a match."""
@@ -63,7 +66,7 @@ class MatchModel:
         traits = self.telling_traits()
         sets = [some for size in range(len(traits), 0, -1) for some in combinations(traits, size)]
         convincing = [some for some in sets if self.probability(some) >= min_probability]
-        return sorted(convincing, key=self.probability, reverse=True)
+        return sorted(convincing, key=self.odds, reverse=True)
 
 
 def rematch(pre: Tables, post: Tables, min_probability: float = 0.9) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from workferry.functions.records import row_md5
 from workferry.model import Tables
 from workferry.operators.fingerprints import table_row_count
-from workferry.operators.ordered_digest import ordered_md5
+from workferry.operators.ordered_digest import streamed_md5
 from workferry.operators.relations import per_table
 from workferry.sources.scratch import stage
 from workferry.sources.tables import literal_rows, table_names
@@ -30,7 +30,7 @@ def storage_order_digests(spark: SparkSession, tables: Tables) -> DataFrame:
     if not tables:
         return literal_rows(spark, [], "table_name string, row_count long, md5 string")
     rows = per_table(tables, lambda name: digests(tables[name]))
-    chained = ordered_md5(rows, by=["table_name"], order=["file_path", "row_index"])
+    chained = streamed_md5(rows, by=["table_name"], order=["file_path", "row_index"])
     return table_names(spark, tables).join(chained, "table_name", "left").fillna({"row_count": 0})
 
 

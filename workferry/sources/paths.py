@@ -42,6 +42,10 @@ class SharedPath:
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def require_folder(self) -> SharedPath:
         """This path, if it is an existing folder."""
         if not self.is_folder():

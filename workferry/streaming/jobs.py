@@ -4,6 +4,7 @@ A job's folder holds its checkpoint and its result table. To resume, build the j
 again and start it.
 """
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,21 +15,40 @@ from pyspark.sql.types import StructType
 from workferry.sources.paths import Location
 from workferry.sources.stored import StoredTable
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream that is ready to start, and how to read what it has stored so far."""
+    """A stream that is ready to start, and how to read what it has stored so far.
 
+    A job's first start fixes the number of its state stores, each of which is committed in every
+    batch. ``partitions`` chooses that number in place of the session's shuffle partitions.
+    """
+
+    spark: SparkSession
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
 
-    def start(self, interval: str = "1 minute") -> StreamingQuery:
+    def start(self, interval: str = "1 minute", partitions: int | None = None) -> StreamingQuery:
         """Run until stopped, with one batch per interval."""
-        return self.writer.trigger(processingTime=interval).start()
+        return self._start(self.writer.trigger(processingTime=interval), partitions)
 
-    def catch_up(self) -> None:
+    def catch_up(self, partitions: int | None = None) -> None:
         """Process all that has arrived, then stop."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._start(self.writer.trigger(availableNow=True), partitions).awaitTermination()
+
+    def _start(self, writer: DataStreamWriter, partitions: int | None) -> StreamingQuery:
+        # A query copies the session's settings as it starts, so they can be restored at once.
+        with _STARTING:
+            usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
+            self.spark.conf.set(SHUFFLE_PARTITIONS, partitions or usual)
+            try:
+                return writer.start()
+            finally:
+                self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 def landing_stream(
@@ -48,7 +68,7 @@ def appending(rows: DataFrame, job_dir: Location) -> StreamJob:
     """Append the stream's rows to a Parquet table, through Spark's transactional file sink."""
     spark, folder = rows.sparkSession, result_folder(job_dir)
     writer = _writer(rows, job_dir).format("parquet").option("path", folder)
-    return StreamJob(writer, lambda: spark.read.schema(rows.schema).parquet(folder))
+    return StreamJob(spark, writer, lambda: spark.read.schema(rows.schema).parquet(folder))
 
 
 def updating(
@@ -79,7 +99,7 @@ def updating(
             raise RuntimeError(f"{table.folder} holds {applied} batches instead of {batch_id}")
 
     writer = _writer(rows, job_dir).outputMode(output_mode).foreachBatch(apply_once)
-    return StreamJob(writer, lambda: present(table.read()))
+    return StreamJob(rows.sparkSession, writer, lambda: present(table.read()))
 
 
 def _writer(rows: DataFrame, job_dir: Location) -> DataStreamWriter:

@@ -11,10 +11,12 @@ from workferry.model import Tables
 from workferry.sources.paths import SharedPath, temporary_folder
 from workferry.sources.scratch import output_folder, shared_folder
 from workferry.sources.tables import conform
-from workferry.streaming.jobs import StreamJob, landing_stream
+from workferry.streaming.jobs import SHUFFLE_PARTITIONS, StreamJob, landing_stream
 
 DELIVERY = "delivery"
 
+_BYTES_PER_PARTITION = 16 << 20
+
 
 def replay(
     spark: SparkSession,
@@ -44,11 +46,18 @@ def replay(
 
         streams = dict(zip(tables, concurrently(spark, prepare, tables)))
         job = build(streams, output_folder(spark, "stream"))
+        partitions = _partitions_for(spark, waiting.size())
         for delivery in range(deliveries):
             for name in tables:
                 if (files := waiting / name / f"{DELIVERY}={delivery}").exists():
                     files.move_to(landing / name / str(delivery))
-            job.catch_up()
+            job.catch_up(partitions)
             if after_delivery:
                 after_delivery(job.result())
     return job.result()
+
+
+def _partitions_for(spark: SparkSession, stream_bytes: int) -> int:
+    """The session's shuffle partitions, or fewer if neither the data nor the cores need them."""
+    useful = max(stream_bytes // _BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism)
+    return min(useful, int(spark.conf.get(SHUFFLE_PARTITIONS)))
