@@ -9,10 +9,14 @@ from workferry.session import local_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
-    # A zone with daylight saving exposes any zoneless time that is passed through it.
-    zone = {"spark.sql.session.timeZone": "America/New_York"}
-    session = local_session(settings=zone | warehouse)
+    settings = {
+        # As on a cluster, a failed task is tried again.
+        "spark.master": "local[*,2]",
+        # A zone with daylight saving exposes any zoneless time that is passed through it.
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+    }
+    session = local_session(settings=settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

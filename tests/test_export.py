@@ -243,6 +243,8 @@ def test_a_refresh_touches_only_missions_whose_records_changed(tables, tmp_path)
     renamed = edited(moved, "user_info", "u2", full_name="Cy")
     assert by_key(refresh_export(renamed, tmp_path))["m1"] == ("rewritten", 6, 6)
     assert visible_files(tmp_path)[M1] == WHOLE_EXPORT[M1].replace(b"Bo", b"Cy")
+    with pytest.raises(ValueError, match="another kind of export"):
+        export_missions(tables, tmp_path)
 
 
 def test_an_import_rehearsal_quarantines_untitled_items(spark, tmp_path):

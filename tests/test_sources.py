@@ -4,11 +4,13 @@ import io
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.awkward import TEXTS
 from tests.support import bag, by_key, frame, tracker, visible_files
 from workferry.model import SCHEMAS
+from workferry.sources import named_files
 from workferry.sources.catalog import catalog_tables, database_of_views
 from workferry.sources.csv_files import DATABASE_CSV, SPREADSHEET_CSV, read_csv, write_csv_file
 from workferry.sources.named_files import set_aside, write_named_files
@@ -76,6 +78,26 @@ def test_a_file_is_in_order_however_many_tasks_wrote_it(spark, many_tasks, tmp_p
     assert len(list(folder.iterdir())) == 2
 
 
+@pytest.mark.parametrize("task", ["_write_pieces", "_publish"])
+def test_tasks_that_die_after_their_work_can_be_repeated(
+    spark, many_tasks, tmp_path, monkeypatch, task
+):
+    work = getattr(named_files, task)
+
+    def die_once(uri, batches):
+        yield from work(uri, batches)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    monkeypatch.setattr(named_files, task, die_once)
+    rows = [("big.txt" if n % 10 else f"{n}.txt", n, f"{n}\n", None) for n in range(200)]
+    written = write_named_files(lines_of(spark, rows), ["place"], SharedPath(spark, tmp_path))
+
+    expected = {name: "".join(r[2] for r in rows if r[0] == name).encode() for name, *_ in rows}
+    assert visible_files(tmp_path) == expected
+    assert sum(by_key(written.select("file_name", "lines")).values()) == len(rows)
+
+
 def test_a_failed_write_leaves_the_folder_as_it_was(spark, tmp_path):
     (tmp_path / "a.txt").write_text("old")
     lines = lines_of(spark, [("a.txt", 1, "new\n", None), ("b.txt", 1, None, None)])
@@ -100,6 +122,14 @@ def test_staged_tables_live_in_the_shared_folder(spark):
     assert not staged.path.exists()
 
 
+def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(spark)
+
+
 def test_a_stored_table_changes_entirely_or_not_at_all(spark, tmp_path):
     table = StoredTable(spark, tmp_path)
     with pytest.raises(RuntimeError, match="refused"):

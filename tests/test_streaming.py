@@ -12,9 +12,15 @@ from workferry.operators.fingerprints import schema_snapshot
 from workferry.operators.hubs import HUB_ROWS_SETTING
 from workferry.plans.export.rows import export_rows
 from workferry.sources.stored import KeyedTable, StoredTable
-from workferry.streaming.export import export_items, maintain_link_lists, pair_halves
-from workferry.streaming.jobs import landing_stream
+from workferry.streaming.export import (
+    export_items,
+    maintain_link_lists,
+    pair_halves,
+    track_mission_sizes,
+)
+from workferry.streaming.jobs import SHUFFLE_PARTITIONS, landing_stream
 from workferry.streaming.live import change_feed_schema, reconcile_live, with_verdict
+from workferry.streaming.replay import DELIVERY, replay
 from workferry.streaming.verification import reconcile_tables
 
 NOON = datetime.datetime(2024, 1, 1, 12, tzinfo=datetime.timezone.utc)
@@ -125,6 +131,26 @@ def test_a_pair_is_released_once_when_its_second_half_arrives(spark, tmp_path):
     assert released() == bag([("t1", "One"), ("t2", "Two"), ("t3", "Three")])
 
 
+def test_a_replay_delivers_rows_when_they_are_due(spark, setting):
+    setting(SHUFFLE_PARTITIONS, "200")
+    articles = [(f"task{key}", "f", None, None, False) for key in (1, 5, 9)]
+    tables = tracker(
+        spark,
+        work_item=[{"id": article[0]} for article in articles],
+        article=articles,
+        folder=[("f", None, "m", None, True)],
+    )
+    due = tables["article"].withColumn(DELIVERY, F.when(F.col("id") == "task5", 0).otherwise(2))
+
+    def build(streams, folder):
+        return track_mission_sizes(streams["article"], tables, folder, max_rows=2)
+
+    seen = []
+    replay(spark, {"article": due}, SCHEMAS, build, after_delivery=seen.append)
+    assert [by_key(sizes)["m"] for sizes in seen] == [(1, 5, 5, 1), (1, 5, 5, 1), (3, 1, 9, 3)]
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == "200"
+
+
 def test_lag_heals_and_damage_stays(spark, tmp_path):
     schema = change_feed_schema(SCHEMAS["user_info"])
     source, target = (Feed(spark, tmp_path / side, schema) for side in ("source", "target"))

@@ -9,13 +9,13 @@ from workferry.model import SCHEMAS, Tables
 from workferry.operators.chunking import export_file_name
 from workferry.operators.compare import join_sides
 from workferry.operators.hubs import hub_rows
+from workferry.plans.export.destination import DIGESTS, folder_state
 from workferry.plans.export.layouts import file_format
 from workferry.plans.export.rows import export_records, record_order
 from workferry.sources.csv_files import safe_file_name, write_csv_files
 from workferry.sources.named_files import set_aside
 from workferry.sources.paths import Location, SharedPath
 from workferry.sources.scratch import materialize, stage
-from workferry.sources.stored import StoredTable
 from workferry.sources.tables import check_schemas, literal_rows
 
 _LEDGER = "mission_id string, rows long, digest string"
@@ -39,7 +39,7 @@ def refresh_export(
     csv = file_format(database_type, layout)
     spark = tables["work_item"].sparkSession
     folder = SharedPath(spark, output_dir).require_folder()
-    ledger = StoredTable(spark, folder / "_digests")
+    ledger = folder_state(folder, DIGESTS)
 
     file_name = safe_file_name(export_file_name("mission_id"))
     records = export_records(tables, csv, hour24).rows

@@ -47,9 +47,13 @@ def forecast_hours(work_item: DataFrame) -> DataFrame:
 def _features() -> Column:
     """What is known of an item before it is finished."""
     planned_days = F.datediff(F.col("end_date").cast("date"), F.col("start_date").cast("date"))
+    # An end before the start, or more than a year after it, is a slip or a placeholder.
+    is_scheduled = is_set(planned_days.between(0, 366))
+    days_per_hour = F.log((planned_days + 1) / F.col("estimated_hours"))
     features = [
         F.log("estimated_hours"),
-        F.log1p(F.greatest(planned_days, F.lit(0))),
+        is_scheduled,
+        F.when(is_scheduled, days_per_hour).otherwise(0),
         is_set("include_weekends"),
         *(F.col("priority").eqNullSafe(priority) for priority in range(1, 6)),
         *(~is_blank(note) for note in ("description", "planned", "accomplishments", "issues")),

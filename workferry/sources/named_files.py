@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, FileType
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from workferry.operators.ranking import sorted_slices
 from workferry.sources.paths import OwnPath, SharedPath, temporary_folder
@@ -29,15 +30,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SUPERSEDED = "_superseded"
 
-_FILE = "file_name string, lines long, first_label string, last_label string"
-_PIECE = f"{_FILE}, piece_no long, path string"
-_FILE_FIELDS = {
-    "file_name": pa.string(),
-    "lines": pa.int64(),
-    "first_label": pa.string(),
-    "last_label": pa.string(),
-}
-_PIECE_FIELDS = _FILE_FIELDS | {"piece_no": pa.int64(), "path": pa.string()}
+_FILE = pa.schema(
+    {"file_name": "string", "lines": "int64", "first_label": "string", "last_label": "string"}
+)
+_PIECE = pa.schema([*_FILE, ("piece_no", "int64"), ("path", "string")])
 _COPY_BYTES = 8 << 20
 
 Batches = Iterator[pa.RecordBatch]
@@ -61,11 +57,11 @@ def write_named_files(
     tasks = lines.sparkSession.sparkContext.defaultParallelism
     with temporary_folder(folder, "_staging") as staging:
         encoded = spread.select("file_name", "label", spread["line"].cast("binary"))
-        pieces = encoded.mapInArrow(partial(_write_pieces, staging.uri), _PIECE)
+        pieces = encoded.mapInArrow(partial(_write_pieces, staging.uri), from_arrow_schema(_PIECE))
         return materialize(
             pieces.repartition(tasks, "file_name")
             .sortWithinPartitions("file_name", "piece_no")
-            .mapInArrow(partial(_publish, folder.uri), _FILE)
+            .mapInArrow(partial(_publish, folder.uri), from_arrow_schema(_FILE))
         )
 
 
@@ -88,7 +84,7 @@ def _write_pieces(staging_uri: str, batches: Batches) -> Batches:
                     labels += [present[0].as_py(), present[-1].as_py()]
         place = {"piece_no": TaskContext.get().partitionId(), "path": path}
         pieces.append(_summary(file_name, lines, labels) | place)
-    yield pa.RecordBatch.from_pylist(pieces, pa.schema(_PIECE_FIELDS))
+    yield pa.RecordBatch.from_pylist(pieces, _PIECE)
 
 
 def _publish(folder_uri: str, batches: Batches) -> Batches:
@@ -100,7 +96,7 @@ def _publish(folder_uri: str, batches: Batches) -> Batches:
         _move(files, _joined(files, [piece["path"] for piece in pieces]), f"{folder}/{file_name}")
         labels = [piece[end] for piece in pieces for end in ("first_label", "last_label")]
         published.append(_summary(file_name, sum(piece["lines"] for piece in pieces), labels))
-    yield pa.RecordBatch.from_pylist(published, pa.schema(_FILE_FIELDS))
+    yield pa.RecordBatch.from_pylist(published, _FILE)
 
 
 def _move_all(source_uri: str, target_uri: str, rows: Iterator[tuple[str]]) -> None:
@@ -122,7 +118,7 @@ def _runs(batches: Batches) -> Iterator[tuple[str, pa.RecordBatch]]:
 
 def _summary(file_name: str, lines: int, labels: list[str | None]) -> dict:
     present = [label for label in labels if label is not None] or [None]
-    return dict(zip(_FILE_FIELDS, (file_name, lines, present[0], present[-1])))
+    return dict(zip(_FILE.names, (file_name, lines, present[0], present[-1])))
 
 
 def _joined(files: FileSystem, paths: list[str]) -> str:

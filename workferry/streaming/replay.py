@@ -1,4 +1,4 @@
-"""Feeding tables at rest to a stream job, to backfill it or to rehearse a load."""
+"""Feeding tables at rest to a stream job, to rehearse a load and its restarts."""
 
 from collections.abc import Callable, Mapping
 
