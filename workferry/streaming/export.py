@@ -32,10 +32,12 @@ def export_items(work_items: DataFrame, tables: Tables, job_dir: Location) -> St
     spark = work_items.sparkSession
     hubs, context = (StoredTable(spark, f"{job_dir}/{name}") for name in ("hubs", "context"))
     if not context.exists():
-        hubs.replace(hub_keys(list_entries(tables["liaison"]), ["id"]))
-        articles = missing_from(live_rows(tables["article"]), hubs.read())
+        names = assignee_names(tables)
+        linked = list_entries(tables["liaison"]).select("id").union(names.select("id"))
+        hub_ids = hubs.replace(hub_keys(linked, ["id"]))
+        articles = missing_from(live_rows(tables["article"]), hub_ids)
         resolved = item_context({**tables, "article": articles}, owners=articles)
-        context.replace(resolved.join(assignee_names(tables), "id", "left"))
+        context.replace(resolved.join(missing_from(names, hub_ids), "id", "left"))
     exported = StoredTable(spark, result_folder(job_dir))
 
     def from_context(items: DataFrame) -> DataFrame:
