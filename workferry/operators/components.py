@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from workferry.operators.graphs import Graph
 from workferry.operators.links import symmetrize_edges
 from workferry.operators.paths import longest_paths, shortest_paths
-from workferry.operators.relations import union_all
+from workferry.operators.relations import union_all, where_known
 from workferry.sources.scratch import materialize, stage
 
 # How far a node follows the pointers to smallest neighbours before the graph is contracted.
@@ -49,13 +49,12 @@ def cycle_edges(graph: Graph) -> DataFrame:
     component; the others keep only the edges between equal pairs of ranks, and try again.
     """
     blocked = longest_paths(_both_ways(graph.edges)).where(F.col("distance").isNull())
-    core = blocked.groupBy(F.shiftright("node", 1).alias("core")).count().where("count = 2")
-    edges = graph.edges
-    for end in ("src", "dst"):
-        edges = edges.join(core.select("core").toDF(end), end, "left_semi")
-    edges, found, has_edges = materialize(edges), [], True
+    directions = blocked.groupBy(F.shiftright("node", 1).alias("id")).count()
+    core = materialize(directions.where("count = 2"))
+    edges = materialize(where_known(where_known(graph.edges, "src", core), "dst", core))
+    found, has_edges = [], True
     while has_edges:
-        ranks = _reached_ranks(edges, seed=len(found))
+        ranks = materialize(_reached_ranks(edges, seed=len(found)))
         is_found = F.col("before") == F.col("behind")
         inner = stage(
             edges.join(ranks.withColumnRenamed("node", "src"), "src").join(
@@ -106,6 +105,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _reached_ranks(edges: DataFrame, seed: int) -> DataFrame:
+    """Per ``node``, the smallest rank ``before`` it and ``behind`` it, its own included."""
     both, original = _both_ways(edges), F.shiftright("node", 1)
     nodes = both.select(F.explode(F.array("src", "dst")).alias("node"))
     reached = shortest_paths(both, nodes.withColumn("distance", F.xxhash64(F.lit(seed), original)))

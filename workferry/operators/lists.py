@@ -1,8 +1,8 @@
 """Sorted lists per key, for outputs whose format puts a whole list into one cell.
 
 Entries are counted first. Keys with a modest number are gathered directly. A hub's entries are
-salted by their leading characters, which keeps their order: many tasks gather and sort a segment
-each, and only finished segments meet in the output cell.
+cut into sorted slices, a salt that keeps their order: many tasks gather a segment each, and only
+finished segments meet in the output cell.
 """
 
 from collections.abc import Sequence
@@ -11,11 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workferry.operators.hubs import find_hubs
+from workferry.operators.ranking import sorted_slices
 from workferry.sources.scratch import materialize
 
-# An id's four letters and three digits: about a thousand segments for each kind of id.
-_SEGMENT_PREFIX = 7
-
 
 def sorted_arrays(
     entries: DataFrame, keys: Sequence[str], wanted: DataFrame | None = None
@@ -36,9 +34,9 @@ def sorted_arrays(
         return _gather(only_wanted(entries), keys, lists)
 
     modest = only_wanted(entries.join(hubs, keys, "left_anti"))
-    salted = entries.join(materialize(only_wanted(hubs)), keys, "left_semi").withColumn(
-        "_segment", F.substring(F.coalesce(*lists), 1, _SEGMENT_PREFIX)
-    )
+    crowded = entries.join(materialize(only_wanted(hubs)), keys, "left_semi")
+    slices = sorted_slices(crowded, [*keys, F.coalesce(*lists)])
+    salted = slices.withColumn("_segment", F.spark_partition_id())
     in_order = F.sort_array(F.collect_list(F.struct("_segment", *lists)))
     joined = (
         _gather(salted, [*keys, "_segment"], lists)

@@ -24,7 +24,7 @@ def reconcile_tables(
 ) -> StreamJob:
     """Keep each target table's count and digest beside a stored baseline of its source.
 
-    The state is a count and two sums per table, and the digests are those of the batch job.
+    The state is a count and a few sums per table, and the digests are those of the batch job.
     """
     comparison = StoredTable(spark, result_folder(job_dir))
     totals = hashed_rows(streams).groupBy("table_name").agg(*fingerprint_of("hash"))
