@@ -12,7 +12,7 @@ def test_export_writes_files_in_every_split(spark, small_dir, tmp_path, split):
 
 
 def test_export_names_a_missing_table(spark, small_dir, tmp_path):
-    with pytest.raises(ValueError, match="table work_item is missing"):
+    with pytest.raises(ValueError, match="table other is missing"):
         main(["export", "--tables", small_dir, "-p", str(tmp_path), "--work-item-table", "other"])
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import bag, by_key
 from workferry.cli import main
+from workferry.model import SCHEMAS
 from workferry.plans.extract.database import extract_by_key_range, extract_live_items
 from workferry.plans.extract.dump import load_articles
 from workferry.plans.reconcile.job import read_report
@@ -35,6 +36,11 @@ class Derby:
         for statement in statements:
             self._connection.createStatement().execute(statement)
 
+    def option(self, folder):
+        settings = folder / "database.json"
+        settings.write_text(json.dumps({"url": self.database.url, "options": DERBY}))
+        return f"--database={settings}"
+
 
 @pytest.fixture
 def derby(spark):
@@ -94,9 +100,7 @@ def test_a_database_error_fails_the_extract(spark, derby, tmp_path):
 
 
 def test_a_database_is_reconciled_from_the_command_line(spark, derby, tmp_path):
-    settings = tmp_path / "database.json"
-    settings.write_text(json.dumps({"url": derby.database.url, "options": DERBY}))
-    command = ["reconcile", f"--database={settings}", f"--state={tmp_path}", f"--report={tmp_path}"]
+    command = ["reconcile", derby.option(tmp_path), f"--state={tmp_path}", f"--report={tmp_path}"]
     derby.execute("INSERT INTO folder VALUES ('f1', 'm1')")
     derby.execute("CREATE VIEW ids AS SELECT id FROM folder")
     main(command)
@@ -105,6 +109,26 @@ def test_a_database_is_reconciled_from_the_command_line(spark, derby, tmp_path):
     assert by_key(read_report(spark, tmp_path)).keys() == {"folder", "ids"}
 
 
+def test_a_database_is_exported_from_the_command_line(spark, derby, tmp_path):
+    kinds = {"string": "VARCHAR(30)", "boolean": "SMALLINT", "timestamp_ntz": "TIMESTAMP"}
+    derby.execute("DROP TABLE article", "DROP TABLE folder")
+    for name, schema in SCHEMAS.items():
+        columns = (f"{f.name} {kinds.get(f.dataType.typeName(), 'DECIMAL(20, 5)')}" for f in schema)
+        derby.execute(f"CREATE TABLE {name.replace('work_item', 'tasks')} ({', '.join(columns)})")
+    derby.execute(
+        """INSERT INTO tasks (id, priority, estimation_start, include_weekends)
+           VALUES ('task7', 2, '2024-03-10 02:30:00', 1)""",
+        "INSERT INTO article VALUES ('task7', 'f', 'u', 'Seven', 0)",
+        "INSERT INTO folder VALUES ('f', NULL, 'm', 'Top', 0)",
+        "INSERT INTO user_info VALUES ('u', 'Ada')",
+        "INSERT INTO liaison VALUES ('docu1', 'task7', 'Generic', 0), (NULL, NULL, NULL, NULL)",
+    )
+    main(["export", derby.option(tmp_path), "--work-item-table=tasks", f"--path={tmp_path}"])
+    assert (tmp_path / "m_assignmentExport.csv").read_text().splitlines()[1:] == [
+        "task7,2,Seven,Seven,,,,,,,03/10/2024 02:30:00,Ada,,,,,7 Day(Include weekends),Top,,,docu1"
+    ]
+
+
 def test_a_dump_is_loaded_or_quarantined_row_by_row(spark, tmp_path):
     dump = tmp_path / "article.csv"
     records = ['a1,f,u,"",f', "a2,f,u,NULL,y", 'a3,f,u," x\r\n",0']

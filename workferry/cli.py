@@ -9,8 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from workferry.concurrency import concurrently
-from workferry.model import ROW_ID, TRACKER_TABLES, Tables
+from workferry.model import ROW_ID, Tables
 from workferry.operators.chunking import DEFAULT_MAX_ROWS
 from workferry.plans.dependencies import queries as dependency_queries
 from workferry.plans.estimates import queries as estimate_queries
@@ -19,6 +18,7 @@ from workferry.plans.export.job import export_missions
 from workferry.plans.export.layouts import DATABASE_TYPES, LAYOUTS
 from workferry.plans.export.refresh import refresh_export
 from workferry.plans.export.strict import export_by_row_count
+from workferry.plans.extract.database import extract_tracker
 from workferry.plans.extract.dump import load_articles
 from workferry.plans.folders import queries as folder_queries
 from workferry.plans.learning import queries as learning_queries
@@ -31,7 +31,6 @@ from workferry.plans.steps import digests, files, items
 from workferry.session import cluster_session
 from workferry.sources.catalog import catalog_tables
 from workferry.sources.database import Database
-from workferry.sources.scratch import materialize
 from workferry.sources.tables import folder_tables
 from workferry.streaming import queries as stream_queries
 
@@ -73,12 +72,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _export(args: argparse.Namespace) -> None:
     """Write every mission's live work items as import-ready CSV files."""
     spark = cluster_session()
-    found = _discover(spark, args, by_key_range=(args.work_item_table, "article"))
-    found = {**found, "work_item": found.get(args.work_item_table)}
-    tables = {name: found[name] for name in TRACKER_TABLES if found.get(name) is not None}
     if args.database:
-        # The export reads tables more than once; the database should serve each only once.
-        tables = dict(zip(tables, concurrently(spark, materialize, tables.values())))
+        tables = extract_tracker(spark, args.database, args.work_item_table)
+    else:
+        tables = dict(_discover(spark, args))
+        if args.work_item_table not in tables:
+            raise ValueError(f"table {args.work_item_table} is missing")
+        tables["work_item"] = tables[args.work_item_table]
 
     options = {"layout": args.layout, "database_type": args.database_type, "hour24": args.hour24}
     if args.split == "key-range":
@@ -125,16 +125,18 @@ def _list(args: argparse.Namespace) -> None:
         print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
 
 
-def _discover(
-    spark: SparkSession, args: argparse.Namespace, by_key_range: Sequence[str] = ()
-) -> Tables:
+def _discover(spark: SparkSession, args: argparse.Namespace) -> Tables:
     if args.catalog:
         return catalog_tables(spark, args.catalog)
     if args.database:
-        return Database(**json.loads(args.database.read_text())).tables(spark, by_key_range)
+        return args.database.tables(spark)
     return folder_tables(spark, args.tables)
 
 
+def _database(settings_file: str) -> Database:
+    return Database(**json.loads(Path(settings_file).read_text()))
+
+
 def _print(summary: DataFrame) -> None:
     summary.show(summary.count(), truncate=False)
 
@@ -150,7 +152,7 @@ def _parser() -> argparse.ArgumentParser:
             source = options.add_mutually_exclusive_group(required=True)
             source.add_argument("--tables", help="a folder of <name>.parquet tables")
             source.add_argument("--catalog", help="a database of Spark's catalog")
-            source.add_argument("--database", type=Path, help="a JSON file of JDBC url and options")
+            source.add_argument("--database", type=_database, help="a JSON file of JDBC settings")
         return options.add_argument
 
     add = command("export", _export, reads_schema=True)
