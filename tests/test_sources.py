@@ -53,7 +53,8 @@ def test_spreadsheet_records_are_those_of_the_excel_dialect(spark):
 
 def test_database_records_keep_null_and_empty_text_apart(spark):
     values = [F.lit(value) for value in (None, "", " a ", 'q"x', "x,y", "b\\s", "#", 7)]
-    record = spark.range(1).select(DATABASE_CSV.record(values)).first()[0]
+    row = spark.range(1).select(values).toDF(*"abcdefgh")
+    record = row.select(DATABASE_CSV.record(row.columns)).first()[0]
     assert record == ',"", a ,"q""x","x,y",b\\s,#,7\n'
 
 

@@ -38,7 +38,7 @@ def changed_keys(baseline: DataFrame, post: Tables, key: str = "id") -> DataFram
     rows = materialize(row_digests(post, key, "digest"))
     repeated = materialize(rows.groupBy(_ROW).count().where("count > 1"))
     once = rows.join(repeated, _ROW, "left_anti").select(*_ROW, F.lit(1), "digest")
-    combined = ordered_md5(rows.join(repeated, _ROW, "left_semi"), by=_ROW)
+    combined = ordered_md5(materialize(rows.join(repeated, _ROW, "left_semi")), by=_ROW)
     change = (
         F.when(F.col("pre_md5").isNull(), "added")
         .when(F.col("post_md5").isNull(), "removed")
