@@ -16,9 +16,10 @@ def test_export_names_a_missing_table(spark, small_dir, tmp_path):
         main(["export", "--tables", small_dir, "-p", str(tmp_path), "--work-item-table", "other"])
 
 
-def test_a_row_limit_must_be_a_number(tmp_path):
+@pytest.mark.parametrize("options", [["-r", "many"], ["--split", "none", "--resume"]])
+def test_unusable_export_options_are_refused(tmp_path, options):
     with pytest.raises(SystemExit):
-        main(["export", "--tables", str(tmp_path), "-p", str(tmp_path), "-r", "many"])
+        main(["export", "--tables", str(tmp_path), "-p", str(tmp_path), *options])
 
 
 def test_a_listed_query_can_be_run_by_name(spark, small_dir, tmp_path, capsys):
@@ -26,3 +27,20 @@ def test_a_listed_query_can_be_run_by_name(spark, small_dir, tmp_path, capsys):
     assert "link_quality_audit" in capsys.readouterr().out
     main(["query", "link_quality_audit", "--tables", small_dir, "--out", str(tmp_path / "out")])
     assert not spark.read.parquet(str(tmp_path / "out")).isEmpty()
+
+
+def test_tables_are_purged_and_lose_their_row_id(spark, small_dir, tmp_path, capsys):
+    kept, archive = tmp_path / "warehouse" / "main", tmp_path / "archive"
+    main(["purge", f"--tables={small_dir}", f"--kept={kept}", f"--archive={archive}"])
+    main(["drop-column", f"--warehouse={kept.parent}"])
+    assert capsys.readouterr().out.count("rewritten") == 3
+    article = spark.read.parquet(str(kept / "article.parquet"))
+    assert "oid" not in article.columns
+    assert article.where("is_deleted").isEmpty()
+
+
+def test_a_load_reports_its_quarantine(spark, tmp_path, capsys):
+    dump, table, quarantine = (tmp_path / name for name in ("dump.csv", "table", "quarantine"))
+    dump.write_text("id,folder_id,created_by_id,title,is_deleted\na1,f,u,x,?\n")
+    main(["load-articles", f"--dump={dump}", f"--table={table}", f"--quarantine={quarantine}"])
+    assert "bad_flag" in capsys.readouterr().out

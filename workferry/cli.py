@@ -71,6 +71,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _export(args: argparse.Namespace) -> None:
     """Write every mission's live work items as import-ready CSV files."""
+    if args.split != "key-range" and (args.resume or args.batches != 1):
+        raise SystemExit("--resume and --batches need --split key-range")
     spark = cluster_session()
     if args.database:
         tables = extract_tracker(spark, args.database, args.work_item_table)
