@@ -3,7 +3,8 @@
 No result depends on these settings; any session gives the same rows.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -48,6 +49,20 @@ def local_session(
     return _session(startup, _TUNING)
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a setting for one step of a job, and leave the session as it was found."""
+    before = spark.conf.get(name)
+    if before == value:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _session(startup: dict[str, str], tuning: dict[str, str]) -> SparkSession:
     spark = SparkSession.builder.appName("workferry").config(map=startup).getOrCreate()
     for name, value in tuning.items():

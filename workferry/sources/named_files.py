@@ -71,8 +71,14 @@ def set_aside(files: DataFrame, folder: SharedPath) -> None:
     files.select("file_name").foreachPartition(partial(_move_all, folder.uri, keep.uri))
 
 
+def file_system(uri: str) -> tuple[FileSystem, str]:
+    """A task's access to a shared path: its file system, and the path within that."""
+    scheme, _, rest = uri.partition(":")
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+
+
 def _write_pieces(staging_uri: str, batches: Batches) -> Batches:
-    files, staging = _open(staging_uri)
+    files, staging = file_system(staging_uri)
     pieces = []
     for file_name, runs in groupby(_runs(batches), itemgetter(0)):
         path, lines, labels = f"{staging}/{uuid.uuid4().hex}", 0, []
@@ -88,7 +94,7 @@ def _write_pieces(staging_uri: str, batches: Batches) -> Batches:
 
 
 def _publish(folder_uri: str, batches: Batches) -> Batches:
-    files, folder = _open(folder_uri)
+    files, folder = file_system(folder_uri)
     published = []
     rows = (row for batch in batches for row in batch.to_pylist())
     for file_name, group in groupby(rows, itemgetter("file_name")):
@@ -100,7 +106,7 @@ def _publish(folder_uri: str, batches: Batches) -> Batches:
 
 
 def _move_all(source_uri: str, target_uri: str, rows: Iterator[tuple[str]]) -> None:
-    (files, source), (_, target) = _open(source_uri), _open(target_uri)
+    (files, source), (_, target) = file_system(source_uri), file_system(target_uri)
     for (file_name,) in rows:
         if _exists(files, f"{source}/{file_name}"):
             files.create_dir(target)
@@ -143,8 +149,3 @@ def _move(files: FileSystem, source: str, target: str) -> None:
 
 def _exists(files: FileSystem, path: str) -> bool:
     return files.get_file_info(path).type != FileType.NotFound
-
-
-def _open(uri: str) -> tuple[FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")

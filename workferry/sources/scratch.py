@@ -11,11 +11,14 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from workferry.session import session_setting
 from workferry.sources.paths import OwnPath, SharedPath
 
 log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Without this, shuffle files stay until a garbage collection happens to notice them.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> SharedPath:
@@ -50,6 +53,12 @@ class Staged:
         self.path.remove()
 
 
+def write_once(rows: DataFrame, path: SharedPath, partition_by: str | None = None) -> None:
+    """Write a new Parquet table, and free the shuffle files that it took as soon as it is there."""
+    with session_setting(rows.sparkSession, _FREE_SHUFFLES, "true"):
+        rows.write.parquet(str(path), partitionBy=partition_by)
+
+
 def stage(rows: DataFrame, partition_by: str | None = None, **metrics: Column) -> Staged:
     """Compute ``rows`` once. ``metrics`` are aggregates that ride along with the write."""
     spark, schema = rows.sparkSession, rows.schema
@@ -57,7 +66,7 @@ def stage(rows: DataFrame, partition_by: str | None = None, **metrics: Column) -
     observation = Observation()
     if metrics:
         rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
-    rows.write.parquet(str(path), partitionBy=partition_by)
+    write_once(rows, path, partition_by)
     path.remove_at_exit()
     written = spark.read.schema(schema).parquet(str(path))
     return Staged(written, observation.get if metrics else {}, path)
