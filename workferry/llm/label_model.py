@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_STEPS = 25
+_STEPS = 50
 # Imagined documents in which a voter fires at its overall rate, whatever the label.
 _PSEUDO_COUNT = 1.0
 
@@ -47,9 +47,10 @@ def fit_label_model(votes: np.ndarray, documents: np.ndarray, known: np.ndarray)
     """Fit rows of boolean ``votes``, each cast on so many ``documents``.
 
     ``known`` has a row's label where there is one, and NaN elsewhere. A vote speaks for label 1; the
-    fit starts from believing any two.
+    fit starts from believing the rows with more than one vote and more than the average.
     """
-    belief = np.minimum(votes.sum(axis=1), 2) ** 2 / 4
+    cast = votes.sum(axis=1)
+    belief = sigmoid(2 * (cast - max(1.5, cast @ documents / max(1, documents.sum()))))
     for _ in range(_STEPS):
         belief = np.where(np.isnan(known), belief, known)
         model = _maximise(votes, documents * np.stack([1 - belief, belief]))

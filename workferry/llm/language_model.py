@@ -120,11 +120,11 @@ class LanguageModel:
     def quantised(self, values: np.ndarray) -> np.ndarray:
         return np.rint(np.log10(values) * self.settings.resolution).astype(np.int64)
 
-    def opening_backoff(self) -> float:
-        """The log10 back-off of a text's first token, whose context is all ends."""
+    def opening_backoff(self) -> int:
+        """The back-off of a text's first token, whose context is all ends."""
         orders = range(2, self.settings.order + 1)
         weight = sum(self.weight(order, np.array(_END)) for order in orders)
-        return -float(np.log10(1 + weight * self.head_counts[_END]))
+        return -int(self.quantised(1 + weight * self.head_counts[_END]))
 
 
 def train_language_model(
@@ -182,9 +182,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         F.sum("known").alias("n_known"),
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),
         (0 - base_cost * _BASE_UNIT).alias("base_score"),
-        F.least(
-            model.opening_backoff() - F.sum("cost") / model.settings.resolution, F.lit(0.0)
-        ).alias("score"),
+        F.least(-F.sum("cost") / model.settings.resolution, F.lit(0.0)).alias("score"),
     )
 
 
@@ -270,7 +268,9 @@ class Shard:
             probabilities[reached] = level.probabilities[nodes]
             if level is not self.levels[-1]:
                 backoffs[reached] = level.backoffs[nodes]
-        return counts, probabilities + backoffs * (ngrams[0] != _END)
+        # No token follows a text's end, so that one accounts for the text's first token instead.
+        backoffs[ngrams[0] == _END] = self.model.opening_backoff()
+        return counts, probabilities + backoffs
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -35,6 +35,8 @@ _WORD_BITS = 18
 _STEPS, _LEARNING_RATE, _MOMENTUM = 150, 0.5, 0.9
 # The strength of the weights' Gaussian prior, in documents.
 _PENALTY = 0.1
+# The log odds before any evidence: most texts are not toxic.
+_PRESUMPTION = -2.0
 
 
 class Voters:
@@ -122,13 +124,13 @@ class _Inputs:
         self.firsts = (np.cumsum(sizes) - sizes)[sizes > 0]
         self.width = measures.shape[1] + (1 << _WORD_BITS)
 
-    def times(self, weights: np.ndarray) -> np.ndarray:
+    def log_odds(self, weights: np.ndarray) -> np.ndarray:
         dense, sparse = np.split(weights, [self.measures.shape[1]])
         sums = np.zeros(len(self.sizes))
         sums[self.sizes > 0] = np.add.reduceat(sparse[self.columns], self.firsts)
-        return self.measures @ dense + sums * self.scales
+        return _PRESUMPTION + self.measures @ dense + sums * self.scales
 
-    def transposed_times(self, errors: np.ndarray) -> np.ndarray:
+    def gradient(self, errors: np.ndarray) -> np.ndarray:
         spread = np.repeat(errors * self.scales, self.sizes)
         return np.append(errors @ self.measures, np.bincount(self.columns, spread, 1 << _WORD_BITS))
 
@@ -150,7 +152,7 @@ class ToxicityClassifier:
     def judge(self, texts: pa.Array) -> np.ndarray:
         """:meth:`score` for a batch."""
         evidence = self.voters.examine(texts)
-        odds = _Inputs(evidence.measures(), *evidence.vocabulary()).times(self.weights)
+        odds = _Inputs(evidence.measures(), *evidence.vocabulary()).log_odds(self.weights)
         return sigmoid(odds) * (evidence.word_counts > 0)
 
 
@@ -216,8 +218,8 @@ def _logistic_regression(inputs: _Inputs, targets: np.ndarray) -> np.ndarray:
     """Minimise the penalised cross-entropy with soft ``targets``, by AdaGrad with momentum."""
     weights, velocity, squares = np.zeros((3, inputs.width))
     for _ in range(_STEPS):
-        errors = sigmoid(inputs.times(weights)) - targets
-        gradient = inputs.transposed_times(errors) + _PENALTY * weights
+        errors = sigmoid(inputs.log_odds(weights)) - targets
+        gradient = inputs.gradient(errors) + _PENALTY * weights
         squares += gradient**2
         velocity = _MOMENTUM * velocity + gradient / (1 + np.sqrt(squares))
         weights -= _LEARNING_RATE * velocity
