@@ -1,9 +1,9 @@
 """A generative model of noisy, correlated voters, fitted by expectation maximisation.
 
-Given the hidden label, each voter fires with a probability that depends on the label and on one other
-voter. Those dependencies form the tree of the largest conditional mutual information (Chow and Liu,
-1968), so voters that copy each other are not counted twice. The fit needs only the number of
-documents with each pattern of votes.
+Given the hidden label, each voter fires with a probability that depends on the label and on one
+other voter. Those dependencies form the tree of the largest conditional mutual information (Chow
+and Liu, 1968), so voters that copy each other are not counted twice. The fit needs only the number
+of documents with each pattern of votes.
 """
 
 from __future__ import annotations
@@ -12,8 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_STEPS = 50
-# Imagined documents in which a voter fires at its overall rate, whatever the label.
+_STEPS = 100
+# The fit ends once a step adds less to the log likelihood. Beyond that it would only drift among
+# readings of the votes that the data cannot tell apart.
+_LEAST_GAIN = 1.0
+# Imagined documents in which a voter fires at its usual rate regardless of its parent.
 _PSEUDO_COUNT = 1.0
 
 
@@ -33,9 +36,14 @@ class LabelModel:
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of votes."""
+        negative, positive = self.log_joint(votes)
+        return sigmoid(positive - negative)
+
+    def log_joint(self, votes: np.ndarray) -> np.ndarray:
+        """The log probability of each label together with each row of votes."""
         fires = self.rates[:, np.arange(votes.shape[1]), _parent_votes(votes, self.parents)]
-        negative, positive = np.log(np.where(votes, fires, 1 - fires)).sum(axis=2)
-        return sigmoid(np.log(self.prior / (1 - self.prior)) + positive - negative)
+        priors = np.log([[1 - self.prior], [self.prior]])
+        return priors + np.log(np.where(votes, fires, 1 - fires)).sum(axis=2)
 
 
 def sigmoid(odds: np.ndarray) -> np.ndarray:
@@ -46,15 +54,22 @@ def sigmoid(odds: np.ndarray) -> np.ndarray:
 def fit_label_model(votes: np.ndarray, documents: np.ndarray, known: np.ndarray) -> LabelModel:
     """Fit rows of boolean ``votes``, each cast on so many ``documents``.
 
-    ``known`` has a row's label where there is one, and NaN elsewhere. A vote speaks for label 1; the
-    fit starts from believing the rows with more than one vote and more than the average.
+    ``known`` has a row's label where there is one, and NaN elsewhere. A vote speaks for label 1;
+    the fit starts from believing the rows with more than one vote and more than the average.
     """
     cast = votes.sum(axis=1)
     belief = sigmoid(2 * (cast - max(1.5, cast @ documents / max(1, documents.sum()))))
+    likelihood = -np.inf
     for _ in range(_STEPS):
         belief = np.where(np.isnan(known), belief, known)
         model = _maximise(votes, documents * np.stack([1 - belief, belief]))
-        belief = model.posterior(votes)
+        negative, positive = model.log_joint(votes)
+        fits = np.select(
+            [known == 0, known == 1], [negative, positive], np.logaddexp(negative, positive)
+        )
+        if documents @ fits < likelihood + _LEAST_GAIN:
+            break
+        belief, likelihood = sigmoid(positive - negative), documents @ fits
     return model
 
 
@@ -74,7 +89,7 @@ def _maximise(votes: np.ndarray, mass: np.ndarray) -> LabelModel:
     above = _parent_votes(votes, parents)
     given = np.stack([1 - above, above], axis=2)
     cases, fired = np.tensordot(mass, given, 1), np.tensordot(mass, given * votes[:, :, None], 1)
-    overall = (fired.sum(axis=0) + 0.5) / (cases.sum(axis=0) + 1)
+    overall = (fired.sum(axis=2, keepdims=True) + 0.5) / (cases.sum(axis=2, keepdims=True) + 1)
     return LabelModel(
         prior=(mass[1].sum() + _PSEUDO_COUNT) / total,
         parents=parents,

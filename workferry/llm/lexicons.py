@@ -1,4 +1,4 @@
-"""Word lists and patterns that hint at toxic text: a few given ones, and those mined from labels."""
+"""Word lists and patterns that hint at toxic text: a few given, and more mined from labels."""
 
 from dataclasses import dataclass
 
@@ -26,7 +26,8 @@ class Lexicon:
 SEED_LEXICONS = tuple(
     Lexicon(name, tuple(words.encode().split()))
     for name, words in {
-        "insults": "clown cretin dumb fool idiot idiots imbecile jerk loser losers moron morons stupid",
+        "insults": "clown cretin dumb fool idiot idiots imbecile jerk loser losers"
+        " moron morons stupid",
         "contempt": "disgusting filth garbage pathetic repulsive scum trash vermin vile worthless",
         "profanity": "asshole bastard bitch bullshit crap damn fuck fucking piss shit",
     }.items()
@@ -44,7 +45,7 @@ _STEM_BYTES = range(4, 9)
 _LEAST_FORMS = 3
 _LEAST_PRECISION = 0.75
 # The log-likelihood ratios from which a term's leaning counts as possible and as certain.
-_POSSIBLE, _CERTAIN = 8.0, 14.0
+_POSSIBLE, _CERTAIN = 6.0, 12.0
 _SIGNATURES, _SHINGLE_WORDS = 4, 5
 
 
@@ -56,35 +57,34 @@ def mine_lexicons(sample: DataFrame, max_terms: int) -> tuple[Lexicon, ...]:
     """
     stored = stage(sample)
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(f"{ALPHANUMERIC}+"), 0))
+    originals = stage(_without_copies(stored.rows).select("doc_id", "label", words.alias("words")))
+    uses = originals.rows.select("doc_id", "label", F.explode("words").alias("word"))
+    uses = uses.withColumn("term", F.col("word").cast("binary"))
     counts = stage(
-        _without_copies(stored.rows)
-        .select("label", F.explode(words).alias("word"))
-        .groupBy(F.col("word").cast("binary").alias("term"))
-        .agg(F.sum("label").alias("toxic"), F.count("*").alias("uses")),
+        uses.groupBy("term").agg(F.sum("label").alias("toxic"), F.count("*").alias("uses")),
         share=F.try_divide(F.sum("toxic"), F.sum("uses")),
     )
-    stems = (
-        counts.rows.withColumn("size", F.explode(F.lit(list(_STEM_BYTES))))
-        .where(F.length("term") > F.col("size"))
-        .groupBy(F.substring("term", 1, F.col("size")).alias("term"))
-        .agg(
-            F.sum("toxic").alias("toxic"),
-            F.sum("uses").alias("uses"),
-            (F.count_if(F.col("toxic") > 0) >= _LEAST_FORMS).alias("is_stem"),
-        )
-        .where("is_stem")
+    witnesses = _stems(uses.where("label = 1")).groupBy("term").agg(
+        F.count_distinct("doc_id").alias("witnesses")
+    )
+    stems = _stems(counts.rows).groupBy("term").agg(
+        F.sum("toxic").alias("toxic"),
+        F.sum("uses").alias("uses"),
+        (F.count_if(F.col("toxic") > 0) >= _LEAST_FORMS).alias("is_stem"),
     )
+    # The forms of a stem in one document are one piece of evidence, not several.
+    independent = F.try_divide("witnesses", "toxic")
     terms = (
-        counts.rows.withColumn("is_stem", F.lit(False))
-        .unionByName(stems)
-        .withColumn("leaning", _leaning(counts.metrics["share"] or 0.0))
+        counts.rows.withColumns({"is_stem": F.lit(False), "witnesses": F.col("toxic")})
+        .unionByName(stems.where("is_stem").join(witnesses, "term"))
+        .withColumn("leaning", _leaning(counts.metrics["share"] or 0.0) * independent)
         .where(F.col("leaning") >= _POSSIBLE)
         .orderBy(F.desc("leaning"), "term", "is_stem")
         .limit(max_terms)
         .collect()
     )
-    stored.discard()
-    counts.discard()
+    for table in (stored, originals, counts):
+        table.discard()
     return tuple(
         Lexicon(
             f"{grade} {kind}",
@@ -100,8 +100,15 @@ def mine_lexicons(sample: DataFrame, max_terms: int) -> tuple[Lexicon, ...]:
     )
 
 
+def _stems(words: DataFrame) -> DataFrame:
+    """Each row once for every beginning of its ``term`` that may be a stem."""
+    sized = words.withColumn("size", F.explode(F.lit(list(_STEM_BYTES))))
+    longer = sized.where(F.length("term") > F.col("size"))
+    return longer.withColumn("term", F.substring("term", 1, F.col("size")))
+
+
 def _leaning(share: float) -> Column:
-    """The log-likelihood ratio of a term's own share of toxic uses against the overall ``share``."""
+    """The log-likelihood ratio of a term's share of toxic uses against the overall ``share``."""
     toxic, clean = F.col("toxic"), F.col("uses") - F.col("toxic")
     precision = toxic / F.col("uses")
     against = F.when(clean > 0, clean * F.log(F.try_divide(1 - precision, F.lit(1 - share))))
@@ -117,10 +124,16 @@ def _without_copies(sample: DataFrame) -> DataFrame:
         least = np.zeros((len(texts), _SIGNATURES), np.uint64)
         for number in range(_SIGNATURES):
             shingles = scramble(shingles)
-            least[counts > 0, number] = np.minimum.reduceat(shingles, offsets_of(counts[counts > 0])[:-1])
+            least[counts > 0, number] = np.minimum.reduceat(
+                shingles, offsets_of(counts[counts > 0])[:-1]
+            )
         return matrix_rows(least.view(np.int64))
 
-    signed = sample.select("doc_id", text_function(min_hashes, "array<bigint>")("text").alias("all"))
-    firsts = signed.select("doc_id", F.posexplode("all")).groupBy("pos", "col").agg(F.min("doc_id").alias("doc_id"))
+    signed = sample.select(
+        "doc_id", text_function(min_hashes, "array<bigint>")("text").alias("all")
+    )
+    firsts = signed.select("doc_id", F.posexplode("all")).groupBy("pos", "col").agg(
+        F.min("doc_id").alias("doc_id")
+    )
     originals = firsts.groupBy("doc_id").count().where(F.col("count") == _SIGNATURES)
     return sample.join(originals, "doc_id", "left_semi")

@@ -1,10 +1,10 @@
 """Toxicity by weak supervision.
 
 1. Lexicons and patterns vote on every document of the corpus.
-2. A generative label model learns from the counts of all patterns of votes, and from the labels that
-   exist, how accurate the voters are and which of them depend on each other.
-3. Its posterior labels train a logistic regression on the hits and on all words of a text, which can
-   thus pick up words that no voter knows.
+2. A generative label model learns from the counts of all patterns of votes, and from the labels
+   that exist, how accurate the voters are and which of them depend on each other.
+3. Its posterior labels train a logistic regression on the hits and on all words of a text, which
+   can thus pick up words that no voter knows.
 """
 
 from __future__ import annotations
@@ -77,7 +77,9 @@ class Voters:
                 member |= bits[terms.get_indexer(hashes)]
         found = np.flatnonzero(member)
         rows = words.text_of(found)
-        hits = [np.bincount(rows, member[found] >> bit & 1, len(texts)) for bit in range(self.lexicons)]
+        hits = [
+            np.bincount(rows, member[found] >> bit & 1, len(texts)) for bit in range(self.lexicons)
+        ]
         matches = [np.asarray(pc.match_substring_regex(lowered, regex)) for regex in self.patterns]
         hits, matches = (np.reshape(part, (len(part), len(texts))).T for part in (hits, matches))
         return Evidence(hits, matches, words.counts, hashes)
@@ -107,7 +109,7 @@ class Evidence:
         return np.column_stack([self.votes(), np.log1p(density), np.ones(len(density))])
 
     def vocabulary(self) -> tuple[np.ndarray, np.ndarray]:
-        """The classifier's sparse inputs: the distinct word columns, and each text's number of them."""
+        """The classifier's sparse inputs: the distinct word columns, and their number per text."""
         columns = (self.word_hashes >> (64 - _WORD_BITS)).view(np.int64)
         cells = np.sort(owners_of(self.word_counts) << _WORD_BITS | columns)
         cells = cells[run_starts(cells)]
@@ -183,7 +185,9 @@ def fit_toxicity_classifier(
         return bits > 0, table["label"].cast(pa.float64()).to_numpy()
 
     vote = text_function(lambda texts: pa.array(shared.value.examine(texts).pattern()), "bigint")
-    voted = documents.select("doc_id", vote("text").alias("pattern")).join(known.rows, "doc_id", "left")
+    voted = documents.select("doc_id", vote("text").alias("pattern")).join(
+        known.rows, "doc_id", "left"
+    )
     tally = voted.groupBy("pattern", "label").count().toArrow()
     tally = tally.sort_by([("pattern", "ascending"), ("label", "ascending")])
     votes, given = votes_of(tally)
@@ -194,7 +198,9 @@ def fit_toxicity_classifier(
         measures, words = matrix_rows(evidence.measures()), as_lists(*evidence.vocabulary())
         return as_struct(pattern=evidence.pattern(), measures=measures, words=words)
 
-    described = text_function(describe, "pattern bigint, measures array<double>, words array<bigint>")
+    described = text_function(
+        describe, "pattern bigint, measures array<double>, words array<bigint>"
+    )
     ids = documents.select("doc_id").distinct().join(known.rows, "doc_id", "left")
     sample = with_texts(ids.orderBy(lottery()).limit(training_rows), documents)
     rows = sample.select("doc_id", "label", described("text").alias("inputs"))
