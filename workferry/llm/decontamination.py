@@ -1,9 +1,9 @@
 """Finding and removing passages of a benchmark in training documents.
 
 Both sides are lowered (A-Z) and cut into alphanumeric words. A window is so many consecutive words
-of an item; a shorter item with any word is one window. The hashes of all windows are broadcast, each
-document's windows are looked up in them, and every hit is confirmed byte by byte. The corpus is
-never shuffled.
+of an item; a shorter item with any word is one window. The hashes of all windows are broadcast,
+each document's windows are looked up in them, and every hit is confirmed byte by byte. The corpus
+is never shuffled.
 """
 
 from __future__ import annotations
@@ -43,7 +43,9 @@ class Rule:
     part_bytes: int = 8 << 20
 
 
-def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: Rule = Rule()) -> DataFrame:
+def find_contamination(
+    documents: DataFrame, benchmark: DataFrame, rule: Rule = Rule()
+) -> DataFrame:
     """Per row: ``doc_id, n_words, n_hit, spans, item_ids, contaminated``.
 
     A word is hit if it lies in any occurrence of a window. ``spans`` are the longest runs of hit
@@ -55,7 +57,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: Rule =
     or not. Other columns are ignored, and an empty benchmark hits nothing.
     """
     scanned = _scan(documents.select("doc_id", "text"), benchmark, rule)
-    return scanned.select("document.doc_id", "found.*", _is_contaminated(rule).alias("contaminated"))
+    return scanned.select(
+        "document.doc_id", "found.*", _is_contaminated(rule).alias("contaminated")
+    )
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: Rule = Rule()) -> DataFrame:
@@ -88,7 +92,9 @@ class WindowSet:
 
         self.words, self.width = words, width
         self.keys, self.positions = keys[firsts], positions[firsts]
-        self.items, self.item_offsets = np.repeat(items, counts)[order], np.append(firsts, len(keys))
+        self.items, self.item_offsets = np.repeat(items, counts)[order], np.append(
+            firsts, len(keys)
+        )
         self.shift = 64 - (len(firsts) * _SLOTS_PER_WINDOW).bit_length()
         self.is_taken = np.zeros(1 << (64 - self.shift), bool)
         self.is_taken[self.keys >> self.shift] = True
@@ -176,7 +182,7 @@ def _scan(documents: DataFrame, benchmark: DataFrame, rule: Rule) -> DataFrame:
 def _add_findings(rows: DataFrame, index: BenchmarkIndex) -> DataFrame:
     shared = share(index)
     scan = text_function(lambda texts, spans: shared.value.scan(texts, spans), _FINDINGS)
-    item_ids = F.sort_array(F.array_union("found.item_ids", "more.item_ids"))
+    item_ids = F.sort_array(F.array_union("found.item_ids", F.array_compact("more.item_ids")))
     scanned = rows.withColumn("more", scan("document.text", "found.spans"))
     return scanned.select("document", F.col("more").withField("item_ids", item_ids).alias("found"))
 
@@ -207,7 +213,9 @@ def _same_words(
     """Which of the pairs of positions are followed by the same ``width`` words."""
     pairs = np.arange(len(at_left))
     for ahead in range(width):
-        pairs = pairs[left.lengths[at_left[pairs] + ahead] == right.lengths[at_right[pairs] + ahead]]
+        pairs = pairs[
+            left.lengths[at_left[pairs] + ahead] == right.lengths[at_right[pairs] + ahead]
+        ]
         ours, theirs = at_left[pairs] + ahead, at_right[pairs] + ahead
         sizes = left.lengths[ours]
         differs = (
