@@ -33,7 +33,15 @@ from workferry.sources.paths import Location, SharedPath
 from workferry.sources.scratch import stage, write_once
 
 _MAGIC = b"TOKRANS1"
-_HEADER = np.dtype([("magic", "S8"), ("table_crc32", "<u4"), ("documents", "<u4"), ("blocks", "<u4")])
+_HEADER = np.dtype(
+    [
+        ("magic", "S8"),
+        ("table_crc32", "<u4"),
+        ("words_crc32", "<u4"),
+        ("documents", "<u4"),
+        ("blocks", "<u4"),
+    ]
+)
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("tokens", "<u4"), ("lacks_id", "<u4")])
 _CRC_BYTES = 4
 # Large pieces have few distinct words for their size.
@@ -48,7 +56,7 @@ def write_token_files(
     end_id: int,
     file_tokens: int = 1 << 22,
 ) -> None:
-    """Encode every whole text, append ``end_id`` and write the ids to a folder that has no tokens yet.
+    """Encode every whole text, append ``end_id`` and write the ids to a new token folder.
 
     A file holds at most ``file_tokens``, unless one document has more. A null or empty text is just
     its end id. Every row is written, repeated or not: null ids come last, and rows of one id in the
@@ -79,7 +87,8 @@ def write_token_files(
 def read_token_files(spark: SparkSession, folder: Location, with_ids: bool = True) -> DataFrame:
     """Decode all files in parallel: ``doc_id, start, n_tokens, ids_crc32`` and, if asked, ``ids``.
 
-    ``start`` counts the tokens of all earlier documents. A file that fails a checksum fails the job.
+    ``start`` counts the tokens of all earlier documents. A file that fails a checksum fails the
+    job.
     """
     folder = SharedPath(spark, folder)
     stored = spark.read.parquet(str(folder / "frequencies")).toArrow().sort_by("id")
@@ -94,7 +103,9 @@ def read_token_files(spark: SparkSession, folder: Location, with_ids: bool = Tru
 def encode_file(table: FrequencyTable, documents: np.ndarray, ids: np.ndarray) -> bytes:
     """The bytes of a file with these document entries and their ids."""
     checkpoints, words = table.encode(ids)
-    header = (_MAGIC, checksum(table.frequencies), len(documents), len(checkpoints))
+    header = (
+        _MAGIC, checksum(table.frequencies), checksum(words), len(documents), len(checkpoints)
+    )
     index = np.array(header, _HEADER).tobytes() + documents.tobytes() + checkpoints.tobytes()
     return index + zlib.crc32(index).to_bytes(_CRC_BYTES, "little") + words.tobytes()
 
@@ -103,7 +114,7 @@ def decode_file(table: FrequencyTable, data: bytes) -> tuple[np.ndarray, np.ndar
     """The document entries and the ids of a file."""
     if len(data) < _HEADER.itemsize or not data.startswith(_MAGIC):
         raise CorruptTokenFile("not a token file")
-    _, table_crc32, documents, blocks = np.frombuffer(data, _HEADER, 1).item()
+    _, table_crc32, words_crc32, documents, blocks = np.frombuffer(data, _HEADER, 1).item()
     checkpoints_at = _HEADER.itemsize + documents * _DOCUMENT.itemsize
     crc_at = checkpoints_at + blocks * CHECKPOINT.itemsize
     words_at = crc_at + _CRC_BYTES
@@ -112,6 +123,8 @@ def decode_file(table: FrequencyTable, data: bytes) -> tuple[np.ndarray, np.ndar
     if table_crc32 != checksum(table.frequencies):
         raise CorruptTokenFile("the file was written with another frequency table")
     words = np.frombuffer(data, "<u4", (len(data) - words_at) // 4, words_at)
+    if words_crc32 != checksum(words):
+        raise CorruptTokenFile("the words do not match their checksum")
     ids = table.decode(np.frombuffer(data, CHECKPOINT, blocks, checkpoints_at), words)
     return np.frombuffer(data, _DOCUMENT, documents, _HEADER.itemsize), ids
 
