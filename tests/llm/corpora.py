@@ -22,7 +22,9 @@ ODD_TEXTS = [None, "", " \t\r\n", "?!", "one", "\0 a\0", "İ ß 😀 漢字 x
 
 def prose(rng: random.Random, words: int, lang: str = "aa") -> str:
     """Words of an invented language."""
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words)
+    )
 
 
 def edited(rng: random.Random, text: str, edits: int) -> str:
@@ -41,4 +43,6 @@ def documents(spark, rows, partitions: int = 3):
 
 
 def words_of(text: str | None, pattern: str = r"[^\x20\x09-\x0D]+") -> list[str]:
-    return re.findall(pattern, (text or "").translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
+    return re.findall(
+        pattern, (text or "").translate(str.maketrans(ascii_uppercase, ascii_lowercase))
+    )

@@ -39,7 +39,9 @@ def test_languages_are_told_apart_even_if_one_is_rare(spark):
     model = fit_language_identifier(documents(spark, training), landmarks=24, rows_per_language=50)
     assert model.languages == ("aa", "bb", "cc")
 
-    rows = [(at, prose(rng, 3 + at**2, lang).upper(), lang) for at, lang in enumerate([*SYLLABLES] * 30)]
+    rows = [
+        (at, prose(rng, 3 + at**2, lang).upper(), lang) for at, lang in enumerate([*SYLLABLES] * 30)
+    ]
     scores_of(identify_languages(documents(spark, ODD_ROWS), model), ODD_ROWS)
     found = by_key(identify_languages(documents(spark, rows + ODD_ROWS[:4]), model))
     assert [found[doc_id][0] for doc_id, _, _ in rows] == [lang for _, _, lang in rows]
@@ -59,10 +61,14 @@ def test_with_every_text_a_landmark_it_is_exact_kernel_ridge_regression(spark):
     def kernel(texts):
         def grams(text):
             data = f" {text} ".encode()
-            return {data[at : at + size] for size in (1, 2, 3) for at in range(len(data) - size + 1)}
+            return {
+                data[at : at + size] for size in (1, 2, 3) for at in range(len(data) - size + 1)
+            }
 
         known = [grams(text) for _, text, _ in training]
-        return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in known] for a in map(grams, texts)])
+        return np.array(
+            [[len(a & b) / (len(a) * len(b)) ** 0.5 for b in known] for a in map(grams, texts)]
+        )
 
     gram = kernel([text for _, text, _ in training])
     dual = np.linalg.solve(gram + 0.5 * np.eye(9), np.tile(np.eye(3), (3, 1)))
@@ -112,7 +118,9 @@ def test_toxic_words_of_an_unknown_language_are_learned_from_few_labels(spark):
     labels = [(at, int(at % 5 == 0)) for at in range(300)]
     table = documents(spark, rows + ODD_ROWS)
     marks = frame(spark, labels * 2 + ODD_LABELS, "doc_id long, toxic int")
-    scores = scores_of(score_toxicity(table, fit_toxicity_classifier(table, marks)), rows + ODD_ROWS)
+    scores = scores_of(
+        score_toxicity(table, fit_toxicity_classifier(table, marks)), rows + ODD_ROWS
+    )
     assert np.mean([(scores[at] >= 0.5) == (at % 5 == 0) for at in range(300, 1500)]) >= 0.99
     assert scores[10_000] == scores[10_001] == scores[10_003] == 0
 

@@ -39,14 +39,17 @@ def test_findings_equal_brute_force(spark, rule):
     passages = [prose(rng, size) for size in (2, 3, 12, 13, 14, 30, 60)] + ["İ ß 😀", "one"]
     items = [*enumerate(passages, 5), (2, passages[5]), (2, "?!"), (3, None), (None, PASSAGE)] * 2
     texts = [
-        f"{prose(rng, rng.randint(0, 300))} {edited(rng, passage, edits).upper().replace(' ', glue)}"
+        prose(rng, rng.randint(0, 300))
+        + f" {edited(rng, passage, edits).upper()}".replace(" ", glue)
         for passage in [*passages, PASSAGE]
         for edits, glue in ((0, " "), (1, ", "), (0, "_\n"))
     ]
     halves = PASSAGE.split(" w6 ")
     rows = list(enumerate([*texts, halves[0] + " w6", halves[1], f"{PASSAGE} " * 900, *ODD_TEXTS]))
     found = find_contamination(documents(spark, rows), frame(spark, items, BENCHMARK), rule)
-    assert by_key(found.drop("spans")) == {doc_id: brute_force(text, items) for doc_id, text in rows}
+    assert by_key(found.drop("spans")) == {
+        doc_id: brute_force(text, items) for doc_id, text in rows
+    }
 
 
 def test_a_twentieth_is_contaminated_and_other_rows_stay_as_they_are(spark):

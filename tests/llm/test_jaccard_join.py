@@ -9,7 +9,9 @@ from workferry.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard
 
 def brute_force(rows, width=5, percent=80):
     words = [words_of(text) for _, text in rows]
-    sets = [{tuple(w[at : at + width]) for at in range(max(1, len(w) - width + 1)) if w} for w in words]
+    sets = [
+        {tuple(w[at : at + width]) for at in range(max(1, len(w) - width + 1)) if w} for w in words
+    ]
     links = [
         {j for j, b in enumerate(sets) if i != j and a and 100 * len(a & b) >= percent * len(a | b)}
         for i, a in enumerate(sets)

@@ -111,7 +111,9 @@ def test_an_exchange_of_many_keys_takes_several_shuffles_and_loses_nothing(spark
 
     def collect(batches):
         for key, records in received(batches):
-            yield pa.record_batch({"key": [key], "count": [records.shape[1]], "sum": [records[1].sum()]})
+            yield pa.record_batch(
+                {"key": [key], "count": [records.shape[1]], "sum": [records[1].sum()]}
+            )
 
     dealt = exchange.deal(spark.range(1000, numPartitions=3).mapInArrow(send, PACKS))
     expected = [(first * 37 % 100, 10, -sum(range(first, 1000, 100))) for first in range(100)]

@@ -28,7 +28,11 @@ def reshared(sizes, recipe):
         left = recipe.budget * sum(sizes.values()) - sum(capped.values())
         free = [source for source in sizes if source not in capped]
         shares = {source: left * weights[source] / sum(map(weights.get, free)) for source in free}
-        over = {s: recipe.max_epochs * sizes[s] for s in free if shares[s] > recipe.max_epochs * sizes[s]}
+        over = {
+            s: recipe.max_epochs * sizes[s]
+            for s in free
+            if shares[s] > recipe.max_epochs * sizes[s]
+        }
         if not over:
             return capped | shares
         capped |= over
@@ -51,7 +55,9 @@ def test_sources_come_near_their_targets_with_whole_epochs_first(spark, many_tas
 
 def test_the_mix_repeats_whole_rows_as_planned_however_they_are_partitioned(spark):
     rows = corpus()
-    copies = {row.doc_id: row.copies for row in plan_mix(documents(spark, rows, 1), RECIPE).collect()}
+    copies = {
+        row.doc_id: row.copies for row in plan_mix(documents(spark, rows, 1), RECIPE).collect()
+    }
     mixed = mix_sources(documents(spark, rows[::-1], 5), RECIPE)
     assert bag(mixed) == bag(documents(spark, [row for row in rows for _ in range(copies[row[0]])]))
 

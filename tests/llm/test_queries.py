@@ -32,7 +32,9 @@ def test_held_out_documents_are_classified(spark, medium_dir, query, fold, truth
     known = dict(bag(run_sql(medium_dir, f"SELECT doc_id, {truth}")).keys())
     for row in rows:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % fold[0] == fold[1])
-    right = [row[answer] == known[row.doc_id] for row in rows if row.held_out and row.doc_id in known]
+    right = [
+        row[answer] == known[row.doc_id] for row in rows if row.held_out and row.doc_id in known
+    ]
     assert len(rows) == read_table(spark, medium_dir, "documents").count()
     assert sum(right) / len(right) >= least
 
@@ -57,7 +59,10 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, small_dir):
     "rows, kept",
     [
         ([], set()),
-        ([(1, "ab " * 9000, "aa"), (1, "ab " * 9000, "aa"), (2, None), (3, ""), (None, "ab")], {1, None}),
+        (
+            [(1, "ab " * 9000, "aa"), (1, "ab " * 9000, "aa"), (2, None), (3, ""), (None, "ab")],
+            {1, None},
+        ),
     ],
 )
 def test_the_pipeline_takes_empty_and_odd_tables(spark, tmp_path, rows, kept):

@@ -19,7 +19,9 @@ from workferry.llm.rans import BLOCK_TOKENS, CorruptTokenFile, FrequencyTable
 from workferry.llm.words import ALPHANUMERIC, NOT_SPACE, Words
 
 relaxed = settings(deadline=None, database=None, max_examples=60)
-texts = st.lists(st.none() | st.text("aAbZé0_ \t\n\x0b\x1c\0漢", max_size=90), min_size=1, max_size=6)
+texts = st.lists(
+    st.none() | st.text("aAbZé0_ \t\n\x0b\x1c\0漢", max_size=90), min_size=1, max_size=6
+)
 
 
 @relaxed
@@ -28,7 +30,9 @@ def test_words_and_shingles_share_a_hash_exactly_if_they_are_equal(rows, letters
     words = Words.of(pa.array(rows, pa.string()), letters)
     expected = [words_of(text, letters + "+") for text in rows]
     assert words.counts.tolist() == [len(own) for own in expected]
-    runs = [tuple(own[at : at + 3]) for own in expected if own for at in range(max(1, len(own) - 2))]
+    runs = [
+        tuple(own[at : at + 3]) for own in expected if own for at in range(max(1, len(own) - 2))
+    ]
     for values, hashes in ((sum(expected, []), words.hashes()), (runs, words.shingles(3)[0])):
         pairs = set(zip(values, hashes.tolist(), strict=True))
         assert len(pairs) == len(set(values)) == len(set(hashes.tolist()))
@@ -40,7 +44,11 @@ def test_every_byte_of_a_long_word_counts():
 
 
 @relaxed
-@given(st.sampled_from([3, 200, 2**40]).flatmap(lambda top: st.lists(st.integers(0, top), max_size=300)))
+@given(
+    st.sampled_from([3, 200, 2**40]).flatmap(
+        lambda top: st.lists(st.integers(0, top), max_size=300)
+    )
+)
 def test_elias_fano_gives_values_and_successors_from_its_bytes(values):
     values.sort()
     stored = join_sections(EliasFano.of(np.array(values, np.int64)).sections())

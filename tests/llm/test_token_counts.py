@@ -24,7 +24,7 @@ def encoder():
 
 @pytest.fixture(scope="module")
 def spans_of():
-    """Token spans by another library with the same vocabulary, whose tokens have a letter per byte."""
+    """Token spans by another library with the same vocabulary; it spells a letter per byte."""
     tokenizer = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json")))
 
     def spans(text):
@@ -62,7 +62,9 @@ def test_any_sections_get_the_tokens_of_their_rule(spark, encoder, spans_of, all
         for number, bound in enumerate(bounds):
             counts = brute_force(spans, *bound, allocation)
             expected.append((doc_id, len(spans), number, "part", *bound, *counts))
-    found = count_section_tokens(frame(spark, rows, SECTIONED).coalesce(2), encoder, "parts", allocation)
+    found = count_section_tokens(
+        frame(spark, rows, SECTIONED).coalesce(2), encoder, "parts", allocation
+    )
     assert bag(found) == bag(expected)
 
 
@@ -82,7 +84,8 @@ def test_lines_add_up_to_whole_documents(spark, encoder, spans_of):
 def test_odd_bounds_are_clipped(spark, encoder):
     parts = [("all", None, None), ("wide", -5, 99), ("backwards", 5, 2), None]
     rows = frame(spark, [(1, "one two", parts), (2, "one", None), (3, None, parts[:1])], SECTIONED)
-    assert [tuple(row) for row in count_section_tokens(rows.coalesce(1), encoder, "parts").collect()] == [
+    found = count_section_tokens(rows.coalesce(1), encoder, "parts").collect()
+    assert list(map(tuple, found)) == [
         (1, 2, 0, "all", 0, 7, 2, 0),
         (1, 2, 1, "wide", 0, 7, 2, 0),
         (1, 2, 2, "backwards", 5, 5, 0, 0),
@@ -93,7 +96,9 @@ def test_odd_bounds_are_clipped(spark, encoder):
 
 
 def test_fields_are_counted_within_their_joined_text(spark, encoder):
-    rows = frame(spark, [(1, "A title", None, "some text")], "doc_id long, a string, b int, text string")
+    rows = frame(
+        spark, [(1, "A title", None, "some text")], "doc_id long, a string, b int, text string"
+    )
     counted = count_section_tokens(join_fields(rows, ["a", "text", "b"], " "), encoder, "sections")
     found = counted.select("section", "tokens", "crossing")
     assert bag(found) == bag([("a", 2.0, 1), ("text", 3.0, 1), ("b", 0.0, 0)])

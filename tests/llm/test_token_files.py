@@ -34,18 +34,24 @@ def test_a_tokenizer_that_encodes_spaces_cannot_work_word_by_word():
         TokenEncoder(tokenizer_file("byte_bpe_50k.json"), word_wise=True)
 
 
-@pytest.mark.parametrize("name, word_wise", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, word_wise", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_files_give_back_every_row_in_order(spark, tmp_path, many_tasks, name, word_wise):
     rng = random.Random(5)
     texts = [*(prose(rng, rng.randint(1, 300)) for _ in range(60)), prose(rng, 40_000), *ODD_TEXTS]
     rows = list(zip(rng.sample(range(-500, 500), len(texts)), texts))
     rows += [rows[0]] * 40 + [(None, "no id")]
-    write_token_files(documents(spark, rows), tmp_path, TokenEncoder(tokenizer_file(name), word_wise), 1, 2000)
+    write_token_files(
+        documents(spark, rows), tmp_path, TokenEncoder(tokenizer_file(name), word_wise), 1, 2000
+    )
 
     tokenizer, expected, start = Tokenizer.from_file(str(tokenizer_file(name))), [], 0
     for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0])):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
-        expected.append((doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)), ids))
+        expected.append(
+            (doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)), ids)
+        )
         start += len(ids)
     # A file that a failed attempt left behind is in no manifest.
     (tmp_path / "tokens" / "00000000-000000-abandoned.rans").write_bytes(b"half a file")

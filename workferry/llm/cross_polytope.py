@@ -24,8 +24,9 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class HashTables:
-    """A table's bucket is made of several hashes. Each rotates a vector and names the nearest of the
-    signed first ``axes``; the last hash has fewer of them, to give any power of two as ``size``.
+    """A table's bucket is made of several hashes. Each rotates a vector and names the nearest of
+    the signed first ``axes``; the last hash has fewer of them, to give any power of two as
+    ``size``.
 
     Buckets are numbered through all tables: table ``t`` has those from ``t * size`` on.
     """

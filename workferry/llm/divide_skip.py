@@ -33,7 +33,7 @@ class InvertedIndex:
         self.entries = owners_of(self.lengths) * self.size + self.postings
 
     def search(self, query: np.ndarray, needed: np.ndarray) -> np.ndarray:
-        """The sets that share at least ``needed[set]`` shingles with ``query``; that is 1 or more."""
+        """The sets that share at least ``needed[set]``, 1 or more, shingles with ``query``."""
         lists = locate(self.shingles, query)
         lists = lists[lists >= 0]
         threshold = int(needed.min())

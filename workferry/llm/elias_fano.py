@@ -77,7 +77,9 @@ class EliasFano:
         bits = np.zeros(64 * ((count + (largest >> shift)) // 64 + 2), bool)
         bits[(values >> shift) + np.arange(count)] = True
         highs = np.packbits(bits, bitorder="little").view(WORD)
-        return EliasFano(count, largest, shift, highs, PackedIntegers.of(values & ((1 << shift) - 1)))
+        return EliasFano(
+            count, largest, shift, highs, PackedIntegers.of(values & ((1 << shift) - 1))
+        )
 
     @staticmethod
     def read(sections: Iterator[np.ndarray]) -> EliasFano:

@@ -87,7 +87,9 @@ def _packs(keys: np.ndarray, records: np.ndarray, stride: int) -> pa.RecordBatch
             parts += [stream.compress(part), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
         header = bytes([len(planes), *(field.width for field in planes)])
         packs.append(b"".join([header, *parts, stream.flush()]))
-    return pa.record_batch({"key": targets[order[starts]], "records": stops - starts, "data": packs})
+    return pa.record_batch(
+        {"key": targets[order[starts]], "records": stops - starts, "data": packs}
+    )
 
 
 class _Planes:
@@ -99,7 +101,9 @@ class _Planes:
     def __init__(self, field: np.ndarray):
         values = field.view(np.uint64)
         sample = values[:: max(1, len(values) // 1024)]
-        costs = [width + _BYTES * np.mean(sample >= _escape(width)) for width in range(1, _BYTES + 1)]
+        costs = [
+            width + _BYTES * np.mean(sample >= _escape(width)) for width in range(1, _BYTES + 1)
+        ]
         self.width = 1 + int(np.argmin(costs)) if values.any() else 0
         self.places = np.flatnonzero(values >= max(1, _escape(self.width)))
         self.whole = values[self.places].astype("<u8")

@@ -1,7 +1,7 @@
 """Language identification by kernel ridge regression on a string kernel.
 
-The blended-spectrum presence kernel counts the byte n-grams, of every length up to a limit, that two
-texts have in common, normalised so that a text has similarity 1 with itself. The Nyström method
+The blended-spectrum presence kernel counts the byte n-grams, of every length up to a limit, that
+two texts have in common, normalised so that a text has similarity 1 with itself. The Nyström method
 keeps a few training texts as landmarks, and one ridge regression per language, against all other
 languages, is solved in their span.
 """
@@ -89,7 +89,9 @@ class LanguageIdentifier:
         """
         model = share(self)
         result = "lang_pred string, score double"
-        decide = text_function(lambda texts: model.value.decide(texts), result, max_rows=_MATRIX_ROWS)
+        decide = text_function(
+            lambda texts: model.value.decide(texts), result, max_rows=_MATRIX_ROWS
+        )
         return decide(F.make_valid_utf8(text))
 
     def regressions(self, texts: pa.Array) -> np.ndarray:
@@ -106,7 +108,9 @@ class LanguageIdentifier:
             has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False))
             best = np.where(has_letter, values.argmax(axis=1) + 1, 0)
             score = has_letter * support.max(axis=1) / support.sum(axis=1).clip(min=_FAMILIAR)
-        return as_struct(lang_pred=pa.array([UNDETERMINED, *self.languages]).take(best), score=score)
+        return as_struct(
+            lang_pred=pa.array([UNDETERMINED, *self.languages]).take(best), score=score
+        )
 
 
 def fit_language_identifier(
@@ -151,7 +155,8 @@ def fit_language_identifier(
 
 def identify_languages(documents: DataFrame, model: LanguageIdentifier) -> DataFrame:
     """``doc_id, lang_pred, score`` for every row, repeated or not; other columns are ignored."""
-    return documents.select("doc_id", model.predict("text").alias("found")).select("doc_id", "found.*")
+    judged = documents.select("doc_id", model.predict("text").alias("found"))
+    return judged.select("doc_id", "found.*")
 
 
 def keep_identified(documents: DataFrame, model: LanguageIdentifier, min_score: float) -> DataFrame:

@@ -6,8 +6,8 @@ for counts, the probability of ``c`` after ``a b`` is an interpolation of all or
     (P1(c) + w2 C(b c) + w3 C(a b c)) / (1 + w2 C(b) + w3 C(a b))
 
 ``P1`` is the add-one unigram probability. A trie node stores the numerator, its smoothed
-probability, and the reciprocal of the denominator, its back-off for the next token. Both depend only
-on the endings of the node's own n-gram, so a shard is built and queried without any other.
+probability, and the reciprocal of the denominator, its back-off for the next token. Both depend
+only on the endings of the node's own n-gram, so a shard is built and queried without any other.
 
 The commonest words, the *head*, are broadcast with their counts. An n-gram that ends in one of them
 goes to the shard of its last two words, which spreads hot words. Any other word takes all its
@@ -57,8 +57,8 @@ class Settings:
     """``order`` is the longest n-gram, and logarithms are stored in steps of ``1 / resolution``.
 
     A context that was seen ``prior`` times weighs as much as the unigrams: ``w = 1 / prior``. After
-    a head word ``w2 = 1 / (prior + C(b))``, so that its bigrams do not drown the other orders. There
-    are at most ``head_words`` of those. A shard is built from about ``shard_tokens`` tokens.
+    a head word ``w2 = 1 / (prior + C(b))``, so that its bigrams do not drown the other orders.
+    There are at most ``head_words`` of those. A shard is built from about ``shard_tokens`` tokens.
     """
 
     order: int = 3
@@ -104,7 +104,8 @@ class LanguageModel:
 
     def shard_of(self, ngrams: np.ndarray) -> np.ndarray:
         context = np.where(ngrams[0] >= 0, ngrams[1], 0).view(np.uint64)
-        return ((scramble(scramble(ngrams[0]) + context) >> 32) * self.exchange.keys >> 32).view(np.int64)
+        fractions = scramble(scramble(ngrams[0]) + context) >> 32
+        return (fractions * self.exchange.keys >> 32).view(np.int64)
 
     def head_count(self, ids: np.ndarray) -> np.ndarray:
         """The count of each head word, and 0 for any other."""
@@ -144,7 +145,9 @@ def train_language_model(
     shared = share(model)
     (folder / "shards").make_folder()
     seeds = spark.range(model.exchange.keys).coalesce(1).mapInArrow(partial(_seed, shared), PACKS)
-    counted = model.exchange.deal(texts.mapInArrow(partial(_count_ngrams, shared), PACKS).union(seeds))
+    counted = model.exchange.deal(
+        texts.mapInArrow(partial(_count_ngrams, shared), PACKS).union(seeds)
+    )
     shards = counted.mapInArrow(partial(_build_shards, shared), "ngrams bigint, bytes bigint")
     facts = {name: F.lit(value) for name, value in (asdict(settings) | totals).items()}
     sizes = shards.agg(*(F.sum(name).alias(name) for name in shards.columns))
@@ -163,11 +166,12 @@ def load_language_model(spark: SparkSession, folder: Location) -> LanguageModel:
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Per id: ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.
 
-    ``score`` is the model's log10 probability of the whole text and its end, and ``base_score`` that
-    of the add-one unigrams alone. ``n_known`` tokens occurred in training.
+    ``score`` is the model's log10 probability of the whole text and its end, and ``base_score``
+    that of the add-one unigrams alone. ``n_known`` tokens occurred in training.
 
     A null or blank text is just its end. Rows that share an id, or that all lack one, are the parts
-    of one document, and their figures are added up. Other columns are ignored; no rows give no rows.
+    of one document, and their figures are added up. Other columns are ignored; no rows give no
+    rows.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     shared, returns = share(model), Exchange(texts.count() // _DOCUMENTS_PER_KEY + 1)
@@ -214,14 +218,17 @@ class Shard:
             nodes = run_starts(*ngrams[:depth])
             children = np.diff(np.searchsorted(nodes, parents), append=len(nodes))
             seen = np.diff(totals[nodes], append=totals[-1])
-            last, previous = (np.where(row < heads, row, -1) for row in ngrams[:2].take(nodes, axis=1))
+            last, previous = (
+                np.where(row < heads, row, -1) for row in ngrams[:2].take(nodes, axis=1)
+            )
             if depth == 1:
                 seen = np.where(last >= 0, model.head_count(last), seen)
             evidence = model.unigram(seen) if depth == 1 else model.weight(depth, previous) * seen
             numerators = np.repeat(numerators, children) + evidence
             backoffs = nodes[:0]
             if depth < len(ngrams):
-                denominators = np.repeat(denominators, children) + model.weight(depth + 1, last) * seen
+                context = model.weight(depth + 1, last) * seen
+                denominators = np.repeat(denominators, children) + context
                 backoffs = -model.quantised(denominators)
             words, parents = ngrams[depth - 1][nodes], nodes
             levels.append(Level.of(children, words, model.quantised(numerators), backoffs))
@@ -239,9 +246,11 @@ class Shard:
         return Shard(model, tail, tail_counts, [Level.read(sections) for _ in range(depth)])
 
     def store(self, number: int) -> int:
-        """Write the file under another name first, so that it is whole or absent. Gives its size."""
+        """Write the file under another name first, so it is whole or absent. Gives its size."""
         sections = [self.tail, *self.tail_counts.sections(), np.array([len(self.levels)])]
-        data = join_sections(sections + [part for level in self.levels for part in level.sections()])
+        data = join_sections(
+            sections + [part for level in self.levels for part in level.sections()]
+        )
         files, folder = file_system(self.model.shards_uri)
         draft = f"{folder}/.{number}-{TaskContext.get().taskAttemptId()}"
         with files.open_output_stream(draft) as out:
@@ -261,7 +270,7 @@ class Shard:
         entries = numbers[0][rare] - heads
         counts[rare] = self.tail_counts[entries + 1] - self.tail_counts[entries]
 
-        # These hold where the trie has nothing: for unknown words, and for a head word's new contexts.
+        # These hold where the trie has nothing: for unknown words, and head words in new contexts.
         probabilities = self.model.quantised(self.model.unigram(counts))
         backoffs = -self.model.quantised(1 + self.model.weight(2, ngrams[0]) * counts)
         for level, reached, nodes in walk(self.levels, numbers):
@@ -307,14 +316,18 @@ def _store_head(texts: DataFrame, path: SharedPath, head_words: int) -> dict[str
     return {"train_tokens": int(uses @ words), "vocabulary": int(words.sum())}
 
 
-def _model(folder: SharedPath, settings: Settings, train_tokens: int, vocabulary: int) -> LanguageModel:
+def _model(
+    folder: SharedPath, settings: Settings, train_tokens: int, vocabulary: int
+) -> LanguageModel:
     stored = folder.spark.read.parquet(str(folder / "head")).toArrow()
     words, uses = stored["word"].to_numpy(), stored["uses"].to_numpy()
     if not train_tokens:
         words, uses = np.array([_END]), np.array([0])
     order = np.lexsort((words, -uses, words != _END))
     shards = (folder / "shards").uri
-    return LanguageModel(settings, shards, train_tokens, vocabulary, pd.Index(words[order]), uses[order])
+    return LanguageModel(
+        settings, shards, train_tokens, vocabulary, pd.Index(words[order]), uses[order]
+    )
 
 
 def _merged(records: np.ndarray) -> np.ndarray:
@@ -373,14 +386,16 @@ def _ask(shared: Broadcast, batches: Batches) -> Batches:
 
 
 def _answer(shared: Broadcast, returns: Exchange, batches: Batches) -> Batches:
-    """Per document and shard: its tokens, the unknown ones, and the two scores as positive costs."""
+    """Per document and shard: its tokens, the unknown ones, and both scores as costs."""
     model = shared.value
     for number, portions in groupby(received(batches), itemgetter(0)):
         shard = Shard.open(model, number)
         for _, records in portions:
             counts, scores = shard.look_up(records[2:])
             base_costs = np.rint(np.log10(model.unigram(counts)) / -_BASE_UNIT).astype(np.int64)
-            sums = _per_document(records[:2], [np.ones_like(counts), counts == 0, base_costs, -scores])
+            sums = _per_document(
+                records[:2], [np.ones_like(counts), counts == 0, base_costs, -scores]
+            )
             keys = scramble(sums[0] // _DOCUMENTS_PER_KEY) % returns.keys
             yield returns.pack(keys.view(np.int64), sums)
 
@@ -388,7 +403,9 @@ def _answer(shared: Broadcast, returns: Exchange, batches: Batches) -> Batches:
 def _add_up(batches: Batches) -> Batches:
     for _, records in received(batches):
         records = records.take(np.argsort(records[0]), axis=1)
-        doc_ids, lacks_id, tokens, unknown, base_cost, cost = _per_document(records[:2], records[2:])
+        doc_ids, lacks_id, tokens, unknown, base_cost, cost = _per_document(
+            records[:2], records[2:]
+        )
         sums = {"tokens": tokens, "known": tokens - unknown, "base_cost": base_cost, "cost": cost}
         yield pa.record_batch({"doc_id": pa.array(doc_ids, mask=lacks_id > 0)} | sums)
 

@@ -35,7 +35,9 @@ class Recipe:
 
     def __post_init__(self) -> None:
         if not self.weights or min(self.weights) <= 0 or self.budget < 0 or self.max_epochs < 1:
-            raise ValueError(f"weights and epochs must be positive and the budget not negative: {self}")
+            raise ValueError(
+                f"weights and epochs must be positive and the budget not negative: {self}"
+            )
 
 
 def letter_share(text: Column) -> Column:
@@ -53,8 +55,8 @@ def plan_mix(documents: DataFrame, recipe: Recipe, quality: Column | None = None
     values below 0.01 count as 0.01.
 
     A null text has size 0, and a null source is a source. Keys are hashes of the seed, id and text,
-    so reruns agree. Repeated rows are drawn as one, all or none, and each is reported. Other columns
-    are ignored, and an empty table gives no rows.
+    so reruns agree. Repeated rows are drawn as one, all or none, and each is reported. Other
+    columns are ignored, and an empty table gives no rows.
     """
     plan = _plan(documents, recipe, quality).withColumn("repeat", _repeats("rows"))
     taken = (F.col("size") * F.col("copies")).alias("taken")

@@ -3,9 +3,10 @@
 Vectors are scaled by the largest norm and given one more coordinate that makes them unit vectors;
 queries have 0 there. The largest inner product is then the smallest angle.
 
-Neighbouring buckets of a table form a *cell*. Vectors are shuffled to their cell in every table, and
-queries to the cells that they probe. There the members of the probed buckets are ranked exactly. A
-cell with too many vectors or queries is split on both sides, so a hot bucket loses nothing.
+Neighbouring buckets of a table form a *cell*. Vectors are shuffled to their cell in every table,
+and queries to the cells that they probe. There the members of the probed buckets are ranked
+exactly. A cell with too many vectors or queries is split on both sides, so a hot bucket loses
+nothing.
 
 The number of probes is not guessed: a sample of the queries is answered by brute force, and the
 search probes as far as it takes to reach the wanted recall on them.
@@ -14,11 +15,12 @@ search probes as far as it takes to reach the wanted recall on them.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from workferry.llm.arrays import as_lists, as_matrix, as_struct, matrix_rows, run_starts, slices
@@ -30,6 +32,7 @@ from workferry.sources.scratch import materialize, stage
 log = logging.getLogger(__name__)
 
 _MATCHES = "query_id bigint, vec_id bigint, score double"
+_VISITS = "array<struct<cell: bigint, buckets: array<bigint>>>"
 # The numbers in a temporary matrix.
 _MATRIX = 1 << 19
 _PROBE_GROWTH = 4
@@ -59,8 +62,8 @@ def build_index(
 ) -> VectorIndex:
     """Hash every ``vec_id, embedding`` into each of the tables, about ``bucket_rows`` to a bucket.
 
-    A row takes no part if its id or vector is null, or the vector is empty, zero, or holds a null or
-    non-finite component. Shorter vectors are filled up with zeros. An id counts once, with the
+    A row takes no part if its id or vector is null, or the vector is empty, zero, or holds a null
+    or non-finite component. Shorter vectors are filled up with zeros. An id counts once, with the
     smallest of its vectors. Other columns are ignored.
     """
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
@@ -120,7 +123,9 @@ def search_neighbours(
         starved = stage(pending.join(served, "vec_id", "left_anti"), queries=F.count("*"))
         if not starved.metrics["queries"]:
             return Search(union_all([*answers, found]), probes, reached)
-        answers.append(found.join(starved.rows.select("vec_id").toDF("query_id"), "query_id", "anti"))
+        answers.append(
+            found.join(starved.rows.select("vec_id").toDF("query_id"), "query_id", "anti")
+        )
         pending, reach = starved.rows, min(index.tables.size, reach * _PROBE_GROWTH)
 
 
@@ -165,14 +170,18 @@ class _Ranking:
         new = new[:, self.query_ids[new[0]] != self.member_ids[new[1]]]
         exact = [
             np.cumsum(self.queries[left] * self.members[right], axis=1)[:, -1].copy()
-            for left, right in np.array_split(new, 1 + new[0].size * self.queries.shape[1] // _MATRIX, 1)
+            for left, right in np.array_split(
+                new, 1 + new[0].size * self.queries.shape[1] // _MATRIX, 1
+            )
         ]
         pairs, scores = np.hstack([self.pairs, new]), np.concatenate([self.scores, *exact])
         order = np.lexsort((self.member_ids[pairs[1]], -scores, pairs[0]))
         owners = pairs[0][order]
         ranks = np.arange(len(order)) - np.searchsorted(owners, owners) + 1
         self.floors[owners[ranks == self.count]] = scores[order[ranks == self.count]]
-        self.pairs, self.scores = pairs[:, order[ranks <= self.count]], scores[order[ranks <= self.count]]
+        self.pairs, self.scores = pairs[:, order[ranks <= self.count]], scores[
+            order[ranks <= self.count]
+        ]
         self.waiting, self.room = [], self.count * len(self.queries)
 
 
@@ -210,7 +219,9 @@ def _best(matches: DataFrame, count: int) -> DataFrame:
     return ranked.where(F.col("rank") <= count)
 
 
-def _calibrate(index: VectorIndex, sample: pa.Table, count: int, recall: float) -> tuple[int, float]:
+def _calibrate(
+    index: VectorIndex, sample: pa.Table, count: int, recall: float
+) -> tuple[int, float]:
     """The fewest probes that find ``recall`` of the sample's true neighbours, and what they find."""
     sample = sample.sort_by("vec_id")
     shared, dimensions = share(sample), index.dimensions
@@ -222,7 +233,8 @@ def _calibrate(index: VectorIndex, sample: pa.Table, count: int, recall: float)
             yield from ranking.matches().to_batches()
 
     nearest = _best(index.entries.drop("buckets").mapInArrow(brute_force, _MATCHES), count)
-    truth = index.entries.join(F.broadcast(nearest), "vec_id").select("query_id", "buckets").toArrow()
+    placed = index.entries.join(F.broadcast(nearest), "vec_id")
+    truth = placed.select("query_id", "buckets").toArrow()
     if not len(truth):
         return index.tables.size, 1.0
     homes = as_matrix(truth["buckets"], index.tables.count)
@@ -236,7 +248,9 @@ def _calibrate(index: VectorIndex, sample: pa.Table, count: int, recall: float)
         for part in slices(np.full(len(units), reach * index.tables.count), _MATRIX):
             for query, probed in enumerate(index.tables.probes(units[part], reach), part.start):
                 meets = (homes[owners == query][:, :, None] == probed).any(axis=1)
-                needed[owners == query] = np.where(meets.any(axis=1), meets.argmax(axis=1) + 1, np.inf)
+                needed[owners == query] = np.where(
+                    meets.any(axis=1), meets.argmax(axis=1) + 1, np.inf
+                )
     probes = int(np.quantile(needed, min(recall, 1.0), method="inverted_cdf"))
     return probes, float(np.mean(needed <= probes))
 
@@ -259,38 +273,42 @@ def _probe(
             visits = as_struct(cell=buckets[firsts] >> cell_bits, buckets=lists)
             yield batch.append_column("visits", as_lists(visits, np.bincount(owners[firsts])))
 
-    planned = f"{queries.schema.toDDL()}, visits array<struct<cell: bigint, buckets: array<bigint>>>"
+    planned = f"{queries.schema.toDDL()}, visits {_VISITS}"
     visitors = materialize(queries.mapInArrow(plan_visits, planned))
     visitors = visitors.select("vec_id", "vector", F.inline("visits"))
     members = index.entries.select("vec_id", "vector", F.explode("buckets").alias("bucket"))
     members = members.withColumn("cell", F.shiftright("bucket", cell_bits))
 
     member_parts = F.ceil(F.count("*") / cell_rows).alias("member_parts")
-    visitor_parts = F.ceil(F.sum(F.size("buckets") + dimensions) / cell_numbers).alias("visitor_parts")
-    grids = materialize(
-        members.groupBy("cell").agg(member_parts).join(visitors.groupBy("cell").agg(visitor_parts), "cell")
-    )
+    numbers = F.sum(F.size("buckets") + dimensions)
+    visited = visitors.groupBy("cell").agg(F.ceil(numbers / cell_numbers).alias("visitor_parts"))
+    grids = materialize(members.groupBy("cell").agg(member_parts).join(visited, "cell"))
 
-    def dealt(rows: DataFrame, own: str, other: str):
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
         """Each row in one part of its own side, once for every part of the other side."""
         parts = {
             own: F.pmod(F.xxhash64("vec_id"), f"{own}s"),
             other: F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)),
         }
-        placed = rows.join(grids, "cell").select(*rows.columns, *(v.alias(k) for k, v in parts.items()))
+        placed = rows.join(grids, "cell").select(
+            *rows.columns, *(v.alias(k) for k, v in parts.items())
+        )
         return placed.groupBy("cell", "member_part", "visitor_part")
 
-    sides = dealt(visitors, "visitor_part", "member_part"), dealt(members, "member_part", "visitor_part")
+    sides = dealt(visitors, "visitor_part", "member_part"), dealt(
+        members, "member_part", "visitor_part"
+    )
     return sides[0].cogroup(sides[1]).applyInArrow(_cell_search(dimensions, count), _MATCHES)
 
 
-def _cell_search(dimensions: int, count: int):
+def _cell_search(dimensions: int, count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def search(visitors: pa.Table, members: pa.Table) -> pa.Table:
         ranking = _Ranking(visitors, members, dimensions, count)
         lists = visitors["buckets"].combine_chunks()
         probed, homes = lists.flatten().to_numpy(), members["bucket"].to_numpy()
         asking, living = np.argsort(probed), np.argsort(homes)
-        askers, probed, homes = lists.value_parent_indices().to_numpy()[asking], probed[asking], homes[living]
+        askers = lists.value_parent_indices().to_numpy()[asking]
+        probed, homes = probed[asking], homes[living]
         for bucket in np.intersect1d(probed, homes):
             span = bucket, bucket + 1
             ranking.compare(

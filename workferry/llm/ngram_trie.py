@@ -1,7 +1,7 @@
 """A trie of n-grams in Elias-Fano levels (after Pibiri and Venturini, 2017).
 
-N-grams are reversed: level 1 has the predicted word, level 2 the word before it, and so on. One walk
-therefore meets every shorter n-gram on its way to the longest that is known.
+N-grams are reversed: level 1 has the predicted word, level 2 the word before it, and so on. One
+walk therefore meets every shorter n-gram on its way to the longest that is known.
 """
 
 from __future__ import annotations
@@ -60,7 +60,7 @@ class Level:
 
 
 def sort_order(ngrams: np.ndarray) -> np.ndarray:
-    """The order of n-grams, the columns of a matrix of word numbers, by their first row and so on."""
+    """The lexicographic order of n-grams, the columns of a matrix of word numbers."""
     size = int(ngrams.max(initial=0)) + 1
     keys, span = ngrams[0], size
     for words in ngrams[1:]:

@@ -1,8 +1,9 @@
 """Document quality by the vote of the nearest labelled documents in a latent semantic space.
 
-A document's terms are its words, their shapes, and marks for repetition, hashed to a fixed number of
-columns and weighted by TF-IDF. A truncated singular value decomposition of the labelled documents
-gives the space. Their vectors are broadcast, and every document is compared with all of them.
+A document's terms are its words, their shapes, and marks for repetition, hashed to a fixed number
+of columns and weighted by TF-IDF. A truncated singular value decomposition of the labelled
+documents gives the space. Their vectors are broadcast, and every document is compared with all of
+them.
 """
 
 from __future__ import annotations
@@ -75,7 +76,8 @@ class QualityVoters:
         """The share, 0 to 1, of label 1 among the nearest labelled documents of a whole text.
 
         A neighbour weighs its cosine to the power of ``sharpness``, and all that tie with the last
-        neighbour vote too. A text that resembles nothing labelled, as null and blank ones do, has 0.
+        neighbour vote too. A text that resembles nothing labelled, as null and blank ones do, has
+        0.
         """
         model = share(self)
         vote = text_function(
@@ -97,7 +99,8 @@ class QualityVoters:
         rows, voters = np.divmod(nearest, len(self.labels))
         weights = cosines.ravel()[nearest].clip(min=0).astype(np.float64) ** self.sharpness
         cast = np.bincount(rows, weights, len(texts))
-        return np.bincount(rows, weights * self.labels[voters], len(texts)) / np.where(cast, cast, 1)
+        in_favour = np.bincount(rows, weights * self.labels[voters], len(texts))
+        return in_favour / np.where(cast, cast, 1)
 
 
 def fit_quality_voters(
@@ -117,9 +120,10 @@ def fit_quality_voters(
         lambda texts: matrix_rows(term_weights(texts)), "array<float>", max_rows=1 << _BLOCK_BITS
     )
     sample = sample_texts(binary_labels(labels, "quality"), documents, max_rows)
-    rows = sample.select("doc_id", "label", weigh("text").alias("terms")).toArrow().sort_by("doc_id")
+    weighed = sample.select("doc_id", "label", weigh("text").alias("terms"))
+    rows = weighed.toArrow().sort_by("doc_id")
     terms = as_matrix(rows["terms"], COLUMNS)
-    rarity = (1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))).astype(np.float32)
+    rarity = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)), dtype=np.float32)
     projection = rarity[:, None] * _singular_vectors(_unit(terms * rarity), dimensions)
     marks = rows["label"].to_numpy()
     return QualityVoters(projection, _unit(terms @ projection), marks, neighbours, sharpness)

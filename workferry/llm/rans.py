@@ -56,7 +56,7 @@ class FrequencyTable:
         return int(self.frequencies.sum()).bit_length() - 1
 
     def encode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The checkpoints and the words of the blocks that hold ``ids``, of which there are some."""
+        """The checkpoints and the words of the blocks that hold one or more ``ids``."""
         bits, blocks = self.scale_bits, -(-len(ids) // BLOCK_TOKENS)
         steps = -(-min(len(ids), BLOCK_TOKENS) // LANES)
         # The last block is filled up with a symbol of probability 1, which changes no state.

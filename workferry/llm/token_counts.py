@@ -2,7 +2,8 @@
 
 Encoding each section apart would count tokens that a model never sees, because tokens merge across
 boundaries. So a whole text is encoded once, and the character spans of its tokens are joined to the
-spans of its sections. Both lie in the same row, so the join is a binary search and needs no shuffle.
+spans of its sections. Both lie in the same row, so the join is a binary search and needs no
+shuffle.
 """
 
 from __future__ import annotations
@@ -45,13 +46,13 @@ class Allocation(Enum):
     SHARED = "in every section by its share of the token's characters"
 
     def before(self, share: np.ndarray) -> np.ndarray:
-        """How much of a token counts before a boundary, given the ``share`` below 1 that lies there."""
+        """How much of a token counts before a boundary if a ``share`` below 1 lies there."""
         amounts = {"FIRST": share > 0, "LAST": 0 * share, "MIDDLE": share >= 0.5, "SHARED": share}
         return amounts[self.name].astype(np.float64)
 
 
 class SpanEncoder:
-    """A byte-level BPE, from a file of ``tiktoken`` ranks, that gives its tokens' character spans."""
+    """A byte-level BPE, from a file of ``tiktoken`` ranks, that gives character spans."""
 
     def __init__(self, path: str | Path, pattern: str = GPT2_PATTERN):
         entries = map(bytes.split, Path(path).read_bytes().splitlines())
@@ -85,7 +86,9 @@ class SpanEncoder:
             return np.array([token for piece in pieces for token in uncut.encode_ordinary(piece)])
 
     def _encoding(self, pattern: str) -> tiktoken.Encoding:
-        return tiktoken.Encoding("spans", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "spans", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={}
+        )
 
 
 def count_section_tokens(
@@ -96,7 +99,8 @@ def count_section_tokens(
 ) -> DataFrame:
     """A row per section: ``doc_id, doc_tokens, section_no, section, start, end, tokens, crossing``.
 
-    ``sections`` names a column of :data:`SECTIONS`, with characters ``start`` to before ``end`` from
+    ``sections`` names a column of :data:`SECTIONS`, with characters ``start`` to before ``end``
+    from
     0. Without it, each line with its line feed is a section. ``tokens`` are those allocated to the
     section, and ``crossing`` those that lie partly in it. Sections that tile a text add up to its
     ``doc_tokens`` under every allocation; they may also overlap or leave gaps.
@@ -109,9 +113,13 @@ def count_section_tokens(
 
     def count(texts: pa.Array, given: pa.Array | None = None) -> pa.Array:
         whole = texts.fill_null("").to_pylist()
-        return _attribute(whole, _lines(whole) if given is None else given, shared.value, allocation)
+        return _attribute(
+            whole, _lines(whole) if given is None else given, shared.value, allocation
+        )
 
-    arguments = [F.make_valid_utf8("text"), *([column(sections).cast(SECTIONS)] if sections else [])]
+    arguments = [
+        F.make_valid_utf8("text"), *([column(sections).cast(SECTIONS)] if sections else [])
+    ]
     counted = documents.select("doc_id", text_function(count, _COUNTS)(*arguments).alias("counts"))
     each = F.posexplode_outer("counts.sections").alias("section_no", "found")
     return counted.select("doc_id", "counts.doc_tokens", each).select("*", "found.*").drop("found")
@@ -120,7 +128,8 @@ def count_section_tokens(
 def join_fields(rows: DataFrame, fields: Sequence[str], separator: str = "\n") -> DataFrame:
     """``doc_id``, one ``text`` made of several columns, and the ``sections`` that they became.
 
-    A null field is empty. A separator belongs to the field before it, so the sections tile the text.
+    A null field is empty. A separator belongs to the field before it, so the sections tile the
+    text.
     """
     values = [F.coalesce(column(name).cast("string"), F.lit("")) for name in fields]
     parts = [*(F.concat(value, F.lit(separator)) for value in values[:-1]), values[-1]]
@@ -146,7 +155,9 @@ def _attribute(
     sizes = np.array([len(text) for text in texts])
     bases, counts = offsets_of(sizes), sections.value_lengths().fill_null(0).to_numpy()
     # A token beyond the last text gives every boundary a next one.
-    token_starts, token_ends = np.append(token_starts, bases[-1]), np.append(token_ends, bases[-1] + 1)
+    token_starts, token_ends = np.append(token_starts, bases[-1]), np.append(
+        token_ends, bases[-1] + 1
+    )
 
     owners = owners_of(counts)
     names, starts, ends = sections.flatten().flatten()

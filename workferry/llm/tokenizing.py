@@ -45,7 +45,7 @@ class TokenEncoder:
                 raise ValueError(f"{path} encodes white space, so it cannot work word by word")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, without special tokens, and the texts' offsets in them."""
+        """The ids of all texts end to end, without special tokens, and the texts' offsets."""
         texts = texts.cast(pa.string()).fill_null("")
         if not self.word_wise:
             lists = self._whole(texts)
@@ -58,7 +58,9 @@ class TokenEncoder:
     def _whole(self, texts: pa.Array) -> pa.ListArray:
         lists = []
         for piece in text_pieces(texts, _CALL_BYTES):
-            found = self.tokenizer.encode_batch_fast(texts[piece].to_pylist(), add_special_tokens=False)
+            found = self.tokenizer.encode_batch_fast(
+                texts[piece].to_pylist(), add_special_tokens=False
+            )
             lists += [np.array(encoding.ids, self.id_type) for encoding in found]
         return as_lists(np.concatenate(lists), [len(ids) for ids in lists])
 
