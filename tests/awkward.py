@@ -15,7 +15,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from workferry.model import (
     ASSIGNMENT,
     ASSOCIATION,
+    CHANGE_FEED,
     DEPENDENCY,
+    FEEDS,
     MIGRATED_SCHEMAS,
     MIGRATION_LOG,
     SCHEMAS,
@@ -63,11 +65,12 @@ _FIELD_VALUE = {
 
 
 def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> str:
-    """Write all twelve tables; those that ``rows`` lacks are empty."""
+    """Write all tables; those that ``rows`` lacks are empty."""
     schemas = {name: to_arrow_schema(schema) for name, schema in SCHEMAS.items()}
     schemas |= {f"{name}_post": to_arrow_schema(s) for name, s in MIGRATED_SCHEMAS.items()}
     schemas["field_value"] = pa.schema(_FIELD_VALUE)
     schemas["migration_log"] = to_arrow_schema(MIGRATION_LOG)
+    schemas |= dict.fromkeys(FEEDS, to_arrow_schema(CHANGE_FEED))
     for name, schema in schemas.items():
         records = [dict(zip(schema.names, row, strict=True)) for row in rows.get(name, [])]
         table = pa.Table.from_pylist(records, schema)
@@ -115,11 +118,34 @@ def awkward_rows(seed: int) -> dict[str, list[tuple]]:
     rows["field_value"] = list(map(field, range(80)))
     step = ("Step", TIMES[1], "1", "2", "step.sql", None)
     rows["migration_log"] = [step, step, (None, *step[1:]), ("Datacomparator", *step[1:])]
-    return rows
+    return rows | dict(zip(FEEDS, _feeds(rng, rows)))
+
+
+def _feeds(rng: random.Random, tables: dict[str, list[tuple]]) -> tuple[list[tuple], list[tuple]]:
+    """Some hours of changes to a few rows, around a time that American clocks skip."""
+    source, target = [], []
+    for _ in range(600):
+        name = rng.choice(list(SCHEMAS))
+        row, other = (rng.choice(tables[name][:12] + tables[name][:1] * 9) for _ in range(2))
+        key = "|".join(map(str, row[:3])) if name == "liaison" else rng.choice(
+            [row[0]] * 9 + ["new"]
+        )
+        values = dict(zip(SCHEMAS[name].names, rng.choice([row, other])))
+        operation = rng.choice(["update"] * 6 + ["insert", "delete", "UPDATE"])
+        new_row = None if operation == "delete" or rng.random() < 0.03 else values
+        change = rng.choice([name] * 30 + ["other"]), key, operation
+        sent = TIMES[1] + datetime.timedelta(seconds=20 * rng.randrange(-300, 200))
+        source.append((sent, *change, new_row))
+        for seconds in rng.choice([[0], [0.000001], [20], [100], [-20], [], [40, 900], [4000]]):
+            landed = sent + datetime.timedelta(seconds=seconds)
+            if landed <= TIMES[1] + datetime.timedelta(seconds=4000):
+                stray = rng.choice([{}] * 9 + [{"title": "damaged"}])
+                target.append((landed, *change, new_row and new_row | stray))
+    return tuple([(7 * at, *change) for at, change in enumerate(feed)] for feed in (source, target))
 
 
 def _folders(rng: random.Random) -> list[tuple]:
-    missions = ["m1", "m10", "m2", "m 3+%20é", "m_assignmentExport", None]
+    missions = ["m1", "m10", "m2", "m 3+%20é", "m_assignmentExport", "_ops", ".x", "a:b", None]
     parents = {"root1": None, "assignmentgrp1": "root1", "AssignmentGrp2": "assignmentgrp1"}
     for n in range(3, 45):
         recent = list(parents)[-3:]

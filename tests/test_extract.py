@@ -3,16 +3,20 @@
 import datetime
 import json
 import uuid
+from dataclasses import replace
 
 import pytest
 
 from tests.support import bag, by_key
 from workferry.cli import main
 from workferry.model import SCHEMAS
+from workferry.operators.fingerprints import ContentMismatch
 from workferry.plans.extract.database import extract_by_key_range, extract_live_items
 from workferry.plans.extract.dump import load_articles
+from workferry.plans.extract.schema_copy import copy_schema
 from workferry.plans.reconcile.job import read_report
 from workferry.sources.database import Database
+from workferry.sources.stored import StoredTable
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 TABLES = (
@@ -83,7 +87,62 @@ def test_key_ranges_fetch_every_row_once(spark, derby, tmp_path, keys):
 def test_a_split_read_fetches_every_row_once(spark, derby, kind, values):
     derby.execute(f"CREATE TABLE t (v {kind})")
     derby.execute(*(f"INSERT INTO t VALUES ({value})" for value in ["NULL", *map(repr, values)]))
-    assert bag(derby.database.read_split(spark, "t")) == bag((value,) for value in [None, *values])
+    fetched = replace(derby.database, range_rows=1, ranges=3).read_split(spark, "t")
+    assert bag(fetched) == bag((value,) for value in [None, *values])
+
+
+def test_a_split_read_avoids_a_column_with_a_hot_value(spark, derby):
+    rows = [("note", "user1" if n % 3 else f"user{n}", f"it's {n * 7 % 60}") for n in range(60)]
+    derby.execute("CREATE TABLE t (note CLOB, origin VARCHAR(9), target VARCHAR(9))")
+    derby.execute(*(f"INSERT INTO t VALUES ('note', '{a}', 'it''s {b[5:]}')" for _, a, b in rows))
+    fetched = replace(derby.database, range_rows=1, ranges=6).read_split(spark, "t")
+    assert bag(fetched) == bag(rows)
+    assert max(bag(fetched.selectExpr("spark_partition_id()")).values()) <= 11
+    assert len(bag(derby.database.read_split(spark, "t").selectExpr("spark_partition_id()"))) == 1
+
+
+@pytest.mark.parametrize(
+    ("kind", "clear", "set_"),
+    [
+        ("BOOLEAN", "FALSE", "TRUE"),
+        ("CHAR(1)", "'f'", "'t'"),
+        ("CHAR(1)", "'n'", "'Y'"),
+        ("DECIMAL(1)", 0, 1),
+    ],
+)
+def test_live_items_are_selected_under_any_type_of_flag(spark, derby, tmp_path, kind, clear, set_):
+    derby.execute(
+        f"CREATE TABLE a (id VARCHAR(9), folder_id VARCHAR(9), title CLOB, is_deleted {kind})",
+        "INSERT INTO folder VALUES ('f', 'm')",
+        "INSERT INTO work_item (id) VALUES 'task0', 'task1', 'task2'",
+        *(
+            f"INSERT INTO a VALUES ('task{n}', 'f', '', {v})"
+            for n, v in enumerate([clear, set_, "NULL"])
+        ),
+    )
+    items = extract_live_items(spark, derby.database, tmp_path, articles="a")
+    assert by_key(items).keys() == {"task0"}
+
+
+def test_the_variant_follows_the_url_unless_the_product_is_stated():
+    assert Database("jdbc:postgresql://host/db").database_type == "postgresql"
+    assert Database("jdbc:oracle:thin:@host").database_type == "oracle"
+    assert Database("jdbc:proxy:db", product="PostgreSQL").database_type == "postgresql"
+
+
+def test_a_copy_is_released_only_if_it_equals_the_database(spark, derby, tmp_path):
+    derby.execute(
+        "CREATE TABLE other.t (n DECIMAL(25), x DECIMAL(5, 2), seen TIMESTAMP)",
+        "INSERT INTO other.t VALUES (7, 1.5, '2024-03-10 02:30:00.000001'), (NULL, NULL, NULL)",
+    )
+    (report,) = copy_schema(spark, derby.database, tmp_path, "OTHER").collect()
+    assert report[:4] == ("t", 2, 2, "bigint,decimal(5,2),timestamp_ntz")
+    assert report.source_md5 == report.copy_md5
+
+    derby.execute(f"INSERT INTO other.t (n) VALUES {2**63}")
+    with pytest.raises(ContentMismatch):
+        main(["copy", derby.option(tmp_path), "--schema=OTHER", f"--to={tmp_path}"])
+    assert StoredTable(spark, tmp_path / "t").read().count() == 2
 
 
 @pytest.mark.parametrize("id_", ["'taskX'", "'task1.5'", "NULL"])
@@ -109,7 +168,7 @@ def test_a_database_is_reconciled_from_the_command_line(spark, derby, tmp_path):
     assert by_key(read_report(spark, tmp_path)).keys() == {"folder", "ids"}
 
 
-def test_a_database_is_exported_from_the_command_line(spark, derby, tmp_path):
+def test_a_database_other_than_postgresql_is_exported_in_the_oracle_layout(spark, derby, tmp_path):
     kinds = {"string": "VARCHAR(30)", "boolean": "SMALLINT", "timestamp_ntz": "TIMESTAMP"}
     derby.execute("DROP TABLE article", "DROP TABLE folder")
     for name, schema in SCHEMAS.items():
@@ -125,7 +184,7 @@ def test_a_database_is_exported_from_the_command_line(spark, derby, tmp_path):
     )
     main(["export", derby.option(tmp_path), "--work-item-table=tasks", f"--path={tmp_path}"])
     assert (tmp_path / "m_assignmentExport.csv").read_text().splitlines()[1:] == [
-        "task7,2,Seven,Seven,,,,,,,03/10/2024 02:30:00,Ada,,,,,7 Day(Include weekends),Top,,,docu1"
+        "task7,2,Seven,Seven,,,,,,,Ada,03/10/2024 02:30:00,,,,,7 Day(Include weekends),Top,,,docu1"
     ]
 
 

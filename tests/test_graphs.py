@@ -40,21 +40,28 @@ def random_edges(seed, size=60):
     return [(n, (n + rng.choice([-3, -1, 1, 1, 2, 5])) % size, rng.randrange(9)) for n in starts]
 
 
+@pytest.fixture(params=["one block", "many blocks"])
+def blocks(request):
+    if request.param == "many blocks":
+        request.getfixturevalue("many_tasks")
+
+
 @pytest.fixture
 def passes(monkeypatch):
-    """The tables that the path solver has staged."""
+    """The table that each pass of the path solver has staged."""
     staged = []
 
     def counting(*args, **metrics):
-        staged.append(stage(*args, **metrics))
-        return staged[-1]
+        table = stage(*args, **metrics)
+        staged.extend([table] if metrics else [])
+        return table
 
     monkeypatch.setattr(paths, "stage", counting)
     return staged
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_longest_paths_match_plain_relaxation(spark, seed):
+def test_longest_paths_match_plain_relaxation(spark, seed, blocks):
     edges = random_edges(seed)
     links = [edge[:2] for edge in edges]
     expected = {node: 0 for link in links for node in link}
@@ -68,7 +75,7 @@ def test_longest_paths_match_plain_relaxation(spark, seed):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_shortest_paths_match_plain_relaxation(spark, seed):
+def test_shortest_paths_match_plain_relaxation(spark, seed, blocks):
     edges, starts = random_edges(seed), {0: 5, 7: 0, 20: -3, 21: 90, 45: 1, 999: 4}
     expected = dict(starts)
     for _ in edges:
@@ -86,6 +93,13 @@ def test_a_long_chain_of_diamonds_needs_few_passes(spark, passes):
     assert len(passes) <= 15
 
 
+def test_a_deep_cross_linked_graph_needs_few_passes_and_frees_them(spark, passes, blocks):
+    edges = [(n - back, n, 1) for n in range(2000) for back in (1, 2) if n >= back]
+    assert by_key(paths.longest_paths(weighted(spark, edges))) == {n: n for n in range(2000)}
+    assert len(passes) <= 20
+    assert [table.path.exists() for table in passes] == [False] * (len(passes) - 1) + [True]
+
+
 def test_a_long_ring_needs_few_passes(spark, passes):
     ring = weighted(spark, [(n, (n + 1) % 2000, 1) for n in range(2000)])
     start = frame(spark, [(0, 0)], "node long, distance long")

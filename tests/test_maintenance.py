@@ -1,8 +1,9 @@
 import pytest
 
 from tests.support import bag, by_key, frame
+from workferry.cli import main
 from workferry.operators.fingerprints import ContentMismatch
-from workferry.plans.maintenance import drop_column, repair
+from workferry.plans.maintenance import catalog, drop_column, repair
 from workferry.plans.maintenance.drop_column import drop_column_everywhere
 from workferry.plans.maintenance.duplicates import remove_duplicates
 from workferry.plans.maintenance.purge import PURGED_TABLES, purge
@@ -51,6 +52,63 @@ def test_only_user_tables_with_that_exact_column_are_rewritten(spark, warehouse)
     assert "rewritten" not in actions(drop_column_everywhere(spark, warehouse)).values()
 
 
+CODES = [("a", 1, "007"), ("b", 2, "7"), ("c", 3, None)]
+
+
+def test_partition_values_stay_apart_and_a_merge_would_be_noticed(spark, tmp_path):
+    table = table_path(tmp_path / "main", "t")
+    frame(spark, CODES, "v string, oid long, code string").write.parquet(table, partitionBy="code")
+    drop_column_everywhere(spark, tmp_path)
+    rewritten = spark.read.schema("v string, code string").parquet(table)
+    assert by_key(rewritten) == {"a": "007", "b": "7", "c": None}
+
+    spark.read.parquet(table).write.parquet(str(tmp_path / "merged"), partitionBy="code")
+    sides = (drop_column._read(SharedPath(spark, path)) for path in (table, tmp_path / "merged"))
+    with pytest.raises(ContentMismatch):
+        drop_column.verify_same_rows(*sides, "t")
+
+
+@pytest.fixture
+def upgraded(spark, tmp_path):
+    """A catalog database with a managed table, an external one and a view."""
+    spark.sql(f"CREATE DATABASE upgraded LOCATION '{tmp_path}/upgraded'")
+    rows = frame(spark, CODES, "v string, oid long, code string")
+    rows.write.saveAsTable("upgraded.managed", partitionBy="code")
+    rows.write.saveAsTable("upgraded.outside", "orc", path=str(tmp_path / "outside"))
+    spark.sql("CREATE VIEW upgraded.shown AS SELECT v, code FROM upgraded.managed")
+    yield ["drop-column", "--catalog=upgraded", f"--done={tmp_path}"]
+    spark.sql("DROP DATABASE upgraded CASCADE")
+
+
+def test_a_catalog_keeps_its_names_partitions_and_views(spark, tmp_path, upgraded, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(catalog, "_put_in_place", lambda *_: 1 / 0)
+        main(upgraded)
+    main(upgraded)
+    names = [table.name for table in spark.catalog.listTables("upgraded")]
+    assert names == ["managed", "outside", "shown"]
+    for name in names:
+        assert by_key(spark.table(f"upgraded.{name}")) == {"a": "007", "b": "7", "c": None}
+    assert spark.sql("SHOW PARTITIONS upgraded.managed").count() == 3
+    assert spark.catalog.getTable("upgraded.outside").tableType == "EXTERNAL"
+    assert list((tmp_path / "upgraded" / "_superseded").glob("managed-*/code=007"))
+    assert (tmp_path / "oid.done").exists()
+
+
+def test_a_catalog_is_left_as_it_was_if_a_copy_or_a_view_would_be_wrong(
+    spark, tmp_path, upgraded, monkeypatch
+):
+    monkeypatch.setattr(catalog, "verify_same_rows", mismatch)
+    with pytest.raises(ContentMismatch):
+        main(upgraded)
+    assert len(spark.catalog.listTables("upgraded")) == 3
+    spark.sql("CREATE VIEW upgraded.whole AS SELECT * FROM upgraded.managed")
+    with pytest.raises(ValueError, match="whole"):
+        main(upgraded)
+    assert bag(spark.table("upgraded.whole")) == bag(CODES)
+    assert not (tmp_path / "oid.done").exists()
+
+
 def test_a_copy_that_fails_verification_replaces_nothing(spark, warehouse, monkeypatch):
     monkeypatch.setattr(drop_column, "verify_same_rows", mismatch)
     with pytest.raises(ContentMismatch):

@@ -1,8 +1,10 @@
 """Every query with an exact result gives the rows that DuckDB gives, on any tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_matches, plan_of, run_sql
 from workferry.cli import named_queries
@@ -33,6 +35,8 @@ STATEMENTS = {
     "stream_table_reconciliation": reconcile.TABLE_VERDICTS,
     "stream_row_verification": streaming.ROW_VERDICTS,
     "stream_monthly_load_progress": streaming.MONTHLY_LOAD_PROGRESS,
+    "live_source_reconciliation": streaming.DISPUTED_KEYS,
+    "stream_change_catch_up": streaming.CAUGHT_UP_ROWS,
 }
 UNSTATED_COLUMNS = {
     "export_resume_after_stop": ("reused",),
@@ -45,29 +49,40 @@ FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEval
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """The selected cases, started four at a time; on small tables a query mostly waits."""
+    """The selected cases, started four at a time; on small tables a query mostly waits.
+
+    Each gives its rows, and the plans of those and of every table that it wrote on the way.
+    """
+    plans, write = {}, DataFrameWriter.parquet
+
+    def note_plan_and_write(writer, *args, **options):
+        case = spark.sparkContext.getLocalProperty("test.case")
+        plans.get(case, []).append(plan_of(writer._df))
+        return write(writer, *args, **options)
 
     def run(name, data_dir):
+        own = plans[name + data_dir] = []
+        spark.sparkContext.setLocalProperty("test.case", name + data_dir)
         rows = QUERIES[name](spark, data_dir)
-        return rows.toArrow(), plan_of(rows)
+        return rows.toArrow(), "".join([*own, plan_of(rows)])
 
     selected = [item for item in request.session.items if "results" in item.fixturenames]
-    cases = [item.callspec.params for item in selected]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["tables"]): pool.submit(
-            run, case["name"], request.getfixturevalue(case["tables"])
-        )
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    pool, started = ThreadPoolExecutor(4), {}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_plan_and_write)
+        for case in (item.callspec.params for item in selected):
+            with suppress(pytest.skip.Exception):
+                data_dir = request.getfixturevalue(case["tables"])
+                started[case["name"], case["tables"]] = pool.submit(run, case["name"], data_dir)
+        yield started
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("tables", ["awkward_dir", "small_dir", "empty_dir"])
 def test_query_matches_its_statement(request, results, tables, name):
-    rows, plan = results[name, tables].result()
     expected = run_sql(request.getfixturevalue(tables), STATEMENTS[name])
+    rows, plan = results[name, tables].result()
     assert_matches(rows, expected, UNSTATED_COLUMNS.get(name, ()))
     assert [operator for operator in FORBIDDEN_OPERATORS if operator in plan] == []
 

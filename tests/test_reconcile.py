@@ -5,9 +5,10 @@ import pytest
 
 from tests.support import bag, by_key, frame, visible_files
 from workferry.model import MIGRATION_LOG
+from workferry.operators.fingerprints import schema_snapshot
 from workferry.plans.reconcile.comparison import with_change_status
 from workferry.plans.reconcile.job import MARKER_ID, REPORT_FILE, ReconciliationState, reconcile
-from workferry.plans.reconcile.legacy import check_old_baseline
+from workferry.plans.reconcile.legacy import check_old_baseline, storage_order_digests
 from workferry.plans.reconcile.ranges import drilldown, lost_runs
 from workferry.plans.reconcile.rows import changed_keys, row_digests
 from workferry.sources.stored import StoredTable
@@ -146,3 +147,20 @@ def test_an_old_baseline_also_notices_a_new_storage_order(spark, tmp_path):
         "gone": "dropped",
         "new": "no_baseline",
     }
+
+
+def test_the_storage_order_digest_spans_files_and_blocks(spark, tmp_path):
+    spark.range(150_000, numPartitions=2).write.parquet(str(tmp_path / "t.parquet"))
+    row_md5s = "".join(hashlib.md5(b"(%d)" % number).hexdigest() for number in range(150_000))
+    digests = storage_order_digests(spark, folder_tables(spark, tmp_path))
+    assert by_key(digests) == {"t": (150_000, hashlib.md5(row_md5s.encode()).hexdigest())}
+
+
+def test_exact_numbers_are_hashed_by_value(spark):
+    def numbers(kind, more=0):
+        return spark.range(-20, 21).selectExpr(f"CAST(nullif(id, 3) + {more} AS {kind})")
+
+    kinds = ["int", "bigint", "decimal(19,0)", "decimal(38,10)"]
+    tables = {kind: numbers(kind) for kind in kinds} | {"halves": numbers("decimal(9,1)", 0.5)}
+    digests = by_key(schema_snapshot(spark, tables))
+    assert {digests[kind] for kind in kinds} == {digests["int"]} != {digests["halves"]}

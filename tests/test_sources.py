@@ -12,12 +12,18 @@ from tests.support import bag, by_key, frame, tracker, visible_files
 from workferry.model import SCHEMAS
 from workferry.sources import named_files
 from workferry.sources.catalog import catalog_tables, database_of_views
-from workferry.sources.csv_files import DATABASE_CSV, SPREADSHEET_CSV, read_csv, write_csv_file
+from workferry.sources.csv_files import (
+    DATABASE_CSV,
+    SPREADSHEET_CSV,
+    read_csv,
+    read_csv_files,
+    write_csv_file,
+)
 from workferry.sources.named_files import set_aside, write_named_files
 from workferry.sources.paths import SharedPath
 from workferry.sources.quarantine import write_split
 from workferry.sources.scratch import shared_folder, stage
-from workferry.sources.stored import KeyedTable, StoredTable
+from workferry.sources.stored import MergedTable, StoredTable
 from workferry.sources.tables import check_schemas, folder_tables
 
 FIELD = st.none() | st.text(alphabet=' \t\r\n",\\#aé🔧', max_size=6)
@@ -145,15 +151,26 @@ def test_a_stored_table_changes_entirely_or_not_at_all(spark, tmp_path):
     assert bag(first) == bag([(0,), (1,)])
 
 
-def test_a_keyed_table_accumulates_across_compactions(spark, tmp_path):
-    def table():
-        return KeyedTable(spark, tmp_path, ["k"], compact_after=2)
+def test_a_merged_table_adds_up_across_compactions_and_frees_its_own_old_versions(spark, tmp_path):
+    def fold(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
 
-    table().replace(frame(spark, [("old", 1)], "k string, n long"))
-    for batch in ("aab", "b", "ac", ""):
-        table().accumulate(frame(spark, [(k, 1) for k in batch], "k string, n long"), n=F.sum("n"))
-    assert by_key(table().read()) == {"old": 1, "a": 3, "b": 2, "c": 1}
-    assert len(list(tmp_path.glob("*-full-*.committed"))) == 2
+    StoredTable(spark, tmp_path).replace(frame(spark, [("old", 1)], "k string, n long"))
+    table = MergedTable(spark, tmp_path, fold, compact_after=2, history=1)
+    for batch in ("aab", "b", "ac", "") * 5:
+        table.merge(frame(spark, [(k, 1) for k in batch], "k string, n long"))
+        assert len(list(tmp_path.glob("*.committed"))) <= 7
+    assert by_key(table.read()) == {"old": 1, "a": 15, "b": 10, "c": 5}
+    assert table.writes() == 21
+    assert list(tmp_path.glob("0000000001-full-*.committed"))
+
+
+def test_files_are_read_back_with_records_of_any_size(spark, tmp_path):
+    values = ["", None, "x" * 9_000_000, 'a"\r\nb', "NULL"]
+    text = 'k,v\n1,""\n2,\n3,' + values[2] + '\n4,"a""\r\nb"\n5,NULL\n'
+    (tmp_path / "_a:b.csv").write_bytes(text.encode())
+    found = read_csv_files(SharedPath(spark, tmp_path), "*.csv", ["k", "v"])
+    assert bag(found) == bag(("_a:b.csv", at, str(at), v) for at, v in enumerate(values, 1))
 
 
 def test_a_split_writes_both_tables_even_if_one_is_empty(spark, tmp_path):

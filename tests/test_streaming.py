@@ -7,11 +7,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import bag, by_key, frame, tracker
-from workferry.model import ASSOCIATION, DEPENDENCY, SCHEMAS
+from workferry.model import ASSOCIATION, CHANGE_FEED, DEPENDENCY, SCHEMAS
 from workferry.operators.fingerprints import schema_snapshot
 from workferry.operators.hubs import HUB_ROWS_SETTING
 from workferry.plans.export.rows import export_rows
-from workferry.sources.stored import KeyedTable, StoredTable
+from workferry.sources.stored import MergedTable, StoredTable
 from workferry.streaming.export import (
     export_items,
     maintain_link_lists,
@@ -19,11 +19,11 @@ from workferry.streaming.export import (
     track_mission_sizes,
 )
 from workferry.streaming.jobs import SHUFFLE_PARTITIONS, landing_stream
-from workferry.streaming.live import change_feed_schema, reconcile_live, with_verdict
+from workferry.streaming.live import apply_changes, current_copies, reconcile_live
 from workferry.streaming.replay import DELIVERY, replay
-from workferry.streaming.verification import reconcile_tables
+from workferry.streaming.verification import reconcile_tables, verify_rows
 
-NOON = datetime.datetime(2024, 1, 1, 12, tzinfo=datetime.timezone.utc)
+NOON = datetime.datetime(2024, 1, 1, 12)
 MINUTE = datetime.timedelta(minutes=1)
 
 
@@ -59,7 +59,7 @@ def test_a_batch_repeated_after_a_crash_is_merged_once(spark, tmp_path, monkeypa
         return maintain_link_lists(links.stream, items, tmp_path / "job")
 
     links.deliver(("t1", "t2", DEPENDENCY, False), ("t1", "z,a", DEPENDENCY, False))
-    crash_after(monkeypatch, KeyedTable, "accumulate", job())
+    crash_after(monkeypatch, MergedTable, "merge", job())
     links.deliver(
         ("t1", "t10", DEPENDENCY, False),
         ("t1", "t2", DEPENDENCY, True),
@@ -151,28 +151,76 @@ def test_a_replay_delivers_rows_when_they_are_due(spark, setting):
     assert spark.conf.get(SHUFFLE_PARTITIONS) == "200"
 
 
-def test_lag_heals_and_damage_stays(spark, tmp_path):
-    schema = change_feed_schema(SCHEMAS["user_info"])
-    source, target = (Feed(spark, tmp_path / side, schema) for side in ("source", "target"))
+def test_a_verification_needs_its_source_only_once(spark, tmp_path):
+    users = Feed(spark, tmp_path / "users", SCHEMAS["user_info"])
+    source = tracker(spark, user_info=[(id_, "a") for id_ in "wxyz"])["user_info"]
+    verify_rows(users.stream, source, tmp_path / "job")
+    unreadable = source.withColumn("full_name", F.raise_error("read again").cast("string"))
+    job = verify_rows(users.stream, unreadable, tmp_path / "job")
+    for rows in ([("x", "a"), ("y", "a"), ("z", "a")], [("y", "a"), ("z", "b"), ("new", "a")]):
+        users.deliver(*rows)
+        job.catch_up()
+    assert by_key(job.result()) == {
+        "w": (0, 0, "missing"),
+        "x": (1, 1, "verified"),
+        "y": (2, 2, "repeated"),
+        "z": (2, 1, "different"),
+        "new": (1, 0, "unexpected"),
+    }
+
+
+def change(user, name, minutes, operation="update"):
+    row = None if name is None else {"full_name": name}
+    return minutes, NOON + minutes * MINUTE, "user_info", user, operation, row
 
-    def verdicts(minutes):
-        feeds = {"user_info": source.stream}, {"user_info": target.stream}
-        job = reconcile_live(spark, *feeds, tmp_path / "job", 5 * MINUTE)
+
+@pytest.mark.parametrize("settles", [False, True])
+def test_lag_heals_and_damage_stays_however_busy_its_row(spark, tmp_path, monkeypatch, settles):
+    monkeypatch.setattr(StoredTable, "is_due", lambda *_: settles)
+    source, target = (Feed(spark, tmp_path / side, CHANGE_FEED) for side in ("source", "target"))
+    tables = tracker(spark, user_info=[("saved as is", "a"), ("undeleted", "a")])
+
+    def verdicts():
+        job = reconcile_live(source.stream, target.stream, tables, tmp_path / "job", 5 * MINUTE)
         job.catch_up()
-        judged = with_verdict(job.result(), 5 * MINUTE, F.lit(NOON + minutes * MINUTE))
-        return by_key(judged.select("row_key", "verdict"))
+        return by_key(job.result().select("row_key", "verdict"))
 
-    def change(id_, name, minutes, sign=1):
-        return id_, name, sign, NOON + minutes * MINUTE
+    source.deliver(*(change(user, "a", 0) for user in ("twice", "slow", "cut", "saved as is")))
+    target.deliver(change("twice", "a", 1), change("cut", "", 1))
+    assert verdicts() == {"slow": "lagging", "cut": "different"}
 
-    source.deliver(*(change(id_, "a", 0) for id_ in ("edited", "slow", "lost", "cut", "twice")))
-    target.deliver(change("edited", "a", 1), change("cut", "", 1), *[change("twice", "a", 1)] * 2)
-    assert verdicts(2) == dict.fromkeys(["slow", "lost", "cut", "twice"], "lagging")
+    edits = [change(user, f"v{at}", at) for user in ("busy", "lost") for at in range(0, 61, 4)]
+    source.deliver(*edits, change("undeleted", None, 9, "delete"))
+    target.deliver(*(change("busy", f"v{at}", at + 2) for at in range(0, 57, 4)))
+    target.deliver(change("slow", "a", 30), change("twice", "a", 30), change("stray", "a", 4))
+    damage = {
+        "cut": "different", "lost": "missing", "stray": "unexpected", "undeleted": "unexpected"
+    }
+    assert verdicts() == damage | {"busy": "lagging"}
 
-    source.deliver(change("edited", "b", 9), change("edited", "a", 9, sign=-1))
-    target.deliver(change("slow", "a", 4), change("stray", "a", 4))
-    damage = {"lost": "missing", "cut": "different", "twice": "repeated", "stray": "unexpected"}
-    assert verdicts(10) == damage | {"edited": "lagging"}
+    if settles:
+        kept = StoredTable(spark, tmp_path / "job" / "result").read().groupBy("row_key").count()
+        assert by_key(kept) == {"cut": 2, "lost": 3, "stray": 1, "undeleted": 1, "busy": 4}
 
-    target.deliver(change("edited", "a", 11, sign=-1), change("edited", "b", 11))
-    assert verdicts(60) == damage
+
+def test_a_late_change_revives_nothing_and_a_crash_rejects_nothing_twice(
+    spark, tmp_path, monkeypatch
+):
+    feed = Feed(spark, tmp_path / "feed", CHANGE_FEED)
+    tables = tracker(spark, user_info=[(user, "old") for user in ("kept", "gone", "edited")])
+
+    def job():
+        return apply_changes(feed.stream, tables, tmp_path / "job")
+
+    feed.deliver(
+        change("gone", None, 5, "delete"), change("edited", "new", 5), change("x", None, 1)
+    )
+    crash_after(monkeypatch, StoredTable, "replace", job())
+    feed.deliver(
+        change("gone", "late", 2), change("edited", "late", 2), change("y", "b", 3, "merge")
+    )
+    job().catch_up()
+    users = current_copies(spark, tmp_path / "job")["user_info"]
+    assert by_key(users.drop("row_key")) == {"kept": ("old", None), "edited": ("new", 5)}
+    rejected = StoredTable(spark, tmp_path / "job" / "quarantine").read()
+    assert by_key(rejected.select("row_key", "reason")) == {"x": "no_row", "y": "unknown_operation"}

@@ -20,9 +20,11 @@ from workferry.plans.export.refresh import refresh_export
 from workferry.plans.export.strict import export_by_row_count
 from workferry.plans.extract.database import extract_tracker
 from workferry.plans.extract.dump import load_articles
+from workferry.plans.extract.schema_copy import copy_schema
 from workferry.plans.folders import queries as folder_queries
 from workferry.plans.learning import queries as learning_queries
 from workferry.plans.maintenance import queries as maintenance_queries
+from workferry.plans.maintenance.catalog import drop_column_in_catalog
 from workferry.plans.maintenance.drop_column import drop_column_everywhere
 from workferry.plans.maintenance.purge import purge
 from workferry.plans.reconcile import queries as reconcile_queries
@@ -82,7 +84,9 @@ def _export(args: argparse.Namespace) -> None:
             raise ValueError(f"table {args.work_item_table} is missing")
         tables["work_item"] = tables[args.work_item_table]
 
-    options = {"layout": args.layout, "database_type": args.database_type, "hour24": args.hour24}
+    own_type = args.database.database_type if args.database else "postgresql"
+    database_type = args.database_type or own_type
+    options = {"layout": args.layout, "database_type": database_type, "hour24": args.hour24}
     if args.split == "key-range":
         options |= {"resume": args.resume, "batches": args.batches}
         export_missions(tables, args.path, args.rows, **options)
@@ -102,7 +106,17 @@ def _reconcile(args: argparse.Namespace) -> None:
 
 def _drop_column(args: argparse.Namespace) -> None:
     """Rewrite all tables outside system databases without a column."""
-    _print(drop_column_everywhere(cluster_session(), args.warehouse, args.column))
+    spark = cluster_session()
+    if args.warehouse:
+        _print(drop_column_everywhere(spark, args.warehouse, args.column))
+    else:
+        done_dir = args.done or spark.conf.get("spark.sql.warehouse.dir")
+        _print(drop_column_in_catalog(spark, done_dir, args.column, args.catalog))
+
+
+def _copy(args: argparse.Namespace) -> None:
+    """Copy every table of a database schema, releasing each once it is proven equal."""
+    _print(copy_schema(cluster_session(), args.database, args.to, args.schema))
 
 
 def _purge(args: argparse.Namespace) -> None:
@@ -166,7 +180,7 @@ def _parser() -> argparse.ArgumentParser:
         default="key-range",
         help="how large missions are split; none rewrites only the missions that changed",
     )
-    add("--database-type", choices=DATABASE_TYPES, default="postgresql", help="the CSV dialect")
+    add("--database-type", choices=DATABASE_TYPES, help="the CSV dialect, if not the source's own")
     add("--layout", choices=LAYOUTS, help="the column order, if not the database type's own")
     add("--hour24", action="store_true", help="print creation times on the 24-hour clock")
     add("--batches", type=int, default=1, help="finish key-range missions in this many steps")
@@ -179,9 +193,17 @@ def _parser() -> argparse.ArgumentParser:
     add("--exclude", nargs="*", default=[], help="tables to leave out of the report")
 
     add = command("drop-column", _drop_column)
-    add("--warehouse", required=True, help="a folder of databases, each a folder of tables")
+    place = commands.choices["drop-column"].add_mutually_exclusive_group(required=True).add_argument
+    place("--warehouse", help="a folder of databases, each a folder of tables")
+    place("--catalog", nargs="?", const="*", help="Spark's catalog, or its databases of a pattern")
+    add("--done", help="with --catalog, the folder for the done file (the catalog's warehouse)")
     add("--column", default=ROW_ID, help="the column to drop (%(default)s)")
 
+    add = command("copy", _copy)
+    add("--database", type=_database, required=True, help="a JSON file of JDBC settings")
+    add("--schema", help="the schema, if not the connection's own")
+    add("--to", required=True, help="the folder for the stored tables")
+
     add = command("purge", _purge, reads_schema=True)
     add("--kept", required=True, help="the folder for the kept tables")
     add("--archive", required=True, help="the folder for the archived tables")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from workferry.functions.columns import ColumnOrName, column
 
 _IMPORT_DATE = "MM/dd/yyyy"
+_EPOCH = "1970-01-01"
 _A_MONDAY = datetime.date(2001, 1, 1)
 
 
@@ -51,6 +52,18 @@ def whole_seconds(time: ColumnOrName) -> Column:
     return F.make_timestamp_ntz(*(field(column(time)) for field in fields))
 
 
+def to_microseconds(time: ColumnOrName) -> Column:
+    """The microseconds of a wall-clock time since 1970 began on the same clock."""
+    seconds = (column(time) - F.lit(_EPOCH).cast("timestamp_ntz")).cast("decimal(19,6)")
+    return (seconds * 1_000_000).cast("long")
+
+
+def from_microseconds(microseconds: Column) -> Column:
+    """The inverse of :func:`to_microseconds`."""
+    elapsed = microseconds * F.lit(datetime.timedelta(microseconds=1))
+    return F.lit(_EPOCH).cast("timestamp_ntz") + elapsed
+
+
 def weekdays_between(first: ColumnOrName, end: ColumnOrName) -> Column:
     """Mondays to Fridays from ``first``, inclusive, to ``end``, exclusive, in constant time."""
 

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
+    DataType,
     DateType,
+    DecimalType,
     IntegralType,
     StringType,
-    StructField,
     TimestampNTZType,
     TimestampType,
 )
@@ -32,12 +33,17 @@ _LIMB_MASK = 2**_LIMB_BITS - 1
 def row_hash(table: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """A fast hash of each row as ``struct<high, low>``, the hidden row id left out.
 
-    Columns count by position; their names and the width of integers do not matter.
+    Columns count by position; their names do not matter, and exact numbers count by value.
     """
+    return fields_hash([(column(f.name), f.dataType) for f in content_fields(table, columns)])
+
+
+def fields_hash(fields: Sequence[tuple[Column, DataType]]) -> Column:
+    """:func:`row_hash` of any values with their types."""
     parts = []
-    for field in content_fields(table, columns):
+    for value, data_type in fields:
         # xxhash64 skips nulls, so without the marker a value could move to a null neighbour.
-        parts += [column(field.name).isNull(), _hashable(field)]
+        parts += [value.isNull(), *_hashable(value, data_type)]
     high, low = F.xxhash64(F.lit(1), *parts), F.xxhash64(F.lit(2), *parts)
     return F.struct(high.alias("high"), low.alias("low"))
 
@@ -66,10 +72,17 @@ def _unsigned_sum(value: Column) -> Column:
     )
 
 
-def _hashable(field: StructField) -> Column:
-    value = column(field.name)
-    if isinstance(field.dataType, IntegralType):
-        return value.cast("long")
-    if isinstance(field.dataType, _HASHED_AS_STORED):
-        return value
-    return value_text(value, field.dataType)
+def _hashable(value: Column, data_type: DataType) -> list[Column]:
+    """The forms of a value, of which at most one is not null."""
+    if isinstance(data_type, IntegralType):
+        return [value.cast("long")]
+    if isinstance(data_type, _HASHED_AS_STORED):
+        return [value]
+    text = value_text(value, data_type)
+    if isinstance(data_type, DecimalType):
+        # Some databases deliver every integer as a decimal, with or without zeros after the point.
+        if data_type.scale:
+            text = F.rtrim(F.rtrim(text, F.lit("0")), F.lit("."))
+        whole = text.try_cast("long")
+        return [whole, F.when(whole.isNull(), text)]
+    return [text]

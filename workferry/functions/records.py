@@ -4,7 +4,6 @@ The text keeps null apart from empty values and each value in its own column, an
 produce the same digest on its side.
 """
 
-import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +22,7 @@ from pyspark.sql.types import (
 )
 
 from workferry.functions.columns import column, content_fields
+from workferry.functions.dates import from_microseconds
 
 # What forces double quotes around a record's field, and around a list's element.
 _FIELD_NEEDS_QUOTES = r'[\x09-\x0d ,()"\\]'
@@ -48,9 +48,7 @@ def value_text(value: Column, data_type: DataType) -> Column:
         case BinaryType():
             return F.concat(F.lit("\\x"), F.lower(F.hex(value)))
         case TimestampType():
-            epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-            in_utc = epoch + F.unix_micros(value) * F.lit(datetime.timedelta(microseconds=1))
-            return F.concat(in_utc.cast("string"), F.lit("+00"))
+            return F.concat(from_microseconds(F.unix_micros(value)).cast("string"), F.lit("+00"))
         case StructType():
             fields = [_field(value[field.name], field.dataType) for field in data_type]
             return F.when(value.isNotNull(), _record(fields))

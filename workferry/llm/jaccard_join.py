@@ -3,10 +3,10 @@
 1. Documents with the same set of shingles become one *node*, so copies cost nothing further.
 2. A node that has too many shingles all to itself can have no link. Counting a part of the hash
    space proves that for most nodes, and only the other ones, the *suspects*, are indexed.
-3. Linked sets share one of their rarest shingles. Each such shingle sends its sets to the *block*
-   named after the smallest of them, so a set travels to a few blocks, not once per shingle.
-4. A block is cut into slices, and each pair of slices is a *tile* of bounded size. There an inverted
-   index answers every set's T-occurrence query by DivideSkip.
+3. Linked sets share one of their rarest shingles. Each such shingle sends all its sets to one
+   *block*, chosen so that a set travels to very few blocks, not once per shingle.
+4. A block is cut into slices, and each pair of slices is a *tile* of bounded size. There an
+   inverted index answers every set's T-occurrence query by DivideSkip.
 5. A tile returns a row per linked node, never its pairs, and connected components join the tiles.
 
 No step loses a link. Shingles are compared by their 64-bit hashes.
@@ -76,8 +76,8 @@ def jaccard_classes(
     """Per row: ``doc_id, n_shingles, component_id`` and, if asked for, ``n_links``.
 
     Words are what lies between ASCII white space in the whole text, with A-Z lowered. A text of
-    fewer words than a shingle is one shingle. ``component_id`` is the smallest ``doc_id`` that links
-    lead to, and ``n_links`` the number of other rows linked with this one.
+    fewer words than a shingle is one shingle. ``component_id`` is the smallest ``doc_id`` that
+    links lead to, and ``n_links`` the number of other rows linked with this one.
 
     Counting compares all different texts of a group of near copies with each other, spread over
     many tasks. Without it, texts that are already known to be connected are not compared.
@@ -183,7 +183,9 @@ def _screen(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
         .count()
     )
     shareable = F.col("size") - F.coalesce("count", F.lit(0))
-    suspects = nodes.join(private, "node", "left").where(shareable >= similarity.least_overlap("size"))
+    suspects = nodes.join(private, "node", "left").where(
+        shareable >= similarity.least_overlap("size")
+    )
     suspects = materialize(suspects.select("row", "node", "size", "copies"))
     sketches.discard()
     return rows, nodes, suspects
@@ -193,7 +195,8 @@ def _block_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Step 3: ``block, node, size`` and the ``earlier`` blocks that the node is in as well.
 
     The rarest shingle that two linked sets share is, in both, at least as far from the commonest as
-    their overlap is large.
+    their overlap is large. Such a shingle's *head* is its smallest node, and its block the smallest
+    head of any shingle of that node. A group of near copies thus ends up in one block.
     """
     postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
     shared = stage(postings.groupBy("shingle").count().where("count > 1"))
@@ -204,15 +207,16 @@ def _block_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .where(F.col("place") >= similarity.least_overlap("size"))
         .select(*postings.columns)
     )
-    lists = rarest.rows.groupBy("shingle").agg(F.min("node").alias("block"), F.count("*").alias("n"))
-    blocks = stage(lists.where("n > 1").drop("n"))
+    lists = rarest.rows.groupBy("shingle").agg(F.min("node").alias("head"), F.count("*").alias("n"))
+    heads = stage(lists.where("n > 1").drop("n"))
+    follows = stage(rarest.rows.join(heads.rows, "shingle").drop("shingle").distinct())
+    homes = stage(follows.rows.groupBy("node").agg(F.min("head")).toDF("head", "block"))
     visits = materialize(
-        rarest.rows.join(blocks.rows, "shingle")
-        .dropDuplicates(["node", "size", "block"])
+        follows.rows.join(homes.rows, "head")
         .groupBy("node", "size")
-        .agg(F.sort_array(F.collect_list("block")).alias("blocks"))
+        .agg(F.sort_array(F.collect_set("block")).alias("blocks"))
     )
-    for table in (shared, rarest, blocks):
+    for table in (shared, rarest, heads, follows, homes):
         table.discard()
     return visits.select("*", F.posexplode("blocks").alias("before", "block")).select(
         "block", "node", "size", F.slice("blocks", 1, "before").alias("earlier")
@@ -236,7 +240,9 @@ def _connecting_links(members: DataFrame, search: partial, similarity: Similarit
         most=F.max("slices"),
     )
     sized = members.join(sizes.rows, "block")
-    links = search(sized.withColumn("is_passive", F.xxhash64("block", "node") % F.col("slices") != 0))
+    links = search(
+        sized.withColumn("is_passive", F.xxhash64("block", "node") % F.col("slices") != 0)
+    )
     if (sizes.metrics["most"] or 0) <= 1:
         return links
     crowded = materialize(sized.where("slices > 1").join(_components(links), "node", "left"))
@@ -271,7 +277,10 @@ def _search_blocks(members: DataFrame, sets: DataFrame, similarity: Similarity)
         .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
         .select(*_TILE, "slice", "node", "copies", "earlier", "shingles")
     )
-    spread = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE)
+    # The tiles of a block are dealt out in turn; hashing would give some tasks several full ones.
+    turn = F.hash("block") + F.expr("high * (high + 1) DIV 2 + low")
+    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = tiles.repartitionById(tasks, (turn % tasks).cast("int")).sortWithinPartitions(*_TILE)
     result = "node bigint, root bigint, links bigint"
     return materialize(spread.mapInArrow(partial(_search_tiles, similarity), result))
 

@@ -74,6 +74,17 @@ MIGRATION_LOG = _schema(
     id=_TEXT, logged_at=_TIME, from_version=_TEXT, to_version=_TEXT, script_name=_TEXT, note=_TEXT
 )
 
+# A change fills the fields of its own table in ``new_row``.
+CHANGE_FEED = _schema(
+    change_id=_LONG,
+    committed_at=_TIME,
+    table_name=_TEXT,
+    row_key=_TEXT,
+    operation=_TEXT,
+    new_row=_schema(**{f.name: f.dataType for s in SCHEMAS.values() for f in s if f.name != "id"}),
+)
+FEEDS = ("source_change", "target_change")
+
 TRACKER_TABLES = tuple(SCHEMAS)
 # Tables with an ``id`` key.
 KEYED_TABLES = ("work_item", "article", "folder", "user_info")

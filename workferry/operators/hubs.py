@@ -26,4 +26,7 @@ def hub_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def find_hubs(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """:func:`hub_keys` computed now, or None if there are none."""
     hubs = stage(hub_keys(rows, keys), hubs=F.count("*"))
-    return hubs.rows if hubs.metrics["hubs"] else None
+    if hubs.metrics["hubs"]:
+        return hubs.rows
+    hubs.discard()
+    return None

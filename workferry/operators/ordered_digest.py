@@ -1,22 +1,31 @@
-"""The MD5 of row MD5s concatenated in a given order."""
+"""The MD5 of row MD5s concatenated in a given order.
+
+MD5 is sequential, but only its updates are. Many tasks sort the digests and join them into blocks,
+and one update is made per finished block.
+"""
 
 import hashlib
 import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from workferry.operators.hubs import find_hubs
+from workferry.operators.ranking import sorted_slices
+from workferry.sources.scratch import materialize
 
 # The task function travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_COPIES_PER_UPDATE = 1 << 15
+# A block holds up to 2 ** 15 digests, one megabyte.
+_BLOCK_BITS = 15
 
 
 def ordered_md5(rows: DataFrame, by: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
@@ -29,52 +38,49 @@ def ordered_md5(rows: DataFrame, by: Sequence[str], order: Sequence[str] = ()) -
     hubs = find_hubs(rows, by)
     if hubs is None:
         return _gathered(rows, by, order)
-    modest = _gathered(rows.join(hubs, by, "left_anti"), by, order)
-    versions = rows.join(hubs, by, "left_semi").groupBy(*by, *order, "digest").count()
-    return modest.unionByName(streamed_md5(versions, by, order, copies=F.col("count")))
+    slices = sorted_slices(rows.join(hubs, by, "left_semi"), [*by, *order, "digest"])
+    numbered = slices.withColumn("_serial", F.monotonically_increasing_id())
+    crowded = blockwise_md5(numbered, by, [], "_serial")
+    return _gathered(rows.join(hubs, by, "left_anti"), by, order).unionByName(crowded)
 
 
-def streamed_md5(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], copies: Column | int = 1
+def blockwise_md5(
+    rows: DataFrame, by: Sequence[str], runs: Sequence[str], serial: str
 ) -> DataFrame:
-    """:func:`ordered_md5` in constant memory, each row standing for ``copies`` equal ones.
+    """:func:`ordered_md5` for groups of any size, in the order of ``runs`` and then ``serial``.
 
-    Spark sorts the digests, spilling as needed. MD5 is sequential, so a group has one task.
+    The serial numbers of a run must be distinct, and should be mostly consecutive.
     """
+    block = F.shiftright(serial, _BLOCK_BITS).alias("_block")
+    blocks = rows.groupBy(*by, *runs, block).agg(
+        F.count("*").alias("rows"), _joined([serial]).cast("binary").alias("digests")
+    )
     result = StructType([rows.schema[name] for name in by])
     result = result.add("row_count", "long").add("md5", "string")
     return (
-        rows.repartition(*by)
-        .sortWithinPartitions(*by, *order, "digest")
-        .select(*by, F.col("digest").cast("binary"), F.lit(copies).alias("copies"))
-        .mapInArrow(partial(_chain_digests, list(by)), result)
+        materialize(blocks)
+        .repartition(*by)
+        .sortWithinPartitions(*by, *runs, "_block")
+        .mapInArrow(partial(_chain_blocks, list(by), to_arrow_schema(result)), result)
     )
 
 
+def _joined(order: Sequence[str]) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "digest")))["digest"], "")
+
+
 def _gathered(rows: DataFrame, by: list[str], order: Sequence[str]) -> DataFrame:
-    digests = F.sort_array(F.collect_list(F.struct(*order, "digest")))["digest"]
-    md5 = F.md5(F.array_join(digests, ""))
-    return rows.repartition(*by).groupBy(by).agg(F.count("*").alias("row_count"), md5.alias("md5"))
-
-
-def _chain_digests(by: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    group, row_count, md5, schema = None, 0, None, None
-    for batch in batches:
-        schema = pa.schema([*batch.select(by).schema, ("row_count", "int64"), ("md5", "string")])
-        groups = zip(*(batch[name].to_pylist() for name in by))
-        finished = []
-        for key, digest, copies in zip(
-            groups, batch["digest"].to_pylist(), batch["copies"].to_pylist()
-        ):
-            if key != group:
-                if md5:
-                    finished.append((*group, row_count, md5.hexdigest()))
-                group, row_count, md5 = key, 0, hashlib.md5(usedforsecurity=False)
-            row_count += copies
-            for done in range(0, copies, _COPIES_PER_UPDATE):
-                md5.update(digest * min(copies - done, _COPIES_PER_UPDATE))
-        if finished:
-            yield pa.record_batch(list(zip(*finished)), schema=schema)
-    if md5:
-        last = (*group, row_count, md5.hexdigest())
-        yield pa.record_batch([[value] for value in last], schema=schema)
+    md5 = F.md5(_joined(order)).alias("md5")
+    return rows.repartition(*by).groupBy(by).agg(F.count("*").alias("row_count"), md5)
+
+
+def _chain_blocks(
+    by: list[str], result: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    blocks = (block for batch in batches for block in batch.to_struct_array())
+    for group, own in groupby(blocks, lambda block: [block[name].as_py() for name in by]):
+        md5, row_count = hashlib.md5(usedforsecurity=False), 0
+        for block in own:
+            md5.update(block["digests"].as_buffer())
+            row_count += block["rows"].as_py()
+        yield pa.record_batch([[v] for v in (*group, row_count, md5.hexdigest())], schema=result)

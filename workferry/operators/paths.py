@@ -3,7 +3,9 @@
 A node's distance is the best of its *terms*. A term is a known distance, or waits for a ``source``
 node and adds a weight to it. Each pass fills in the sources that are finished and bypasses those
 that wait for a single node themselves (the rake and compress of Miller and Reif), so long chains
-need only logarithmically many passes. Terms never multiply, and finished nodes leave the work.
+need only logarithmically many passes. Before each pass, blocks of neighbouring nodes settle what
+they can among themselves, which takes care of depth where nodes have several sources. Terms never
+multiply, finished nodes leave the work, and a pass is freed once the next one is stored.
 """
 
 from collections.abc import Callable
@@ -11,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from workferry.operators.local_paths import settle_blocks
 from workferry.sources.scratch import stage
 
 
@@ -19,7 +22,9 @@ def longest_paths(edges: DataFrame) -> DataFrame:
 
     The distance is null on a cycle and anywhere behind one.
     """
-    nodes = _solve(_terms(edges).withColumn("distance", F.col("weight")), longest=True)
+    terms = _terms(edges).withColumn("distance", F.col("weight"))
+    origins = edges.selectExpr("src AS node").distinct()
+    nodes = _solve(terms.unionByName(origins, allowMissingColumns=True), longest=True)
     distance = F.when(F.col("sources") == "none", F.coalesce("distance", F.lit(0)))
     return nodes.select("node", distance.alias("distance"))
 
@@ -37,19 +42,24 @@ def _terms(edges: DataFrame) -> DataFrame:
 
 def _solve(terms: DataFrame, longest: bool) -> DataFrame:
     """Per node its ``distance``, and whether it still waits for none, one or several sources."""
-    sum_up, move_on, passes = _summing_up(longest), _moving_on(longest), []
-    while not passes or passes[-1].metrics["progress"]:
-        nodes = sum_up(terms)
+    sum_up, move_on = _summing_up(longest), _moving_on(longest)
+    finished, last = [], None
+    while not last or last.metrics["progress"]:
+        settled = stage(settle_blocks(terms, longest))
+        if last:
+            finished.append(str(stage(last.rows.where("retired")).path))
+            last.discard()
+        nodes = sum_up(settled.rows)
         # Keeping ``weight`` lets the summaries and the join below share one aggregation.
         summaries = nodes.selectExpr(
             "node", "weight", "distance", "sources", "sources = 'none' AND NOT awaited AS retired"
         )
-        rows = move_on(terms, nodes).unionByName(summaries, allowMissingColumns=True)
-        passes.append(stage(rows, progress=F.count_if("progress")))
-        terms = passes[-1].rows.where("retired IS NOT TRUE").drop("sources", "retired", "progress")
-    last = passes[-1].rows
-    history = last.sparkSession.read.schema(last.schema).parquet(*(str(p.path) for p in passes))
-    return history.where("retired").union(last.where("NOT retired"))
+        rows = move_on(settled.rows, nodes).unionByName(summaries, allowMissingColumns=True)
+        last = stage(rows, progress=F.count_if("progress"))
+        settled.discard()
+        terms = last.rows.where("retired IS NOT TRUE")
+    history = terms.sparkSession.read.schema(last.rows.schema).parquet(*finished, str(last.path))
+    return history.where("retired IS NOT NULL")
 
 
 def _summing_up(longest: bool) -> Callable[[DataFrame], DataFrame]:

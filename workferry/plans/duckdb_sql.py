@@ -63,6 +63,34 @@ def record_text(table: str) -> str:
     )
 
 
+def row_key(table: str) -> str:
+    """The key under which a change feed names a tracker table's row."""
+    link = "origin_id || '|' || target_id || '|' || liaison_type_name"
+    return link if table == "liaison" else "id"
+
+
+def accepted_changes(feed: str) -> str:
+    """The changes that can be applied, with the record text that they leave as ``content``."""
+    return union_of(
+        f"""
+        SELECT table_name, row_key, committed_at, change_id,
+               if(operation = 'delete', NULL, {record_text(name)}) AS content
+        FROM (SELECT *, row_key AS id, new_row.* FROM {feed}) WHERE table_name = '{name}' AND (
+            operation = 'delete' OR operation IN ('insert', 'update') AND new_row IS NOT NULL)
+        """
+        for name in SCHEMAS
+    )
+
+
+def keyed_rows() -> str:
+    """All rows of the tracker tables as ``table_name, row_key, content``."""
+    return union_of(
+        f"""SELECT '{name}' AS table_name, {row_key(name)} AS row_key,
+                   {record_text(name)} AS content FROM {name}"""
+        for name in SCHEMAS
+    )
+
+
 def same_rows(one: str, other: str) -> str:
     """Whether two statements give the same rows equally often."""
     return f"NOT EXISTS (({one} EXCEPT ALL {other}) UNION ALL ({other} EXCEPT ALL {one}))"

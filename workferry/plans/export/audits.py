@@ -18,7 +18,13 @@ from workferry.operators.chunking import (
     is_split,
     with_file_name,
 )
-from workferry.operators.links import LINK_LISTS, joined_lists, link_arrays, link_lists, live_links
+from workferry.operators.links import (
+    LINK_LISTS,
+    joined_lists,
+    link_arrays,
+    list_entries,
+    live_links,
+)
 from workferry.operators.relations import (
     attach_rollups,
     flag_known,
@@ -26,20 +32,12 @@ from workferry.operators.relations import (
     union_all,
     where_known,
 )
-from workferry.plans.export.rows import exported_ids, exported_items
+from workferry.plans.export.rows import article_context, exported_ids, formatted
 from workferry.plans.items import assignees, counted_items, live_items, mission_stats, with_mission
 from workferry.sources.scratch import materialize
 
 TEXT_FIELD_BYTES = 4000
-FREE_TEXT_COLUMNS = (
-    "title",
-    "description",
-    "planned",
-    "accomplishments",
-    "issues",
-    "folder_hierarchy",
-    *LINK_LISTS,
-)
+FREE_TEXTS = ("title", "description", "planned", "accomplishments", "issues", "folder_hierarchy")
 
 
 def mission_sizes(tables: Tables, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
@@ -113,10 +111,13 @@ def exclusions(tables: Tables) -> DataFrame:
 
 
 def recovered_links(tables: Tables) -> DataFrame:
-    """The links that an import gets by splitting the exported lists, and which it can restore."""
+    """The links that an import gets by splitting the exported lists, and which it can restore.
+
+    Splitting each entry at its commas gives what splitting their list would, so none is built.
+    """
     items = materialize(exported_ids(tables).select("id"))
     entries = (
-        link_lists(tables["liaison"], items)
+        where_known(list_entries(tables["liaison"]), "id", items)
         .unpivot("id", list(LINK_LISTS), "list", "entries")
         .select("id", "list", F.explode(F.split("entries", ",")).alias("far"))
     )
@@ -159,19 +160,34 @@ def torn_dependencies(tables: Tables, max_rows: int = DEFAULT_MAX_ROWS) -> DataF
 
 
 def oversize_fields(tables: Tables, max_bytes: int = TEXT_FIELD_BYTES) -> DataFrame:
-    """Exported texts and lists of more than ``max_bytes`` in UTF-8, once per item and column."""
+    """Exported texts and lists of more than ``max_bytes`` in UTF-8, once per item and column.
 
-    def finding(name: str) -> Column:
-        sizes = F.struct(
+    A list is measured by adding up its entries and commas, without being built.
+    """
+
+    def sizes(name: str) -> Column:
+        return F.struct(
             F.lit(name).alias("column_name"),
-            "mission_id",
             F.octet_length(name).cast("long").alias("byte_length"),
             F.length(name).cast("long").alias("char_length"),
         )
-        return F.when(F.octet_length(name) > max_bytes, sizes)
 
-    findings = F.array_compact(F.array(*map(finding, FREE_TEXT_COLUMNS)))
-    return exported_items(tables).select("assignment_id", F.inline(findings))
+    def measured(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        return rows.select("*", F.inline(F.array(*map(sizes, names)))).dropna(subset="byte_length")
+
+    is_oversize, lengths = F.col("byte_length") > max_bytes, ("byte_length", "char_length")
+    items = formatted(tables["work_item"].join(article_context(tables), "id"))
+    lists = (
+        measured(list_entries(tables["liaison"]), LINK_LISTS)
+        .groupBy("id", "column_name")
+        .agg(*((F.sum(name) + F.count("*") - 1).alias(name) for name in lengths))
+        .where(is_oversize)
+        .join(exported_ids(tables), "id")
+    )
+    return union_all(
+        rows.select(F.col("id").alias("assignment_id"), "column_name", "mission_id", *lengths)
+        for rows in (measured(items, FREE_TEXTS).where(is_oversize), lists)
+    )
 
 
 def namesakes(tables: Tables) -> DataFrame:

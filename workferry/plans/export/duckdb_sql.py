@@ -1,5 +1,6 @@
 """The exports and their checks in DuckDB's SQL."""
 
+from workferry.operators.links import LINK_LISTS
 from workferry.plans.duckdb_sql import (
     ASSIGNEES,
     COUNTED_ITEMS,
@@ -8,7 +9,7 @@ from workferry.plans.duckdb_sql import (
     on_migrated,
     union_of,
 )
-from workferry.plans.export.audits import FREE_TEXT_COLUMNS
+from workferry.plans.export.audits import FREE_TEXTS
 from workferry.plans.export.rows import EXPORT_COLUMNS
 from workferry.plans.folders.duckdb_sql import FOLDER_PATHS
 
@@ -206,7 +207,7 @@ GROUP BY ALL
 EXPORT_OVERSIZE_FIELDS = f"""
 SELECT assignment_id, column_name, mission_id, strlen(text) AS byte_length,
        length(text) AS char_length
-FROM ({_ITEMS_ONCE}) UNPIVOT (text FOR column_name IN ({", ".join(FREE_TEXT_COLUMNS)}))
+FROM ({_ITEMS_ONCE}) UNPIVOT (text FOR column_name IN ({", ".join(FREE_TEXTS + LINK_LISTS)}))
 WHERE byte_length > 4000
 """
 

@@ -1,5 +1,6 @@
 """Flattening work items, their users, links and folder path into the import columns."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from workferry.functions.keys import numeric_key
 from workferry.functions.text import blank_fallback, sentinel_to_null
 from workferry.model import ASSIGNMENT, PLACEHOLDER_NAME, Tables
 from workferry.operators.hubs import find_hubs
-from workferry.operators.links import LINK_LISTS, link_lists, live_links
+from workferry.operators.links import link_lists, live_links
 from workferry.operators.relations import (
     attach_rollups,
     distinct_ids,
@@ -46,25 +47,25 @@ def exported_ids(tables: Tables) -> DataFrame:
     return where_known(articles, "id", tables["work_item"]).select("id", "mission_id")
 
 
+def article_context(tables: Tables) -> DataFrame:
+    """Per exportable article, its mission, title, creator and folder path."""
+    articles = with_mission(live_rows(tables["article"]), with_paths(tables["folder"]), "path")
+    return with_creator(articles, tables["user_info"]).select(
+        "id", "mission_id", "title", "created_by", F.col("path").alias("folder_hierarchy")
+    )
+
+
 def item_context(tables: Tables, owners: DataFrame) -> DataFrame:
     """Per exportable article, all that its row takes from other tables, assignees aside.
 
     Link lists are built only for the ids of ``owners``.
     """
-    folders, lists = together(
+    articles, lists = together(
         owners.sparkSession,
-        lambda: with_paths(tables["folder"]),
+        lambda: article_context(tables),
         lambda: link_lists(tables["liaison"], owners),
     )
-    articles = with_mission(live_rows(tables["article"]), folders, "path")
-    return attach_rollups(with_creator(articles, tables["user_info"]), "id", lists).select(
-        "id",
-        "mission_id",
-        "title",
-        "created_by",
-        F.col("path").alias("folder_hierarchy"),
-        *LINK_LISTS,
-    )
+    return attach_rollups(articles, "id", lists)
 
 
 def assignee_names(tables: Tables) -> DataFrame:
@@ -96,24 +97,28 @@ def exported_items(tables: Tables, hour24: bool = False) -> DataFrame:
 
 def export_rows(tables: Tables, hour24: bool = False) -> DataFrame:
     """The export columns: a row per item and assignment, or one row for an unassigned item."""
-    return _per_assignee(tables, hour24).rows.select(*EXPORT_COLUMNS)
+    return per_assignee(tables, lambda: exported_items(tables, hour24)).rows.select(*EXPORT_COLUMNS)
 
 
 def export_records(tables: Tables, file_format: FileFormat, hour24: bool = False) -> Expanded:
     """Each export row as an encoded ``line``, with the columns that route and order it."""
+    rows, has_hub = per_assignee(tables, lambda: exported_items(tables, hour24))
+    records = rows.select(*record_keys(file_format), file_format.record().alias("line"))
+    return Expanded(records, has_hub)
+
+
+def record_keys(file_format: FileFormat) -> list[Column]:
+    """What decides an export row's file and its place there."""
     # A dialect that writes empty text like null also sorts it like null.
     keeps_empty_text = bool(file_format.dialect.empty_text)
     assignee = F.col("assigned_to") if keeps_empty_text else sentinel_to_null("assigned_to", "")
-    rows, has_hub = _per_assignee(tables, hour24)
-    records = rows.select(
-        "mission_id",
-        "estimation_start",
+    return [
+        F.col("mission_id"),
+        F.col("estimation_start"),
         numeric_key("id").alias("key"),
         F.col("id").alias("label"),
         assignee.alias("assigned_to"),
-        file_format.record().alias("line"),
-    )
-    return Expanded(records, has_hub)
+    ]
 
 
 def record_order() -> list[Column]:
@@ -121,11 +126,12 @@ def record_order() -> list[Column]:
     return [F.asc_nulls_last(name) for name in ("estimation_start", "key", "label", "assigned_to")]
 
 
-def _per_assignee(tables: Tables, hour24: bool) -> Expanded:
+def per_assignee(tables: Tables, build_items: Callable[[], DataFrame]) -> Expanded:
+    """Some items with ``assigned_to``: a row per assignment, or one for an unassigned item."""
     names = assignee_names(tables)
     items, hubs = together(
         names.sparkSession,
-        lambda: exported_items(tables, hour24),
+        build_items,
         lambda: find_hubs(live_links(tables["liaison"], ASSIGNMENT), ["target_id"]),
     )
     if hubs is None:

@@ -1,18 +1,25 @@
 """An export whose files never exceed the row limit.
 
 Key ranges do not guarantee that: a range holds one key more than the limit, and an item has a
-row for each assignee.
+row for each assignee. Only the sort keys are ranked; the text joins them on its way to the files.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from workferry.concurrency import together
 from workferry.model import SCHEMAS, Tables
 from workferry.operators.chunking import DEFAULT_MAX_ROWS, check_max_rows, export_file_name
 from workferry.operators.ranking import row_count_chunks
 from workferry.plans.export.destination import Destination
 from workferry.plans.export.layouts import file_format
-from workferry.plans.export.rows import export_records, record_order
+from workferry.plans.export.rows import (
+    exported_ids,
+    exported_items,
+    per_assignee,
+    record_keys,
+    record_order,
+)
 from workferry.sources.paths import Location
 from workferry.sources.tables import check_schemas
 
@@ -33,15 +40,22 @@ def export_by_row_count(
     spark = tables["work_item"].sparkSession
     destination = Destination(spark, output_dir, csv, records_per_file=max_rows, hour24=hour24)
 
-    records = export_records(tables, csv, hour24).rows
-    records = row_count_chunks(records, "mission_id", record_order(), max_rows)
-    records = records.withColumn("file_name", export_file_name("mission_id", F.col("file_no")))
-    files = records.groupBy("file_name", "mission_id").agg(
+    dated = exported_ids(tables).join(tables["work_item"].select("id", "estimation_start"), "id")
+
+    def rank() -> DataFrame:
+        keys = per_assignee(tables, lambda: dated).rows.select(record_keys(csv))
+        return row_count_chunks(keys, "mission_id", record_order(), max_rows)
+
+    places, items = together(spark, rank, lambda: exported_items(tables, hour24))
+    places = places.withColumn("file_name", export_file_name("mission_id", F.col("file_no")))
+    files = places.groupBy("file_name", "mission_id").agg(
         F.min("key").alias("key_from"), F.max("key").alias("key_to")
     )
+    rows = items.join(places.select(F.col("label").alias("id"), "assigned_to", "file_name"), "id")
+    records = rows.select("file_name", *record_keys(csv), csv.record().alias("line"))
     destination.begin(keep_finished=False)
     destination.write(files, records, bounded=True)
     destination.finish()
-    return records.select(
+    return places.select(
         "mission_id", "file_no", "record_no", F.col("label").alias("assignment_id"), "assigned_to"
     )

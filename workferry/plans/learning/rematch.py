@@ -184,7 +184,9 @@ def _traits(table: DataFrame, content: str, **traits: Column) -> DataFrame:
         "id", row_hash(table)["high"].alias(content), *(v.alias(name) for name, v in traits.items())
     )
     hashes = (F.when(F.col(name).cast("string") != "", F.xxhash64(name)) for name in traits)
-    return values.groupBy("id").agg(F.min(content), *map(F.min, hashes)).toDF(*values.columns)
+    # An id with differing rows is described by one of them, never by a mix that none has.
+    versions = values.groupBy("id").agg(F.min(F.struct(content, *hashes)).alias("version"))
+    return versions.select("id", "version.*").toDF(*values.columns)
 
 
 def _skeleton(name: str) -> Column:

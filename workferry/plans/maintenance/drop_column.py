@@ -5,6 +5,7 @@ table's old files are kept in its database's ``_superseded`` folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from workferry.concurrency import concurrently
 from workferry.functions.columns import column
@@ -18,11 +19,17 @@ from workferry.sources.tables import TABLE_SUFFIX, VISIBLE, literal_rows
 SYSTEM_DATABASE = "postgres"
 TEMPLATE_PREFIX = "template"
 
-_VERIFIED = "_verified"
-_REPORT = (
+REPORT = (
     "database_name string, table_name string, action string, row_count long, column_names string"
 )
 
+_VERIFIED = "_verified"
+
+
+def is_system_database(database: str) -> bool:
+    """Whether an upgrade must leave the database alone."""
+    return database == SYSTEM_DATABASE or database.startswith(TEMPLATE_PREFIX)
+
 
 def drop_column_everywhere(
     spark: SparkSession, warehouse_dir: Location, name: str = ROW_ID
@@ -40,8 +47,8 @@ def drop_column_everywhere(
 
     def process(table: tuple[str, str]) -> tuple:
         database, entry = table
-        rows = spark.read.parquet(str(warehouse / database / entry), mergeSchema=True)
-        if database == SYSTEM_DATABASE or database.startswith(TEMPLATE_PREFIX):
+        rows = _read(warehouse / database / entry)
+        if is_system_database(database):
             action, row_count = "skipped", rows.count()
         elif name not in rows.columns:
             action, row_count = "untouched", rows.count()
@@ -57,7 +64,18 @@ def drop_column_everywhere(
     ]
     report = concurrently(spark, process, tables)
     (warehouse / f"{name}.done").touch()
-    return literal_rows(spark, report, _REPORT)
+    return literal_rows(spark, report, REPORT)
+
+
+def _read(table: SharedPath) -> DataFrame:
+    """A table with its partition values as text. Guessing their type would make 007 and 7 equal."""
+    rows = table.spark.read.parquet(str(table), mergeSchema=True)
+    if not (partitioning := _partition_columns(table)):
+        return rows
+    fields = [
+        StructField(f.name, StringType()) if f.name in partitioning else f for f in rows.schema
+    ]
+    return table.spark.read.schema(StructType(fields)).parquet(str(table))
 
 
 def _replace(database: SharedPath, entry: str, rows: DataFrame) -> int:
@@ -65,7 +83,7 @@ def _replace(database: SharedPath, entry: str, rows: DataFrame) -> int:
     with temporary_folder(database, "_staging") as staging:
         copy = staging / entry
         rows.write.parquet(str(copy), partitionBy=partitioning)
-        row_count = verify_same_rows(rows, rows.sparkSession.read.parquet(str(copy)), entry)
+        row_count = verify_same_rows(rows, _read(copy), entry)
         copy.move_to(database / _VERIFIED / entry)
     _put_in_place(database, entry)
     return row_count

@@ -44,7 +44,7 @@ def migration_repair_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def renumbered_link_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the migrated links so that they follow renumbered items, and count the repairs."""
     tables = read_tables(spark, data_dir, ["work_item", "work_item_post", "liaison_post"])
-    matches = renumbered_items(tables["work_item"], tables["work_item_post"]).where("unambiguous")
+    matches = renumbered_items(tables["work_item"], tables["work_item_post"], only_unambiguous=True)
     repaired = table_path(output_folder(spark, "relink"), "liaison")
     return relink(tables["liaison_post"], matches, repaired)
 

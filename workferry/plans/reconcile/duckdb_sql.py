@@ -12,6 +12,7 @@ from workferry.model import (
 from workferry.plans.duckdb_sql import (
     ASSIGNEES,
     LIVE_ITEMS,
+    accepted_changes,
     columns_of,
     on_migrated,
     record_of,
@@ -360,3 +361,27 @@ SELECT liaison_type_name, count(*) AS link_rows, count(*) FILTER (live) AS live_
        count(*) FILTER (whole AND dead) AS deleted_end_rows
 FROM judged GROUP BY ALL
 """
+
+REPLICATION_LAG_REPORT = f"""
+WITH trip AS (
+    SELECT s.table_name, s.committed_at AS sent, min(t.committed_at) AS landed
+    FROM ({accepted_changes("source_change")}) s LEFT JOIN ({accepted_changes("target_change")}) t
+      ON s.table_name = t.table_name AND s.row_key = t.row_key AND t.committed_at >= s.committed_at
+     AND s.content IS NOT DISTINCT FROM t.content
+    GROUP BY s.table_name, s.committed_at, s.change_id
+), hours AS (
+    SELECT table_name, date_trunc('hour', sent) AS hour_start, count(*) AS changes,
+           count(landed) AS arrived, list_sort(list(epoch_us(landed) - epoch_us(sent))) AS lags,
+           list_distinct(list_append(list(sent), hour_start)) AS instants
+    FROM trip GROUP BY table_name, hour_start
+), under_way AS (
+    SELECT moment.table_name, hour_start, count(landed) AS in_flight
+    FROM (SELECT table_name, hour_start, unnest(instants) AS instant FROM hours) moment
+    LEFT JOIN trip ON trip.table_name = moment.table_name AND sent <= instant AND instant < landed
+    GROUP BY moment.table_name, hour_start, instant
+)
+SELECT table_name, hour_start, changes, arrived, lags[(arrived + 1) // 2] AS p50_lag_us,
+       lags[(99 * arrived + 99) // 100] AS p99_lag_us, lags[arrived] AS max_lag_us, peak_in_flight
+FROM hours NATURAL JOIN (
+    SELECT table_name, hour_start, max(in_flight) AS peak_in_flight FROM under_way GROUP BY ALL)
+"""

@@ -1,8 +1,7 @@
 """Checking tables against old baselines, whose digest is one MD5 of all row MD5s in storage order.
 
-Rows are rendered and hashed in parallel, but a table's 32-byte row digests must then pass through
-one MD5 in one task. Their number is bounded: such a baseline was computed as a single database
-value of at most 1 GB, and a table is hashed only if it still has its baseline's row count.
+Rows are rendered, hashed and joined into blocks where they are read. Only the updates of the final
+MD5, one per block, are sequential. No table is too large to be checked.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +10,11 @@ from pyspark.sql import functions as F
 from workferry.functions.records import row_md5
 from workferry.model import Tables
 from workferry.operators.fingerprints import table_row_count
-from workferry.operators.ordered_digest import streamed_md5
+from workferry.operators.ordered_digest import blockwise_md5
 from workferry.operators.relations import per_table
 from workferry.sources.scratch import stage
 from workferry.sources.tables import literal_rows, table_names
 
-# The most rows that an old baseline can stand for.
-MAX_BASELINE_ROWS = 2**30 // 32
-
 
 def storage_order_digests(spark: SparkSession, tables: Tables) -> DataFrame:
     """``table_name, row_count, md5`` of Parquet tables, ordered by file name and position."""
@@ -30,7 +26,7 @@ def storage_order_digests(spark: SparkSession, tables: Tables) -> DataFrame:
     if not tables:
         return literal_rows(spark, [], "table_name string, row_count long, md5 string")
     rows = per_table(tables, lambda name: digests(tables[name]))
-    chained = streamed_md5(rows, by=["table_name"], order=["file_path", "row_index"])
+    chained = blockwise_md5(rows, by=["table_name"], runs=["file_path"], serial="row_index")
     return table_names(spark, tables).join(chained, "table_name", "left").fillna({"row_count": 0})
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workferry.functions.records import row_text
-from workferry.model import ITEM_TABLES, KEYED_TABLES, NUMBERED_TABLES, TRACKER_TABLES
+from workferry.model import FEEDS, ITEM_TABLES, KEYED_TABLES, NUMBERED_TABLES, TRACKER_TABLES
 from workferry.operators.compare import settled_tables
 from workferry.plans.reconcile import causes, columns, integrity, owners, ranges, rows
 from workferry.plans.reconcile.job import MARKER_ID, ReconciliationState, read_report, reconcile
+from workferry.plans.reconcile.lag import lag_report
 from workferry.sources.catalog import catalog_tables, database_of_views
 from workferry.sources.paths import SharedPath
 from workferry.sources.scratch import output_folder
@@ -58,6 +59,11 @@ def row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return StoredTable(spark, output_folder(spark, "row-comparison")).replace(changes)
 
 
+def replication_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table and hour, how late the source's changes arrived and how many were under way."""
+    return lag_report(*read_tables(spark, data_dir, FEEDS).values())
+
+
 def link_multiset_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links whose number of copies the migration changed."""
     return rows.multiset_diff(*_pair(spark, data_dir, "liaison"))

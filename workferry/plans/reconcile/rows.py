@@ -4,16 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, TimestampNTZType, TimestampType
 
+from workferry.concurrency import concurrently
 from workferry.functions.columns import column, content_fields, zero_if_null
 from workferry.functions.dates import whole_seconds
 from workferry.functions.hashing import row_hash
 from workferry.functions.records import row_md5
 from workferry.functions.text import sentinel_to_null, without_carriage_returns
 from workferry.model import Tables
-from workferry.operators.compare import count_copies, prefixed
+from workferry.operators.compare import count_copies
 from workferry.operators.ordered_digest import ordered_md5
 from workferry.operators.relations import distinct_after_join, distinct_ids, missing_from, per_table
-from workferry.sources.scratch import materialize
+from workferry.sources.scratch import materialize, stage
 from workferry.sources.tables import table_names
 
 _ROW = ["table_name", "row_key"]
@@ -35,23 +36,33 @@ def changed_keys(baseline: DataFrame, post: Tables, key: str = "id") -> DataFram
 
     The digest of a repeated key is the MD5 of its sorted row digests.
     """
-    rows = materialize(row_digests(post, key, "digest"))
-    repeated = materialize(rows.groupBy(_ROW).count().where("count > 1"))
-    once = rows.join(repeated, _ROW, "left_anti").select(*_ROW, F.lit(1), "digest")
-    combined = ordered_md5(materialize(rows.join(repeated, _ROW, "left_semi")), by=_ROW)
+    rows = stage(row_digests(post, key, "digest"))
+    # The smallest and the largest digest are all that there is to a key with one or two rows.
+    count, least, greatest = F.count("digest"), F.min("digest"), F.max("digest")
+    post_md5 = F.when(count == 1, least).when(count == 2, F.md5(F.concat(least, greatest)))
+    is_crowded = F.col("post_rows") > 2
+    differing = stage(
+        baseline.unionByName(rows.rows, allowMissingColumns=True)
+        .groupBy(_ROW)
+        .agg(
+            F.max("pre_md5").alias("pre_md5"), post_md5.alias("post_md5"), count.alias("post_rows")
+        )
+        .where(is_crowded | ~F.col("pre_md5").eqNullSafe(F.col("post_md5"))),
+        crowded=F.count_if(is_crowded),
+    )
+    keys = differing.rows
+    if differing.metrics["crowded"]:
+        repeats = materialize(rows.rows.join(keys.where(is_crowded), _ROW, "left_semi"))
+        keys = keys.join(ordered_md5(repeats, by=_ROW), _ROW, "left")
+        keys = keys.withColumn("post_md5", F.coalesce("post_md5", "md5"))
+    rows.discard()
     change = (
         F.when(F.col("pre_md5").isNull(), "added")
         .when(F.col("post_md5").isNull(), "removed")
         .when(F.col("post_rows") > 1, "repeated")
         .otherwise("changed")
     )
-    return (
-        once.union(combined)
-        .toDF(*_ROW, "post_rows", "post_md5")
-        .join(baseline, _ROW, "full")
-        .where(~F.col("pre_md5").eqNullSafe(F.col("post_md5")))
-        .select(*_ROW, change.alias("change"), "pre_md5", "post_md5", *zero_if_null("post_rows"))
-    )
+    return keys.select(*_ROW, change.alias("change"), "pre_md5", "post_md5", "post_rows")
 
 
 def multiset_diff(pre: DataFrame, post: DataFrame) -> DataFrame:
@@ -106,34 +117,42 @@ def tolerant_matches(spark: SparkSession, pre: Tables, post: Tables) -> DataFram
     )
 
 
-def renumbered_items(work_item: DataFrame, work_item_post: DataFrame) -> DataFrame:
+def renumbered_items(
+    work_item: DataFrame, work_item_post: DataFrame, only_unambiguous: bool = False
+) -> DataFrame:
     """Lost and new ids with the same creation second, priority, schedule and estimate.
 
-    Each side is reduced to one narrow row per id and version before an equi-join, so repeated rows
-    add no pairs.
+    Whether a pair is ``unambiguous`` follows from the number of ids per identity. Pairs are formed
+    last, and only those that are asked for.
     """
     content = [name for name in work_item.columns if name != "id"]
 
-    def described(rows: DataFrame, side: str) -> DataFrame:
+    def described(rows: DataFrame, id_name: str) -> DataFrame:
         rows = rows.dropna(subset="estimation_start")
         rows = rows.withColumn("created", whole_seconds("estimation_start"))
-        identity = row_hash(rows, ["created", *_IDENTIFYING]).alias("identity")
-        rows = rows.select("id", identity, row_hash(rows, content).alias("content"))
-        return prefixed(rows, side, ["identity"])
-
-    lost = described(missing_from(work_item, distinct_ids(work_item_post)), "old")
-    new = distinct_after_join(described(missing_from(work_item_post, work_item), "new"))
-    pairs = materialize(
-        lost.join(new, "identity")
-        .groupBy("old_id", "new_id")
-        .agg(F.bool_or(F.col("old_content") == F.col("new_content")).alias("identical"))
+        identity = row_hash(rows, ["created", *_IDENTIFYING])
+        return rows.select("id", identity, row_hash(rows, content)).toDF(
+            id_name, "identity", "content"
+        )
+
+    lost = described(missing_from(work_item, distinct_ids(work_item_post)), "old_id")
+    versions = distinct_after_join(described(missing_from(work_item_post, work_item), "new_id"))
+    lost, versions = concurrently(lost.sparkSession, materialize, [lost, versions])
+    originals = lost.select("content", F.col("content").alias("original")).distinct()
+    new = materialize(
+        versions.join(originals, "content", "left")
+        .groupBy("new_id", "identity")
+        .agg(F.collect_list("original").alias("originals"))
+    )
+    ids = materialize(count_copies(lost.select("identity"), new.select("identity")))
+    clear = (
+        new.join(ids.where("pre_copies > 0"), "identity")
+        .groupBy("new_id")
+        .agg((F.sum(F.greatest("pre_copies", "post_copies")) == 1).alias("unambiguous"))
     )
-    matches = pairs
-    for side in ("old", "new"):
-        partners = pairs.groupBy(f"{side}_id").agg(F.count("*").alias(f"{side}_partners"))
-        matches = matches.join(partners, f"{side}_id")
-    unambiguous = (F.col("old_partners") == 1) & (F.col("new_partners") == 1)
-    return matches.select("old_id", "new_id", "identical", unambiguous.alias("unambiguous"))
+    new = new.join(clear.where("unambiguous") if only_unambiguous else clear, "new_id")
+    identical = F.array_contains("originals", F.col("content")).alias("identical")
+    return lost.join(new, "identity").select("old_id", "new_id", identical, "unambiguous")
 
 
 def _forgiven(field: StructField) -> Column:

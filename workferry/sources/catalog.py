@@ -1,5 +1,6 @@
 """Schemas kept as databases of Spark's catalog."""
 
+import json
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -22,11 +23,21 @@ def catalog_tables(spark: SparkSession, database: str) -> Tables:
         spark.catalog.refreshTable(qualified)
         return spark.table(qualified)
 
-    listing = spark.sql("SHOW TABLES IN IDENTIFIER(:database)", {"database": database}).collect()
-    names = sorted(entry.tableName for entry in listing if not entry.isTemporary)
+    names = table_names_in(spark, database)
     return dict(zip(names, concurrently(spark, read, names)))
 
 
+def table_names_in(spark: SparkSession, database: str) -> list[str]:
+    """The names of a catalog database's tables and lasting views."""
+    listing = spark.sql("SHOW TABLES IN IDENTIFIER(:database)", {"database": database}).collect()
+    return sorted(entry.tableName for entry in listing if not entry.isTemporary)
+
+
+def describe_table(spark: SparkSession, qualified_name: str) -> dict:
+    """What the catalog knows of a table or view, such as its ``type`` and ``location``."""
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {qualified_name} AS JSON").first()[0])
+
+
 @contextmanager
 def database_of_views(
     spark: SparkSession, folder: Location, views: Mapping[str, str]

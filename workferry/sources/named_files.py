@@ -10,13 +10,14 @@ import shutil
 import sys
 import uuid
 from collections.abc import Iterator, Sequence
+from fnmatch import fnmatchcase
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -71,12 +72,29 @@ def set_aside(files: DataFrame, folder: SharedPath) -> None:
     files.select("file_name").foreachPartition(partial(_move_all, folder.uri, keep.uri))
 
 
+def list_files(folder: SharedPath, pattern: str) -> DataFrame:
+    """The ``file_name`` of every file in a folder that matches a glob.
+
+    Spark's own listing passes over names that start with ``_`` or a dot, and fails on a colon.
+    """
+    once = folder.spark.range(1, numPartitions=1)
+    return once.mapInArrow(partial(_list, folder.uri, pattern), "file_name string")
+
+
 def file_system(uri: str) -> tuple[FileSystem, str]:
     """A task's access to a shared path: its file system, and the path within that."""
     scheme, _, rest = uri.partition(":")
     return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
 
 
+def _list(folder_uri: str, pattern: str, batches: Batches) -> Batches:
+    files, folder = file_system(folder_uri)
+    for _ in batches:
+        entries = files.get_file_info(FileSelector(folder))
+        names = [e.base_name for e in entries if e.is_file and fnmatchcase(e.base_name, pattern)]
+        yield pa.record_batch({"file_name": pa.array(names, pa.string())})
+
+
 def _write_pieces(staging_uri: str, batches: Batches) -> Batches:
     files, staging = file_system(staging_uri)
     pieces = []

@@ -88,6 +88,10 @@ class OwnPath(SharedPath):
         self._files.cancelDeleteOnExit(self._path)
         self._files.delete(self._path, True)
 
+    def remove_companion(self, suffix: str) -> None:
+        """Remove the file that this run has named after the path."""
+        self._files.delete(self._path.suffix(suffix), False)
+
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._path)
 

@@ -4,26 +4,29 @@ Each write goes to a new folder and counts only once an empty ``.committed`` fil
 it. A stopped job therefore leaves the previous content in place, and nothing is ever overwritten.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from workferry.operators.relations import union_all
 from workferry.sources.paths import Location, OwnPath, SharedPath
-from workferry.sources.scratch import stage
 
 _COMMITTED = ".committed"
 _FULL, _CHANGES = "full", "changes"
 
 
 class StoredTable:
-    """A table that is replaced as a whole or appended to."""
+    """A table that is replaced as a whole or appended to.
 
-    def __init__(self, spark: SparkSession, folder: Location):
+    With ``history``, that many replaced contents stay readable. Older versions are removed if this
+    object wrote them; those of earlier runs are left to their owner.
+    """
+
+    def __init__(self, spark: SparkSession, folder: Location, history: int | None = None):
         self.spark = spark
         self.folder = SharedPath(spark, folder)
+        self.history = history
+        self._own: list[OwnPath] = []
         self._schemas: dict[str, StructType] = {}
 
     def exists(self) -> bool:
@@ -51,6 +54,11 @@ class StoredTable:
         """Add rows of the table's own schema."""
         self._commit(rows, _CHANGES)
 
+    def is_due(self, appends: int) -> bool:
+        """Whether it pays to fold the appended rows in: so many appends have doubled the table."""
+        full, *appended = (self.folder / name for name in self._current_versions())
+        return len(appended) >= appends and sum(part.size() for part in appended) >= full.size()
+
     def _commit(
         self, rows: DataFrame, kind: str, check: Callable[[DataFrame], None] | None = None
     ) -> DataFrame:
@@ -65,8 +73,19 @@ class StoredTable:
             path.remove()
             raise
         (self.folder / (path.name + _COMMITTED)).touch()
+        if self.history is not None:
+            self._own.append(path)
+            self._expire()
         return written
 
+    def _expire(self) -> None:
+        full = [name for name in self._versions() if name.split("-")[1] == _FULL]
+        while self._own[0].name < full[-self.history - 1 :][0]:
+            expired = self._own.pop(0)
+            expired.remove_companion(_COMMITTED)
+            expired.remove()
+            del self._schemas[expired.name]
+
     def _versions(self) -> list[str]:
         return [name.removesuffix(_COMMITTED) for name in self.folder.names("*" + _COMMITTED)]
 
@@ -83,43 +102,36 @@ class StoredTable:
         return self.spark.read.load(paths, "parquet", self._schemas.get(versions[-1]))
 
 
-class KeyedTable(StoredTable):
-    """A stored table with a non-null key, whose upserts write only the rows that changed."""
+class MergedTable(StoredTable):
+    """A stored table whose upserts cost what they bring, because they are merged when it is read.
+
+    ``fold`` reduces rows to one per key. It must be fit to be applied to its own results, as sums
+    and extremes are. The table is rewritten only when :meth:`is_due` after ``compact_after``
+    upserts.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: Location, key: Sequence[str], compact_after: int = 16
+        self,
+        spark: SparkSession,
+        folder: Location,
+        fold: Callable[[DataFrame], DataFrame],
+        compact_after: int = 16,
+        history: int | None = 2,
     ):
-        super().__init__(spark, folder)
-        self.key = list(key)
+        super().__init__(spark, folder, history)
+        self.fold = fold
         self.compact_after = compact_after
 
-    def read(self) -> DataFrame:
-        return self._newest([self._read(name) for name in self._current_versions()])
+    def parts(self) -> DataFrame:
+        """The stored rows, not yet folded."""
+        return super().read()
 
-    def accumulate(self, rows: DataFrame, **aggregates: Column) -> None:
-        """Upsert, for each key of ``rows``, the ``aggregates`` of those rows and its stored row.
+    def read(self) -> DataFrame:
+        return self.fold(self.parts())
 
-        The aggregates must be fit to be applied to their own results, as sums and extremes are.
-        After ``compact_after`` change sets, the write folds them all into a full version.
-        """
-        versions = [self._read(name) for name in self._current_versions()]
-        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        incoming = stage(rows.groupBy(self.key).agg(*named))
-        stored = self._newest(versions, keys=incoming.rows)
-        changes = incoming.rows.unionByName(stored).groupBy(self.key).agg(*named)
-        if len(versions) > self.compact_after:
-            self.replace(self._newest([*versions, changes]))
+    def merge(self, rows: DataFrame) -> None:
+        """Upsert rows of the table's own schema, in exactly one write."""
+        if self.is_due(self.compact_after):
+            self.replace(self.fold(self.parts().unionByName(rows)))
         else:
-            self.append(changes)
-        incoming.discard()
-
-    def _newest(self, versions: list[DataFrame], keys: DataFrame | None = None) -> DataFrame:
-        columns = versions[0].columns
-        rows = union_all(rows.withColumn("_version", F.lit(at)) for at, rows in enumerate(versions))
-        if keys is not None:
-            rows = rows.join(keys.select(self.key), self.key, "left_semi")
-        if len(versions) > 1:
-            values = F.struct(*(name for name in columns if name not in self.key))
-            rows = rows.groupBy(self.key).agg(F.max_by(values, "_version").alias("_values"))
-            rows = rows.select(*self.key, "_values.*")
-        return rows.select(columns)
+            self.append(self.fold(rows))

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -71,7 +72,7 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType
     """A few rows of job metadata as a local relation, which needs no Python worker."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = {name: [row[at] for row in rows] for at, name in enumerate(fields.names)}
-    return spark.createDataFrame(pa.table(columns), fields)
+    return spark.createDataFrame(pa.table(columns, to_arrow_schema(fields)), fields)
 
 
 def table_names(spark: SparkSession, tables: Iterable[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the stream jobs hold once everything has arrived, in DuckDB's SQL."""
 
-from workferry.plans.duckdb_sql import MISSION_STATS
+from workferry.plans.duckdb_sql import MISSION_STATS, accepted_changes, keyed_rows
 from workferry.plans.export.duckdb_sql import ITEM_LINK_LISTS
 
 MISSION_SIZES = f"""
@@ -35,3 +35,38 @@ FROM (SELECT id, estimation_start, false AS loaded FROM work_item
       UNION ALL SELECT id, estimation_start, true FROM work_item_post)
 GROUP BY ALL
 """
+
+_LAST_PER_KEY = """
+QUALIFY row_number() OVER (PARTITION BY table_name, row_key
+                           ORDER BY committed_at DESC NULLS LAST, change_id DESC) = 1
+"""
+
+CAUGHT_UP_ROWS = f"""
+WITH deciding AS (FROM ({accepted_changes("source_change")}) {_LAST_PER_KEY})
+SELECT table_name, row_key, md5(content) AS row_md5, change_id
+FROM deciding WHERE content IS NOT NULL
+UNION ALL SELECT table_name, row_key, md5(content), NULL
+FROM ({keyed_rows()}) ANTI JOIN deciding USING (table_name, row_key)
+"""
+
+DISPUTED_KEYS = f"""
+WITH opening AS (
+    SELECT table_name, row_key, NULL::TIMESTAMP AS committed_at, 0 AS change_id,
+           if(min(content) = max(content), min(content), 'several') AS content
+    FROM ({keyed_rows()}) WHERE row_key IS NOT NULL GROUP BY table_name, row_key
+), source AS (FROM opening UNION ALL ({accepted_changes("source_change")})),
+target AS (FROM opening UNION ALL ({accepted_changes("target_change")})),
+horizon AS (SELECT max(committed_at) - INTERVAL 5 MINUTE FROM (FROM source UNION ALL FROM target)),
+due AS (FROM source WHERE (committed_at > (FROM horizon)) IS NOT TRUE {_LAST_PER_KEY})
+SELECT table_name, row_key,
+       CASE WHEN due.content IS NOT DISTINCT FROM held OR EXISTS (
+                FROM source s WHERE s.table_name = pair.table_name AND s.row_key = pair.row_key
+                AND s.committed_at > (FROM horizon) AND s.content IS NOT DISTINCT FROM held)
+            THEN 'lagging' WHEN held IS NULL THEN 'missing' WHEN wanted IS NULL THEN 'unexpected'
+            ELSE 'different' END AS verdict, source_changed_at, target_changed_at
+FROM (SELECT table_name, row_key, s.content AS wanted, t.content AS held,
+             s.committed_at AS source_changed_at, t.committed_at AS target_changed_at
+      FROM (FROM source {_LAST_PER_KEY}) s
+      FULL JOIN (FROM target {_LAST_PER_KEY}) t USING (table_name, row_key)) pair
+LEFT JOIN due USING (table_name, row_key) WHERE wanted IS DISTINCT FROM held
+"""

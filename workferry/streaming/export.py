@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from workferry.model import Tables
 from workferry.operators.chunking import DEFAULT_MAX_ROWS, check_max_rows, file_count
 from workferry.operators.hubs import hub_keys
-from workferry.operators.links import LINK_LISTS, joined_lists, link_arrays, list_entries
+from workferry.operators.links import joined_lists, list_entries
+from workferry.operators.lists import sorted_arrays
 from workferry.operators.relations import live_rows, missing_from, where_known
 from workferry.plans.export.rows import (
     EXPORT_COLUMNS,
@@ -17,10 +18,10 @@ from workferry.plans.export.rows import (
 )
 from workferry.plans.items import mission_stats
 from workferry.sources.paths import Location
-from workferry.sources.stored import KeyedTable, StoredTable
+from workferry.sources.stored import StoredTable
 from workferry.sources.tables import literal_rows
 from workferry.streaming.distinct import first_arrivals
-from workferry.streaming.jobs import StreamJob, appending, result_folder, updating
+from workferry.streaming.jobs import StreamJob, appending, result_table, updating
 
 
 def export_items(work_items: DataFrame, tables: Tables, job_dir: Location) -> StreamJob:
@@ -38,7 +39,7 @@ def export_items(work_items: DataFrame, tables: Tables, job_dir: Location) -> St
         articles = missing_from(live_rows(tables["article"]), hub_ids)
         resolved = item_context({**tables, "article": articles}, owners=articles)
         context.replace(resolved.join(missing_from(names, hub_ids), "id", "left"))
-    exported = StoredTable(spark, result_folder(job_dir))
+    exported = result_table(spark, job_dir)
 
     def from_context(items: DataFrame) -> DataFrame:
         return formatted(items.join(context.read(), "id")).select(*EXPORT_COLUMNS)
@@ -50,7 +51,7 @@ def export_items(work_items: DataFrame, tables: Tables, job_dir: Location) -> St
         exported.append(rows)
 
     no_rows = from_context(literal_rows(spark, [], work_items.schema))
-    return updating(work_items, job_dir, exported, no_rows, append, lambda rows: rows)
+    return updating(work_items, job_dir, exported, no_rows, append)
 
 
 def track_mission_sizes(
@@ -59,16 +60,19 @@ def track_mission_sizes(
     """Keep each mission's items, key range and files; ``work_item`` and ``folder`` stand still."""
     check_max_rows(max_rows)
     spark = articles.sparkSession
-    totals = KeyedTable(spark, result_folder(job_dir), ["mission_id"])
 
-    def add(batch: DataFrame) -> None:
-        totals.accumulate(
-            mission_stats({**tables, "article": batch}),
-            item_count=F.sum("item_count"),
-            min_key=F.min("min_key"),
-            max_key=F.max("max_key"),
+    def combined(sizes: DataFrame) -> DataFrame:
+        return sizes.groupBy("mission_id").agg(
+            F.sum("item_count").alias("item_count"),
+            F.min("min_key").alias("min_key"),
+            F.max("max_key").alias("max_key"),
         )
 
+    totals = result_table(spark, job_dir, combined)
+
+    def add(batch: DataFrame) -> None:
+        totals.merge(mission_stats({**tables, "article": batch}))
+
     def with_files(sizes: DataFrame) -> DataFrame:
         return sizes.withColumn("file_count", file_count(max_rows))
 
@@ -78,20 +82,20 @@ def track_mission_sizes(
 
 
 def maintain_link_lists(links: DataFrame, work_item: DataFrame, job_dir: Location) -> StreamJob:
-    """Keep every work item's three lists. A batch rewrites only the items that it touches."""
-    spark = links.sparkSession
-    lists = KeyedTable(spark, result_folder(job_dir), ["id"])
+    """Keep every work item's three lists.
 
-    def merge(batch: DataFrame) -> None:
-        # At most two sorted arrays meet per item and list: the stored one and the batch's.
-        merged = {name: F.sort_array(F.flatten(F.collect_list(name))) for name in LINK_LISTS}
-        lists.accumulate(link_arrays(batch, work_item), **merged)
+    They are stored as their entries, so a batch writes only its own links and never touches the
+    rest of a hub's. Reading sorts and joins them, a hub's in many tasks.
+    """
+    spark = links.sparkSession
+    entries, lists = list_entries(links), result_table(spark, job_dir, fold=lambda rows: rows)
 
-    def as_text(arrays: DataFrame) -> DataFrame:
+    def as_text(stored: DataFrame) -> DataFrame:
+        arrays = sorted_arrays(stored, ["id"], wanted=work_item)
         return joined_lists(arrays).withColumnRenamed("id", "assignment_id")
 
-    schema = ", ".join(["id string", *(f"{name} array<string>" for name in LINK_LISTS)])
-    return updating(links, job_dir, lists, literal_rows(spark, [], schema), merge, as_text)
+    empty = literal_rows(spark, [], entries.schema)
+    return updating(entries, job_dir, lists, empty, lambda batch: lists.merge(batch), as_text)
 
 
 def pair_halves(work_items: DataFrame, articles: DataFrame, job_dir: Location) -> StreamJob:

@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from workferry.session import session_setting
 from workferry.sources.paths import Location
-from workferry.sources.stored import StoredTable
+from workferry.sources.stored import MergedTable, StoredTable
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# So many replaced results stay readable for queries that are still running on them.
+_HISTORY = 2
 _STARTING = threading.Lock()
 
 
@@ -43,12 +46,9 @@ class StreamJob:
     def _start(self, writer: DataStreamWriter, partitions: int | None) -> StreamingQuery:
         # A query copies the session's settings as it starts, so they can be restored at once.
         with _STARTING:
-            usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
-            self.spark.conf.set(SHUFFLE_PARTITIONS, partitions or usual)
-            try:
+            chosen = str(partitions or self.spark.conf.get(SHUFFLE_PARTITIONS))
+            with session_setting(self.spark, SHUFFLE_PARTITIONS, chosen):
                 return writer.start()
-            finally:
-                self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 def landing_stream(
@@ -64,6 +64,15 @@ def result_folder(job_dir: Location) -> str:
     return f"{job_dir}/result"
 
 
+def result_table(
+    spark: SparkSession, job_dir: Location, fold: Callable[[DataFrame], DataFrame] | None = None
+) -> StoredTable:
+    """A job's stored result; with ``fold``, a :class:`MergedTable`."""
+    if fold:
+        return MergedTable(spark, result_folder(job_dir), fold, history=_HISTORY)
+    return StoredTable(spark, result_folder(job_dir), _HISTORY)
+
+
 def appending(rows: DataFrame, job_dir: Location) -> StreamJob:
     """Append the stream's rows to a Parquet table, through Spark's transactional file sink."""
     spark, folder = rows.sparkSession, result_folder(job_dir)
@@ -77,7 +86,7 @@ def updating(
     table: StoredTable,
     initial: DataFrame,
     apply: Callable[[DataFrame], object],
-    present: Callable[[DataFrame], DataFrame],
+    present: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     output_mode: str = "append",
 ) -> StreamJob:
     """Keep a stored table current. It starts as ``initial``, and ``present`` shapes it for readers.

@@ -1,104 +1,159 @@
-"""Reconciling a target with a source that is still being written to.
-
-Both sides deliver change feeds: a table's rows with ``change``, 1 for an insert and -1 for a
-delete, and ``committed_at``. An update is the delete of the old row and the insert of the new one.
-Signed sums of row hashes per key then say whether the sides agree, in whatever order changes come.
-"""
+"""Following a source that is still being written to, by its change feed."""
 
 import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType, TimestampType
-
-from workferry.functions.columns import content_fields
-from workferry.functions.hashing import row_hash
-from workferry.functions.records import row_text
-from workferry.model import Tables
-from workferry.operators.compare import IS_POST, both_sides
-from workferry.operators.relations import per_table
+
+from workferry.concurrency import concurrently
+from workferry.model import SCHEMAS, Tables
+from workferry.operators.compare import IS_POST, both_sides, on_side
+from workferry.plans.changes import ROW, last_changes, rejection, row_key, table_versions, versions
 from workferry.sources.paths import Location
 from workferry.sources.scratch import stage
-from workferry.sources.stored import StoredTable
-from workferry.sources.tables import literal_rows
-from workferry.streaming.jobs import StreamJob, result_folder, updating
-
-_KEY = ["table_name", "row_key"]
-_OPEN_KEYS = (
-    "table_name string, row_key string, source_rows long, target_rows long, last_change timestamp"
-)
-
-
-def change_feed_schema(table: StructType) -> StructType:
-    """The schema of a table's change feed."""
-    return StructType(list(table)).add("change", IntegerType()).add("committed_at", TimestampType())
+from workferry.sources.stored import MergedTable, StoredTable
+from workferry.sources.tables import conform, literal_rows
+from workferry.streaming.jobs import StreamJob, result_table, updating
 
 
 def reconcile_live(
-    spark: SparkSession,
-    source_feeds: Tables,
-    target_feeds: Tables,
+    source_feed: DataFrame,
+    target_feed: DataFrame,
+    tables: Tables,
     job_dir: Location,
     allowed_lag: datetime.timedelta,
+    settle_after: int = 16,
 ) -> StreamJob:
-    """Keep the keys on which the sides disagree; a key leaves once the target has caught up.
+    """Report the keys on which the sides disagree; both held ``tables`` when their feeds began.
+
+    A key is ``lagging`` if the target holds a version that the source held within ``allowed_lag``
+    of the newest commit. Otherwise it is ``missing``, ``unexpected`` or ``different``, however busy
+    its row is. The allowed lag must cover the delay of the replication and of the feeds.
 
-    Both feeds must begin with the table's content as inserts. A table without ``id`` is keyed by
-    its whole row. The job's result is judged by :func:`with_verdict` at the time it is read.
+    The stream has no state, and a batch appends only its own changes to the open ones. At least
+    ``settle_after`` batches apart, the keys that agree leave those for the baseline of agreed
+    versions, and the others lose the versions that no longer matter. Order of arrival plays no
+    part.
     """
-    open_keys = StoredTable(spark, result_folder(job_dir))
-    change, in_target = F.col("change"), F.col(IS_POST)
-    sign = F.when(in_target, -change).otherwise(change)
-    halves = (F.sum(sign * F.col(f"hash.{half}").cast("decimal(20,0)")) for half in ("high", "low"))
-    balances = (
-        both_sides(_changes(source_feeds), _changes(target_feeds))
-        .groupBy(_KEY)
-        .agg(
-            F.sum(F.when(in_target, 0).otherwise(change)).alias("source_rows"),
-            F.sum(F.when(in_target, change).otherwise(0)).alias("target_rows"),
-            F.max("committed_at").alias("last_change"),
-            F.forall(F.array(*halves), lambda total: total == 0).alias("agree"),
-        )
-    )
+    spark = source_feed.sparkSession
+    changes = both_sides(versions(source_feed), versions(target_feed))
+    nothing = literal_rows(spark, [], changes.schema)
+    agreed = MergedTable(spark, f"{job_dir}/agreed", lambda rows: last_changes(rows, IS_POST))
+    if not agreed.exists():
+        agreed.replace(nothing.unionByName(_baseline(tables), allowMissingColumns=True))
+    open_changes = result_table(spark, job_dir)
+
+    def horizon(rows: DataFrame) -> Column:
+        return rows.unionByName(agreed.parts()).agg(F.max("committed_at")).scalar() - allowed_lag
+
+    def judge(rows: DataFrame) -> DataFrame:
+        earlier = agreed.parts().join(rows.select(ROW).distinct(), ROW, "left_semi")
+        return _verdicts(rows.unionByName(earlier), horizon(rows))
+
+    def add(batch: DataFrame) -> None:
+        if not open_changes.is_due(settle_after):
+            open_changes.append(batch)
+            return
+        rows = stage(open_changes.read().unionByName(batch))
+        disputed = stage(judge(rows.rows).select(ROW))
+        # Should the job stop between the two writes, merging the same versions again is harmless.
+        agreed.merge(rows.rows.join(disputed.rows, ROW, "left_anti"))
+        unsettled = rows.rows.join(disputed.rows, ROW, "left_semi")
+        open_changes.replace(_current(unsettled, horizon(rows.rows)))
+        rows.discard()
+        disputed.discard()
+
+    return updating(changes, job_dir, open_changes, nothing, add, judge)
+
+
+def apply_changes(feed: DataFrame, tables: Tables, job_dir: Location) -> StreamJob:
+    """Store copies of the five ``tables`` and keep them current; see :func:`current_copies`.
+
+    The job's result is the deciding change of every changed key: the last one committed, whenever
+    it arrives. Changes that cannot be applied go to the stored table ``quarantine``, with the
+    reason.
+    """
+    spark = feed.sparkSession
 
-    def update(batch: DataFrame) -> None:
-        touched = stage(batch)
-        untouched = open_keys.read().join(touched.rows, _KEY, "left_anti")
-        open_keys.replace(untouched.unionByName(touched.rows.where("NOT agree").drop("agree")))
-        touched.discard()
-
-    return updating(
-        balances,
-        job_dir,
-        open_keys,
-        initial=literal_rows(spark, [], _OPEN_KEYS),
-        apply=update,
-        present=lambda keys: with_verdict(keys, allowed_lag, F.current_timestamp()),
-        output_mode="update",
-    )
+    def copy(name: str) -> None:
+        if not (stored := _bulk_copy(spark, job_dir, name)).exists():
+            stored.replace(conform(tables[name], SCHEMAS[name]).select(SCHEMAS[name].names))
+
+    concurrently(spark, copy, SCHEMAS)
+    deciding = result_table(spark, job_dir, last_changes)
+    quarantine = StoredTable(spark, f"{job_dir}/quarantine")
 
+    def add(batch: DataFrame) -> None:
+        if quarantine.writes() < deciding.writes():
+            rejected = batch.withColumn("reason", rejection()).dropna(subset="reason")
+            (quarantine.append if quarantine.exists() else quarantine.replace)(rejected)
+        deciding.merge(batch.where(rejection().isNull()))
 
-def with_verdict(open_keys: DataFrame, allowed_lag: datetime.timedelta, now: Column) -> DataFrame:
-    """Call a disagreement ``lagging`` while its key changed recently, and damage after that.
+    return updating(feed, job_dir, deciding, literal_rows(spark, [], feed.schema), add)
 
-    Damage is ``missing``, ``unexpected``, ``repeated`` or ``different``. The allowed lag must cover
-    the replication's delay and the interval of the job.
+
+def current_copies(spark: SparkSession, job_dir: Location) -> Tables:
+    """The typed tables of :func:`apply_changes`, with each row's ``row_key`` and ``change_id``.
+
+    A changed key has one row, or none after a delete. All other rows are as they were copied.
     """
-    verdict = (
-        F.when(F.col("last_change") + allowed_lag >= now, "lagging")
-        .when(F.col("target_rows") == 0, "missing")
-        .when(F.col("source_rows") == 0, "unexpected")
-        .when(F.col("target_rows") > F.col("source_rows"), "repeated")
-        .otherwise("different")
-    )
-    return open_keys.withColumn("verdict", verdict)
+    deciding = result_table(spark, job_dir, last_changes).read()
+
+    def current(name: str) -> DataFrame:
+        changes = deciding.where(F.col("table_name") == name)
+        written = changes.where("operation != 'delete'").select("*", "new_row.*")
+        written = written.withColumn("id", F.col("row_key"))
+        copied = _bulk_copy(spark, job_dir, name).read().withColumn("row_key", row_key(name))
+        unchanged = copied.join(changes.select("row_key"), "row_key", "left_anti")
+        rows = written.select(*SCHEMAS[name].names, "row_key", "change_id")
+        return rows.unionByName(unchanged, allowMissingColumns=True)
+
+    return {name: current(name) for name in SCHEMAS}
+
+
+def _bulk_copy(spark: SparkSession, job_dir: Location, name: str) -> StoredTable:
+    return StoredTable(spark, f"{job_dir}/copies/{name}")
+
+
+def _baseline(tables: Tables) -> DataFrame:
+    """Every key's version on both sides. Differing links of one key equal no change."""
+    content = F.min("content")
+    mixed = F.struct(F.lit(0).cast("long").alias("high"), F.lit(0).cast("long").alias("low"))
+    single = F.when(content == F.max("content"), content).otherwise(mixed).alias("content")
+    keys = table_versions(tables).groupBy(ROW).agg(single)
+    return keys.withColumn(IS_POST, F.explode(F.lit([False, True])))
+
 
+def _current(history: DataFrame, horizon: Column) -> DataFrame:
+    """The target's last version, and every version that the source has held since ``horizon``."""
+    recent = F.when(~F.col(IS_POST) & (F.col("committed_at") > horizon), F.col("change_id"))
+    return last_changes(history.withColumn("recent", recent), IS_POST, "recent").drop("recent")
 
-def _changes(feeds: Tables) -> DataFrame:
-    def keyed(feed: DataFrame) -> DataFrame:
-        content = [field.name for field in content_fields(feed.drop("change", "committed_at"))]
-        key = F.col("id").cast("string") if "id" in content else row_text(feed, content)
-        hashed = row_hash(feed, content).alias("hash")
-        return feed.select(key.alias("row_key"), hashed, "change", "committed_at")
 
-    return per_table(feeds, lambda name: keyed(feeds[name]))
+def _verdicts(history: DataFrame, horizon: Column) -> DataFrame:
+    # Older than everything else, both sides were without the row.
+    absent = history.select(*ROW, F.explode(F.lit([False, True])).alias(IS_POST))
+    order = F.struct("committed_at", "change_id")
+    history = history.fillna({"change_id": 0}).unionByName(absent, allowMissingColumns=True)
+    held = _current(history, horizon).groupBy(*ROW, "content").agg(
+        F.max(on_side("pre", order)).alias("source"), F.max(on_side("post", order)).alias("target")
+    )
+    source, target = F.col("source_content"), F.col("target_content")
+    verdict = (
+        F.when(F.col("was_current"), "lagging")
+        .when(target.isNull(), "missing")
+        .when(source.isNull(), "unexpected")
+        .otherwise("different")
+    )
+    return (
+        held.groupBy(ROW)
+        .agg(
+            F.max_by("content", "source").alias("source_content"),
+            F.max_by("content", "target").alias("target_content"),
+            F.max("source.committed_at").alias("source_changed_at"),
+            F.max("target.committed_at").alias("target_changed_at"),
+            F.bool_or(F.isnotnull("source") & F.isnotnull("target")).alias("was_current"),
+        )
+        .where(~source.eqNullSafe(target))
+        .select(*ROW, verdict.alias("verdict"), "source_changed_at", "target_changed_at")
+    )

@@ -1,13 +1,27 @@
 """The stream jobs, replayed over a folder of Parquet tables with a restart after every delivery."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from workferry.model import ITEM_TABLES, MIGRATED_SCHEMAS, NUMBERED_TABLES, SCHEMAS
+from workferry.functions.records import row_md5
+from workferry.model import (
+    CHANGE_FEED,
+    FEEDS,
+    ITEM_TABLES,
+    MIGRATED_SCHEMAS,
+    NUMBERED_TABLES,
+    SCHEMAS,
+)
 from workferry.operators.chunking import SMALL_MAX_ROWS
+from workferry.operators.relations import per_table
+from workferry.sources.scratch import output_folder
 from workferry.sources.tables import read_migrated, read_sides, read_tables
-from workferry.streaming import export, verification
+from workferry.streaming import export, live, verification
 from workferry.streaming.replay import replay
 
+ALLOWED_LAG = datetime.timedelta(minutes=5)
+
 
 def stream_item_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export rows, appended as the work items arrive."""
@@ -93,3 +107,33 @@ def stream_monthly_load_progress(spark: SparkSession, data_dir: str) -> DataFram
             streams["work_item"], pre["work_item"], folder
         ),
     )
+
+
+def live_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys on which the change feeds leave the sides apart: lagging, or damaged and how."""
+    tables = read_tables(spark, data_dir)
+    return replay(
+        spark,
+        read_tables(spark, data_dir, FEEDS),
+        dict.fromkeys(FEEDS, CHANGE_FEED),
+        lambda feeds, folder: live.reconcile_live(*feeds.values(), tables, folder, ALLOWED_LAG),
+    )
+
+
+def stream_change_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the tables' copies, once the source's changes have been applied to them."""
+    tables, job_dir = read_tables(spark, data_dir), output_folder(spark, "catch-up")
+    replay(
+        spark,
+        read_tables(spark, data_dir, ["source_change"]),
+        {"source_change": CHANGE_FEED},
+        lambda feeds, folder: live.apply_changes(feeds["source_change"], tables, folder),
+        job_dir=job_dir,
+    )
+    copies = live.current_copies(spark, job_dir)
+
+    def digests(name: str) -> DataFrame:
+        digest = row_md5(copies[name], SCHEMAS[name].names).alias("row_md5")
+        return copies[name].select("row_key", digest, "change_id")
+
+    return per_table(copies, digests)

@@ -25,12 +25,13 @@ def replay(
     build: Callable[[Tables, SharedPath], StreamJob],
     deliveries: int = 3,
     after_delivery: Callable[[DataFrame], None] | None = None,
+    job_dir: SharedPath | None = None,
 ) -> DataFrame:
     """Stream every row of ``tables`` through a job and return what the job has stored in the end.
 
-    ``build`` gets the streams by table name and a new folder for the job. After each delivery the
-    job catches up and stops, so the next one resumes from its checkpoint. Rows are dealt out in
-    turn, unless their table says in a ``delivery`` column when each is due.
+    ``build`` gets the streams by table name and ``job_dir`` or else a new folder. After each
+    delivery the job catches up and stops, so the next one resumes from its checkpoint. Rows are
+    dealt out in turn, unless their table says in a ``delivery`` column when each is due.
     ``after_delivery`` is shown the job's result at every stop.
     """
     with temporary_folder(shared_folder(spark), "replay") as root:
@@ -45,7 +46,7 @@ def replay(
             return landing_stream(spark, (landing / name).make_folder(), schema)
 
         streams = dict(zip(tables, concurrently(spark, prepare, tables)))
-        job = build(streams, output_folder(spark, "stream"))
+        job = build(streams, job_dir or output_folder(spark, "stream"))
         partitions = _partitions_for(spark, waiting.size())
         for delivery in range(deliveries):
             for name in tables:

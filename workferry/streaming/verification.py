@@ -12,9 +12,8 @@ from workferry.operators.fingerprints import fingerprint_of, hashed_rows, schema
 from workferry.operators.relations import union_all
 from workferry.plans.reconcile.comparison import baseline, with_post
 from workferry.sources.paths import Location
-from workferry.sources.stored import KeyedTable, StoredTable
 from workferry.streaming.distinct import first_arrivals
-from workferry.streaming.jobs import StreamJob, result_folder, updating
+from workferry.streaming.jobs import StreamJob, result_table, updating
 
 _PROGRESS = ("loaded_rows", "loaded_items", "arrived_items")
 
@@ -26,7 +25,7 @@ def reconcile_tables(
 
     The state is a count and a few sums per table, and the digests are those of the batch job.
     """
-    comparison = StoredTable(spark, result_folder(job_dir))
+    comparison = result_table(spark, job_dir)
     totals = hashed_rows(streams).groupBy("table_name").agg(*fingerprint_of("hash"))
     return updating(
         totals,
@@ -40,48 +39,45 @@ def reconcile_tables(
 
 
 def verify_rows(arrivals: DataFrame, source: DataFrame, job_dir: Location) -> StreamJob:
-    """Keep a verdict per id: missing, unexpected, different, repeated or verified."""
-    verdicts = KeyedTable(arrivals.sparkSession, result_folder(job_dir), ["id"])
+    """Keep a verdict per id: missing, unexpected, different, repeated or verified.
+
+    What is stored is how often each version of an id has arrived, and which is the source's. The
+    source is hashed once, and a batch reads nothing but its own rows.
+    """
     columns = [field.name for field in content_fields(source)]
-    originals = source.select(
-        "id", row_hash(source, columns).alias("content"), F.lit(True).alias("in_source")
+
+    def counted(rows: DataFrame, in_source: bool) -> DataFrame:
+        facts = {"arrivals": F.lit(int(not in_source)).cast("long"), "in_source": F.lit(in_source)}
+        return rows.select("id", row_hash(rows, columns).alias("content")).withColumns(facts)
+
+    totals = F.sum("arrivals").alias("arrivals"), F.bool_or("in_source").alias("in_source")
+    versions = result_table(
+        arrivals.sparkSession, job_dir, lambda rows: rows.groupBy("id", "content").agg(*totals)
     )
 
-    def count(batch: DataFrame) -> None:
-        versions = batch.groupBy("id", row_hash(batch, columns).alias("content")).count()
-        counted = versions.join(originals, ["id", "content"], "left").select(
-            "id",
-            F.col("count").alias("arrivals"),
-            F.when(F.col("in_source"), F.col("count")).otherwise(0).alias("equal_arrivals"),
-            "in_source",
-        )
-        verdicts.accumulate(
-            counted,
-            arrivals=F.sum("arrivals"),
-            equal_arrivals=F.sum("equal_arrivals"),
-            in_source=F.bool_or("in_source"),
-        )
+    def add(batch: DataFrame) -> None:
+        versions.merge(counted(batch, in_source=False))
 
-    def judge(counts: DataFrame) -> DataFrame:
+    def judge(stored: DataFrame) -> DataFrame:
+        equal = F.sum(F.when(F.col("in_source"), F.col("arrivals")).otherwise(0))
         verdict = (
             F.when(F.col("arrivals") == 0, "missing")
-            .when(F.col("in_source").isNull(), "unexpected")
+            .when(~F.col("in_source"), "unexpected")
             .when(F.col("equal_arrivals") < F.col("arrivals"), "different")
             .when(F.col("arrivals") > 1, "repeated")
             .otherwise("verified")
         )
+        counts = stored.groupBy("id").agg(*totals, equal.alias("equal_arrivals"))
         return counts.select("id", "arrivals", "equal_arrivals", verdict.alias("verdict"))
 
-    none = F.lit(0).cast("long")
-    awaited = originals.drop("content").withColumns({"arrivals": none, "equal_arrivals": none})
-    return updating(arrivals, job_dir, verdicts, awaited, count, judge)
+    return updating(arrivals, job_dir, versions, counted(source, in_source=True), add, judge)
 
 
 def track_monthly_progress(
     arrivals: DataFrame, work_item: DataFrame, job_dir: Location
 ) -> StreamJob:
     """Keep, per month of creation, the items expected, loaded and still outstanding."""
-    progress = StoredTable(arrivals.sparkSession, result_folder(job_dir))
+    progress = result_table(arrivals.sparkSession, job_dir)
     expected, loaded = (rows.select("id", _month()) for rows in (work_item, arrivals))
     # An id's first arrival settles the month in which the source has it, whatever month it bears.
     counted = {
