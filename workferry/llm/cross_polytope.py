@@ -1,4 +1,4 @@
-"""Cross-polytope hashing with multiprobe (Andoni, Indyk, Laarhoven, Razenshteyn, Schmidt, 2015)."""
+"""Cross-polytope hashing with multiprobe (Andoni et al., 2015)."""
 
 from __future__ import annotations
 

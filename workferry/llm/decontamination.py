@@ -92,9 +92,8 @@ class WindowSet:
 
         self.words, self.width = words, width
         self.keys, self.positions = keys[firsts], positions[firsts]
-        self.items, self.item_offsets = np.repeat(items, counts)[order], np.append(
-            firsts, len(keys)
-        )
+        self.items = np.repeat(items, counts)[order]
+        self.item_offsets = np.append(firsts, len(keys))
         self.shift = 64 - (len(firsts) * _SLOTS_PER_WINDOW).bit_length()
         self.is_taken = np.zeros(1 << (64 - self.shift), bool)
         self.is_taken[self.keys >> self.shift] = True
@@ -213,9 +212,8 @@ def _same_words(
     """Which of the pairs of positions are followed by the same ``width`` words."""
     pairs = np.arange(len(at_left))
     for ahead in range(width):
-        pairs = pairs[
-            left.lengths[at_left[pairs] + ahead] == right.lengths[at_right[pairs] + ahead]
-        ]
+        sizes = left.lengths[at_left[pairs] + ahead]
+        pairs = pairs[sizes == right.lengths[at_right[pairs] + ahead]]
         ours, theirs = at_left[pairs] + ahead, at_right[pairs] + ahead
         sizes = left.lengths[ours]
         differs = (

@@ -123,9 +123,8 @@ def search_neighbours(
         starved = stage(pending.join(served, "vec_id", "left_anti"), queries=F.count("*"))
         if not starved.metrics["queries"]:
             return Search(union_all([*answers, found]), probes, reached)
-        answers.append(
-            found.join(starved.rows.select("vec_id").toDF("query_id"), "query_id", "anti")
-        )
+        unserved = starved.rows.select(F.col("vec_id").alias("query_id"))
+        answers.append(found.join(unserved, "query_id", "left_anti"))
         pending, reach = starved.rows, min(index.tables.size, reach * _PROBE_GROWTH)
 
 
@@ -168,20 +167,16 @@ class _Ranking:
         """Score the waiting pairs exactly, keep the best, and raise each query's floor."""
         new = np.concatenate([self.pairs[:, :0], *self.waiting], axis=1)
         new = new[:, self.query_ids[new[0]] != self.member_ids[new[1]]]
-        exact = [
-            np.cumsum(self.queries[left] * self.members[right], axis=1)[:, -1].copy()
-            for left, right in np.array_split(
-                new, 1 + new[0].size * self.queries.shape[1] // _MATRIX, 1
-            )
-        ]
+        parts = np.array_split(new, 1 + new[0].size * self.queries.shape[1] // _MATRIX, axis=1)
+        products = (self.queries[left] * self.members[right] for left, right in parts)
+        exact = [np.cumsum(terms, axis=1)[:, -1].copy() for terms in products]
         pairs, scores = np.hstack([self.pairs, new]), np.concatenate([self.scores, *exact])
         order = np.lexsort((self.member_ids[pairs[1]], -scores, pairs[0]))
         owners = pairs[0][order]
         ranks = np.arange(len(order)) - np.searchsorted(owners, owners) + 1
         self.floors[owners[ranks == self.count]] = scores[order[ranks == self.count]]
-        self.pairs, self.scores = pairs[:, order[ranks <= self.count]], scores[
-            order[ranks <= self.count]
-        ]
+        best = order[ranks <= self.count]
+        self.pairs, self.scores = pairs[:, best], scores[best]
         self.waiting, self.room = [], self.count * len(self.queries)
 
 
@@ -222,7 +217,7 @@ def _best(matches: DataFrame, count: int) -> DataFrame:
 def _calibrate(
     index: VectorIndex, sample: pa.Table, count: int, recall: float
 ) -> tuple[int, float]:
-    """The fewest probes that find ``recall`` of the sample's true neighbours, and what they find."""
+    """The fewest probes that find ``recall`` of the sample's true neighbours, and their recall."""
     sample = sample.sort_by("vec_id")
     shared, dimensions = share(sample), index.dimensions
 
@@ -248,9 +243,8 @@ def _calibrate(
         for part in slices(np.full(len(units), reach * index.tables.count), _MATRIX):
             for query, probed in enumerate(index.tables.probes(units[part], reach), part.start):
                 meets = (homes[owners == query][:, :, None] == probed).any(axis=1)
-                needed[owners == query] = np.where(
-                    meets.any(axis=1), meets.argmax(axis=1) + 1, np.inf
-                )
+                first_meeting = meets.argmax(axis=1) + 1
+                needed[owners == query] = np.where(meets.any(axis=1), first_meeting, np.inf)
     probes = int(np.quantile(needed, min(recall, 1.0), method="inverted_cdf"))
     return probes, float(np.mean(needed <= probes))
 
@@ -286,19 +280,14 @@ def _probe(
 
     def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
         """Each row in one part of its own side, once for every part of the other side."""
-        parts = {
-            own: F.pmod(F.xxhash64("vec_id"), f"{own}s"),
-            other: F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)),
-        }
-        placed = rows.join(grids, "cell").select(
-            *rows.columns, *(v.alias(k) for k, v in parts.items())
-        )
+        own_part = F.pmod(F.xxhash64("vec_id"), f"{own}s").alias(own)
+        other_part = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other)
+        placed = rows.join(grids, "cell").select(*rows.columns, own_part, other_part)
         return placed.groupBy("cell", "member_part", "visitor_part")
 
-    sides = dealt(visitors, "visitor_part", "member_part"), dealt(
-        members, "member_part", "visitor_part"
-    )
-    return sides[0].cogroup(sides[1]).applyInArrow(_cell_search(dimensions, count), _MATCHES)
+    asking = dealt(visitors, "visitor_part", "member_part")
+    living = dealt(members, "member_part", "visitor_part")
+    return asking.cogroup(living).applyInArrow(_cell_search(dimensions, count), _MATCHES)
 
 
 def _cell_search(dimensions: int, count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:

@@ -76,8 +76,7 @@ class QualityVoters:
         """The share, 0 to 1, of label 1 among the nearest labelled documents of a whole text.
 
         A neighbour weighs its cosine to the power of ``sharpness``, and all that tie with the last
-        neighbour vote too. A text that resembles nothing labelled, as null and blank ones do, has
-        0.
+        neighbour vote too. Null, blank and other texts that resemble nothing labelled have 0.
         """
         model = share(self)
         vote = text_function(

@@ -2,8 +2,7 @@
 
 Encoding each section apart would count tokens that a model never sees, because tokens merge across
 boundaries. So a whole text is encoded once, and the character spans of its tokens are joined to the
-spans of its sections. Both lie in the same row, so the join is a binary search and needs no
-shuffle.
+spans of its sections. Both lie in one row, so the join is a binary search and needs no shuffle.
 """
 
 from __future__ import annotations
@@ -99,11 +98,10 @@ def count_section_tokens(
 ) -> DataFrame:
     """A row per section: ``doc_id, doc_tokens, section_no, section, start, end, tokens, crossing``.
 
-    ``sections`` names a column of :data:`SECTIONS`, with characters ``start`` to before ``end``
-    from
-    0. Without it, each line with its line feed is a section. ``tokens`` are those allocated to the
-    section, and ``crossing`` those that lie partly in it. Sections that tile a text add up to its
-    ``doc_tokens`` under every allocation; they may also overlap or leave gaps.
+    ``sections`` names a column of :data:`SECTIONS`, with characters ``start`` to before ``end``,
+    counted from 0. Without it, each line with its line feed is a section. ``tokens`` are those
+    allocated to the section, and ``crossing`` those that lie partly in it. Sections that tile a
+    text add up to its ``doc_tokens`` under every allocation; they may also overlap or leave gaps.
 
     A null text is empty. Bounds are clipped to the text, a null bound is its start or end, and a
     section that ends before it starts is empty. A document without sections has one row whose
@@ -117,9 +115,9 @@ def count_section_tokens(
             whole, _lines(whole) if given is None else given, shared.value, allocation
         )
 
-    arguments = [
-        F.make_valid_utf8("text"), *([column(sections).cast(SECTIONS)] if sections else [])
-    ]
+    arguments = [F.make_valid_utf8("text")]
+    if sections:
+        arguments.append(column(sections).cast(SECTIONS))
     counted = documents.select("doc_id", text_function(count, _COUNTS)(*arguments).alias("counts"))
     each = F.posexplode_outer("counts.sections").alias("section_no", "found")
     return counted.select("doc_id", "counts.doc_tokens", each).select("*", "found.*").drop("found")
@@ -155,9 +153,8 @@ def _attribute(
     sizes = np.array([len(text) for text in texts])
     bases, counts = offsets_of(sizes), sections.value_lengths().fill_null(0).to_numpy()
     # A token beyond the last text gives every boundary a next one.
-    token_starts, token_ends = np.append(token_starts, bases[-1]), np.append(
-        token_ends, bases[-1] + 1
-    )
+    token_starts = np.append(token_starts, bases[-1])
+    token_ends = np.append(token_ends, bases[-1] + 1)
 
     owners = owners_of(counts)
     names, starts, ends = sections.flatten().flatten()
