@@ -35,7 +35,7 @@ from workferry.llm.arrays import locate, offsets_of, run_starts, scramble
 from workferry.llm.elias_fano import EliasFano, join_sections, split_sections
 from workferry.llm.exchange import PACKS, Exchange, received
 from workferry.llm.ngram_trie import Level, sort_order, walk
-from workferry.llm.tasks import Batches, share, text_pieces
+from workferry.llm.tasks import Batches, large_pieces, share, text_pieces
 from workferry.llm.words import Words
 from workferry.sources.named_files import file_system
 from workferry.sources.paths import Location, SharedPath
@@ -46,9 +46,6 @@ _END = 0
 _SIGN_BIT = -(1 << 63)
 # Base scores are summed as whole multiples of this, so that the order of summing does not matter.
 _BASE_UNIT = 2.0**-32
-# Large pieces make large packs and leave more to add up before the shuffle.
-_PIECE_BYTES = 4 << 20
-_PIECE_ROWS = 1 << 16
 _DOCUMENTS_PER_KEY = 4096
 
 
@@ -292,11 +289,6 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(tokens), np.concatenate(counts)
 
 
-def _pieces(batches: Batches) -> Batches:
-    for batch in batches:
-        yield from (batch[piece] for piece in text_pieces(batch["text"], _PIECE_BYTES, _PIECE_ROWS))
-
-
 def _store_head(texts: DataFrame, path: SharedPath, head_words: int) -> dict[str, int]:
     """Count every word, store the commonest, and give the totals of the corpus."""
 
@@ -345,7 +337,7 @@ def _merged(records: np.ndarray) -> np.ndarray:
 def _count_ngrams(shared: Broadcast, batches: Batches) -> Batches:
     """Records of a count and its n-gram."""
     model = shared.value
-    for piece in _pieces(batches):
+    for piece in large_pieces(batches):
         ngrams, _ = model.ngrams(piece["text"])
         records = _merged(np.vstack([np.ones_like(ngrams[0]), ngrams]))
         yield model.exchange.pack(model.shard_of(records[1:]), records)
@@ -378,7 +370,7 @@ def _build_shards(shared: Broadcast, batches: Batches) -> Batches:
 def _ask(shared: Broadcast, batches: Batches) -> Batches:
     """A record per token: the document's id, whether it lacks one, and the n-gram."""
     model = shared.value
-    for piece in _pieces(batches):
+    for piece in large_pieces(batches):
         ngrams, counts = model.ngrams(piece["text"])
         owners = np.array([piece["doc_id"].fill_null(0), piece["doc_id"].is_null()], np.int64)
         records = np.vstack([np.repeat(owners, counts, axis=1), ngrams])

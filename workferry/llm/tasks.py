@@ -17,6 +17,9 @@ Batches = Iterator[pa.RecordBatch]
 # Text is worked on in pieces of this size, whose temporary arrays stay in the processor's cache.
 PIECE_BYTES = 1 << 19
 PIECE_ROWS = 2048
+# Ahead of a shuffle, large pieces leave more to add up and make large packs.
+_LARGE_BYTES = 4 << 20
+_LARGE_ROWS = 1 << 16
 
 
 class _Parcel:
@@ -42,6 +45,12 @@ def text_pieces(
     return slices(np.maximum(sizes, max(1, max_bytes // max_rows)), max_bytes)
 
 
+def large_pieces(batches: Batches) -> Batches:
+    """Cut batches to a few megabytes of their ``text``."""
+    for batch in batches:
+        yield from (batch[piece] for piece in text_pieces(batch["text"], _LARGE_BYTES, _LARGE_ROWS))
+
+
 def text_function(
     compute: Callable[..., pa.Array],
     result_type: str,
