@@ -6,7 +6,7 @@ queries have 0 there. The largest inner product is then the smallest angle.
 Neighbouring buckets of a table form a *cell*. Vectors are shuffled to their cell in every table,
 and queries to the cells that they probe. There the members of the probed buckets are ranked
 exactly. A cell with too many vectors or queries is split on both sides, so a hot bucket loses
-nothing.
+nothing, and a vector's copies are compared only as far as they can rank.
 
 The number of probes is not guessed: a sample of the queries is answered by brute force, and the
 search probes as far as it takes to reach the wanted recall on them.
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -109,6 +109,7 @@ def search_neighbours(
     The probes are chosen to reach ``recall`` on at most ``sample_queries`` of the queries. A task
     holds about ``cell_numbers`` numbers of either side; that has no effect on results.
     """
+    index = replace(index, entries=materialize(_contenders(index.entries, count)))
     pending = materialize(_fitted(_usable(queries), index.dimensions))
     sample = pending.orderBy(F.xxhash64("vec_id")).limit(sample_queries).toArrow()
     probes, reached = _calibrate(index, sample, count, recall)
@@ -189,6 +190,13 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return sound.groupBy("vec_id").agg(F.min("embedding").alias("vector"))
 
 
+def _contenders(entries: DataFrame, count: int) -> DataFrame:
+    """Equal vectors tie, so only their first ``count`` ids beside a query's own can be found."""
+    # Spark applies this limit before the shuffle too, so a much-copied vector is no hot key.
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+    return entries.withColumn("copy", copy).where(F.col("copy") <= count + 1).drop("copy")
+
+
 def _fitted(rows: DataFrame, dimensions: int) -> DataFrame:
     """Vectors cut or filled up with zeros to the index's length, which changes no inner product."""
     zero = F.lit(0).cast(rows.schema["vector"].dataType.elementType)
