@@ -1,8 +1,8 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-1. Documents with the same set of shingles become one *node*, so copies cost nothing further.
-2. A node that has too many shingles all to itself can have no link. Counting a part of the hash
-   space proves that for most nodes, and only the other ones, the *suspects*, are indexed.
+1. A document that has too many shingles all to itself can have no link. Counting a part of the hash
+   space proves that for most documents, and only the other ones, the *suspects*, are indexed.
+2. Suspects with the same set of shingles become one *node*, so copies cost nothing further.
 3. Linked sets share one of their rarest shingles. Each such shingle sends all its sets to one
    *block*, chosen so that a set travels to very few blocks, not once per shingle.
 4. A block is cut into slices, and each pair of slices is a *tile* of bounded size. There an
@@ -27,17 +27,19 @@ from pyspark.sql import functions as F
 
 from workferry.llm.arrays import as_lists, as_struct, locate, owners_of, run_starts
 from workferry.llm.divide_skip import InvertedIndex
+from workferry.llm.shared_shingles import with_shared_shingles
 from workferry.llm.tasks import Batches, key_runs, text_function
 from workferry.llm.words import Words
 from workferry.operators.components import connected_components
 from workferry.operators.graphs import Graph
-from workferry.sources.scratch import materialize, stage
+from workferry.sources.scratch import Staged, materialize, stage
 
-# Step 2 counts this many times the share of a set that a partner may lack.
+# Step 1 counts this many times the share of a set that a partner may lack.
 _PROOF_MARGIN = 1.5
 # The least that a set counts for in a slice, which bounds the pairs of a tile as well.
 _LEAST_LOAD = 1024
 _TILE = "block", "low", "high"
+_EXAMINED = "size bigint, fingerprint binary, shingles array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -97,42 +99,37 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """
     classes = _classes(documents, similarity, count_links=False)
     keepers = materialize(classes.where("row = keeper").select("row").distinct())
-    return _rows_of(documents, keepers).select("document.*")
+    # With the stored type of the key, one shuffle serves both the window and the join.
+    row = _row().cast(keepers.schema["row"].dataType).alias("row")
+    whole = documents.select(row, F.struct("*").alias("document"))
+    # Spark applies this limit before the shuffle too, so a repeated row is no hot key.
+    repeat = F.row_number().over(Window.partitionBy("row").orderBy("row"))
+    distinct = whole.withColumn("repeat", repeat).where("repeat = 1")
+    return distinct.join(keepers, "row").select("document.*")
 
 
 def _classes(documents: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
-    texts = documents.select("doc_id", "text")
-    rows, nodes, suspects = _screen(texts, similarity)
-
-    def shingle_lists(batch: pa.Array) -> pa.Array:
-        found = similarity.sets(batch)
-        return as_lists(np.concatenate(found), [len(members) for members in found])
-
-    shingles = text_function(shingle_lists, "array<bigint>")("document.text").alias("shingles")
-    sets = stage(_rows_of(texts, suspects).select("node", "size", "copies", shingles))
+    rows, sets = _screen(documents.select("doc_id", "text"), similarity)
     members = stage(_block_members(sets.rows, similarity))
     search = partial(_search_blocks, sets=sets.rows, similarity=similarity)
     if count_links:
         links = search(members.rows.withColumn("is_passive", F.lit(False)))
     else:
         links = _connecting_links(members.rows, search, similarity)
-    sets.discard()
     members.discard()
 
-    linked = materialize(_components(links).join(nodes.select("node", "row"), "node"))
-    keepers = materialize(linked.groupBy("component").agg(F.min("row").alias("keeper")))
-    verdicts = nodes.join(linked.drop("row").join(keepers, "component"), "node", "left").select(
-        "fingerprint",
-        F.coalesce("keeper", "row").alias("keeper"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+    nodes = sets.rows.select("node", "fingerprint", "row", "copies")
+    classed = materialize(nodes.join(_components(links, nodes), "node"))
+    sets.discard()
+    keepers = materialize(classed.groupBy("component").agg(F.min("row").alias("keeper")))
+    verdicts = classed.join(keepers, "component").select(
+        "fingerprint", "keeper", F.expr("links + copies - 1").alias("n_links")
     )
-    keeper = F.coalesce("keeper", "row")
-    return rows.join(materialize(verdicts), "fingerprint", "left").select(
-        "row",
-        F.col("size").alias("n_shingles"),
-        keeper.alias("keeper"),
-        keeper["doc_id"].alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    alone = rows.where("fingerprint IS NULL").withColumns(
+        {"keeper": F.col("row"), "n_links": F.lit(0)}
+    )
+    return rows.join(verdicts, "fingerprint").unionByName(alone).withColumns(
+        {"n_shingles": F.col("size"), "component_id": F.col("keeper.doc_id")}
     )
 
 
@@ -142,53 +139,43 @@ def _row() -> Column:
     return F.struct(lacks_id, "doc_id", F.xxhash64("text").alias("text_hash")).alias("row")
 
 
-def _rows_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Each of the distinct ``wanted`` rows with one whole ``document`` as a struct."""
-    whole = documents.select(_row(), F.struct("*").alias("document"))
-    # Spark applies this limit before the shuffle too, so a repeated row is no hot key.
-    repeat = F.row_number().over(Window.partitionBy("row").orderBy("row"))
-    return whole.withColumn("repeat", repeat).where("repeat = 1").join(wanted, "row")
-
-
-def _screen(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Steps 1 and 2: the fingerprint of each row, the nodes, and the suspects among them."""
+def _screen(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, Staged]:
+    """Steps 1 and 2: every ``row`` with its ``size`` and a suspect's ``fingerprint``; the nodes."""
     share = min(1.0, _PROOF_MARGIN * max(1, 100 - similarity.min_percent) / 100)
     last_counted = int(share * 2**64) - 2**63 - 1
 
-    def sketch(batch: pa.Array) -> pa.Array:
+    def counted(members: np.ndarray) -> np.ndarray:
+        return members[: members.searchsorted(last_counted, "right")]
+
+    def examine(batch: pa.Array, shared: pa.Array) -> pa.Array:
         sets = similarity.sets(batch)
-        parts = [members[: members.searchsorted(last_counted, "right")] for members in sets]
+        sizes = np.array([len(members) for members in sets])
+        private = [len(counted(members)) for members in sets] - shared.to_numpy()
+        is_suspect = (sizes > 0) & (100 * (sizes - private) >= similarity.min_percent * sizes)
+        kept = [members[:size] for members, size in zip(sets, sizes * is_suspect)]
+        fingerprints = [xxhash.xxh3_128_digest(members) for members in kept]
         return as_struct(
-            size=np.array([len(members) for members in sets]),
-            fingerprint=pa.array([xxhash.xxh3_128_digest(members) for members in sets]),
-            part=as_lists(np.concatenate(parts), [len(part) for part in parts]),
+            size=sizes,
+            fingerprint=pa.array(fingerprints, pa.binary(), mask=~is_suspect),
+            shingles=as_lists(np.concatenate(kept), sizes * is_suspect),
         )
 
-    sketched = text_function(sketch, "size bigint, fingerprint binary, part array<bigint>")("text")
-    sketches = stage(texts.select(_row(), sketched.alias("sketch")).select("row", "sketch.*"))
-    rows = materialize(sketches.rows.drop("part"))
-    nodes = materialize(
-        rows.where("size > 0")
+    bounded = with_shared_shingles(texts, lambda batch: [*map(counted, similarity.sets(batch))])
+    found = text_function(examine, _EXAMINED)("text", "shared").alias("found")
+    examined = stage(bounded.select(_row(), found).select("row", "found.*"))
+    rows = materialize(examined.rows.drop("shingles"))
+    nodes = stage(
+        examined.rows.where("fingerprint IS NOT NULL")
         .groupBy("fingerprint", "size")
-        .agg(F.min("row").alias("row"), F.count("*").alias("copies"))
+        .agg(
+            F.min("row").alias("row"),
+            F.count("*").alias("copies"),
+            F.any_value("shingles").alias("shingles"),
+        )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    private = (
-        sketches.rows.join(nodes.select("row", "node"), "row")
-        .select("node", F.explode("part").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.max("node").alias("last_node"))
-        .where("node = last_node")
-        .groupBy("node")
-        .count()
-    )
-    shareable = F.col("size") - F.coalesce("count", F.lit(0))
-    suspects = nodes.join(private, "node", "left").where(
-        shareable >= similarity.least_overlap("size")
-    )
-    suspects = materialize(suspects.select("row", "node", "size", "copies"))
-    sketches.discard()
-    return rows, nodes, suspects
+    examined.discard()
+    return rows, nodes
 
 
 def _block_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -245,11 +232,10 @@ def _connecting_links(members: DataFrame, search: partial, similarity: Similarit
     )
     if (sizes.metrics["most"] or 0) <= 1:
         return links
-    crowded = materialize(sized.where("slices > 1").join(_components(links), "node", "left"))
-    shares = crowded.dropna(subset="component").groupBy("block", "component").count()
+    crowded = materialize(sized.where("slices > 1").join(_components(links, members), "node"))
+    shares = crowded.groupBy("block", "component").count()
     largest = materialize(shares.groupBy("block").agg(F.max_by("component", "count").alias("main")))
-    is_joined = F.coalesce(F.col("component") == F.col("main"), F.lit(False))
-    rest = crowded.join(largest, "block", "left").withColumn("is_passive", is_joined)
+    rest = crowded.join(largest, "block").withColumn("is_passive", F.expr("component = main"))
     return links.unionByName(search(rest))
 
 
@@ -285,11 +271,12 @@ def _search_blocks(members: DataFrame, sets: DataFrame, similarity: Similarity)
     return materialize(spread.mapInArrow(partial(_search_tiles, similarity), result))
 
 
-def _components(links: DataFrame) -> DataFrame:
-    """Step 5: each linked ``node`` with its ``component`` and the sum of its ``links``."""
-    nodes = links.groupBy("node").agg(F.sum("links").alias("links"))
+def _components(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Step 5: each distinct ``node`` with its ``component`` and the sum of its ``links``."""
+    counts = nodes.select("node", F.lit(0).alias("links")).unionByName(links.drop("root"))
+    totals = counts.groupBy("node").agg(F.sum("links").alias("links"))
     edges = links.where("node != root").selectExpr("node AS src", "root AS dst")
-    return connected_components(Graph(nodes, edges))
+    return connected_components(Graph(totals, edges))
 
 
 def _search_tiles(similarity: Similarity, batches: Batches) -> Batches:
