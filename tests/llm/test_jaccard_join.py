@@ -1,9 +1,12 @@
 import random
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, words_of
 from tests.support import bag
+from workferry.llm import shared_shingles
 from workferry.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_classes
 
 
@@ -52,6 +55,17 @@ def test_components_are_whole_without_comparing_what_is_connected(spark):
     assert bag(found) == bag(row[:3] for row in brute_force(rows, 3, 90))
 
 
+def test_shared_shingles_are_counted_across_tasks_and_ranges(spark, monkeypatch, many_tasks):
+    monkeypatch.setattr(shared_shingles, "_RANGE_BYTES", 50_000)
+    rows = [(number + 1, text) for number, (_, text) in enumerate(corpus())]
+    sets = Similarity().sets(pa.array([text for _, text in rows]))
+    holders = Counter(shingle for members in sets for shingle in members.tolist())
+    expected = [sum(holders[shingle] > 1 for shingle in members.tolist()) for members in sets]
+    texts = documents(spark, rows).select("doc_id", "text")
+    found = shared_shingles.with_shared_shingles(texts, Similarity().sets)
+    assert bag(found.select("doc_id", "shared")) == bag(enumerate(expected, 1))
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose(random.Random(2), 200)
     kept = [(1, text), (4, None), (5, None), (6, "other words"), (None, "no id")]

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workferry.llm.arrays import run_starts
+from workferry.llm.arrays import run_starts, scramble
 from workferry.llm.exchange import PACKS, Exchange, received
 from workferry.llm.tasks import Batches, large_pieces, text_pieces
 from workferry.sources.scratch import materialize
@@ -23,6 +23,7 @@ Sets = Callable[[pa.Array], list[np.ndarray]]
 
 # The text per range of hashes, which bounds the distinct shingles that a task holds.
 _RANGE_BYTES = 16 << 20
+_OWNERS_PER_KEY = 1 << 15
 # A record is an owner, a shingle and a weight. This one makes every shingle 0 count as shared.
 _ALWAYS_SHARED = np.zeros((3, 1), np.int64)
 
@@ -30,15 +31,18 @@ _ALWAYS_SHARED = np.zeros((3, 1), np.int64)
 def with_shared_shingles(texts: DataFrame, sets: Sets) -> DataFrame:
     """Add to each ``doc_id, text`` at least as many ``shared`` as its set has with other rows."""
     owned = texts.withColumn("owner", F.coalesce(F.col("doc_id").cast("long"), F.lit(0)))
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    exchange = Exchange(text_bytes // _RANGE_BYTES + 1)
-    packs = owned.select("owner", "text").mapInArrow(partial(_send, sets, exchange), PACKS)
-    found = exchange.deal(packs).mapInArrow(_compare, "owner bigint, shared bigint")
-    totals = materialize(found.groupBy("owner").agg(F.sum("shared").alias("shared")))
-    return owned.join(totals, "owner", "left").drop("owner").fillna({"shared": 0})
-
-
-def _send(sets: Sets, exchange: Exchange, batches: Batches) -> Batches:
+    rows, text_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    ranges = Exchange((text_bytes or 0) // _RANGE_BYTES + 1)
+    returns = Exchange(rows // _OWNERS_PER_KEY + 1)
+    sent = owned.select("owner", "text").mapInArrow(partial(_send, sets, ranges), PACKS)
+    found = ranges.deal(sent).mapInArrow(partial(_compare, returns), PACKS)
+    totals = materialize(returns.deal(found).mapInArrow(_add_up, "owner bigint, shared bigint"))
+    # The totals grow with the corpus, so they are not broadcast; hashing them spares sorting texts.
+    bounded = owned.join(totals.hint("shuffle_hash"), "owner", "left")
+    return bounded.drop("owner").fillna({"shared": 0})
+
+
+def _send(sets: Sets, ranges: Exchange, batches: Batches) -> Batches:
     """One record per distinct shingle of a piece, and one per owner for what it shares there."""
     for piece in large_pieces(batches):
         texts = piece["text"]
@@ -46,17 +50,26 @@ def _send(sets: Sets, exchange: Exchange, batches: Batches) -> Batches:
         owners = np.repeat(piece["owner"].to_numpy(), [len(own) for own in members])
         if len(owners):
             sums, rest = _settle(np.stack([owners, np.concatenate(members), np.ones_like(owners)]))
-            keys = np.concatenate([rest[1] >> 32, sums[0]]) % exchange.keys
+            keys = np.concatenate([rest[1] >> 32, sums[0]]) % ranges.keys
             rest[1] &= 0xFFFFFFFF
-            yield exchange.pack(keys, np.hstack([rest, sums]))
+            yield ranges.pack(keys, np.hstack([rest, sums]))
 
 
-def _compare(batches: Batches) -> Batches:
+def _compare(returns: Exchange, batches: Batches) -> Batches:
     for _, portions in groupby(received(batches), itemgetter(0)):
         rest = _ALWAYS_SHARED
         for _, portion in portions:
-            (owners, _, shared), rest = _settle(np.hstack([rest, portion]))
-            yield pa.record_batch({"owner": owners, "shared": shared})
+            sums, rest = _settle(np.hstack([rest, portion]))
+            if sums.size:
+                yield returns.pack((scramble(sums[0]) % returns.keys).view(np.int64), sums)
+
+
+def _add_up(batches: Batches) -> Batches:
+    for _, portions in groupby(received(batches), itemgetter(0)):
+        sums = _ALWAYS_SHARED[:, :0]
+        for _, portion in portions:
+            sums = _per_owner(np.hstack([sums, portion]))
+        yield pa.record_batch({"owner": sums[0], "shared": sums[2]})
 
 
 def _settle(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +83,12 @@ def _settle(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     is_shared, is_first = np.zeros((2, len(order)), bool)
     is_shared[order], is_first[order[firsts]] = np.repeat(holders > 1, holders), True
 
-    owners, places = np.unique(records[0][is_shared], return_inverse=True)
-    weights = np.bincount(places, records[2][is_shared]).astype(np.int64)
+    sums = _per_owner(records.compress(is_shared, axis=1))
     records[2][is_shared] = 0
-    return np.stack([owners, np.zeros_like(owners), weights]), records.compress(is_first, axis=1)
+    return sums, records.compress(is_first, axis=1)
+
+
+def _per_owner(records: np.ndarray) -> np.ndarray:
+    owners, places = np.unique(records[0], return_inverse=True)
+    weights = np.bincount(places, records[2]).astype(np.int64)
+    return np.stack([owners, np.zeros_like(owners), weights])
