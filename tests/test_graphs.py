@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 
 from tests.support import by_key, frame
-from workferry.operators import paths
+from workferry.operators import local_paths, paths
 from workferry.operators.components import connected_components, cycle_edges
 from workferry.operators.graphs import build_graph
 from workferry.sources.scratch import stage
@@ -41,9 +41,15 @@ def random_edges(seed, size=60):
 
 
 @pytest.fixture(params=["one block", "many blocks"])
-def blocks(request):
-    if request.param == "many blocks":
-        request.getfixturevalue("many_tasks")
+def blocks(request, monkeypatch):
+    """Call it with a graph's edges to have them solved in one block or in about eight."""
+
+    def cut(edges):
+        if request.param == "many blocks":
+            request.getfixturevalue("many_tasks")
+            monkeypatch.setattr(local_paths, "_PARTITION_TERMS", len(edges) // 5)
+
+    return cut
 
 
 @pytest.fixture
@@ -63,6 +69,7 @@ def passes(monkeypatch):
 @pytest.mark.parametrize("seed", [1, 2])
 def test_longest_paths_match_plain_relaxation(spark, seed, blocks):
     edges = random_edges(seed)
+    blocks(edges)
     links = [edge[:2] for edge in edges]
     expected = {node: 0 for link in links for node in link}
     for _ in expected:
@@ -77,6 +84,7 @@ def test_longest_paths_match_plain_relaxation(spark, seed, blocks):
 @pytest.mark.parametrize("seed", [1, 2])
 def test_shortest_paths_match_plain_relaxation(spark, seed, blocks):
     edges, starts = random_edges(seed), {0: 5, 7: 0, 20: -3, 21: 90, 45: 1, 999: 4}
+    blocks(edges)
     expected = dict(starts)
     for _ in edges:
         for src, dst, weight in edges:
@@ -95,6 +103,7 @@ def test_a_long_chain_of_diamonds_needs_few_passes(spark, passes):
 
 def test_a_deep_cross_linked_graph_needs_few_passes_and_frees_them(spark, passes, blocks):
     edges = [(n - back, n, 1) for n in range(2000) for back in (1, 2) if n >= back]
+    blocks(edges)
     assert by_key(paths.longest_paths(weighted(spark, edges))) == {n: n for n in range(2000)}
     assert len(passes) <= 20
     assert [table.path.exists() for table in passes] == [False] * (len(passes) - 1) + [True]

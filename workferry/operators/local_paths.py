@@ -20,19 +20,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TERM = ("node", "source", "weight", "distance")
 
-_BLOCK_TERMS = 1 << 20
+# A partition is meant to be one block, and is cut further only if it turns out twice as large.
+_PARTITION_TERMS = 1 << 19
 _LONG = np.iinfo(np.int64)
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def settle_blocks(terms: DataFrame, longest: bool) -> DataFrame:
-    """The same terms, with all that follows from the terms near them filled in."""
+def settle_blocks(terms: DataFrame, longest: bool, count: int | None = None) -> DataFrame:
+    """The same terms, with all that follows from the terms near them filled in.
+
+    Given their ``count``, blocks keep their size as the graph shrinks, and so does their reach.
+    """
     # A block's first and last node may have terms in other blocks. These two stand in for them at
     # the ends of the graph.
     ends = literal_rows(terms.sparkSession, [(_LONG.min,), (_LONG.max,)], "node long")
     padded = terms.select(*TERM).unionByName(ends, allowMissingColumns=True)
-    ordered = padded.repartitionByRange("node", "source").sortWithinPartitions("node")
+    partitions = [] if count is None else [count // _PARTITION_TERMS + 1]
+    ordered = padded.repartitionByRange(*partitions, "node", "source").sortWithinPartitions("node")
     settled = ordered.mapInArrow(partial(_settle, longest), padded.schema)
     return settled.where(~settled["node"].isin(_LONG.min, _LONG.max))
 
@@ -41,7 +46,7 @@ def _settle(longest: bool, batches: Batches) -> Batches:
     held = []
     for batch in batches:
         held.append(batch)
-        if sum(map(len, held)) >= _BLOCK_TERMS:
+        if sum(map(len, held)) >= 2 * _PARTITION_TERMS:
             yield _Block(pa.concat_batches(held), longest).settled()
             held = []
     if held:

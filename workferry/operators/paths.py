@@ -43,9 +43,10 @@ def _terms(edges: DataFrame) -> DataFrame:
 def _solve(terms: DataFrame, longest: bool) -> DataFrame:
     """Per node its ``distance``, and whether it still waits for none, one or several sources."""
     sum_up, move_on = _summing_up(longest), _moving_on(longest)
-    finished, last = [], None
+    finished, last, count = [], None, None
+    is_open = F.expr("retired IS NOT TRUE")
     while not last or last.metrics["progress"]:
-        settled = stage(settle_blocks(terms, longest))
+        settled = stage(settle_blocks(terms, longest, count))
         if last:
             finished.append(str(stage(last.rows.where("retired")).path))
             last.discard()
@@ -55,9 +56,9 @@ def _solve(terms: DataFrame, longest: bool) -> DataFrame:
             "node", "weight", "distance", "sources", "sources = 'none' AND NOT awaited AS retired"
         )
         rows = move_on(settled.rows, nodes).unionByName(summaries, allowMissingColumns=True)
-        last = stage(rows, progress=F.count_if("progress"))
+        last = stage(rows, progress=F.count_if("progress"), terms=F.count_if(is_open))
         settled.discard()
-        terms = last.rows.where("retired IS NOT TRUE")
+        terms, count = last.rows.where(is_open), last.metrics["terms"]
     history = terms.sparkSession.read.schema(last.rows.schema).parquet(*finished, str(last.path))
     return history.where("retired IS NOT NULL")
 
