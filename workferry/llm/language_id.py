@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from workferry.llm.arrays import as_lists, as_matrix, as_struct, matrix_rows, offsets_of
 from workferry.llm.samples import lottery, with_texts
 from workferry.llm.tasks import share, text_function
-from workferry.sources.scratch import stage
+from workferry.sources.scratch import materialize, stage
 
 UNDETERMINED = "und"
 
@@ -30,6 +30,8 @@ _MATRIX_ROWS = 32
 # The regressions add up to about 1 for a text like those learned from. A total below this is
 # evidence of no known language, and lowers the score.
 _FAMILIAR = 0.25
+# These keep chance from leaving a very small sample short.
+_SPARE_ROWS = 64
 
 
 @dataclass(frozen=True)
@@ -127,10 +129,8 @@ def fit_language_identifier(
     ``max_rows`` in all, in which repeated rows count once. Languages take turns to fill the sample
     and to give ``landmarks``, so a rare one is not crowded out.
     """
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(lottery()))
     order = "turn", "lang"
-    labelled = documents.select("doc_id", "lang").dropna().withColumn("turn", turn)
-    chosen = labelled.where(F.col("turn") <= rows_per_language).orderBy(*order).limit(max_rows)
+    chosen = _turns(documents, rows_per_language).orderBy(*order).limit(max_rows)
     sample = stage(with_texts(chosen, documents).withColumn("text", F.make_valid_utf8("text")))
 
     basis = _landmarks(sample.rows.orderBy(*order).limit(landmarks), spectrum)
@@ -166,6 +166,20 @@ def keep_identified(documents: DataFrame, model: LanguageIdentifier, min_score:
     return judged.where(is_known).select("document.*")
 
 
+def _turns(documents: DataFrame, rows_per_language: int) -> DataFrame:
+    """The first ``doc_id, lang`` of each language in the lottery, numbered by ``turn``.
+
+    A language's count tells how far into the lottery those can lie, so only about twice as many
+    rows as are wanted meet in one task, however common the language is.
+    """
+    labelled = documents.select("doc_id", "lang").dropna().distinct()
+    counts = materialize(labelled.groupBy("lang").count())
+    place = (lottery() / 2.0**64 + 0.5) * F.col("count")
+    likely = labelled.join(counts, "lang").where(place <= 2 * rows_per_language + _SPARE_ROWS)
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(lottery())).alias("turn")
+    return likely.select("doc_id", "lang", turn).where(F.col("turn") <= rows_per_language)
+
+
 def _landmarks(chosen: DataFrame, spectrum: Spectrum) -> Landmarks:
     def present(texts: pa.Array) -> pa.Array:
         rows, columns = spectrum.presence(texts).nonzero()
