@@ -1,12 +1,14 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, words_of
 from tests.support import bag
 from workferry.llm import shared_shingles
+from workferry.llm.divide_skip import against_core, reaching_overlap
 from workferry.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_classes
 
 
@@ -55,6 +57,27 @@ def test_components_are_whole_without_comparing_what_is_connected(spark):
     assert bag(found) == bag(row[:3] for row in brute_force(rows, 3, 90))
 
 
+@pytest.mark.parametrize("crowd, edits", [(5, 10), (150, 0), (150, 3), (150, 40)])
+def test_overlaps_are_exact_with_and_without_a_crowd_of_near_copies(crowd, edits):
+    rng = np.random.default_rng(crowd + edits)
+    flipped = (rng.integers(0, 200, rng.integers(0, edits + 1)) for _ in range(crowd))
+    sets = [np.setxor1d(np.arange(100), flips) for flips in flipped]
+    sets += [np.unique(rng.integers(-50, 300, size)) for size in (1, 7, 100, 400)]
+    overlaps = np.array([[len(set(a.tolist()) & set(b.tolist())) for b in sets] for a in sets])
+    needed = np.maximum(1, overlaps + rng.integers(-1, 2, overlaps.shape))
+    is_asked, everyone = rng.random(overlaps.shape) < 0.9, np.arange(len(sets))
+
+    found = reaching_overlap(sets, everyone, everyone, needed, is_asked)
+    assert np.array_equal(found, is_asked & (overlaps >= needed))
+    assert against_core(sets)[0] == (100 if crowd > 5 else 0)
+
+
+def test_links_within_and_between_crowded_tiles_equal_brute_force(spark):
+    rows = corpus()
+    found = jaccard_classes(documents(spark, rows), Similarity(slice_shingles=50_000))
+    assert bag(found) == bag(brute_force(rows))
+
+
 def test_shared_shingles_are_counted_across_tasks_and_ranges(spark, monkeypatch, many_tasks):
     monkeypatch.setattr(shared_shingles, "_RANGE_BYTES", 50_000)
     rows = [(number + 1, text) for number, (_, text) in enumerate(corpus())]

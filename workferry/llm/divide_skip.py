@@ -16,6 +16,57 @@ _MU = 0.0085
 _HEAP_ENTRIES = 1024
 # Candidates that can no longer reach their overlap are dropped after about so many probes.
 _PROBES_PER_STEP = 8192
+# Lists up to this length are probed as they are, however many of a tile's sets they hold.
+_CORE_HOLDERS = 32
+
+
+def reaching_overlap(
+    sets: Sequence[np.ndarray],
+    queries: np.ndarray,
+    indexed: np.ndarray,
+    needed: np.ndarray,
+    is_asked: np.ndarray,
+) -> np.ndarray:
+    """By query and indexed set, whether a pair that ``is_asked`` shares its ``needed`` shingles.
+
+    In a crowd of near copies, nearly all lists hold nearly all sets. The search therefore runs on
+    how each set differs from the crowd's *core*: two sets share the core, less what either lacks
+    of it, plus the differences that they have in common. Without a crowd the core is empty.
+    """
+    core_size, lacking, differences = against_core(sets)
+    needed = needed - (core_size - lacking[queries, None] - lacking[indexed])
+    sizes = np.array([len(members) for members in differences])
+    is_reached = is_asked & (needed <= 0)
+    is_open = is_asked & (needed > 0) & (needed <= np.minimum(sizes[queries, None], sizes[indexed]))
+    if is_open.any():
+        index = InvertedIndex([differences[member] for member in indexed])
+        for row in np.flatnonzero(is_open.any(axis=1)):
+            query = differences[queries[row]]
+            found = index.search(query, np.where(is_open[row], needed[row], len(query) + 1))
+            is_reached[row, found] = True
+    return is_reached
+
+
+def against_core(sets: Sequence[np.ndarray]) -> tuple[int, np.ndarray, Sequence[np.ndarray]]:
+    """The number of shingles that most sets hold, how many each lacks, and where each differs."""
+    shingles, owners = np.concatenate(sets), owners_of([len(members) for members in sets])
+    core = shingles[:0]
+    if len(sets) > _CORE_HOLDERS:
+        distinct, holders = np.unique(shingles, return_counts=True)
+        core = distinct[holders > max(_CORE_HOLDERS, len(sets) // 2)]
+    if not len(core):
+        return 0, np.zeros(len(sets), np.int64), sets
+
+    places = locate(core, shingles)
+    # Every column is at least half full, so this is no larger than the sets themselves.
+    is_lacking = np.ones((len(sets), len(core)), bool)
+    is_lacking[owners[places >= 0], places[places >= 0]] = False
+    lackers, lacked = np.nonzero(is_lacking)
+    owners = np.concatenate([owners[places < 0], lackers])
+    shingles = np.concatenate([shingles[places < 0], core[lacked]])
+    ends = np.cumsum(np.bincount(owners, minlength=len(sets)))
+    differences = np.split(shingles[np.argsort(owners, kind="stable")], ends[:-1])
+    return len(core), is_lacking.sum(axis=1), differences
 
 
 class InvertedIndex:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workferry.llm.arrays import as_lists, as_struct, locate, owners_of, run_starts
-from workferry.llm.divide_skip import InvertedIndex
+from workferry.llm.divide_skip import reaching_overlap
 from workferry.llm.shared_shingles import with_shared_shingles
 from workferry.llm.tasks import Batches, key_runs, text_function
 from workferry.llm.words import Words
@@ -61,9 +61,9 @@ class Similarity:
         """How many of its shingles a set shares with any partner."""
         return F.expr(f"({self.min_percent} * {size} + 99) DIV 100")
 
-    def overlap_needed(self, sizes: np.ndarray, size: int) -> np.ndarray:
-        """How many shingles a set must share with each of some others to be linked."""
-        return -(-self.min_percent * (sizes + size) // (100 + self.min_percent))
+    def overlap_needed(self, sizes: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """How many shingles two sets of these sizes must share to be linked."""
+        return -(-self.min_percent * (sizes + others) // (100 + self.min_percent))
 
     def sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The distinct shingles of each text, ascending."""
@@ -299,30 +299,34 @@ def _search_tile(
     """
     slices, copies = tile["slice"].to_numpy(), tile["copies"].to_numpy()
     sets, earlier = (_arrays(tile[name]) for name in ("shingles", "earlier"))
-    roots, links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
-    indexed, index = np.flatnonzero(slices == low), None
-    if not len(indexed):
-        return roots, links
-    sizes = np.array([len(sets[member]) for member in indexed])
+    indexed, queries = np.flatnonzero(slices == low), np.flatnonzero(slices == high)
+    links = np.zeros(len(tile), np.int64)
+    is_ours = (indexed < queries[:, None]) | (low != high)
+    if not is_ours.any():
+        return np.arange(len(tile)), links
     visited = np.concatenate([earlier[member] for member in indexed])
     visitors = owners_of([len(earlier[member]) for member in indexed])
-
-    for query in np.flatnonzero(slices == high):
-        is_ours = (indexed < query) | (low != high)
-        is_ours[visitors[locate(earlier[query], visited) >= 0]] = False
-        size = len(sets[query])
-        needed = similarity.overlap_needed(sizes, size)
-        is_ours &= needed <= np.minimum(sizes, size)
-        if not is_ours.any():
-            continue
-        index = index or InvertedIndex([sets[member] for member in indexed])
-        partners = indexed[index.search(sets[query], np.where(is_ours, needed, size + 1))]
-        links[query] += copies[partners].sum()
-        links[partners] += copies[query]
-        is_joined = np.zeros(len(tile), bool)
-        is_joined[roots[partners]] = True
-        roots[is_joined[roots]] = roots[query]
-    return roots, links
+    for row, query in enumerate(queries.tolist()):
+        if len(earlier[query]):
+            is_ours[row, visitors[locate(earlier[query], visited) >= 0]] = False
+
+    sizes = np.array([len(members) for members in sets])
+    needed = similarity.overlap_needed(sizes[queries, None], sizes[indexed])
+    is_linked = reaching_overlap(sets, queries, indexed, needed, is_ours)
+    links[queries] += is_linked @ copies[indexed]
+    links[indexed] += copies[queries] @ is_linked
+    return _roots(len(tile), queries, indexed, is_linked), links
+
+
+def _roots(size: int, rows: np.ndarray, columns: np.ndarray, is_linked: np.ndarray) -> np.ndarray:
+    """For each of a tile's members, the first one that the tile's links connect it to."""
+    roots, before = np.arange(size, dtype=np.int32), None
+    while not np.array_equal(roots, before):
+        before = roots.copy()
+        for own, others, pairs in ((rows, columns, is_linked), (columns, rows, is_linked.T)):
+            roots[own] = np.minimum(roots[own], np.where(pairs, roots[others], size).min(axis=1))
+        roots = roots[roots]
+    return roots
 
 
 def _arrays(lists: pa.ListArray) -> list[np.ndarray]:
