@@ -1,6 +1,7 @@
 import random
 import struct
 import zlib
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -29,6 +30,21 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, texts):
     assert [ids[start:stop].tolist() for start, stop in zip(offsets, offsets[1:])] == expected
 
 
+@pytest.mark.parametrize(
+    "text, needs_offsets",
+    [("It's GRÖSSER, e\u0301\xa0İ \u2003 Жук 漢😀 <|endoftext|>", False), ("ΟΔΟΣ a\x1cb c", True)],
+)
+def test_offsets_are_used_only_where_tokens_spell_other_words(monkeypatch, text, needs_offsets):
+    fresh = TokenEncoder(tokenizer_file("word_bpe_49k.json"), word_wise=True)
+    by_offsets = Mock(wraps=fresh._spell_by_offsets)
+    monkeypatch.setattr(fresh, "_spell_by_offsets", by_offsets)
+    words = text.split(" ")
+    ids, offsets = fresh.encode(pa.array(words))
+    expected = [fresh.tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+    assert [ids[start:stop].tolist() for start, stop in zip(offsets, offsets[1:])] == expected
+    assert by_offsets.called == needs_offsets
+
+
 def test_a_tokenizer_that_encodes_spaces_cannot_work_word_by_word():
     with pytest.raises(ValueError, match="white space"):
         TokenEncoder(tokenizer_file("byte_bpe_50k.json"), word_wise=True)

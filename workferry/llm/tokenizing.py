@@ -1,6 +1,8 @@
 """Token ids of whole texts, by a tokenizer file of the ``tokenizers`` library."""
 
 import os
+import re
+import unicodedata
 from itertools import chain
 from pathlib import Path
 
@@ -16,6 +18,9 @@ from workferry.llm.tasks import text_pieces
 _MEMORY_BYTES = 48 << 20
 _CALL_BYTES = 1 << 14
 _PROBE = " It's 12\tsmall  words,\r\nnot\x0bone\x0c... ́é x "
+_OTHER_SPACE = re.compile(r"[^\S ]")
+# A byte-level vocabulary writes these bytes as the characters from 256 on, and the rest as Latin-1.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -43,6 +48,7 @@ class TokenEncoder:
             whole, apart = (self._whole(pa.array(texts)) for texts in ([_PROBE], _PROBE.split()))
             if not whole.flatten().equals(apart.flatten()):
                 raise ValueError(f"{path} encodes white space, so it cannot work word by word")
+            self._spellings = _spellings(self.tokenizer, self.size)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, without special tokens, and the texts' offsets."""
@@ -71,15 +77,43 @@ class TokenEncoder:
         slots[places[places >= 0]] = np.flatnonzero(places >= 0)
         new = words.filter(slots < 0)
         slots[slots < 0] = len(self._words) + np.arange(len(new))
-        encoded = (self._spell(new[piece].to_pylist()) for piece in text_pieces(new, _CALL_BYTES))
+        pieces = (new[piece] for piece in text_pieces(new, _CALL_BYTES))
+        encoded = (self._spell(piece.to_numpy(zero_copy_only=False).tolist()) for piece in pieces)
         word_ids = pa.concat_arrays([self._word_ids, *encoded])
         if self._words.nbytes + new.nbytes + word_ids.nbytes <= _MEMORY_BYTES:
             self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
         return word_ids.take(slots)
 
     def _spell(self, words: list[str]) -> pa.ListArray:
-        """Encode words in one call, and tell by the tokens' offsets which is whose."""
+        """Encode words in one call, and tell by the tokens' lengths which is whose.
+
+        That holds where the tokens spell out just the lowered words. Elsewhere it takes their
+        offsets, with which the tokenizer is much slower.
+        """
+        text = " ".join(words)
+        (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoding.ids, self.id_type)
+        tokens = self._spellings.take(ids)
+        spelt = pc.binary_join(as_lists(tokens, [len(ids)]), b"")[0].as_py()
+        lowered = _OTHER_SPACE.sub("", unicodedata.normalize("NFC", text).lower()).encode()
+        if spelt != lowered.replace(b" ", b""):
+            return self._spell_by_offsets(words)
+        word_starts = offsets_of([*map(len, lowered.split(b" "))])
+        firsts = np.searchsorted(offsets_of(pc.binary_length(tokens).to_numpy()), word_starts)
+        return as_lists(ids, np.diff(firsts))
+
+    def _spell_by_offsets(self, words: list[str]) -> pa.ListArray:
         encoding = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
         token_starts = np.fromiter(chain.from_iterable(encoding.offsets), np.int64)[::2]
         firsts = np.searchsorted(token_starts, offsets_of([len(word) + 1 for word in words]))
         return as_lists(np.array(encoding.ids, self.id_type), np.diff(firsts))
+
+
+def _spellings(tokenizer: Tokenizer, size: int) -> pa.BinaryArray:
+    """For each id, the bytes that it stands for in a byte-level vocabulary; at least one."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ""
+    tokens = ((tokenizer.id_to_token(number) or "").removesuffix(suffix) for number in range(size))
+    unprintable = dict(enumerate(_UNPRINTABLE, 256))
+    return pa.array(
+        [token.translate(unprintable).encode("latin-1", "replace") or b" " for token in tokens]
+    )
