@@ -44,8 +44,8 @@ _HEADER = np.dtype(
 )
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("tokens", "<u4"), ("lacks_id", "<u4")])
 _CRC_BYTES = 4
-# Large pieces have few distinct words for their size.
-_ENCODE_BYTES = 16 << 20
+# Large pieces have few distinct words for their size, but take about ten times it in memory.
+_ENCODE_BYTES = 8 << 20
 _ENCODE_ROWS = 1 << 16
 
 
@@ -135,6 +135,8 @@ def _encoded(documents: DataFrame, encoder: TokenEncoder, end_id: int) -> DataFr
 
     def encode(texts: pa.Array) -> pa.Array:
         ids, offsets = shared.value.encode(texts)
+        # Arrow would keep the freed buffers for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         ended = np.insert(ids, offsets[1:], end_id)
         bounds = ((offsets + np.arange(len(offsets))) * ended.itemsize).astype(np.int32)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ended)]
