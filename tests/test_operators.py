@@ -14,9 +14,10 @@ from workferry.operators.fingerprints import ContentMismatch, verify_same_rows
 from workferry.operators.hubs import HUB_ROWS_SETTING
 from workferry.operators.links import symmetrize_edges
 from workferry.operators.lists import sorted_arrays
-from workferry.operators.ordered_digest import ordered_md5
+from workferry.operators.ordered_digest import LEG_ROWS_SETTING, ordered_md5
 from workferry.operators.ranking import row_count_chunks, sorted_slices, with_position
 from workferry.operators.relations import filter_not_in, filter_prefix
+from workferry.operators.resumable_md5 import ResumableMd5
 
 
 def test_prefixes_are_literal_and_nulls_pass_no_filter(spark):
@@ -104,6 +105,28 @@ def test_an_ordered_md5_spans_batches_and_any_number_of_copies(spark, setting, h
     assert by_key(digests) == {group: expected(group) for group in "abc"}
 
 
+def test_hubs_of_several_legs_have_the_md5_of_one_pass(spark, setting):
+    rows = spark.range(90_001).selectExpr(
+        "least(id % 7, 2) AS g", "nullif(id % 5, 0) AS k", "md5(string(id % 1000)) AS digest"
+    )
+    setting(HUB_ROWS_SETTING, "100000")
+    in_one_pass = by_key(ordered_md5(rows, ["g"], ["k"]))
+    setting(HUB_ROWS_SETTING, "100")
+    setting(LEG_ROWS_SETTING, "1000")
+    assert by_key(ordered_md5(rows, ["g"], ["k"])) == in_one_pass
+
+
+def test_an_md5_can_be_resumed_at_any_byte():
+    data = bytes(range(200))
+    for cut in range(len(data) + 1):
+        begun = ResumableMd5()
+        begun.update(data[:cut])
+        assert begun.hexdigest() == hashlib.md5(data[:cut]).hexdigest()
+        resumed = ResumableMd5(begun.state)
+        resumed.update(data[cut:])
+        assert resumed.hexdigest() == hashlib.md5(data).hexdigest()
+
+
 def test_settling_keeps_one_of_equal_rows_and_none_of_conflicting_ones(spark):
     rows = [("a", None), ("a", None), ("b", None), ("b", ""), ("c", "x")]
     assert by_key(settled_rows(frame(spark, rows, "id string, v string"))) == {"a": None, "c": "x"}

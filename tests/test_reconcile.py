@@ -5,6 +5,7 @@ import pytest
 
 from tests.support import bag, by_key, frame, visible_files
 from workferry.model import MIGRATION_LOG
+from workferry.operators import ordered_digest
 from workferry.operators.fingerprints import schema_snapshot
 from workferry.plans.reconcile.comparison import with_change_status
 from workferry.plans.reconcile.job import MARKER_ID, REPORT_FILE, ReconciliationState, reconcile
@@ -156,6 +157,29 @@ def test_the_storage_order_digest_spans_files_and_blocks(spark, tmp_path):
     assert by_key(digests) == {"t": (150_000, hashlib.md5(row_md5s.encode()).hexdigest())}
 
 
+def test_no_task_reads_all_digests_of_a_long_table(spark, tmp_path, setting, monkeypatch):
+    setting("spark.workferry.digestLegRows", "40000")
+    chain_blocks = ordered_digest._chain_blocks
+
+    def bounded(*arguments):
+        batches = list(arguments[-1])
+        if sum(batch.nbytes for batch in batches) > 1_500_000:
+            raise MemoryError("one task read too many digests")
+        return chain_blocks(*arguments[:-1], iter(batches))
+
+    def expected(size):
+        row_md5s = "".join(hashlib.md5(b"(%d)" % number).hexdigest() for number in range(size))
+        return size, hashlib.md5(row_md5s.encode()).hexdigest() if size else None
+
+    monkeypatch.setattr(ordered_digest, "_chain_blocks", bounded)
+    # Files of an odd number of rows end in the middle of one of MD5's 64-byte chunks.
+    sizes = {"long": 210_003, "shorter": 99_999, "tiny": 5, "empty": 0}
+    for name, size in sizes.items():
+        spark.range(size, numPartitions=3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    digests = storage_order_digests(spark, folder_tables(spark, tmp_path))
+    assert by_key(digests) == {name: expected(size) for name, size in sizes.items()}
+
+
 def test_exact_numbers_are_hashed_by_value(spark):
     def numbers(kind, more=0):
         return spark.range(-20, 21).selectExpr(f"CAST(nullif(id, 3) + {more} AS {kind})")

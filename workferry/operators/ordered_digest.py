@@ -1,38 +1,47 @@
 """The MD5 of row MD5s concatenated in a given order.
 
 MD5 is sequential, but only its updates are. Many tasks sort the digests and join them into blocks,
-and one update is made per finished block.
+and one update is made per finished block. A long group is cut into legs of bounded size: a task
+reads one leg, and hands the state of the MD5 on to the task of the next.
 """
 
 import hashlib
 import sys
+from binascii import hexlify
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from workferry.functions.keys import whole_quotient
 from workferry.operators.hubs import find_hubs
 from workferry.operators.ranking import sorted_slices
-from workferry.sources.scratch import materialize
+from workferry.operators.resumable_md5 import ResumableMd5
+from workferry.sources.scratch import materialize, stage
+from workferry.sources.tables import literal_rows
 
 # The task function travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A block holds up to 2 ** 15 digests, one megabyte.
+# The session setting for how many digests make a leg, and its default: 64 megabytes of them.
+LEG_ROWS_SETTING = "spark.workferry.digestLegRows"
+DEFAULT_LEG_ROWS = 2**22
+
+# A block holds up to 2 ** 15 digests of 16 bytes, half a megabyte.
 _BLOCK_BITS = 15
 
 
 def ordered_md5(rows: DataFrame, by: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Per non-null group, its ``row_count`` and the ``md5`` of its ``digest`` values.
 
-    They are sorted by ``order``, then by themselves. Built-in functions hold the concatenation as
-    one value, which suits all groups but hubs.
+    They are MD5s in lower-case hex, and are sorted by ``order``, then by themselves. Built-in
+    functions hold the concatenation as one value, which suits all groups but hubs.
     """
     by = list(by)
     hubs = find_hubs(rows, by)
@@ -51,18 +60,30 @@ def blockwise_md5(
 
     The serial numbers of a run must be distinct, and should be mostly consecutive.
     """
-    block = F.shiftright(serial, _BLOCK_BITS).alias("_block")
-    blocks = rows.groupBy(*by, *runs, block).agg(
-        F.count("*").alias("rows"), _joined([serial]).cast("binary").alias("digests")
-    )
-    result = StructType([rows.schema[name] for name in by])
-    result = result.add("row_count", "long").add("md5", "string")
-    return (
-        materialize(blocks)
-        .repartition(*by)
-        .sortWithinPartitions(*by, *runs, "_block")
-        .mapInArrow(partial(_chain_blocks, list(by), to_arrow_schema(result)), result)
+    by, order = list(by), [*runs, "_block"]
+    blocks = stage(
+        rows.groupBy(*by, *runs, F.shiftright(serial, _BLOCK_BITS).alias("_block"))
+        .agg(F.count("*").alias("row_count"), F.unhex(_joined([serial])).alias("digests"))
+        .withColumn("_block_id", F.monotonically_increasing_id())
     )
+    places = stage(_legs_of(blocks.rows, by, order), legs=F.collect_set("_leg"))
+    legs = sorted(places.metrics["legs"])
+    if len(legs) <= 1:
+        places.discard()
+        return _chained(blocks.rows, by, order)
+
+    # With a folder per leg, no step scans the blocks of another.
+    by_leg = stage(blocks.rows.join(places.rows, "_block_id"), partition_by="_leg")
+    blocks.discard()
+    places.discard()
+    reached = literal_rows(rows.sparkSession, [], "_state binary")
+    for leg in legs:
+        ahead = by_leg.rows.where(F.col("_leg") == leg)
+        # What a group has reached has nulls for its place, and so sorts before the leg's blocks.
+        resumed = ahead.unionByName(reached, allowMissingColumns=True)
+        reached = materialize(_chained(resumed, by, order))
+    by_leg.discard()
+    return reached.drop("_state")
 
 
 def _joined(order: Sequence[str]) -> Column:
@@ -74,13 +95,42 @@ def _gathered(rows: DataFrame, by: list[str], order: Sequence[str]) -> DataFrame
     return rows.repartition(*by).groupBy(by).agg(F.count("*").alias("row_count"), md5)
 
 
+def _legs_of(blocks: DataFrame, by: list[str], order: list[str]) -> DataFrame:
+    """The leg in which each block starts. Only its place and row count go through the window."""
+    leg_rows = int(blocks.sparkSession.conf.get(LEG_ROWS_SETTING, str(DEFAULT_LEG_ROWS)))
+    if leg_rows < 1:
+        raise ValueError(f"{LEG_ROWS_SETTING} must be at least 1, not {leg_rows}")
+    rows_so_far = F.sum("row_count").over(Window.partitionBy(*by).orderBy(*order))
+    leg = whole_quotient(rows_so_far - F.col("row_count"), leg_rows)
+    return blocks.select("_block_id", leg.alias("_leg"))
+
+
+def _chained(blocks: DataFrame, by: list[str], order: list[str]) -> DataFrame:
+    """Per group, the ``row_count`` and ``md5`` of its blocks. A ``_state`` column is carried on."""
+    result = StructType([blocks.schema[name] for name in by])
+    result = result.add("row_count", "long").add("md5", "string")
+    if "_state" in blocks.columns:
+        result = result.add("_state", "binary")
+    return (
+        blocks.repartition(*by)
+        .sortWithinPartitions(*by, *order)
+        .mapInArrow(partial(_chain_blocks, by, to_arrow_schema(result)), result)
+    )
+
+
 def _chain_blocks(
     by: list[str], result: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    is_leg = "_state" in result.names
     blocks = (block for batch in batches for block in batch.to_struct_array())
     for group, own in groupby(blocks, lambda block: [block[name].as_py() for name in by]):
-        md5, row_count = hashlib.md5(usedforsecurity=False), 0
+        md5 = ResumableMd5() if is_leg else hashlib.md5(usedforsecurity=False)
+        row_count = 0
         for block in own:
-            md5.update(block["digests"].as_buffer())
-            row_count += block["rows"].as_py()
-        yield pa.record_batch([[v] for v in (*group, row_count, md5.hexdigest())], schema=result)
+            if is_leg and block["_state"].is_valid:
+                md5 = ResumableMd5(block["_state"].as_py())
+            else:
+                md5.update(hexlify(block["digests"].as_buffer()))
+            row_count += block["row_count"].as_py()
+        values = [*group, row_count, md5.hexdigest(), *([md5.state] if is_leg else [])]
+        yield pa.record_batch([[value] for value in values], schema=result)
